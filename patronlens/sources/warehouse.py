@@ -1,0 +1,86 @@
+"""Order lines from a warehouse star schema in the TPC-H layout.
+
+Lines are summed as far as an analysis allows before each join, which shrinks the joins and takes the weight
+off very large orders and very busy customers.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patronlens.execution import concurrently
+from patronlens.functions.money import money_sum
+from patronlens.functions.parsing import finite
+from patronlens.operators.joins import lookup_join
+from patronlens.operators.sales import MASTER_KEYS, present_sales_master
+from patronlens.sources.schemas import DIMENSIONS
+from patronlens.sources.tables import read_table
+
+
+class Dimensions(NamedTuple):
+    """The tables that describe customers and products."""
+
+    customer: DataFrame
+    nation: DataFrame
+    region: DataFrame
+    part: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        return cls(*concurrently(spark, *(lambda name=name: read_table(spark, data_dir, name) for name in cls._fields)))
+
+
+def _sold_items(lineitem: DataFrame) -> DataFrame:
+    """The distinct line items with finite sales above 0 after discount."""
+    sales = finite((F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("double"))
+    return lineitem.where(sales > 0).distinct().select(
+        F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product_id"), sales.alias("sales")
+    )
+
+
+def _per_order(items: DataFrame, orders: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Sum the items of each order, and add the order's customer and day."""
+    totals = items.groupBy("order_id", *split_by).agg(
+        money_sum("sales").alias("sales"), F.count("*").alias("line_count")
+    )
+    known = orders.dropna(subset=["o_custkey", "o_orderdate"]).select(
+        F.col("o_orderkey").alias("order_id"),
+        F.col("o_custkey").alias("customer_id"),
+        F.col("o_orderdate").cast("date").alias("order_date"),
+    )
+    return totals.join(known, "order_id")
+
+
+def warehouse_orders(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per order with sales, which serves the customer analyses as their clean lines."""
+    return _per_order(_sold_items(lineitem), orders)
+
+
+def warehouse_sales_master(lineitem: DataFrame, orders: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The monthly sales master, with a line count in place of the profit that the warehouse lacks.
+
+    An order has one customer and one day, so summing up through orders and customers counts both exactly
+    without any distinct aggregate.
+    """
+    categories = dimensions.part.select(F.col("p_partkey").alias("product_id"), F.col("p_type").alias("category"))
+    items = lookup_join(_sold_items(lineitem), categories, ["product_id"])
+    period = [F.year("order_date").alias("year"), F.month("order_date").alias("month_num")]
+    per_customer = _per_order(items, orders, ["category"]).groupBy("customer_id", *period, "category").agg(
+        money_sum("sales").alias("sales"), F.count("*").alias("orders"), F.sum("line_count").alias("line_count")
+    )
+    # One row per country of the world at most.
+    regions = F.broadcast(dimensions.nation.join(dimensions.region, F.col("n_regionkey") == F.col("r_regionkey")))
+    customers = dimensions.customer.join(regions, F.col("c_nationkey") == F.col("n_nationkey")).select(
+        F.col("c_custkey").alias("customer_id"),
+        F.col("r_name").alias("region"),
+        F.col("c_mktsegment").alias("market_segment"),
+    )
+    totals = per_customer.join(customers, "customer_id").dropna(subset=list(DIMENSIONS)).groupBy(*MASTER_KEYS).agg(
+        money_sum("sales").alias("total_sales"),
+        F.sum("orders").alias("total_orders"),
+        F.count("*").alias("total_customers"),
+        F.sum("line_count").alias("line_count"),
+    )
+    return present_sales_master(totals)
