@@ -88,7 +88,7 @@ def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Da
     return count_copies(valid_lines(raw), columns).drop("copies")
 
 
-def with_defect(raw: DataFrame) -> DataFrame:
+def _with_defect(raw: DataFrame) -> DataFrame:
     """The raw rows with `reason`: the first rule that a row breaks, or null for a valid one."""
     readers = _readers(raw)
     amount = finite(F.col("_amount"))
@@ -103,6 +103,11 @@ def with_defect(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_amount", readers["sales"]).withColumn("reason", reason).drop("_amount")
 
 
+def invalid_lines(raw: DataFrame) -> DataFrame:
+    """The raw rows that are not valid lines, as they were written, with their `reason`."""
+    return _with_defect(raw).where(F.isnotnull("reason"))
+
+
 def dropped_lines(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, as it was written, with its `reason`.
 
@@ -115,7 +120,7 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
         named(name) if data_type.startswith("timestamp") and name == "order_date" else readers.get(name, named(name))
         for name, data_type in raw.dtypes
     ]
-    spellings = with_defect(raw.groupBy(columns).agg(F.count("*").alias("_copies")))
+    spellings = _with_defect(raw.groupBy(columns).agg(F.count("*").alias("_copies")))
     position = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy(*readers))
     is_kept = F.isnull("reason") & (position == 1)
     dropped = spellings.select("*", *fingerprint(*as_read)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently, write_table
-from patronlens.operators.cleaning import clean_transactions, dropped_lines
+from patronlens.operators.cleaning import clean_transactions, dropped_lines, invalid_lines
 from patronlens.sources import uploads
 
 log = logging.getLogger(__name__)
@@ -20,9 +20,9 @@ def load_transactions(raw: DataFrame, path: str, keep_repeats: bool = False, str
     return table
 
 
-def quarantine_lines(raw: DataFrame, path: str) -> DataFrame:
+def quarantine_lines(raw: DataFrame, path: str, keep_repeats: bool = False) -> DataFrame:
     """Write every row that cleaning drops to `path` with its reason, report the counts and return the table."""
-    table = write_table(dropped_lines(raw), path)
+    table = write_table(invalid_lines(raw) if keep_repeats else dropped_lines(raw), path)
     log.info("Quarantined in %s: %s.", path, _count_reasons(table))
     return table
 

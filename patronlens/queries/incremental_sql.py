@@ -56,3 +56,8 @@ WITH {sql.CLEAN_FEED}
 SELECT coalesce(month, 'all') AS order_month, count(*) AS line_count, coalesce(fsum(sales), 0) AS total_revenue,
        count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders
 FROM (SELECT *, strftime(order_date, '%Y-%m') AS month FROM valid) GROUP BY ROLLUP (month)"""
+
+# The part of retrain_on_new_data that involves no fitting.
+RETRAINING_INPUT = f"""
+WITH {sql.CLEAN_HISTORY_AND_FEED}
+SELECT count(*) AS clean_lines, count(DISTINCT customer_id) AS customers, max(order_date) AS data_end FROM clean"""

@@ -18,8 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     if table == "order_lines":
         return read_order_lines(spark, path)
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(path)
+    return read_declared(spark, path, table) if table in SCHEMAS else spark.read.parquet(path)
+
+
+def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The Parquet data at `path`, with the declared schema of `table`."""
+    return spark.read.schema(SCHEMAS[table]).parquet(str(path))
 
 
 def read_order_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:

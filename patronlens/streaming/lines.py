@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently
 from patronlens.functions.fingerprint import fingerprint
-from patronlens.operators.cleaning import valid_lines, with_defect
+from patronlens.operators.cleaning import invalid_lines, valid_lines
 from patronlens.sources.schemas import LINE_TYPES
 from patronlens.streaming.job import StreamingJob, as_order_lines
 from patronlens.streaming.sightings import without_known
@@ -34,7 +34,7 @@ class CleanLines(StreamingJob):
         concurrently(
             self.spark,
             lambda: self.table.commit(batch, new_lines),
-            lambda: self.quarantine.commit(batch, lambda: with_defect(rows).where(F.isnotnull("reason"))),
+            lambda: self.quarantine.commit(batch, lambda: invalid_lines(rows)),
         )
 
     def result(self) -> DataFrame:
