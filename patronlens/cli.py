@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.errors import InputError
 from patronlens.execution import write_table
-from patronlens.operators.cleaning import clean_lines, require_readable_dates, valid_lines
+from patronlens.operators.cleaning import clean_lines, require_readable_dates
 from patronlens.operators.customers import customer_measures
 from patronlens.plans import export, load, shops
 from patronlens.plans.evaluate import evaluate
@@ -20,7 +20,7 @@ from patronlens.plans.study import run_study
 from patronlens.plans.train import train
 from patronlens.session import build_session
 from patronlens.sources.model_store import ModelStore
-from patronlens.sources.tables import read_declared, read_order_lines, read_stream
+from patronlens.sources.tables import FILE_FORMATS, read_declared, read_order_lines, read_stream
 from patronlens.sources.uploads import read_upload_folder
 from patronlens.streaming.cohorts import CohortCounts
 from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMaster
@@ -42,7 +42,7 @@ STREAMS = (
 
 _OPTIONS = {
     "--input": {"required": True, "help": "the input table or files"},
-    "--format": {"choices": ["parquet", "csv"], "help": "by default csv for a path ending in .csv"},
+    "--format": {"choices": FILE_FORMATS, "help": "by default csv for a path ending in .csv"},
     "--strict-dates": {"action": "store_true", "help": "stop if any date is unreadable"},
     "--keep-repeats": {"action": "store_true", "help": "keep rows that repeat another"},
     "--models": {"required": True, "help": "the folder of the model store"},
@@ -77,7 +77,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Check the latest run against the order lines and write the model report."""
-    evaluate(valid_lines(_orders(spark, args)), ModelStore(spark, args.models), args.output)
+    evaluate(_orders(spark, args), ModelStore(spark, args.models), args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

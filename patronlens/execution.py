@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,16 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         scratch.remove()
 
 
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly `columns` so that later filters on them do not compute them again.
+
+    Catalyst pushes a filter below a projection by copying the expressions that it tests. It does not push
+    through a generator, so a generator of exactly one row adds the columns.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str | StructType) -> DataFrame:
     """A few rows, such as model coefficients, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

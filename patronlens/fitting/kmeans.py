@@ -5,7 +5,7 @@ again per shop, each with its own passes over all customers.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from patronlens.execution import small_frame
 from patronlens.fitting.iteration import Procedure, iterate
 from patronlens.fitting.sketch import Cells, apply_to_sketches
+from patronlens.functions.distances import nearest_slot, squared_distances
 from patronlens.models import FEATURES, Centroids
-from patronlens.operators.segments import with_nearest_slot
 
 SEED = 42
 STARTS = 10
@@ -77,15 +77,18 @@ def _first_state(centroids: np.ndarray) -> dict:
     return {"k": len(centroids), "centroids": centroids.ravel().tolist(), "steps": 0, "settled": False, "done": False}
 
 
-def _lloyd(most: int, advance) -> Procedure:
+def _lloyd(most: int, advance: Callable[[dict, list[dict]], dict]) -> Procedure:
     """One step of Lloyd's algorithm: every customer joins the nearest centroid of every pending model."""
+    distances = squared_distances("centroids", most).alias("distances")
+    cluster = nearest_slot(F.col("distances")).alias("cluster")
+    totals = [
+        F.count("*").alias("size"),
+        F.sum(F.array_min("distances")).alias("inertia"),
+        F.array(*map(F.sum, FEATURES)).alias("sums"),
+    ]
 
     def measure(paired: DataFrame, keys: list[str]) -> DataFrame:
-        return with_nearest_slot(paired, most).groupBy(*keys, "cluster").agg(
-            F.count("*").alias("size"),
-            F.sum("squared_distance").alias("inertia"),
-            F.array(*map(F.avg, FEATURES)).alias("mean"),
-        )
+        return paired.select("*", distances).groupBy(*keys, cluster).agg(*totals)
 
     return Procedure("k", ("centroids",), measure, advance)
 
@@ -95,9 +98,9 @@ def _tally(state: dict, clusters: list[dict]) -> tuple[dict, list[float], np.nda
     centroids = np.reshape(state["centroids"], (-1, 3))
     means, sizes, inertias = centroids.copy(), [0] * state["k"], [0.0] * state["k"]
     for row in clusters:
-        means[row["cluster"]], sizes[row["cluster"]], inertias[row["cluster"]] = (
-            row["mean"], row["size"], row["inertia"]
-        )
+        cluster = row["cluster"]
+        sizes[cluster], inertias[cluster] = row["size"], row["inertia"]
+        means[cluster] = np.divide(row["sums"], row["size"])
     measured = state | {"sizes": sizes, "inertias": inertias}
     return measured, means.ravel().tolist(), ((means - centroids) ** 2).sum(axis=1)
 

@@ -58,9 +58,16 @@ def _score(sketches: dict[int, Cells]) -> list[dict]:
 
 def _mean_distances(one: Cells, other: Cells) -> np.ndarray:
     """The mean distance between different customers, for each cell of one sketch and each of the other."""
-    squared = _SIDEWAYS_SHARE * np.add.outer(one.scatter / one.weights, other.scatter / other.weights)
-    for axis in range(3):
-        squared += np.subtract.outer(one.means[:, axis], other.means[:, axis]) ** 2
+    origin = one.means[0]
+
+    def expanded(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        points = cells.means - origin
+        return points, (points**2).sum(axis=1) + _SIDEWAYS_SHARE * cells.scatter / cells.weights
+
+    (left, left_squares), (right, right_squares) = expanded(one), expanded(other)
+    squared = -2 * left @ right.T
+    squared += left_squares[:, None]
+    squared += right_squares
     if one is other:
         np.fill_diagonal(squared, _MEAN_OVER_RMS**2 * 2 * one.scatter / np.maximum(one.weights - 1, 1))
-    return np.sqrt(squared)
+    return np.sqrt(np.abs(squared, out=squared), out=squared)

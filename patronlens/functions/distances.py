@@ -14,8 +14,8 @@ def squared_distances(centroids: str, most: int) -> Column:
     """
 
     def distance(slot: int) -> str:
-        gaps = [f"({name} - get({centroids}, {3 * slot + axis}))" for axis, name in enumerate(FEATURES)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        gaps = [f"{name} - get({centroids}, {3 * slot + axis})" for axis, name in enumerate(FEATURES)]
+        return " + ".join(f"pow({gap}, 2D)" for gap in gaps)
 
     return F.expr(f"array({', '.join(distance(slot) for slot in range(most))})")
 

@@ -4,7 +4,7 @@ The purchase model is BG/NBD (Fader, Hardie and Lee, "Counting Your Customers th
 spend model is Gamma-Gamma (Fader, Hardie and Lee, "RFM and CLV", 2005).
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,55 +38,66 @@ def expected_order_value(model: SpendModel) -> Column:
     return F.when(p * x + q > 1, p * (v + x * F.col("m")) / (p * x + q - 1))
 
 
-def purchases_if_alive(model: PurchaseModel, x: Column, horizons: Sequence[float]) -> Column:
-    """An active customer's expected purchases within each of the ascending `horizons`, as an array.
+def purchases_if_alive(model: PurchaseModel, x: Column, mixes: Sequence[Mapping[float, float]]) -> Column:
+    """An active customer's expected purchases as an array, which is null where `x` or a coefficient is.
 
-    The array is null where `x` or a coefficient is. The series has a different length for every customer,
-    which Spark could only interpret term by term, so it is summed on Arrow batches.
+    Each of the `mixes` maps horizons in days to weights and gives one weighted sum: {90: 1} is the purchases of
+    the next 90 days. The series behind them has a different length for every customer, which Spark could only
+    interpret term by term, so it is summed on Arrow batches.
     """
-    days = np.asarray(horizons, dtype=float)
+    days = sorted({day for mix in mixes for day in mix})
 
     @F.arrow_udf("array<double>")
     def purchase_series(*columns: pa.Array) -> pa.Array:
-        inputs = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float)
-        known = np.isfinite(inputs).all(axis=1)
-        distinct, position = np.unique(inputs[known], axis=0, return_inverse=True)
-        values = sum_purchase_series(*distinct.T, days)[position]
-        offsets = np.concatenate([[0], np.cumsum(known)]).astype(np.int32) * len(days)
+        inputs = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+        known = np.isfinite(inputs).all(axis=0)
+        until = dict(zip(days, sum_purchase_series(*inputs[:, known], days)))
+        values = np.column_stack([sum(weight * until[day] for day, weight in mix.items()) for mix in mixes])
+        offsets = np.concatenate([[0], np.cumsum(known)]).astype(np.int32) * len(mixes)
         return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(~known))
 
     return purchase_series(x, F.col("age"), *map(F.lit, model))
 
 
+def discounted_months(months: int, days_per_month: int, rate: float) -> dict[int, float]:
+    """The mix of horizons that sums each month's purchases, discounted by `rate` a month."""
+    factors = [(1 + rate) ** -month for month in range(1, months + 1)] + [0.0]
+    return {days_per_month * month: factors[month - 1] - factors[month] for month in range(1, months + 1)}
+
+
 def sum_purchase_series(
     x: np.ndarray, age: np.ndarray, r: np.ndarray, alpha: np.ndarray, a: np.ndarray, b: np.ndarray,
-    days: np.ndarray,
+    days: Sequence[float],
 ) -> np.ndarray:
-    """Expected purchases of active customers, one row per customer and one column per horizon.
+    """Expected purchases of active customers: a row for each of the ascending `days`, a column per customer.
 
     A customer who never left would meet n buying occasions, negative-binomially distributed, and uses the
     j-th if they survived the j - 1 before it. Summing over n equals the paper's hypergeometric formula, but
     every term is positive: nothing cancels, a = 1 is no special case, and daily buyers do not overflow.
     """
-    shape = r + x
-    odds = days / (alpha + age)[:, None]
-    log_z, log_no_occasion = np.log(odds) - np.log1p(odds), -shape[:, None] * np.log1p(odds)
-    total = np.zeros_like(odds)
-    log_ways, survival, used = np.zeros_like(x), np.ones_like(x), np.zeros_like(x)
-
-    rows, n = np.arange(len(x)), np.arange(1.0, _TERMS_PER_BLOCK + 1)
-    while len(rows):
-        ways = log_ways[rows, None] + np.cumsum(np.log((shape[rows, None] + (n - 1)) / n), axis=1)
-        stays = (b + x)[rows, None] + (n - 1)
-        survives = np.cumprod(np.column_stack([survival[rows], stays / (a[rows, None] + stays)]), axis=1)
-        uses = used[rows, None] + np.cumsum(survives[:, :-1], axis=1)
-        for horizon in range(len(days)):
-            terms = uses * np.exp(ways + n * log_z[rows, horizon, None] + log_no_occasion[rows, horizon, None])
-            total[rows, horizon] += terms.sum(axis=1)
-        log_ways[rows], survival[rows], used[rows] = ways[:, -1], survives[:, -1], uses[:, -1]
-
-        # The last horizon converges last; past its mean the terms shrink geometrically.
-        tail = terms[:, -1] * (1 + odds[rows, -1])
-        rows = rows[(n[-1] <= shape[rows] * odds[rows, -1]) | (tail > _SERIES_PRECISION * total[rows, -1])]
-        n = n + _TERMS_PER_BLOCK
-    return np.maximum.accumulate(total, axis=1)
+    shape, odds = r + x, np.divide.outer(days, alpha + age)
+    total, log_chance = np.zeros_like(odds), -shape * np.log1p(odds)
+    survival, used = np.ones_like(x), np.zeros_like(x)
+
+    # The terms are taken in blocks, each a polynomial in z scaled by the chance of the `n` occasions before it.
+    pending, n = np.arange(len(x)), 0
+    while len(pending):
+        before = np.arange(n, n + _TERMS_PER_BLOCK)[:, None]
+        ways = np.cumprod((shape[pending] + before) / (before + 1), axis=0)
+        stays = b[pending] + x[pending] + before
+        survives = np.cumprod(np.vstack([survival[pending], stays / (a[pending] + stays)]), axis=0)
+        uses = used[pending] + np.cumsum(survives[:-1], axis=0)
+
+        z = odds[:, pending] / (1 + odds[:, pending])
+        block = np.zeros_like(z)
+        for coefficient in (ways * uses)[::-1]:
+            block += coefficient
+            block *= z
+        total[:, pending] += np.exp(log_chance[:, pending]) * block
+        log_chance[:, pending] += np.log(ways[-1]) + _TERMS_PER_BLOCK * np.log(z)
+        survival[pending], used[pending], n = survives[-1], uses[-1], n + _TERMS_PER_BLOCK
+
+        # The longest horizon converges last; past its mean the terms shrink geometrically.
+        tail = np.exp(log_chance[-1, pending]) * used[pending] / (1 - z[-1])
+        pending = pending[(n <= shape[pending] * odds[-1, pending]) | (tail > _SERIES_PRECISION * total[-1, pending])]
+    return np.maximum.accumulate(total, axis=0)

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.errors import UnreadableDatesError
+from patronlens.execution import computed_once, materialize
 from patronlens.functions import calendar
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
 from patronlens.functions.parsing import finite, is_blank, nan_to_null, parse_date, parse_number
+from patronlens.operators.joins import lookup_join
 from patronlens.sources.schemas import DATE_COLUMNS, REQUIRED_COLUMNS, present, require_columns
 
 _COPIES_PER_TASK = 100_000
@@ -41,10 +43,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     readers = _readers(raw)
     if dict(raw.dtypes)["order_date"].startswith("timestamp"):
         raw = raw.withColumn("order_ts", F.col("order_date"))
-    # Catalyst pushes a filter below a projection by copying the expressions it tests, which would parse each
-    # value three times over. It does not push through a generator, so a one-row generator does the parsing.
-    tested = F.struct(readers["order_date"].alias("_day"), readers["sales"].alias("_amount"))
-    parsed = raw.select("*", F.inline(F.array(tested)))
+    parsed = computed_once(raw, _day=readers["order_date"], _amount=readers["sales"])
     readers |= {"order_date": F.col("_day"), "sales": finite(F.col("_amount"))}
     return parsed.withColumns(readers).drop("_day", "_amount")
 
@@ -88,8 +87,8 @@ def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> Da
     return count_copies(valid_lines(raw), columns).drop("copies")
 
 
-def _with_defect(raw: DataFrame) -> DataFrame:
-    """The raw rows with `reason`: the first rule that a row breaks, or null for a valid one."""
+def invalid_lines(raw: DataFrame) -> DataFrame:
+    """The raw rows that are not valid lines, as they were written, with the first rule they break in `reason`."""
     readers = _readers(raw)
     amount = finite(F.col("_amount"))
     reason = (
@@ -100,35 +99,34 @@ def _with_defect(raw: DataFrame) -> DataFrame:
         .when(is_blank(F.col("order_date")), "missing_date")
         .when(readers["order_date"].isNull(), "unreadable_date")
     )
-    return raw.withColumn("_amount", readers["sales"]).withColumn("reason", reason).drop("_amount")
+    judged = computed_once(computed_once(raw, _amount=readers["sales"]), reason=reason)
+    return judged.where(F.isnotnull("reason")).drop("_amount")
 
 
-def invalid_lines(raw: DataFrame) -> DataFrame:
-    """The raw rows that are not valid lines, as they were written, with their `reason`."""
-    return _with_defect(raw).where(F.isnotnull("reason"))
+def dropped_lines(raw: DataFrame) -> DataFrame:
+    """Every raw row that cleaning drops, as it was written, with its `reason`."""
+    return invalid_lines(raw).unionByName(repeated_lines(raw).withColumn("reason", F.lit("repeat")))
 
 
-def dropped_lines(raw: DataFrame) -> DataFrame:
-    """Every raw row that cleaning drops, as it was written, with its `reason`.
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """The valid raw rows beyond the first of each clean line, as they were written.
 
-    Identical rows are counted before they are shuffled, so a line with millions of copies costs no more than
-    one. Among the spellings of a valid line, one copy of the first is the clean line and the rest are repeats.
+    Only the few rows that share their row_id are compared in full. Identical ones are counted before they are
+    shuffled, so a line with millions of copies costs no more than one.
     """
-    readers = _readers(raw)
-    columns = [named(name) for name in raw.columns]
-    as_read = [
-        named(name) if data_type.startswith("timestamp") and name == "order_date" else readers.get(name, named(name))
-        for name, data_type in raw.dtypes
-    ]
-    spellings = _with_defect(raw.groupBy(columns).agg(F.count("*").alias("_copies")))
-    position = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy(*readers))
-    is_kept = F.isnull("reason") & (position == 1)
-    dropped = spellings.select("*", *fingerprint(*as_read)).select(
-        *columns,
-        F.coalesce("reason", F.lit("repeat")).alias("reason"),
-        (F.col("_copies") - is_kept.cast("int")).alias("_copies"),
+    columns, suspects = [named(name) for name in raw.columns], raw
+    if "row_id" in raw.columns:
+        keyed = raw.withColumn("_key", F.xxhash64("row_id"))
+        shared = materialize(keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+        suspects = lookup_join(keyed, shared, ["_key"], "semi")
+    spellings = suspects.groupBy(columns).agg(F.count("*").alias("_copies"))
+    lines = valid_lines(spellings.withColumn("_written", F.struct(columns)))
+    same_line = Window.partitionBy(*FINGERPRINT).orderBy("_written")
+    is_clean_line = (F.row_number().over(same_line) == 1).cast("int")
+    surplus = lines.select("_written", "_copies", *fingerprint(*lines.drop("_written", "_copies").columns)).select(
+        "_written.*", (F.col("_copies") - is_clean_line).alias("_copies")
     )
-    return _expand_copies(dropped.where(F.col("_copies") > 0))
+    return _expand_copies(surplus.where(F.col("_copies") > 0))
 
 
 def _expand_copies(rows: DataFrame) -> DataFrame:
@@ -152,9 +150,8 @@ def unreadable_dates(raw: DataFrame) -> DataFrame:
         .groupBy("column_name", "raw_text")
         .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
     )
-    # Tying the test to the count keeps it above the grouping, where each distinct text is parsed just once.
-    text = F.when(F.col("row_count") > 0, F.col("raw_text"))
-    return counted.where(~is_blank(text) & parse_date(text).isNull())
+    parsed = computed_once(counted, day=parse_date(F.col("raw_text")))
+    return parsed.where(F.isnull("day") & ~is_blank(F.col("raw_text"))).drop("day")
 
 
 def require_readable_dates(raw: DataFrame) -> None:

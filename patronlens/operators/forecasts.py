@@ -54,34 +54,27 @@ def with_forecasts(
 
     All are null for customers with one purchase day, and so is whatever needs a model that is None.
     """
-    is_repeat = F.col("x") > 0
-    order_value = F.when(is_repeat, lifetime.expected_order_value(spend)) if spend else None
-    alive, ltv, predicted = None, None, dict.fromkeys(horizons)
-    if purchases:
-        month_ends = [DAYS_PER_MONTH * month for month in range(1, months + 1)] if spend else []
-        days = sorted({*horizons, *month_ends})
-        summary = summary.withColumns({
-            "_alive": F.when(is_repeat, lifetime.prob_alive(purchases)),
-            "_if_alive": lifetime.purchases_if_alive(purchases, F.when(is_repeat, F.col("x")), days),
-        })
-        until = {day: F.col("_if_alive")[position] for position, day in enumerate(days)}
-        alive = lifetime.drop_negligible(F.col("_alive"))
-        predicted = {day: lifetime.drop_negligible(F.col("_alive") * until[day]) for day in horizons}
-        if spend:
-            discounted = sum(
-                (until[end] - until.get(end - DAYS_PER_MONTH, 0.0)) / (1 + discount) ** month
-                for month, end in enumerate(month_ends, start=1)
-            )
-            summary = summary.withColumn("_ltv", order_value * F.col("_alive") * discounted)
-            ltv = lifetime.drop_negligible(F.col("_ltv"))
-    forecasts = {
-        "prob_alive": alive,
-        **{f"pred_purchases_{day}d": value for day, value in predicted.items()},
-        "exp_order_value": order_value,
-        f"ltv_{months}m": ltv,
-    }
-    scored = summary.withColumns({name: F.lit(value).cast("double") for name, value in forecasts.items()})
-    return scored.drop("_alive", "_if_alive", "_ltv")
+    is_repeat, ltv = F.col("x") > 0, f"ltv_{months}m"
+    predictions = [f"pred_purchases_{days}d" for days in horizons]
+    forecasts = dict.fromkeys(["prob_alive", *predictions, "exp_order_value", ltv], F.lit(None).cast("double"))
+    if spend:
+        forecasts["exp_order_value"] = F.when(is_repeat, lifetime.expected_order_value(spend))
+    if not purchases:
+        return summary.withColumns(forecasts)
+
+    mixes = {name: {days: 1.0} for name, days in zip(predictions, horizons)}
+    if spend:
+        mixes[ltv] = lifetime.discounted_months(months, DAYS_PER_MONTH, discount)
+    prepared = summary.withColumns({
+        "_alive": F.when(is_repeat, lifetime.prob_alive(purchases)),
+        "_if_alive": lifetime.purchases_if_alive(purchases, F.when(is_repeat, F.col("x")), list(mixes.values())),
+    })
+    expected = {name: F.col("_alive") * F.get("_if_alive", position) for position, name in enumerate(mixes)}
+    if spend:
+        expected[ltv] *= forecasts["exp_order_value"]
+    for name, value in {"prob_alive": F.col("_alive"), **expected}.items():
+        forecasts[name] = lifetime.drop_negligible(value)
+    return prepared.withColumns(forecasts).drop("_alive", "_if_alive")
 
 
 def with_published_forecasts(summary: DataFrame, models: Models) -> DataFrame:
@@ -106,7 +99,7 @@ def frequency_recency_grid(summary: DataFrame, purchases: PurchaseModel | None,
     extent = repeat_customers(summary).agg(F.max("x").alias("most"), F.max("age").alias("age"))
     frequencies = extent.select(F.explode(F.sequence(F.lit(0), "most")).alias("x"), "age")
     spread = frequencies.repartition(shuffle_width(summary.sparkSession), "x")
-    grid = spread.withColumn("if_alive", lifetime.purchases_if_alive(purchases, F.col("x"), [days])[0])
+    grid = spread.withColumn("if_alive", lifetime.purchases_if_alive(purchases, F.col("x"), [{days: 1.0}])[0])
     grid = grid.withColumn("t_x", F.explode(F.sequence(F.lit(0), "age")))
     return grid.withColumn("alive", lifetime.prob_alive(purchases)).select(
         "x", "t_x",

@@ -4,8 +4,10 @@ Spark's own `percentile` gathers every distinct value in one task, and a global
 """
 
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -28,50 +30,44 @@ def exact_quantiles(
     is over a thousand times shorter each time. `frame` should be materialized.
     """
     frame = frame.select([F.col(name).cast("double") for name in columns])
-    counts = frame.agg(*(F.count(name).alias(name) for name in columns)).first().asDict()
-    filled = {name: count for name, count in counts.items() if count}
-    runs = _sorted_runs(frame, filled, shares) if filled else {}
+    edges = [min(max(float(share) + side * _MARGIN, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    sketches = [F.struct(F.count(name), F.percentile_approx(name, edges, SKETCH_ACCURACY)) for name in columns]
+    sketched = {name: sketch for name, sketch in zip(columns, frame.agg(*sketches).first()) if sketch[0]}
+    runs = _sorted_runs(frame, sketched) if sketched else {}
 
     def quantile(name: str, share: float | Fraction) -> float:
-        position = (counts[name] - 1) * Fraction(str(share))
+        position = (sum(run.size for run in runs[name]) - 1) * Fraction(str(share))
         low, high = (_value_at(frame, name, runs[name], step(position)) for step in (math.floor, math.ceil))
         return low if low == high else low + (high - low) * float(position % 1)
 
-    return {name: [quantile(name, share) if name in filled else None for share in shares] for name in columns}
+    return {name: [quantile(name, share) if name in runs else None for share in shares] for name in columns}
 
 
-def _sorted_runs(
-    frame: DataFrame, counts: Mapping[str, int], shares: Sequence[float | Fraction]
-) -> dict[str, list[Row]]:
-    """Each column as ascending runs (low, high, size) that are single values around the given shares."""
+def _sorted_runs(frame: DataFrame, sketched: Mapping[str, tuple[int, list[float]]]) -> dict[str, list[Row]]:
+    """Each column as ascending runs (low, high, size), given its count and the edges of its brackets.
 
-    def bracket(name: str) -> Column:
-        margin = _MARGIN + 2 / counts[name]
-        edges = [min(max(float(share) + side * margin, 0.0), 1.0) for share in shares for side in (-1, 1)]
-        return F.percentile_approx(name, edges, SKETCH_ACCURACY).alias(name)
-
-    brackets = frame.agg(*map(bracket, counts)).first()
-
-    def placed(name: str) -> Column:
-        value, edges = F.col(name), brackets[name]
-        is_listed = value.isin(edges)
-        if 3 * _MARGIN * counts[name] <= MOST_LISTED_VALUES:
-            for low, high in zip(edges[::2], edges[1::2]):
-                is_listed |= value.between(low, high)
-        edges_below = sum((value > edge).cast("int") for edge in edges)
-        return F.struct(
-            F.lit(name).alias("name"), value.alias("value"),
-            edges_below.alias("gap"), F.when(is_listed, value).alias("listed"),
+    Edges are runs of their own, and so are the values inside a bracket if there are few enough of them.
+    """
+    columns = [
+        F.struct(
+            F.lit(name).alias("name"), F.col(name).alias("value"), F.lit(edges).alias("edges"),
+            F.lit(3 * _MARGIN * count <= MOST_LISTED_VALUES).alias("is_short"),
         )
-
+        for name, (count, edges) in sketched.items()
+    ]
+    value = F.col("value")
+    edges = [F.get("edges", position) for position in range(max(len(edges) for _, edges in sketched.values()))]
+    is_inside = reduce(operator.or_, map(value.between, edges[::2], edges[1::2]))
+    listed = F.when(value.isin(edges) | (F.col("is_short") & is_inside), value)
     runs = (
-        frame.select(F.inline(F.array(*map(placed, counts))))
-        .where(F.isnotnull("value"))
-        .groupBy("name", "gap", "listed")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        frame.select(F.inline(F.array(*columns)))
+        .where(value.isNotNull())
+        .groupBy("name", listed, sum((value > edge).cast("int") for edge in edges))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
         .collect()
     )
-    return {name: sorted((run for run in runs if run.name == name), key=lambda run: run.low) for name in counts}
+    runs.sort(key=lambda run: run.low)
+    return {name: [run for run in runs if run.name == name] for name in sketched}
 
 
 def _value_at(frame: DataFrame, name: str, runs: Sequence[Row], position: int) -> float:
@@ -80,8 +76,8 @@ def _value_at(frame: DataFrame, name: str, runs: Sequence[Row], position: int) -
         if position < run.size:
             break
         position -= run.size
-    if run.low == run.high:
-        return run.low
+    if run.low == run.high or position in (0, run.size - 1):
+        return run.high if position else run.low
     sliver = frame.where(F.col(name).between(run.low, run.high))
     return exact_quantiles(sliver, [name], [Fraction(position, run.size - 1)])[name][0]
 

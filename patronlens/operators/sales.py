@@ -14,6 +14,14 @@ from patronlens.functions.sketches import distinct_estimate, distinct_sketch
 from patronlens.sources.schemas import DIMENSIONS
 
 MASTER_KEYS = ("year", "month_num", *DIMENSIONS)
+LEADERS = ("category", "region")
+# The rows of the KPI table, and the headline figure behind each.
+KPI_METRICS = {
+    "Total Revenue": "total_revenue",
+    "Unique Customers": "unique_customers",
+    "Total Orders": "total_orders",
+    "Avg Order Value": "avg_order_value",
+}
 
 
 def _total_sales() -> Column:
@@ -131,57 +139,84 @@ def sales_master(lines: DataFrame) -> DataFrame:
     return present_sales_master(totals)
 
 
+def _totals_per_value(
+    lines: DataFrame, by: Sequence[str], others: Sequence[str], amounts: Sequence[str] = ("sales",)
+) -> DataFrame:
+    """From one pass, a row for each customer, each order and each value of the `others` columns."""
+    keys = ["customer_id", "order_id", *others]
+    return lines.groupingSets([[*by, key] for key in keys], *by, *keys).agg(
+        *(money_sum(name).alias(name) for name in amounts),
+        F.count("*").alias("lines"),
+        F.min("order_date").alias("start_date"),
+        F.max("order_date").alias("end_date"),
+    )
+
+
+def _figures(amount: str = "sales") -> dict[str, Column]:
+    """The headline figures as aggregates over `_totals_per_value`."""
+    is_customer, is_order = F.isnotnull("customer_id"), F.isnotnull("order_id")
+    return {
+        "total_revenue": money_sum(F.when(is_customer, F.col(amount))),
+        "unique_customers": F.count("customer_id"),
+        "total_orders": F.count("order_id"),
+        "avg_order_value": F.try_divide(money_sum(F.when(is_order, F.col(amount))), F.count("order_id")),
+        "line_count": F.coalesce(F.sum(F.when(is_customer, F.col("lines"))), F.lit(0)),
+        "start_date": F.min("start_date"),
+        "end_date": F.max("end_date"),
+    }
+
+
+def _published_figures(amount: str, leaders: Sequence[str]) -> Column:
+    """The figures in cents and the best-selling value of each of `leaders`, the lowest on ties, as a struct."""
+    figures = _figures(amount)
+    for name in ("total_revenue", "avg_order_value"):
+        figures[name] = F.bround(figures[name], 2)
+    for name in leaders:
+        figures[f"top_{name}"] = F.min(F.when(F.isnotnull(name), F.struct(-F.col(amount), name)))[name]
+    return F.struct(*(value.alias(name) for name, value in figures.items()))
+
+
 def headline_figures(
     lines: DataFrame, by: Sequence[str] = (), also: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Revenue, customers, orders, mean order value, line count and date range, overall or per `by` group.
 
-    One pass totals the lines per customer and per order, and a second counts those totals. `also` adds more
-    such groupings: it maps a column to an aggregate over that column's values and their `sales`.
+    `also` maps further columns to aggregates over their distinct values.
     """
     also = also or {}
-    keys = ["customer_id", "order_id", *also]
-    totals = lines.groupingSets([[*by, key] for key in keys], *by, *keys).agg(
-        money_sum("sales").alias("sales"), F.count("*").alias("lines"),
-        F.min("order_date").alias("start_date"), F.max("order_date").alias("end_date"),
-    )
-    is_customer, is_order = F.isnotnull("customer_id"), F.isnotnull("order_id")
-    return totals.groupBy(*by).agg(
-        money_sum(F.when(is_customer, F.col("sales"))).alias("total_revenue"),
-        F.count("customer_id").alias("unique_customers"),
-        F.count("order_id").alias("total_orders"),
-        F.try_divide(money_sum(F.when(is_order, F.col("sales"))), F.count("order_id")).alias("avg_order_value"),
-        F.coalesce(F.sum(F.when(is_customer, F.col("lines"))), F.lit(0)).alias("line_count"),
-        F.min("start_date").alias("start_date"),
-        F.max("end_date").alias("end_date"),
-        *also.values(),
-    )
+    figures = [value.alias(name) for name, value in _figures().items()]
+    return _totals_per_value(lines, by, list(also)).groupBy(*by).agg(*figures, *also.values())
 
 
-def headline_stats(lines: DataFrame, leaders: Sequence[str] = ("category", "region")) -> DataFrame:
-    """The headline figures in cents, with the best-selling value of each of `leaders`, the lowest on ties."""
+def headline_stats(lines: DataFrame, leaders: Sequence[str] = LEADERS) -> DataFrame:
+    """One row: the headline figures in cents, and in top_<name> the best seller of each of the `leaders`."""
+    totals = _totals_per_value(lines, (), leaders)
+    return totals.agg(_published_figures("sales", leaders).alias("stats")).select("stats.*")
 
-    def best_selling(name: str) -> Column:
-        standing = F.when(F.isnotnull(name), F.struct(-F.col("sales"), name))
-        return F.min(standing)[name].alias(f"top_{name}")
 
-    figures = headline_figures(lines, also={name: best_selling(name) for name in leaders})
-    return figures.withColumns({name: F.bround(name, 2) for name in ("total_revenue", "avg_order_value")})
+def clean_and_delivered_stats(lines: DataFrame) -> DataFrame:
+    """`headline_stats` without and with repeats, as the structs `clean` and `delivered` of one row.
 
+    The lines carry their number of `copies`. Repeats only weigh on the sums, so one pass serves both.
+    """
+    weighted = lines.withColumn("delivered", F.col("sales") * F.col("copies"))
+    return _totals_per_value(weighted, (), LEADERS, ["sales", "delivered"]).agg(
+        _published_figures("sales", ()).alias("clean"), _published_figures("delivered", LEADERS).alias("delivered")
+    )
 
-def kpi_summary(lines: DataFrame) -> DataFrame:
-    """The four headline figures as rows of metric and value, in the order in which they are published."""
-    metrics = {
-        "Total Revenue": "total_revenue",
-        "Unique Customers": "unique_customers",
-        "Total Orders": "total_orders",
-        "Avg Order Value": "avg_order_value",
-    }
+
+def kpi_rows(stats: DataFrame) -> DataFrame:
+    """Four of the `headline_stats` as rows of metric and value, in the order in which they are published."""
     rows = [
         F.struct(F.lit(metric).alias("metric"), F.col(name).cast("double").alias("value"))
-        for metric, name in metrics.items()
+        for metric, name in KPI_METRICS.items()
     ]
-    return headline_stats(lines, leaders=()).select(F.inline(F.array(*rows)))
+    return stats.select(F.inline(F.array(*rows)))
+
+
+def kpi_summary(lines: DataFrame) -> DataFrame:
+    """Revenue, customers, orders and mean order value as rows of metric and value."""
+    return kpi_rows(headline_stats(lines, leaders=()))
 
 
 def monthly_kpi_backfill(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def distinct_records(files: DataFrame) -> DataFrame:
         return F.coalesce(F.when(~is_read, F.get("fields", position)), F.lit(""))
 
     others = F.transform(F.sequence(F.lit(0), F.col("width") - 1), other_text)
-    records = uploads.split_records(files).withColumn("others", others).select(
+    records = uploads.with_fields(uploads.split_records(files)).withColumn("others", others).select(
         *_FILE_FACTS,
         (F.col("record_number") > 0).alias("is_record"),
         uploads.has_extra_fields().alias("is_rejected"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronlens.errors import MissingModelError
 from patronlens.execution import small_frame
 from patronlens.models import ALL_MODELS, REQUIRED_MODELS
+from patronlens.operators.cleaning import valid_lines
 from patronlens.operators.sales import headline_stats
 from patronlens.operators.validation import CHECKS, Limits, checked_runs
 from patronlens.sources.folders import Folder
@@ -31,18 +32,23 @@ _RUN_FACTS = {
 }
 
 
-def evaluate(
-    lines: DataFrame, store: ModelStore, output_dir: str, run_id: int | None = None, limits: Limits = Limits()
-) -> DataFrame:
-    """Check the latest run, or `run_id`, replace the JSON report and return its content as one flat row.
+def evaluate(raw: DataFrame, store: ModelStore, output_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """Check the latest run, replace the JSON report and return its content as one flat row.
 
-    `lines` are the valid lines with their repeats, so the report describes the data as it was delivered.
+    Repeated lines all count, so the report describes the data as it was delivered.
     """
+    return write_report(headline_stats(with_dimensions(valid_lines(raw))), store, output_dir, limits=limits)
+
+
+def write_report(
+    stats: DataFrame, store: ModelStore, output_dir: str, run_id: int | None = None, limits: Limits = Limits()
+) -> DataFrame:
+    """`evaluate` for given `headline_stats`, and optionally for a given run."""
     runs = store.runs() if run_id is None else store.runs().where(F.col("run_id") == run_id)
     if runs.isEmpty():
         raise MissingModelError(f"There is no training metadata in {store.folder}; run the training first.")
     latest = runs.orderBy(F.desc("run_id")).limit(1)
-    checked = checked_runs(latest, store.params(), headline_stats(with_dimensions(lines)), limits)
+    checked = checked_runs(latest, store.params(), stats, limits)
     checked = checked.withColumnsRenamed({**_RUN_FACTS, "best_k": "optimal_k"})
     (result,) = checked.collect()
 

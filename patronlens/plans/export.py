@@ -5,7 +5,7 @@ Each writer replaces its table, whole or half-written, and returns it as read ba
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from patronlens.sources.schemas import reporting_columns, with_dimensions
 
 log = logging.getLogger(__name__)
 
+OUTPUTS = ("customer_master", "sales_master", "kpi_summary", "cohort_retention")
+
 
 def load_scoring_models(store: ModelStore) -> Models:
     """The latest saved models. Any that are missing are named, and without the segment models that is fatal."""
@@ -32,7 +34,7 @@ def load_scoring_models(store: ModelStore) -> Models:
     return models.require("scaler", "kmeans")
 
 
-def export_customer_master(customers: DataFrame, models: Models, output_dir: str) -> DataFrame:
+def write_customer_master(customers: DataFrame, models: Models, output_dir: str) -> DataFrame:
     """Score `customer_measures` and write them; the forecast columns need both lifetime-value models."""
     master = score_customers(customers, models).select(*MASTER_COLUMNS)
     published = master if models.can_value else master.drop(*FORECASTS)
@@ -45,42 +47,34 @@ def with_all_master_columns(master: DataFrame) -> DataFrame:
     return master.select("*", *(F.lit(None).cast("double").alias(name) for name in absent))
 
 
-def export_sales_master(lines: DataFrame, output_dir: str) -> DataFrame:
-    master = sales.sales_master(with_dimensions(lines)).sortWithinPartitions(*sales.MASTER_KEYS)
-    return write_csv(master, f"{output_dir}/sales_master")
+def write_sales_master(master: DataFrame, output_dir: str) -> DataFrame:
+    """Write the rows of `sales_master`, each file in calendar order."""
+    return write_csv(master.sortWithinPartitions(*sales.MASTER_KEYS), f"{output_dir}/sales_master")
 
 
-def export_kpi_summary(lines: DataFrame, output_dir: str) -> DataFrame:
-    return write_csv(sales.kpi_summary(lines), f"{output_dir}/kpi_summary")
+def write_kpi_summary(kpis: DataFrame, output_dir: str) -> DataFrame:
+    """Write the rows of `kpi_summary`."""
+    return write_csv(kpis, f"{output_dir}/kpi_summary")
 
 
-def export_cohort_retention(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write retention in percent with a row per cohort and a column per month since, as one small file."""
-    matrix = cohorts.cohort_matrix(cohorts.cohort_counts(lines), cohorts.retention_pct(2))
+def write_cohort_retention(counts: DataFrame, output_dir: str) -> DataFrame:
+    """Write `cohort_counts` in percent, with a row per cohort and a column per index, as one small file."""
+    matrix = cohorts.cohort_matrix(counts, cohorts.retention_pct(2))
     return write_csv(matrix.coalesce(1).sortWithinPartitions("cohort_month"), f"{output_dir}/cohort_retention")
 
 
-def export_reports(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write the three tables that need no model, side by side."""
-    writers = {
-        "sales_master": export_sales_master,
-        "kpi_summary": export_kpi_summary,
-        "cohort_retention": export_cohort_retention,
-    }
-    tables = concurrently(lines.sparkSession, *(partial(write, lines, output_dir) for write in writers.values()))
-    return dict(zip(writers, tables))
-
-
 def export_outputs(raw: DataFrame, store: ModelStore, output_dir: str) -> dict[str, DataFrame]:
     """Rewrite all four tables from one cleaning of `raw` and the saved models, without retraining."""
     models = load_scoring_models(store)
     with staged(clean_lines(raw, reporting_columns(raw))) as lines:
-        master, reports = concurrently(
+        tables = concurrently(
             store.spark,
-            lambda: export_customer_master(customer_measures(lines), models, output_dir),
-            lambda: export_reports(lines, output_dir),
+            lambda: write_customer_master(customer_measures(lines), models, output_dir),
+            lambda: write_sales_master(sales.sales_master(with_dimensions(lines)), output_dir),
+            lambda: write_kpi_summary(sales.kpi_summary(lines), output_dir),
+            lambda: write_cohort_retention(cohorts.cohort_counts(lines), output_dir),
         )
-    return {"customer_master": master, **reports}
+    return dict(zip(OUTPUTS, tables))
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

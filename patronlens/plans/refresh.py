@@ -3,48 +3,51 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, staged
+from patronlens.execution import concurrently, materialize, staged
 from patronlens.fitting.kmeans import SEED
+from patronlens.operators import cohorts, sales
 from patronlens.operators.cleaning import count_copies, valid_lines
 from patronlens.operators.customers import customer_measures
-from patronlens.plans.evaluate import evaluate
-from patronlens.plans.export import export_customer_master, export_reports
+from patronlens.plans import export
+from patronlens.plans.evaluate import write_report
 from patronlens.plans.train import TrainingRun, train
 from patronlens.sources.model_store import ModelStore
-from patronlens.sources.schemas import reporting_columns
+from patronlens.sources.schemas import reporting_columns, with_dimensions
 
 
 class Refresh(NamedTuple):
-    """What a refresh produced: the saved run, the one-row report, and the CSV tables by name."""
+    """The saved run, the one-row report, the CSV tables by name, and the clean lines' headline figures."""
 
     run: TrainingRun
     report: DataFrame
     tables: dict[str, DataFrame]
-    clean_lines: int
+    figures: DataFrame
 
 
 def refresh(raw: DataFrame, store: ModelStore, output_dir: str, seed: int = SEED) -> Refresh:
     """Refit all models on `raw`, save them, and replace the report and the four CSV tables.
 
-    Failed checks are in the report and stop nothing. Any error is raised, and running again replaces whatever
-    the stopped run left behind.
+    The tables that need no model are computed during the training, but nothing is published unless that
+    succeeds. Failed checks are in the report and stop nothing. Any error is raised, and running again
+    replaces whatever the stopped run left behind.
     """
-    with staged(count_copies(valid_lines(raw), reporting_columns(raw))) as lines:
-        as_delivered = lines.withColumn("sales", F.col("sales") * F.col("copies"))
-
-        def train_and_publish() -> tuple[TrainingRun, DataFrame, DataFrame]:
-            customers = customer_measures(lines)
-            run = train(customers, store, seed)
-            report, master = concurrently(
-                store.spark,
-                lambda: evaluate(as_delivered, store, output_dir, run.run_id),
-                lambda: export_customer_master(customers, run.models, output_dir),
-            )
-            return run, report, master
-
-        (run, report, master), reports, line_count = concurrently(
-            store.spark, train_and_publish, lambda: export_reports(lines, output_dir), lines.count
+    with staged(count_copies(valid_lines(raw), reporting_columns(raw))) as stored:
+        lines = with_dimensions(stored)
+        customers = customer_measures(lines)
+        run, stats, sales_master, cohort_counts = concurrently(
+            store.spark,
+            lambda: train(customers, store, seed),
+            lambda: materialize(sales.clean_and_delivered_stats(lines)),
+            lambda: materialize(sales.sales_master(lines)),
+            lambda: materialize(cohorts.cohort_counts(lines)),
         )
-    return Refresh(run, report, {"customer_master": master, **reports}, line_count)
+    report, *tables = concurrently(
+        store.spark,
+        lambda: write_report(stats.select("delivered.*"), store, output_dir, run.run_id),
+        lambda: export.write_customer_master(customers, run.models, output_dir),
+        lambda: export.write_sales_master(sales_master, output_dir),
+        lambda: export.write_kpi_summary(sales.kpi_rows(stats.select("clean.*")), output_dir),
+        lambda: export.write_cohort_retention(cohort_counts, output_dir),
+    )
+    return Refresh(run, report, dict(zip(export.OUTPUTS, tables)), stats.select("clean.*"))

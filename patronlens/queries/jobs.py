@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from patronlens.execution import run_folder, small_frame
 from patronlens.operators import customers, validation
 from patronlens.operators.cleaning import clean_lines, valid_lines
-from patronlens.operators.sales import headline_stats
+from patronlens.operators.sales import headline_stats, kpi_summary, sales_master
 from patronlens.plans import export, train
 from patronlens.plans.evaluate import evaluate
 from patronlens.plans.refresh import refresh
 from patronlens.plans.study import run_study
+from patronlens.queries.cohorts import cohort_counts
 from patronlens.queries.inputs import lines, raw_lines
 from patronlens.queries.lifetime import purchase_summary
 from patronlens.sources.model_store import ModelStore
-from patronlens.sources.schemas import reporting_columns
+from patronlens.sources.schemas import reporting_columns, with_dimensions
 
 
 def _new_store(spark: SparkSession, output_dir: str | None) -> ModelStore:
@@ -48,8 +49,8 @@ def train_ltv_models(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the latest saved run against the order data and write the model report."""
-    delivered = valid_lines(raw_lines(spark, data_dir))
-    return evaluate(delivered, ModelStore(spark, data_dir), output_dir or run_folder(spark, "report"))
+    folder = output_dir or run_folder(spark, "report")
+    return evaluate(raw_lines(spark, data_dir), ModelStore(spark, data_dir), folder)
 
 
 def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,26 +76,27 @@ def export_customer_master(spark: SparkSession, data_dir: str, output_dir: str |
     """Score every customer with the saved models and write their measures, segment and forecasts."""
     models = export.load_scoring_models(ModelStore(spark, data_dir))
     measures = customers.customer_measures(lines(spark, data_dir))
-    written = export.export_customer_master(measures, models, output_dir or run_folder(spark, "export"))
+    written = export.write_customer_master(measures, models, output_dir or run_folder(spark, "export"))
     return export.with_all_master_columns(written)
 
 
 def export_sales_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly sales, orders, customers and profit by category, region and market segment."""
     raw = raw_lines(spark, data_dir)
-    reported = clean_lines(raw, reporting_columns(raw))
-    return export.export_sales_master(reported, output_dir or run_folder(spark, "export"))
+    master = sales_master(with_dimensions(clean_lines(raw, reporting_columns(raw))))
+    return export.write_sales_master(master, output_dir or run_folder(spark, "export"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write revenue, customers, orders and mean order value."""
-    return export.export_kpi_summary(lines(spark, data_dir), output_dir or run_folder(spark, "export"))
+    kpis = kpi_summary(lines(spark, data_dir))
+    return export.write_kpi_summary(kpis, output_dir or run_folder(spark, "export"))
 
 
 def export_cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide matrix of monthly retention by cohort; returns its cells, empty ones included."""
-    delivered = valid_lines(raw_lines(spark, data_dir))
-    matrix = export.export_cohort_retention(delivered, output_dir or run_folder(spark, "export"))
+    folder = output_dir or run_folder(spark, "export")
+    matrix = export.write_cohort_retention(cohort_counts(spark, data_dir), folder)
     cells = ", ".join(f"{index}, `{index}`" for index in matrix.columns[1:])
     by_index = F.expr(f"map({cells})").cast("map<int,double>")
     return matrix.select("cohort_month", F.explode(by_index).alias("cohort_index", "retention_pct"))

@@ -65,7 +65,8 @@ def _forecasts(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     models = saved_models(spark, data_dir)
     summary = customers.repeat_customers(purchase_summary(spark, data_dir))
     has_models = F.lit(set(needed).isdisjoint(models.missing))
-    return forecasts.with_forecasts(summary.where(has_models), models.bgnbd, models.gamma_gamma)
+    used = [getattr(models, name) if name in needed else None for name in LIFETIME_MODELS]
+    return forecasts.with_forecasts(summary.where(has_models), *used)
 
 
 def customer_prob_alive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from patronlens.sources.csv_files import read_order_export
 from patronlens.sources.folders import Folder
 from patronlens.sources.schemas import DATE_COLUMNS, LINE_TYPES, SCHEMAS, require_columns
 
+# csv-lines promises that no field holds a line break, which lets Spark split a large file.
+FILE_FORMATS = ("parquet", "csv", "csv-lines")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """A data folder holds each table as one Parquet file or folder named after it."""
@@ -31,10 +34,15 @@ def read_order_lines(spark: SparkSession, path: str, file_format: str | None = N
 
     Only the four required columns must be there, so the names are taken from the data; reading with the whole
     declared schema would turn an absent column into silent nulls. Dates and sales stay as stored, whether
-    text or typed, because cleaning reads them. Without `file_format`, a path ending in .csv is an export.
+    text or typed, because cleaning reads them.
+
+    `file_format` is one of `FILE_FORMATS`; without it, a path ending in .csv is an export.
     """
-    is_csv = file_format == "csv" if file_format else str(path).lower().endswith((".csv", ".csv.gz"))
-    raw = require_columns(read_order_export(spark, path) if is_csv else spark.read.parquet(str(path)))
+    file_format = file_format or ("csv" if str(path).lower().endswith((".csv", ".csv.gz")) else "parquet")
+    if file_format == "parquet":
+        raw = require_columns(spark.read.parquet(str(path)))
+    else:
+        raw = require_columns(read_order_export(spark, path, multi_line=file_format != "csv-lines"))
     casts = {
         name: F.col(name).try_cast(LINE_TYPES[name])
         for name, stored in raw.dtypes

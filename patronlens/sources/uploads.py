@@ -8,7 +8,7 @@ Commas separate fields, LF or CRLF ends a record, and quoted fields may hold bot
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import shuffle_width
+from patronlens.execution import computed_once, shuffle_width
 from patronlens.sources.csv_files import EXPORT_ENCODING
 from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 
@@ -38,6 +38,10 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _written_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+
+
 def _fields(record: Column) -> Column:
     """The unquoted fields of a record."""
 
@@ -45,14 +49,15 @@ def _fields(record: Column) -> Column:
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    return F.transform(_written_fields(record), unquoted)
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of every file, beside the file's `FILE_COLUMNS` and what its header says.
 
     record_number: 0 for the header, which even a file without bytes has a row for, then from 1.
-    record, fields: the record as written, and its unquoted fields.
+    record: the record as written.
+    positions: for each of our columns, where the header has it; see `field_position`.
     width: the number of fields in the header, 0 if there is none.
     missing_columns: the required headers that the file lacks, joined by commas, or null.
 
@@ -75,10 +80,14 @@ def split_records(files: DataFrame) -> DataFrame:
     )
     records = described.select("*", F.posexplode_outer("records").alias("record_number", "record")).drop("records")
     number = F.col("record_number")
-    dealt = records.where((number == 0) | (F.col("record") != "")).repartition(
+    return records.where((number == 0) | (F.col("record") != "")).repartition(
         shuffle_width(files.sparkSession), "file_id", F.floor(number / _RECORDS_PER_BLOCK)
     )
-    return dealt.withColumn("fields", F.explode_outer(F.array(_fields(F.col("record")))))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each record's unquoted `fields`."""
+    return computed_once(records, fields=_fields(F.col("record")))
 
 
 def field_position(name: str) -> Column:
@@ -102,7 +111,8 @@ def is_loadable() -> Column:
 
 def ingested_lines(records: DataFrame) -> DataFrame:
     """The loadable records as raw order lines with their file_id; all twenty columns are text as written."""
-    return records.where(is_loadable()).select("file_id", *(field_text(name).alias(name) for name in CSV_HEADERS))
+    texts = [field_text(name).alias(name) for name in CSV_HEADERS]
+    return with_fields(records).where(is_loadable()).select("file_id", *texts)
 
 
 def rejections(records: DataFrame) -> DataFrame:
@@ -113,5 +123,8 @@ def rejections(records: DataFrame) -> DataFrame:
         .when(F.isnotnull("missing_columns"), F.when(is_header, "missing_columns"))
         .when(has_extra_fields(), "too_many_fields")
     )
-    rejected = records.select(*FILE_COLUMNS, "record_number", "record", reason.alias("reason"), "missing_columns")
+    # Only a record with enough commas can have too many fields, so the others are not cut up at all.
+    commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
+    counted = computed_once(records, fields=F.when(commas >= F.col("width"), _written_fields(F.col("record"))))
+    rejected = counted.select(*FILE_COLUMNS, "record_number", "record", reason.alias("reason"), "missing_columns")
     return rejected.where(F.isnotnull("reason"))

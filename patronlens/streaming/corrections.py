@@ -74,8 +74,10 @@ class CorrectedHistory(BatchFolders):
         return self.spark.read.schema(self.schema(HISTORY_BATCH)).parquet(*paths)
 
     def _write(self, batch: int, lines: DataFrame, layout: list[int]) -> None:
-        # Rebalancing gives each range few files, and splits a range that is much larger than the others.
-        ranged = lines.withColumn("id_range", _range_of(*layout)).hint("rebalance", "id_range")
+        ranged = lines.withColumn("id_range", _range_of(*layout))
+        if layout[-1] > _FEWEST_RANGES:
+            # Otherwise every task could write a file into every range. A very large range is still split.
+            ranged = ranged.hint("rebalance", "id_range")
         self.commit(batch, lambda: ranged, layout, partition_by=["id_range"])
 
 

@@ -35,7 +35,7 @@ class Retraining(StreamingJob):
         history = self.history.select([F.col(name).cast(data_type) for name, data_type in arrivals.dtypes])
         outcome = refresh(history.unionByName(arrivals), self.store, self.output_dir)
         return outcome.report.select(
-            F.lit(outcome.clean_lines).cast("long").alias("clean_lines"),
+            outcome.figures.select("line_count").scalar().alias("clean_lines"),
             F.col("unique_customers").alias("customers"),
             F.col("end_date").alias("data_end"),
             F.col("optimal_k").alias("best_k"),

@@ -19,7 +19,7 @@ SUMMARY = "x long, t_x double, age double, m double"
 
 
 def series(model, x, age, days) -> np.ndarray:
-    return sum_purchase_series(*np.array([[x, age, *model]], dtype=float).T, np.array(days, dtype=float))[0]
+    return sum_purchase_series(*np.array([[x, age, *model]], dtype=float).T, days)[:, 0]
 
 
 def test_the_worked_example_of_the_purchase_models_authors(spark):
