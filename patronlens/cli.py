@@ -93,8 +93,8 @@ def _study(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Write the clean transactions, and the dropped rows with their reasons."""
     raw = _orders(spark, args)
-    load.load_transactions(raw, f"{args.output}/transactions", args.keep_repeats)
-    load.quarantine_lines(raw, f"{args.output}/quarantine", args.keep_repeats)
+    load.load_transactions(raw, args.output, args.keep_repeats)
+    load.quarantine_lines(raw, args.output, args.keep_repeats)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -106,11 +106,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _shops(spark: SparkSession, args: Namespace) -> None:
     """Train and apply separate models for every shop."""
-    transactions = read_declared(spark, args.input, "shop_transactions")
-    segments = shops.train_shop_segments(transactions, f"{args.models}/segment_models")
-    write_table(segments, f"{args.output}/shop_segments")
-    values = shops.train_shop_lifetime_value(transactions, f"{args.models}/lifetime_models")
-    write_table(values, f"{args.output}/shop_lifetime_value")
+    shops.refresh_shops(read_declared(spark, args.input, "shop_transactions"), args.models, args.output)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +122,7 @@ def _merge_rfm(spark: SparkSession, args: Namespace) -> None:
     """Merge the months of the order feed that are not done yet into the stored customer table."""
     feed = read_declared(spark, args.input, "order_feed")
     rfm = merge_customer_rfm(read_order_lines(spark, args.history), feed, args.state)
-    write_table(rfm, f"{args.state}/customer_rfm")
+    write_table(rfm, args.state, "customer_rfm")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -165,7 +161,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query on a data folder; show its first rows, or write it below --output as Parquet."""
     result = find_query(args.name)(spark, args.data)
     if args.output:
-        write_table(result, f"{args.output}/{args.name}")
+        write_table(result, args.output, args.name)
     else:
         result.show(truncate=False)
 

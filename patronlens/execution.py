@@ -44,10 +44,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it as stored."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the Parquet table `name` in `folder`, and nothing else there; return it as stored."""
+    frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
 
 @contextmanager
@@ -55,7 +55,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold a line-level result as a scratch Parquet table, so that each reader scans only its columns."""
     scratch = Folder(frame.sparkSession, run_folder(frame.sparkSession, "staged"))
     try:
-        yield write_table(frame, scratch.path)
+        yield write_table(frame, scratch.path, "rows")
     finally:
         scratch.remove()
 

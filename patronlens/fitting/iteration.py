@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from patronlens.execution import materialize, small_frame
+from patronlens.execution import materialize, shuffle_width, small_frame
 from patronlens.operators.joins import lookup_join, measure_bytes
 
+_SHRINK_FACTOR = 8
+_STATE_BYTES_PER_TASK = 32 * 1024
+
 
 @dataclass(frozen=True)
 class Procedure:
@@ -78,7 +81,7 @@ def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure,
         advanced = _advance_all(group_states.to_pylist(), totals.to_pylist(), key, advance)
         return pa.Table.from_pylist(advanced, arrow_schema)
 
-    current, finished = materialize(states), []
+    current, finished, size_of_rows = materialize(states), [], 0
     while True:
         finished.append(current.where("done"))
         pending = current.where(~F.col("done"))
@@ -86,7 +89,13 @@ def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure,
         size = measure_bytes(inputs)
         if not size:
             return reduce(DataFrame.union, finished)
+        size_of_rows = size_of_rows or size
+        if size * _SHRINK_FACTOR < size_of_rows:
+            # A few slow groups must not keep every step reading the customers of all the finished ones.
+            rows, size_of_rows = materialize(lookup_join(rows, pending.select(by), by, "semi", size)), size
         totals = procedure.measure(lookup_join(rows, inputs, by, size=size), [*by, key])
-        # Both sides descend from `pending`; renaming the columns to themselves tells them apart.
-        both = pending.groupBy(by).cogroup(totals.toDF(*totals.columns).groupBy(by))
-        current = materialize(both.applyInArrow(advance_group, schema))
+
+        tasks = min(1 + size // _STATE_BYTES_PER_TASK, shuffle_width(rows.sparkSession))
+        # Both sides descend from `pending`; renaming their columns to themselves tells them apart.
+        left, right = (side.toDF(*side.columns).repartition(tasks, *by) for side in (pending, totals))
+        current = materialize(left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(advance_group, schema))

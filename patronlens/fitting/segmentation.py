@@ -1,5 +1,6 @@
 """Choosing the number of segments: fit every candidate k and keep the one that separates customers best."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from patronlens.operators.segments import (
     with_scaled_features,
 )
 
+log = logging.getLogger(__name__)
+
 # Training tries 2 to 7 clusters, and the study up to 8.
 TRAINING_KS = range(2, 8)
 STUDY_KS = range(2, 9)
@@ -75,5 +78,6 @@ def fit_segmentation(rfm: DataFrame, ks: Sequence[int] | None = None, seed: int
     best = sweep.where("is_best").first()
     if best is None:
         raise TooFewCustomersError("Too few customers differ in their RFM measures to form clusters.")
+    log.info("Chose %d clusters, with a mean silhouette of %.4f.", best.k, best.silhouette)
     centroids = {cluster: tuple(position) for cluster, position in enumerate(best.centroids)}
     return Segmentation(Models(scaler=scaler, kmeans=centroids), best.silhouette, sweep)

@@ -19,13 +19,30 @@ def _split(amount: Column | str) -> tuple[Column, Column]:
     return units, amount - units / _UNITS
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 if there are none."""
-    units, remainder = _split(amount)
-    return F.coalesce(F.sum(units) / _UNITS + F.sum(remainder), F.lit(0.0))
-
-
-def money_add(left: Column | str, right: Column | str) -> Column:
-    """The sum of two amounts, equal to what `money_sum` gives for them."""
-    (left_units, left_rest), (right_units, right_rest) = _split(left), _split(right)
-    return (left_units + right_units) / _UNITS + (left_rest + right_rest)
+def money_sum(amount: Column | str, without: Column | None = None) -> Column:
+    """Aggregate: the sum of the non-null amounts, 0 if there are none.
+
+    `without` is an aggregate that picks one of the amounts. It is taken out part by part, so that the others
+    keep their precision even if it dwarfs them.
+    """
+    units, remainder = map(F.sum, _split(amount))
+    if without is not None:
+        left_out = _split(without)
+        units, remainder = units - left_out[0], remainder - left_out[1]
+    return F.coalesce(units / _UNITS + remainder, F.lit(0.0))
+
+
+def money_add(*amounts: Column | str) -> Column:
+    """The sum of a few amounts in one row, equal to what `money_sum` gives for them."""
+    units, remainders = zip(*map(_split, amounts))
+    return sum(units) / _UNITS + sum(remainders)
+
+
+def money_label(amount: Column) -> Column:
+    """An amount as a chart caption: $2.30M, $352K or $458.61."""
+    return F.concat(
+        F.lit("$"),
+        F.when(amount >= 999_500, F.concat(F.format_number(amount / 1e6, 2), F.lit("M")))
+        .when(amount >= 1000, F.concat(F.format_number(amount / 1e3, 0), F.lit("K")))
+        .otherwise(F.format_number(amount, 2)),
+    )

@@ -20,11 +20,15 @@ CELL = ("cohort_month", "cohort_index")
 RETENTION_BANDS = (("month_1", 1, 1), ("months_2_to_45", 2, 45), ("months_40_on", 40, None))
 
 
-def with_cohort_index(lines: DataFrame) -> DataFrame:
-    """Tag every line with its customer's first purchase, their cohort and the months since."""
-    firsts = materialize(lines.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase")))
+def with_cohort_index(lines: DataFrame, valid: DataFrame | None = None) -> DataFrame:
+    """Tag every line with its customer's first purchase, their cohort and the months since.
+
+    If the `valid` lines behind the clean `lines` are given, customers are looked up there at far less cost.
+    """
+    valid = lines if valid is None else valid
+    firsts = materialize(valid.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase")))
     first, day = F.col("first_purchase"), F.col("order_date")
-    return lookup_join(lines, firsts, ["customer_id"]).select(
+    return lookup_join(lines, firsts, ["customer_id"], keyed_like=valid).select(
         *lines.columns,
         first,
         calendar.year_month(first).alias("cohort_month"),
@@ -34,9 +38,9 @@ def with_cohort_index(lines: DataFrame) -> DataFrame:
     )
 
 
-def active_months(lines: DataFrame) -> DataFrame:
+def active_months(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: the `months` in which they bought, and whether they bought on just one day."""
-    return lines.groupBy("customer_id").agg(
+    return lines.groupBy(*by, "customer_id").agg(
         F.collect_set(calendar.month_serial(F.col("order_date"))).alias("months"),
         (F.min("order_date") == F.max("order_date")).alias("bought_once"),
     )
@@ -59,14 +63,13 @@ def with_cohort_size(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("cohort_size", F.max("active_customers").over(cohort))
 
 
-def cohort_counts(lines: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """Active customers and cohort size for every cell that has a buyer.
+def cohort_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Active customers and cohort size for every cell that has a buyer, overall or within `by` groups."""
+    return count_cells(active_months(lines, by), by)
 
-    `groups` assigns each customer_id to a group in its other columns; cohorts are then formed per group.
-    """
-    customers, by = active_months(lines), []
-    if groups is not None:
-        customers, by = customers.join(groups, "customer_id"), groups.drop("customer_id").columns
+
+def count_cells(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`cohort_counts` from `active_months`, to which a grouping of the customers may have been joined."""
     counts = cohort_cells(customers).groupBy(*by, *CELL).agg(F.count("*").alias("active_customers"))
     return with_cohort_size(counts, by)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
-from patronlens.functions.money import money_add, money_sum
+from patronlens.functions.money import money_sum
 from patronlens.operators.joins import with_group_values
 
 RFM = ("recency_days", "order_count", "monetary")
@@ -45,22 +45,22 @@ def _recency_days() -> Column:
 def with_repeat_measures(totals: DataFrame) -> DataFrame:
     """Add x, t_x and m, which do not depend on the end of the data, to totals over purchase days."""
     x = F.col("purchase_days") - 1
-    repeat_sales = money_add("monetary", -F.col("first_day_sales"))
     return totals.withColumns({
         "x": x,
         "t_x": F.datediff("last_purchase", "first_purchase"),
-        "m": F.when(x > 0, repeat_sales / x).otherwise(0.0),
+        "m": F.when(x > 0, F.col("repeat_sales") / x).otherwise(0.0),
     })
 
 
 def _over_purchase_days() -> list[Column]:
     """Aggregates over a customer's daily sales; rows without an order_date are ignored."""
+    sales = F.when(F.isnotnull("order_date"), F.col("sales"))
     return [
         F.min("order_date").alias("first_purchase"),
         F.max("order_date").alias("last_purchase"),
         F.count("order_date").alias("purchase_days"),
-        money_sum(F.when(F.isnotnull("order_date"), F.col("sales"))).alias("monetary"),
-        F.min_by("sales", "order_date").alias("first_day_sales"),
+        money_sum(sales).alias("monetary"),
+        money_sum(sales, without=F.min_by("sales", "order_date")).alias("repeat_sales"),
     ]
 
 
@@ -99,7 +99,7 @@ def summary_from_totals(totals: DataFrame, by: Sequence[str] = (), end: date | N
     """Add recency_days and the purchase summary to materialized or stored totals over purchase days."""
     age = F.datediff("data_end", "first_purchase").alias("age")
     measured = with_repeat_measures(_with_end(totals, by, end)).select("*", age, _recency_days())
-    return measured.drop("data_end", "purchase_days", "first_day_sales")
+    return measured.drop("data_end", "purchase_days", "repeat_sales")
 
 
 def customer_rfm(lines: DataFrame, by: Sequence[str] = (), time: str = "order_date") -> DataFrame:

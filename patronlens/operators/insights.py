@@ -7,6 +7,7 @@ from patronlens.execution import concurrently, materialize
 from patronlens.functions import calendar
 from patronlens.functions.money import money_sum
 from patronlens.models import Models
+from patronlens.operators import cohorts
 from patronlens.operators.customers import day_totals, order_totals, rfm_from_totals, summary_from_totals
 from patronlens.operators.forecasts import score_customers, with_published_forecasts
 from patronlens.operators.order_statistics import exact_quantiles, with_descending_rank
@@ -75,6 +76,13 @@ def early_repeat_lift(lines: DataFrame, models: Models, days: int = 30) -> DataF
     )
 
 
+def retention_by_segment(lines: DataFrame, segmented: DataFrame) -> DataFrame:
+    """A retention curve per segment; customers keep their present segment for their whole history."""
+    by = ["rfm_segment"]
+    customers = cohorts.active_months(lines).join(segmented.select("customer_id", *by), "customer_id")
+    return cohorts.retention_curve(cohorts.count_cells(customers, by), by)
+
+
 def segment_migration(lines: DataFrame, models: Models, days: int = 30) -> DataFrame:
     """Customers and their spend per pair of segments, `days` before the data ends and now.
 

@@ -34,22 +34,36 @@ def can_broadcast(frame: DataFrame, size: int) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` with few rows per key, as an inner, left, semi or anti join.
 
     The lookup is measured first, unless its `size` is known, so it should be cheap to scan. A small one is
-    broadcast; a large one is joined through a shuffle in which hot keys are salted.
+    broadcast, and a large one goes through `salted_join`.
     """
     if can_broadcast(lookup, measure_bytes(lookup) if size is None else size):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, keyed_like)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of each hot key to as many tasks as their share calls for."""
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that deals the rows of each hot key to as many tasks as their share calls for.
+
+    The keys are counted first. If `rows` is costly, `keyed_like` is a cheaper frame with the same hot keys.
+    """
     keys = list(keys)
-    counts = rows.groupBy(keys).count()
+    counts = (rows if keyed_like is None else keyed_like).groupBy(keys).count()
     fair_share = counts.agg(F.sum("count")).scalar() / (4 * shuffle_width(rows.sparkSession))
     salts = counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_salts"))
     # Fewer than four keys per task can exceed a quarter of a task's share, which bounds this broadcast.

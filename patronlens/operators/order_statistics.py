@@ -5,9 +5,11 @@ Spark's own `percentile` gathers every distinct value in one task, and a global
 
 import math
 import operator
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,65 +23,77 @@ _MARGIN = 2 / SKETCH_ACCURACY
 
 
 def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], shares: Sequence[float | Fraction]
+    frame: DataFrame, columns: Sequence[str], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Per column, the quantiles of its non-null values, interpolated linearly at (n - 1) * share.
 
     A sketch brackets each quantile within a sliver of the values. A second pass counts the values outside the
-    brackets and lists those inside. A sliver that is too long to list is searched again in the same way, and
-    is over a thousand times shorter each time. `frame` should be materialized.
+    brackets and lists those inside. Slivers that are too long to list are searched again in the same way,
+    and are over a thousand times shorter each time: two passes serve 30 million rows, and four 50 billion.
+    `frame` should be materialized.
     """
-    frame = frame.select([F.col(name).cast("double") for name in columns])
-    edges = [min(max(float(share) + side * _MARGIN, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    sketches = [F.struct(F.count(name), F.percentile_approx(name, edges, SKETCH_ACCURACY)) for name in columns]
-    sketched = {name: sketch for name, sketch in zip(columns, frame.agg(*sketches).first()) if sketch[0]}
-    runs = _sorted_runs(frame, sketched) if sketched else {}
-
-    def quantile(name: str, share: float | Fraction) -> float:
-        position = (sum(run.size for run in runs[name]) - 1) * Fraction(str(share))
-        low, high = (_value_at(frame, name, runs[name], step(position)) for step in (math.floor, math.ceil))
-        return low if low == high else low + (high - low) * float(position % 1)
-
-    return {name: [quantile(name, share) if name in runs else None for share in shares] for name in columns}
-
-
-def _sorted_runs(frame: DataFrame, sketched: Mapping[str, tuple[int, list[float]]]) -> dict[str, list[Row]]:
-    """Each column as ascending runs (low, high, size), given its count and the edges of its brackets.
+    exact_shares = [Fraction(str(share)) for share in shares]
+    return dict(zip(columns, _search(frame, [(F.col(name).cast("double"), exact_shares) for name in columns])))
+
+
+def _search(frame: DataFrame, wanted: Sequence[tuple[Column, Sequence[Fraction]]]) -> list[list[float | None]]:
+    """For each expression, its quantiles at equally many shares; all expressions share the same passes."""
+
+    def sketch(value: Column, shares: Sequence[Fraction]) -> Column:
+        edges = [min(max(share + side * _MARGIN, 0.0), 1.0) for share in shares for side in (-1, 1)]
+        return F.struct(F.count(value), F.percentile_approx(value, edges, SKETCH_ACCURACY))
+
+    sketches = frame.agg(F.array(*(sketch(*search) for search in wanted))).first()[0]
+    runs = _sorted_runs(frame, [(value, *found) for (value, _), found in zip(wanted, sketches)])
+
+    results, slivers = [[None] * len(shares) for _, shares in wanted], {}
+    for number, own_runs in runs.items():
+        (value, shares), ends = wanted[number], list(accumulate(run.size for run in own_runs))
+        for place, share in enumerate(shares):
+            position = (ends[-1] - 1) * share
+            below, above = (bisect_right(ends, step(position)) for step in (math.floor, math.ceil))
+            run = own_runs[below]
+            if below < above:
+                results[number][place] = run.high + (own_runs[above].low - run.high) * float(position % 1)
+            elif run.low == run.high:
+                results[number][place] = run.low
+            else:
+                share_of_run = (position - (ends[below] - run.size)) / (run.size - 1)
+                slivers[number, place] = F.when(value.between(run.low, run.high), value), [share_of_run]
+    if slivers:
+        for (number, place), (quantile,) in zip(slivers, _search(frame, list(slivers.values()))):
+            results[number][place] = quantile
+    return results
+
+
+def _sorted_runs(frame: DataFrame, sketched: Sequence[tuple[Column, int, list[float]]]) -> dict[int, list[Row]]:
+    """Each non-empty expression as ascending runs (low, high, size), given its count and bracket edges.
 
     Edges are runs of their own, and so are the values inside a bracket if there are few enough of them.
     """
-    columns = [
+    structs = [
         F.struct(
-            F.lit(name).alias("name"), F.col(name).alias("value"), F.lit(edges).alias("edges"),
+            F.lit(number).alias("number"), value.alias("value"), F.lit(edges).alias("edges"),
             F.lit(3 * _MARGIN * count <= MOST_LISTED_VALUES).alias("is_short"),
         )
-        for name, (count, edges) in sketched.items()
+        for number, (value, count, edges) in enumerate(sketched)
+        if count
     ]
+    if not structs:
+        return {}
     value = F.col("value")
-    edges = [F.get("edges", position) for position in range(max(len(edges) for _, edges in sketched.values()))]
+    edges = [F.get("edges", position) for position in range(max(len(edges or ()) for *_, edges in sketched))]
     is_inside = reduce(operator.or_, map(value.between, edges[::2], edges[1::2]))
     listed = F.when(value.isin(edges) | (F.col("is_short") & is_inside), value)
     runs = (
-        frame.select(F.inline(F.array(*columns)))
+        frame.select(F.inline(F.array(*structs)))
         .where(value.isNotNull())
-        .groupBy("name", listed, sum((value > edge).cast("int") for edge in edges))
+        .groupBy("number", listed, sum((value > edge).cast("int") for edge in edges))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
         .collect()
     )
-    runs.sort(key=lambda run: run.low)
-    return {name: [run for run in runs if run.name == name] for name in sketched}
-
-
-def _value_at(frame: DataFrame, name: str, runs: Sequence[Row], position: int) -> float:
-    """The value at `position`, counted from 0, among a column's ascending values."""
-    for run in runs:
-        if position < run.size:
-            break
-        position -= run.size
-    if run.low == run.high or position in (0, run.size - 1):
-        return run.high if position else run.low
-    sliver = frame.where(F.col(name).between(run.low, run.high))
-    return exact_quantiles(sliver, [name], [Fraction(position, run.size - 1)])[name][0]
+    runs.sort(key=lambda run: (run.number, run.low))
+    return {number: list(own) for number, own in groupby(runs, lambda run: run.number)}
 
 
 def with_descending_rank(frame: DataFrame, column: str, key: str, rank: str) -> DataFrame:

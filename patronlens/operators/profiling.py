@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
+from patronlens.operators.cleaning import clean_lines, valid_lines, with_calendar
 from patronlens.operators.customers import PURCHASE_SUMMARY, RFM
 from patronlens.operators.order_statistics import exact_quantiles
 from patronlens.operators.sales import headline_figures
@@ -55,6 +56,23 @@ def preview(frame: DataFrame, order: Sequence[str], rows: int = 8) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("sort_order"), "*")
 
 
+def preview_lines(raw: DataFrame, rows: int = 8) -> DataFrame:
+    """The first clean lines in file order, with their calendar columns.
+
+    Every valid row_id has a clean line, so only the lowest few need checking for repeats. They are found
+    without a shuffle; more than one look is needed only if copies crowd the others out.
+    """
+    ids, lowest = valid_lines(raw).select("row_id").dropna().orderBy("row_id"), set()
+    while len(lowest) < rows:
+        found = (ids.where(F.col("row_id") > max(lowest)) if lowest else ids).take(16 * rows)
+        if not found:
+            break
+        lowest.update(row.row_id for row in found)
+    order = ("row_id", "order_date")
+    leading = clean_lines(raw.where(F.col("row_id") <= max(lowest, default=0)), order)
+    return with_calendar(preview(leading, order, rows))
+
+
 def describe_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles of non-null values.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.functions import calendar
-from patronlens.functions.money import money_sum
+from patronlens.functions.money import money_label, money_sum
 from patronlens.functions.sketches import distinct_estimate, distinct_sketch
 from patronlens.sources.schemas import DIMENSIONS
 
@@ -99,6 +99,26 @@ def sales_breakdown(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
     return totals.withColumn("sort_order", F.row_number().over(ascending))
 
 
+def best_sellers(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The peak calendar month and the top value of each dimension, with its sales, share and a caption.
+
+    On a tie the earlier month or the lower value wins.
+    """
+    dated = lines.withColumn("month", F.lpad(F.month("order_date").cast("string"), 2, "0"))
+    groups = _per_dimension(dated, ["month", *dimensions], ["sales"]).groupBy("dimension", "group_value")
+    leaders = groups.agg(money_sum("sales").alias("sales")).groupBy("dimension").agg(
+        F.min_by("group_value", F.struct(-F.col("sales"), "group_value")).alias("leader"),
+        F.max("sales").alias("total_sales"),
+        (100 * F.max("sales") / money_sum("sales")).alias("share_pct"),
+    )
+    leader, is_month = F.col("leader"), F.col("dimension") == "month"
+    name = F.when(is_month, calendar.month_name(leader.cast("int"))).otherwise(leader)
+    caption = F.format_string("%s (%.1f%%)", money_label(F.col("total_sales")), "share_pct")
+    return leaders.select(
+        "dimension", name.alias("group_value"), "total_sales", "share_pct", caption.alias("caption")
+    )
+
+
 def order_value_by_group(
     lines: DataFrame, dimensions: Sequence[str] = ("market_segment", "category")
 ) -> DataFrame:

@@ -16,7 +16,7 @@ SHOP = ("shop_id",)
 def shop_lines(transactions: DataFrame) -> DataFrame:
     """The clean lines: distinct rows with a customer, a time and sales above 0, and their day in order_date."""
     typed = {"order_date": F.col("order_ts").cast("date"), "sales": F.col("sales").cast("double")}
-    return transactions.distinct().withColumns(typed).where(is_valid())
+    return transactions.distinct().withColumns(typed).where(is_valid() & F.isnotnull("shop_id"))
 
 
 def shop_rfm(transactions: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def shop_health_checks(transactions: DataFrame, limits: Limits = Limits()) -> Da
         transactions.select(*SHOP).distinct()
         .join(headline_figures(lines, SHOP), "shop_id", "left")
         .join(gates, "shop_id", "left")
-        .fillna({"total_revenue": 0.0, "unique_customers": 0, "total_orders": 0, "repeat_customers": 0, "passed": False})
+        .fillna(0, ["total_revenue", "unique_customers", "total_orders", "repeat_customers"])
+        .fillna(False, ["passed"])
     )
     correlation = F.col("correlation")
     return shops.select(

@@ -5,18 +5,17 @@ off very large orders and very busy customers.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently
 from patronlens.functions.money import money_sum
 from patronlens.functions.parsing import finite
+from patronlens.operators.cleaning import count_copies
 from patronlens.operators.joins import lookup_join
 from patronlens.operators.sales import MASTER_KEYS, present_sales_master
 from patronlens.sources.schemas import DIMENSIONS
-from patronlens.sources.tables import read_table
 
 
 class Dimensions(NamedTuple):
@@ -27,17 +26,12 @@ class Dimensions(NamedTuple):
     region: DataFrame
     part: DataFrame
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        return cls(*concurrently(spark, *(lambda name=name: read_table(spark, data_dir, name) for name in cls._fields)))
 
-
-def _sold_items(lineitem: DataFrame) -> DataFrame:
-    """The distinct line items with finite sales above 0 after discount."""
+def _sold_items(lineitem: DataFrame, *columns: str) -> DataFrame:
+    """The order_id, sales and other `columns` of the distinct line items with finite sales above 0."""
     sales = finite((F.col("l_extendedprice") * (1 - F.col("l_discount"))).cast("double"))
-    return lineitem.where(sales > 0).distinct().select(
-        F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product_id"), sales.alias("sales")
-    )
+    sold = lineitem.withColumnRenamed("l_orderkey", "order_id").withColumn("sales", sales).where(sales > 0)
+    return count_copies(sold, ["order_id", "sales", *columns]).drop("copies")
 
 
 def _per_order(items: DataFrame, orders: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +58,8 @@ def warehouse_sales_master(lineitem: DataFrame, orders: DataFrame, dimensions: D
     An order has one customer and one day, so summing up through orders and customers counts both exactly
     without any distinct aggregate.
     """
-    categories = dimensions.part.select(F.col("p_partkey").alias("product_id"), F.col("p_type").alias("category"))
-    items = lookup_join(_sold_items(lineitem), categories, ["product_id"])
+    categories = dimensions.part.selectExpr("p_partkey AS l_partkey", "p_type AS category")
+    items = lookup_join(_sold_items(lineitem, "l_partkey"), categories, ["l_partkey"], keyed_like=lineitem)
     period = [F.year("order_date").alias("year"), F.month("order_date").alias("month_num")]
     per_customer = _per_order(items, orders, ["category"]).groupBy("customer_id", *period, "category").agg(
         money_sum("sales").alias("sales"), F.count("*").alias("orders"), F.sum("line_count").alias("line_count")

@@ -38,7 +38,7 @@ def write_customer_master(customers: DataFrame, models: Models, output_dir: str)
     """Score `customer_measures` and write them; the forecast columns need both lifetime-value models."""
     master = score_customers(customers, models).select(*MASTER_COLUMNS)
     published = master if models.can_value else master.drop(*FORECASTS)
-    return write_csv(published, f"{output_dir}/customer_master")
+    return write_csv(published, output_dir, "customer_master")
 
 
 def with_all_master_columns(master: DataFrame) -> DataFrame:
@@ -49,18 +49,18 @@ def with_all_master_columns(master: DataFrame) -> DataFrame:
 
 def write_sales_master(master: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows of `sales_master`, each file in calendar order."""
-    return write_csv(master.sortWithinPartitions(*sales.MASTER_KEYS), f"{output_dir}/sales_master")
+    return write_csv(master.sortWithinPartitions(*sales.MASTER_KEYS), output_dir, "sales_master")
 
 
 def write_kpi_summary(kpis: DataFrame, output_dir: str) -> DataFrame:
     """Write the rows of `kpi_summary`."""
-    return write_csv(kpis, f"{output_dir}/kpi_summary")
+    return write_csv(kpis, output_dir, "kpi_summary")
 
 
 def write_cohort_retention(counts: DataFrame, output_dir: str) -> DataFrame:
     """Write `cohort_counts` in percent, with a row per cohort and a column per index, as one small file."""
     matrix = cohorts.cohort_matrix(counts, cohorts.retention_pct(2))
-    return write_csv(matrix.coalesce(1).sortWithinPartitions("cohort_month"), f"{output_dir}/cohort_retention")
+    return write_csv(matrix.coalesce(1).sortWithinPartitions("cohort_month"), output_dir, "cohort_retention")
 
 
 def export_outputs(raw: DataFrame, store: ModelStore, output_dir: str) -> dict[str, DataFrame]:

@@ -12,18 +12,20 @@ from patronlens.sources import uploads
 log = logging.getLogger(__name__)
 
 
-def load_transactions(raw: DataFrame, path: str, keep_repeats: bool = False, strict_dates: bool = False) -> DataFrame:
-    """Write the clean lines as a typed table at `path`, report its size and return it."""
-    table = write_table(clean_transactions(raw, keep_repeats, strict_dates), path)
+def load_transactions(
+    raw: DataFrame, folder: str, keep_repeats: bool = False, strict_dates: bool = False
+) -> DataFrame:
+    """Write the clean lines as the typed table `folder`/transactions, report its size and return it."""
+    table = write_table(clean_transactions(raw, keep_repeats, strict_dates), folder, "transactions")
     lines, customers = table.agg(F.count("*"), F.count_distinct("customer_id")).first()
-    log.info("Loaded %d lines of %d customers into %s.", lines, customers, path)
+    log.info("Loaded %d lines of %d customers into %s.", lines, customers, folder)
     return table
 
 
-def quarantine_lines(raw: DataFrame, path: str, keep_repeats: bool = False) -> DataFrame:
-    """Write every row that cleaning drops to `path` with its reason, report the counts and return the table."""
-    table = write_table(invalid_lines(raw) if keep_repeats else dropped_lines(raw), path)
-    log.info("Quarantined in %s: %s.", path, _count_reasons(table))
+def quarantine_lines(raw: DataFrame, folder: str, keep_repeats: bool = False) -> DataFrame:
+    """Write every dropped row with its reason to `folder`/quarantine, report the counts and return it."""
+    table = write_table(invalid_lines(raw) if keep_repeats else dropped_lines(raw), folder, "quarantine")
+    log.info("Quarantined in %s: %s.", folder, _count_reasons(table))
     return table
 
 
@@ -32,8 +34,8 @@ def ingest_uploads(files: DataFrame, folder: str) -> DataFrame:
     records = uploads.split_records(files)
     lines, rejected = concurrently(
         files.sparkSession,
-        lambda: write_table(uploads.ingested_lines(records), f"{folder}/lines"),
-        lambda: _count_reasons(write_table(uploads.rejections(records), f"{folder}/quarantine")),
+        lambda: write_table(uploads.ingested_lines(records), folder, "lines"),
+        lambda: _count_reasons(write_table(uploads.rejections(records), folder, "quarantine")),
     )
     log.info("Ingested the uploads into %s; rejected: %s.", folder, rejected)
     return lines

@@ -1,6 +1,5 @@
 """The analyst's study: profile, sales, segments, forecasts and retention, with a table behind every chart."""
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -15,8 +14,6 @@ from patronlens.operators.cleaning import clean_lines
 from patronlens.sources.csv_files import write_csv
 from patronlens.sources.schemas import DIMENSIONS, REQUIRED_COLUMNS
 
-log = logging.getLogger(__name__)
-
 CUSTOMER_COLUMNS = (
     "customer_id", *customers.RFM, *customers.ATTRIBUTES, "cluster", "rfm_segment",
     "prob_alive", "pred_purchases_365d", "exp_order_value", "ltv_12m",
@@ -37,7 +34,7 @@ def run_study(raw: DataFrame, output_dir: str, seed: int = SEED) -> dict[str, Da
 
     def write(tables: Tables) -> dict[str, DataFrame]:
         def write_one(name: str) -> DataFrame:
-            return write_csv(tables[name](), f"{output_dir}/{name}")
+            return write_csv(tables[name](), output_dir, name)
 
         return dict(zip(tables, concurrently(raw.sparkSession, *(partial(write_one, name) for name in tables))))
 
@@ -80,7 +77,6 @@ def _model_tables(lines: DataFrame, seed: int) -> Tables:
         lambda: fit_models(measures, with_fallback("bgnbd", "gamma_gamma")),
     )
     purchases, spend = (fit and fit.coefficients for fit in fits)
-    log.info("Chose %d clusters, with a mean silhouette of %.4f.", len(segmentation.models.kmeans), segmentation.silhouette)
 
     segmented = segments.with_segment(segments.assign_clusters(measures, segmentation.models), PROFILE_DECIMALS)
     scored = materialize(forecasts.with_forecasts(segmented, purchases, spend))

@@ -46,7 +46,7 @@ def train(customers: DataFrame, store: ModelStore, seed: int = SEED) -> Training
         return models, figures.first().asDict()
 
     segments, (value, figures) = concurrently(
-        store.spark, lambda: _fit_segments(customers, None, seed), fit_and_describe_value
+        store.spark, lambda: fit_segmentation(customers, seed=seed).models, fit_and_describe_value
     )
     models = replace(value, scaler=segments.scaler, kmeans=segments.kmeans)
     metadata = {"best_k": len(models.kmeans), **figures}
@@ -59,7 +59,7 @@ def train_segments(
     rfm: DataFrame, store: ModelStore, ks: Sequence[int] | None = None, seed: int = SEED
 ) -> DataFrame:
     """Fit and save only the scaler and the clusters; return the customers with cluster and rfm_segment."""
-    models = _fit_segments(rfm, ks, seed)
+    models = fit_segmentation(rfm, ks, seed).models
 
     def segment_and_report() -> DataFrame:
         segmented = segment_customers(rfm, models)
@@ -78,12 +78,6 @@ def train_lifetime_value(
     return with_forecasts(repeat_customers(summary), models.bgnbd, models.gamma_gamma)
 
 
-def _fit_segments(rfm: DataFrame, ks: Sequence[int] | None, seed: int) -> Models:
-    models, silhouette, _ = fit_segmentation(rfm, ks, seed)
-    log.info("Chose %d clusters, with a mean silhouette of %.4f.", len(models.kmeans), silhouette)
-    return models
-
-
 def _fit_lifetime_value(summary: DataFrame, correlation_limit: float) -> Models:
     """Fit what the data allows. The spend model needs an open gate and is useless without the other."""
     gate = frequency_monetary_gate(summary, limit=correlation_limit).first()

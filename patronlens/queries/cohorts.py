@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.operators import cohorts
-from patronlens.operators.cleaning import valid_lines
-from patronlens.queries.inputs import lines, raw_lines
+from patronlens.operators.cleaning import clean_lines, valid_lines
+from patronlens.queries.inputs import raw_lines
 
 
 def line_cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean line with its customer's first purchase, cohort and the months since."""
-    return cohorts.with_cohort_index(lines(spark, data_dir, "row_id", "customer_id", "order_date"))
+    raw = raw_lines(spark, data_dir)
+    lines = clean_lines(raw, ["row_id", "customer_id", "order_date"])
+    return cohorts.with_cohort_index(lines, valid_lines(raw))
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.operators import cohorts, customers, forecasts, insights, segments
+from patronlens.operators import customers, forecasts, insights, segments
 from patronlens.operators.cleaning import clean_lines, valid_lines
 from patronlens.queries.inputs import lines, raw_lines, saved_models, saved_segment_models, scored_customers
 from patronlens.sources.model_store import ModelStore
@@ -45,8 +45,7 @@ def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """One retention curve per named segment."""
     models, raw = saved_segment_models(spark, data_dir), raw_lines(spark, data_dir)
     segmented = segments.segment_customers(customers.customer_rfm(clean_lines(raw)), models)
-    counts = cohorts.cohort_counts(valid_lines(raw), segmented.select("customer_id", "rfm_segment"))
-    return cohorts.retention_curve(counts, by=["rfm_segment"])
+    return insights.retention_by_segment(valid_lines(raw), segmented)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:

@@ -26,14 +26,12 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the typed, valid, distinct order lines on which every analysis rests."""
-    folder = output_dir or run_folder(spark, "clean")
-    return load.load_transactions(raw_lines(spark, data_dir), f"{folder}/transactions")
+    return load.load_transactions(raw_lines(spark, data_dir), output_dir or run_folder(spark, "clean"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every row that cleaning drops, with the reason, so that raw and clean counts reconcile."""
-    folder = output_dir or run_folder(spark, "quarantine")
-    dropped = load.quarantine_lines(raw_lines(spark, data_dir), f"{folder}/quarantine")
+    dropped = load.quarantine_lines(raw_lines(spark, data_dir), output_dir or run_folder(spark, "clean"))
     return dropped.select("row_id", "order_id", "customer_id", "reason")
 
 
@@ -65,6 +63,4 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_lines(spark: SparkSession, data_dir: str, rows: int = 8) -> DataFrame:
     """The first clean lines in file order with their calendar columns, as a quick check of a load."""
-    order = ("row_id", "order_date")
-    first = profiling.preview(lines(spark, data_dir, *order), order, rows)
-    return cleaning.with_calendar(first).drop("month_short", "year_month")
+    return profiling.preview_lines(raw_lines(spark, data_dir), rows).drop("month_short", "year_month")

@@ -41,6 +41,11 @@ def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_breakdown(lines(spark, data_dir, *DIMENSIONS, "sales"))
 
 
+def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak month and the top category, region and market segment, captioned for a dashboard."""
+    return sales.best_sellers(lines(spark, data_dir, "order_date", *DIMENSIONS, "sales"))
+
+
 def order_value_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume and mean order value per market segment and category."""
     return sales.order_value_by_group(lines(spark, data_dir, "order_id", "market_segment", "category", "sales"))

@@ -42,6 +42,16 @@ WITH {CLEAN_HISTORY}
 SELECT *, (row_number() OVER (PARTITION BY dimension ORDER BY total_sales, group_value))::INT AS sort_order
 FROM (SELECT dimension, group_value, fsum(sales) AS total_sales FROM {_BY_DIMENSION} GROUP BY ALL)"""
 
+BEST_SELLERS = f"""
+SELECT dimension, group_value, total_sales,
+       100 * total_sales / sum(total_sales) OVER (PARTITION BY dimension) AS share_pct,
+       CASE WHEN total_sales >= 999500 THEN format('${{:,.2f}}M', total_sales / 1e6)
+            WHEN total_sales >= 1000 THEN format('${{:.0f}}K', total_sales / 1e3)
+            ELSE format('${{:,.2f}}', total_sales) END || format(' ({{:.1f}}%)', share_pct) AS caption
+FROM (SELECT 'month' AS dimension, month_name AS group_value, total_sales, month_num FROM ({SALES_BY_MONTH})
+      UNION ALL SELECT dimension, group_value, total_sales, 0 FROM ({SALES_BREAKDOWN}))
+QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY total_sales DESC, month_num, group_value) = 1"""
+
 ORDER_VALUE_BY_GROUP = f"""
 WITH {CLEAN_HISTORY}
 SELECT dimension, group_value, count(*) AS orders, favg(worth) AS avg_order_value

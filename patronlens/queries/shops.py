@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import run_folder
-from patronlens.operators import shops
-from patronlens.plans.shops import train_shop_lifetime_value, train_shop_segments
+from patronlens.operators import cohorts, customers, shops
+from patronlens.plans import shops as shop_jobs
 from patronlens.sources.tables import read_table
 
 
@@ -22,13 +22,27 @@ def shop_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return shops.shop_health_checks(_transactions(spark, data_dir))
 
 
+def shop_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention by first-purchase cohort within each shop."""
+    counts = cohorts.cohort_counts(shops.shop_lines(_transactions(spark, data_dir)), shops.SHOP)
+    return counts.withColumn("retention_pct", cohorts.retention_pct(2))
+
+
 def shop_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and apply a separate segmentation for every shop."""
-    folder = output_dir or run_folder(spark, "shops")
-    return train_shop_segments(_transactions(spark, data_dir), f"{folder}/segment_models")
+    rfm = shop_rfm(spark, data_dir)
+    models = shop_jobs.train_shop_segments(rfm, output_dir or run_folder(spark, "shops"))
+    return shop_jobs.with_shop_segments(rfm, models).drop(*customers.RFM)
 
 
 def shop_ltv_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save separate purchase and spend models for every shop, and report its mean forecasts."""
+    summary = customers.purchase_summary(shops.shop_lines(_transactions(spark, data_dir)), shops.SHOP)
+    models = shop_jobs.train_shop_lifetime_value(summary, output_dir or run_folder(spark, "shops"))
+    return shop_jobs.shop_value_report(summary, models)
+
+
+def shop_customer_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train all models of every shop, and write each customer's measures, segment and forecasts."""
     folder = output_dir or run_folder(spark, "shops")
-    return train_shop_lifetime_value(_transactions(spark, data_dir), f"{folder}/lifetime_models")
+    return shop_jobs.refresh_shops(_transactions(spark, data_dir), folder, folder)

@@ -43,3 +43,13 @@ SELECT figures.*, coalesce(repeaters, 0) AS repeat_customers,
        total_revenue > 0 AND unique_customers >= 10 AS checks_passed, unique_customers >= 20 AS can_segment,
        coalesce(abs(correlation) < 0.3, false) AS can_fit_spend
 FROM figures LEFT JOIN gates USING (shop_id)"""
+
+SHOP_COHORT_RETENTION = f"""
+WITH {_CLEAN}
+SELECT shop_id, strftime(first_visit, '%Y-%m') AS cohort_month,
+       date_diff('month', first_visit, order_ts)::INT AS cohort_index,
+       count(DISTINCT customer_id) AS active_customers,
+       first(active_customers) OVER (PARTITION BY shop_id, cohort_month ORDER BY cohort_index) AS cohort_size,
+       round_even(active_customers / cohort_size * 10000, 0) / 100 AS retention_pct
+FROM (SELECT *, min(order_ts) OVER (PARTITION BY shop_id, customer_id) AS first_visit FROM clean)
+GROUP BY 1, 2, 3"""

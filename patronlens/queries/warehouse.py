@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import run_folder
-from patronlens.operators import customers
+from patronlens.operators import customers, warehouse
 from patronlens.plans.train import train_lifetime_value
-from patronlens.sources import warehouse
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.tables import read_table
 
@@ -21,7 +20,8 @@ def warehouse_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_sales_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales master from the star schema, with line counts in place of profit."""
-    return warehouse.warehouse_sales_master(*_facts(spark, data_dir), warehouse.Dimensions.read(spark, data_dir))
+    tables = {name: read_table(spark, data_dir, name) for name in warehouse.Dimensions._fields}
+    return warehouse.warehouse_sales_master(*_facts(spark, data_dir), warehouse.Dimensions(**tables))
 
 
 def warehouse_ltv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Readers and writers: order tables, CSV exports and uploads, the warehouse and the model store."""
+"""Readers and writers: order tables, CSV exports and uploads, and the model store."""

@@ -26,12 +26,13 @@ def read_order_export(spark: SparkSession, path: str, multi_line: bool = True) -
     return export.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
 
 
-def write_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV table at `path` and return it as written.
+def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the CSV table `name` in `folder`, and nothing else there; return it as written.
 
     Every part file has a header. A null is an empty field, empty text is a pair of quotes, and a list is JSON.
     """
-    lists = {name: F.to_json(name) for name, data_type in frame.dtypes if data_type.startswith("array")}
+    path = f"{folder}/{name}"
+    lists = {column: F.to_json(column) for column, data_type in frame.dtypes if data_type.startswith("array")}
     frame = frame.withColumns(lists) if lists else frame
     frame.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(path)
     log.info("Wrote %s.", path)

@@ -1,10 +1,13 @@
 """Customer measures and scores that follow new order lines without going back over the history."""
 
 import logging
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.execution import concurrently
 from patronlens.functions.money import money_add, money_sum
 from patronlens.models import Models
 from patronlens.operators.cleaning import valid_lines
@@ -28,8 +31,13 @@ class CustomerLedger:
         self.seen = SightingLog(spark, f"{folder}/seen")
         self.totals = SnapshotTable(spark, f"{folder}/customer_totals")
 
-    def add(self, batch: int, raw: DataFrame, note: object = None) -> DataFrame:
+    def add(self, batch: int, raw: DataFrame) -> DataFrame:
         """Merge raw order lines, of which those seen before change nothing, and return the totals."""
+        self.record(batch, raw)
+        return self.settle(batch)
+
+    def record(self, batch: int, raw: DataFrame, note: object = None) -> None:
+        """The first half of `add`: store the lines, purchase days and orders that are new in this batch."""
         purchase_day = ("customer_id", "order_date")
         kinds = [
             whole_line(*purchase_day, "sales"),
@@ -37,14 +45,14 @@ class CustomerLedger:
             Sighting("order", ("customer_id", "order_id"), ["customer_id"], when=F.isnotnull("order_id")),
         ]
         self.seen.record(batch, valid_lines(as_order_lines(raw)), kinds, note)
-        return self.settle(batch)
 
     def settle(self, batch: int) -> DataFrame:
-        """Bring the totals up to a batch whose sightings are recorded, and return them."""
+        """The second half: bring the totals up to a recorded batch, and return them."""
 
         def merged() -> DataFrame:
-            gains, stored = _gains(self.seen.read([batch]), batch), self.totals.latest(before=batch)
-            return gains if stored is None else _upsert(stored, gains)
+            settled = max(self.totals.batches(), default=-1)
+            gains = _gains(self.seen.rows(after=settled, before=batch + 1), batch)
+            return gains if settled < 0 else _upsert(self.totals.latest(), gains)
 
         return self.totals.commit(batch, merged)
 
@@ -56,13 +64,15 @@ def _gains(sightings: DataFrame, batch: int) -> DataFrame:
         F.sum(count_of("day")).alias("days"),
         F.sum(count_of("order")).alias("orders"),
     )
+    first_day_sales = F.min_by("sales", "order_date")
     return days.groupBy("customer_id").agg(
         F.min("order_date").alias("first_purchase"),
         F.max("order_date").alias("last_purchase"),
         F.sum("days").alias("purchase_days"),
         F.sum("orders").alias("order_count"),
         money_sum("sales").alias("monetary"),
-        F.min_by("sales", "order_date").alias("first_day_sales"),
+        first_day_sales.alias("first_day_sales"),
+        money_sum("sales", without=first_day_sales).alias("repeat_sales"),
         F.lit(batch).alias("first_batch"),
         F.lit(batch).alias("last_batch"),
     )
@@ -75,12 +85,11 @@ def _upsert(stored: DataFrame, gains: DataFrame) -> DataFrame:
     def amounts(name: str) -> list[Column]:
         return [F.coalesce(side, F.lit(0)) for side in both(name)]
 
-    # A late line may fall on the first purchase day or open an earlier one.
+    # A late line may fall on the first purchase day, or open an earlier one and make that day a repeat.
     first_purchase = F.least(*both("first_purchase"))
-    on_first_day = [
-        F.when(day == first_purchase, sales).otherwise(0.0)
-        for day, sales in zip(both("first_purchase"), both("first_day_sales"))
-    ]
+    first_days = list(zip(both("first_purchase"), both("first_day_sales")))
+    still_first = [F.when(day == first_purchase, sales).otherwise(0.0) for day, sales in first_days]
+    now_repeats = [F.when(day > first_purchase, sales).otherwise(0.0) for day, sales in first_days]
     return stored.alias("stored").join(gains.alias("gained"), "customer_id", "full").select(
         "customer_id",
         first_purchase.alias("first_purchase"),
@@ -88,7 +97,8 @@ def _upsert(stored: DataFrame, gains: DataFrame) -> DataFrame:
         sum(amounts("purchase_days")).alias("purchase_days"),
         sum(amounts("order_count")).alias("order_count"),
         money_add(*amounts("monetary")).alias("monetary"),
-        money_add(*on_first_day).alias("first_day_sales"),
+        money_add(*still_first).alias("first_day_sales"),
+        money_add(*amounts("repeat_sales"), *now_repeats).alias("repeat_sales"),
         F.least(*both("first_batch")).alias("first_batch"),
         F.greatest(*both("last_batch")).alias("last_batch"),
     )
@@ -101,21 +111,18 @@ def merge_customer_rfm(history: DataFrame, feed: DataFrame, folder: str) -> Data
     merges one again only if it has grown. `status` is new, updated or unchanged relative to the history.
     """
     ledger = CustomerLedger(history.sparkSession, folder)
-    if not ledger.seen.batches():
-        ledger.add(HISTORY_BATCH, history)
-    batches = ledger.seen.batches()
-    batch, done = batches[-1], [ledger.seen.note(number) for number in batches]
-    totals = ledger.settle(batch)
+    ledger.add(HISTORY_BATCH, history)
+    recorded = ledger.seen.batches()
+    batch, done = recorded[-1], [ledger.seen.note(number) for number in recorded]
 
-    first_day = F.trunc(F.col("received_at").cast("date"), "month")
-    months = feed.groupBy(first_day.cast("string"), F.add_months(first_day, 1).cast("string")).count()
-    for start, end, rows in sorted(months.collect()):
-        note = {"month": start[:7], "rows": rows}
+    for note, rows in _monthly_batches(feed):
         if note not in done:
+            # The month before is folded into the totals while this one is compared with what is known.
+            steps = partial(ledger.settle, batch), partial(ledger.record, batch + 1, rows, note)
+            concurrently(feed.sparkSession, *steps)
             batch += 1
-            since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
-            totals = ledger.add(batch, feed.where((feed.received_at >= since) & (feed.received_at < until)), note)
-            log.info("Merged the %d rows received in %s as batch %d.", rows, note["month"], batch)
+            log.info("Recorded the %(rows)d rows received in %(month)s.", note)
+    totals = ledger.settle(batch)
 
     status = (
         F.when(F.col("first_batch") > HISTORY_BATCH, "new")
@@ -125,6 +132,16 @@ def merge_customer_rfm(history: DataFrame, feed: DataFrame, folder: str) -> Data
     return rfm_from_totals(totals).select("customer_id", *RFM, status.alias("status"))
 
 
+def _monthly_batches(feed: DataFrame) -> Iterator[tuple[dict, DataFrame]]:
+    """Each month of received_at in turn: its name and row count, and its rows."""
+    received = F.col("received_at")
+    first_day = F.trunc(received.cast("date"), "month")
+    months = feed.groupBy(first_day.cast("string"), F.add_months(first_day, 1).cast("string")).count()
+    for start, end, count in sorted(months.collect()):
+        since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
+        yield {"month": start[:7], "rows": count}, feed.where((received >= since) & (received < until))
+
+
 class CustomerScores(StreamingJob):
     """Keeps the customer master current between trainings, starting from the raw `history`.
 

@@ -12,11 +12,12 @@ from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Thousands of tiny queries gain nothing from the JVM's slow second compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with clock changes, which must not affect any result.

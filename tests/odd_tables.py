@@ -127,6 +127,7 @@ def write_odd_tables(folder: Path) -> str:
     corrections = [row | {"correction_id": n, "corrected_at": _moment(rng)} for n, row in enumerate(restated)]
     older = Models(Scaler((300.0, 1.2, 5.5), (250.0, 0.8, 1.1)), {0: (1.0, -1.0, -1.0), 1: (-0.5, 0.5, 0.5)},
                    PurchaseModel(2.0, 300.0, 0.2, 0.6), SpendModel(3.0, 4.0, 200.0))
+    runs = {1: older, 2: Models(scaler=older.scaler), 3: Models(bgnbd=older.bgnbd), 9: SAVED_MODELS}
     _write_warehouse(rng, folder)
     return data_folder(
         folder,
@@ -134,7 +135,7 @@ def write_odd_tables(folder: Path) -> str:
         order_feed=[row | {"received_at": _moment(rng)} for row in rng.sample(arriving, len(arriving))],
         line_corrections=corrections + corrections[:15],
         shop_transactions=_shop_rows(rng),
-        model_params=model_rows({1: older, 2: Models(scaler=older.scaler), 3: Models(bgnbd=older.bgnbd), 9: SAVED_MODELS}),
+        model_params=model_rows(runs),
         training_runs=[
             {"run_id": run_id, "trained_at": datetime(2024, run_id, 1), "best_k": 2, "customers_ltv": 5,
              "avg_ltv": value, "median_ltv": value, "top10_ltv": value}

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,20 +11,22 @@ from patronlens import queries
 from tests.support import assert_same_rows, data_folder, line, read_rows, run_sql
 
 
-def queries_with_sql() -> list:
-    pairs = []
+def queries_with_sql() -> dict:
+    """Each query function and the SQL of the same name, from the module beside it."""
+    pairs = {}
     for module in pkgutil.iter_modules(queries.__path__, "patronlens.queries."):
         if module.name.endswith("_sql"):
             statements = vars(importlib.import_module(module.name))
             home = importlib.import_module(module.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(home, inspect.isfunction):
                 if query.__module__ == home.__name__ and name.upper() in statements:
-                    pairs.append(pytest.param(query, statements[name.upper()], id=name))
+                    pairs[name] = query, statements[name.upper()]
     return pairs
 
 
-ALL = queries_with_sql()
-ON_ORDER_LINES = [pair for pair in ALL if not pair.id.startswith(("shop_", "warehouse_"))]
+PAIRS = queries_with_sql()
+CASES = [(tables, name) for tables in ("sample_dir", "odd_dir") for name in PAIRS]
+CASES += [("no_sales_dir", name) for name in PAIRS if not name.startswith(("shop_", "warehouse_"))]
 
 
 @pytest.fixture(scope="module")
@@ -37,16 +40,20 @@ def no_sales_dir(tmp_path_factory, odd_dir) -> str:
     )
 
 
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_on_the_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, sql))
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected cases a few at a time, since one small query leaves most cores idle."""
 
+    def compare(data_dir: str, name: str) -> None:
+        query, sql = PAIRS[name]
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
 
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_on_odd_rows(spark, odd_dir, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql))
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(tables, name): pool.submit(compare, request.getfixturevalue(tables), name) for tables, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), ON_ORDER_LINES)
-def test_without_any_clean_line(spark, no_sales_dir, query, sql):
-    assert_same_rows(query(spark, no_sales_dir), run_sql(no_sales_dir, sql))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_sql(comparisons, case):
+    comparisons[case].result()

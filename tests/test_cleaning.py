@@ -9,7 +9,8 @@ import pytest
 
 from patronlens.errors import MissingColumnsError, UnreadableDatesError
 from patronlens.operators import cleaning
-from patronlens.operators.customers import customer_rfm
+from patronlens.operators.customers import customer_rfm, purchase_summary
+from patronlens.operators.profiling import preview_lines
 from patronlens.plans import load
 from tests.support import frame, line, order_lines, tuples
 
@@ -69,8 +70,24 @@ def test_typed_input_with_times_of_day_and_unknown_columns(spark):
 def test_loading_writes_tables_and_reports_their_size(spark, tmp_path, caplog):
     raw = order_lines(spark, [line(1, "A", "1/5/2023", "1")] * 2 + [line(2, None, "1/5/2023", "1")])
     with caplog.at_level(logging.INFO, "patronlens"):
-        load.load_transactions(raw, str(tmp_path / "clean"))
-        load.quarantine_lines(raw, str(tmp_path / "dropped"))
-    assert dict(spark.read.parquet(str(tmp_path / "clean")).dtypes)["ship_date"] == "date"
-    assert spark.read.parquet(str(tmp_path / "dropped")).columns == [*raw.columns, "reason"]
+        load.load_transactions(raw, str(tmp_path))
+        load.quarantine_lines(raw, str(tmp_path))
+    assert dict(spark.read.parquet(str(tmp_path / "transactions")).dtypes)["ship_date"] == "date"
+    assert spark.read.parquet(str(tmp_path / "quarantine")).columns == [*raw.columns, "reason"]
     assert "1 lines of 1 customers" in caplog.text and "1 missing_customer, 1 repeat" in caplog.text
+
+
+def test_the_preview_looks_past_invalid_rows_and_long_runs_of_copies(spark):
+    rows = [line(1, "A", "1/5/2023", "1")] * 100 + [line(n, "A", "1/5/2023", str(n % 2)) for n in range(2, 99)]
+    first = preview_lines(order_lines(spark, [*rows, line(3, "B", "1/4/2023", "1")]), rows=4)
+    assert tuples(first, "sort_order", "row_id", "day_name") == [
+        (1, 1, "Thursday"), (2, 3, "Wednesday"), (3, 3, "Thursday"), (4, 5, "Thursday")
+    ]
+
+
+def test_a_huge_first_purchase_does_not_blur_the_later_ones(spark):
+    raw = order_lines(spark, [
+        line(1, "A", "1/5/2023", "1e20"), line(2, "A", "1/6/2023", "0.01"),
+        line(3, "B", "1/5/2023", "75.5"), line(4, "B", "1/6/2023", "1e-20"),
+    ])
+    assert tuples(purchase_summary(cleaning.clean_lines(raw)), "customer_id", "m") == [("A", 0.01), ("B", 1e-20)]

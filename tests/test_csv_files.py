@@ -154,7 +154,7 @@ def test_an_export_without_a_required_column_is_refused(spark, tmp_path):
 def test_written_tables_read_back_exactly(spark, tmp_path):
     texts = [None, *ODD_NAMES, "cr\rlf\r\n", '"', '""', "\ttab\t", "\\", '\\"']
     table = frame(spark, "text string, value double", [(text, 0.1**n) for n, text in enumerate(texts)] + [("x", None)])
-    assert_same_rows(write_csv(table.coalesce(1), str(tmp_path / "t")), table, tolerance=0)
+    assert_same_rows(write_csv(table.coalesce(1), str(tmp_path), "t"), table, tolerance=0)
     (part,) = (tmp_path / "t").glob("*.csv")
     with open(part, newline="") as file:
         header, *records = csv.reader(file)

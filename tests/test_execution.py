@@ -9,10 +9,10 @@ from patronlens import execution
 
 
 def test_intermediate_results_go_to_the_folder_the_session_names(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    before = set(Path(shared).glob("*/rdd-*"))
-    assert execution.materialize(spark.range(5)).count() == 5
-    assert set(Path(shared).glob("*/rdd-*")) > before
+    shared = execution.shared_folder(spark)
+    assert shared == spark.conf.get("spark.checkpoint.dir", shared)
+    rdd = execution.materialize(spark.range(5))._jdf.queryExecution().analyzed().rdd()
+    assert shared in rdd.getCheckpointFile().get()
     first, second = (execution.run_folder(spark, "job") for _ in range(2))
     assert first != second and first.startswith(shared)
 

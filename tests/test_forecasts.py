@@ -41,7 +41,9 @@ def test_order_value_and_lifetime_value(spark):
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(
-    model=st.tuples(st.floats(0.05, 20), st.floats(20, 2000), st.floats(0.01, 0.9) | st.floats(1.1, 9), st.floats(1, 30)),
+    model=st.tuples(
+        st.floats(0.05, 20), st.floats(20, 2000), st.floats(0.01, 0.9) | st.floats(1.1, 9), st.floats(1, 30)
+    ),
     x=st.integers(0, 1500), idle_days=st.integers(0, 1500),
 )
 def test_the_positive_series_equals_the_published_formula(model, x, idle_days):

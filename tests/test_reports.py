@@ -28,6 +28,12 @@ def test_equal_totals_tie(tied):
     assert tuples(sales.headline_stats(tied), "top_category", "top_region", "avg_order_value") == [("a", "West", None)]
 
 
+def test_the_earlier_month_and_the_lower_value_win_a_tie_for_best_seller(tied):
+    assert tuples(sales.best_sellers(tied, ["category"]), "group_value", "caption") == [
+        ("January", "$0.30 (50.0%)"), ("a", "$0.30 (50.0%)")
+    ]
+
+
 def test_without_a_profit_column_the_master_counts_lines(tied):
     master = sales.sales_master(tied)
     assert master.columns[-1] == "line_count"

@@ -60,6 +60,11 @@ def in_parts(rows: list[dict], count: int) -> list[list[dict]]:
     return [shuffled[part::count] for part in range(count)]
 
 
+def correction_batches(spark, data_dir: str, count: int) -> list:
+    parts = in_parts(read_rows(data_dir, "line_corrections"), count)
+    return [order_lines(spark, rows, "line_corrections") for rows in parts]
+
+
 @pytest.fixture
 def growing_dir(tmp_path, odd_dir):
     """The odd history and models, with a feed that the test delivers."""
@@ -181,7 +186,7 @@ def test_retraining_finishes_after_a_stop_and_idles_without_news(spark, odd_dir,
 
 
 def test_corrections_give_the_same_history_in_any_batches(spark, odd_dir, tmp_path, monkeypatch, no_broadcast):
-    parts = [order_lines(spark, rows, "line_corrections") for rows in in_parts(read_rows(odd_dir, "line_corrections"), 2)]
+    parts = correction_batches(spark, odd_dir, 2)
     history = CorrectedHistory(spark, str(tmp_path))
     history.load(raw_lines(spark, odd_dir))
     history.upsert(parts[1])
@@ -202,7 +207,7 @@ def test_a_correction_rewrites_only_its_own_range_of_the_history(spark, odd_dir,
 
 
 def test_corrections_give_the_same_master_in_any_batches(spark, odd_dir, tmp_path, monkeypatch):
-    parts = [order_lines(spark, rows, "line_corrections") for rows in in_parts(read_rows(odd_dir, "line_corrections"), 3)]
+    parts = correction_batches(spark, odd_dir, 3)
     master = CorrectedSalesMaster(spark, str(tmp_path), raw_lines(spark, odd_dir))
     master.merge(parts[0])
     with stopping_at(monkeypatch, "/sales_master/batch-00000002"):
