@@ -12,6 +12,9 @@ from patronlens.functions.fingerprint import named
 BROADCAST_SETTING = "spark.patronlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Hashing deals salts to tasks unevenly, so a hot key is cut much finer than one piece per task.
+_SALTS_PER_TASK = 32
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """An upper estimate of the memory that one row of `frame` takes."""
@@ -64,10 +67,11 @@ def salted_join(
     """
     keys = list(keys)
     counts = (rows if keyed_like is None else keyed_like).groupBy(keys).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / (4 * shuffle_width(rows.sparkSession))
-    salts = counts.select(*keys, F.ceil(F.col("count") / fair_share).alias("_salts"))
+    task_share = counts.agg(F.sum("count")).scalar() / shuffle_width(rows.sparkSession)
     # Fewer than four keys per task can exceed a quarter of a task's share, which bounds this broadcast.
-    hot = F.broadcast(materialize(salts.where(F.col("_salts") > 1)))
+    hot_keys = counts.withColumn("_shares", F.col("count") / task_share).where(F.col("_shares") > 0.25)
+    salts = F.ceil(F.col("_shares") * _SALTS_PER_TASK).alias("_salts")
+    hot = F.broadcast(materialize(hot_keys.select(*keys, salts)))
     ways = F.coalesce("_salts", F.lit(1))
     # Salting by input partition also spreads identical rows, and a retried task deals its rows the same way.
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id()), ways))

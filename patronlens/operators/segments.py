@@ -96,16 +96,18 @@ def label_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Rank 1 is the most recent, most frequent or highest-spending; ties share the average of their ranks. The
     names are relative: with two clusters, even the dormant one is called loyal.
     """
-    clusters = Window.partitionBy(*by)
-
-    def average_rank(order: Column) -> Column:
-        ordered = clusters.orderBy(order)
-        return (F.rank().over(ordered) + F.count("*").over(ordered)) / 2
-
-    ranked = profiles.withColumns({
-        "recency_rank": average_rank(F.asc("avg_recency")),
-        "frequency_rank": average_rank(F.desc("avg_orders")),
-        "monetary_rank": average_rank(F.desc("avg_monetary")),
+    profile = F.struct(*profiles.drop(*by).columns)
+    with_peers = profiles.groupBy(*by).agg(F.collect_list(profile).alias("peers")).select("*", F.inline("peers"))
+
+    def average_rank(name: str, ascending: bool) -> Column:
+        # From the middle rank, every lower peer moves a cluster half a place up and every higher one down.
+        lead = F.aggregate(f"peers.{name}", F.lit(0.0), lambda total, peer: total + F.signum(F.col(name) - peer))
+        return (F.size("peers") + 1 + (lead if ascending else -lead)) / 2
+
+    ranked = with_peers.withColumns({
+        "recency_rank": average_rank("avg_recency", ascending=True),
+        "frequency_rank": average_rank("avg_orders", ascending=False),
+        "monetary_rank": average_rank("avg_monetary", ascending=False),
     })
     recency, frequency, monetary = F.col("recency_rank"), F.col("frequency_rank"), F.col("monetary_rank")
     # The naming rules; the first that applies wins.
@@ -113,10 +115,10 @@ def label_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.when((monetary == 1) & (recency <= 2), "Champions")
         .when((monetary <= 2) & (frequency <= 2), "Loyal Customers")
         .when(recency == 1, "Recent Customers")
-        .when(recency >= F.count("*").over(clusters) - 1, "At Risk")
+        .when(recency >= F.size("peers") - 1, "At Risk")
         .otherwise("Needs Attention")
     )
-    return ranked.withColumn("rfm_segment", name)
+    return ranked.withColumn("rfm_segment", name).drop("peers")
 
 
 def with_segment(assigned: DataFrame, decimals: int | None = None) -> DataFrame:

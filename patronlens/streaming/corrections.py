@@ -15,30 +15,15 @@ from patronlens.sources.schemas import LINE_TYPES, reporting_columns
 from patronlens.streaming.job import HISTORY_BATCH, as_order_lines
 from patronlens.streaming.stores import AppendTable, BatchFolders, SnapshotTable
 
-_VERSION = ("corrected_at", "correction_id")
+_VERSION = {"corrected_at": "timestamp_ntz", "correction_id": "bigint"}
 _ROWS_PER_RANGE = 16_000_000
 _FEWEST_RANGES = 8
 
 
-def as_versioned(history: DataFrame) -> DataFrame:
-    """Order lines that no correction has touched yet."""
-    return as_order_lines(history).withColumns({
-        "corrected_at": F.lit(None).cast("timestamp_ntz"), "correction_id": F.lit(None).cast("long")
-    })
-
-
-def apply_corrections(lines: DataFrame, corrections: DataFrame, restated: DataFrame | None = None) -> DataFrame:
-    """Replace all `lines` of each corrected row_id by the winning correction, or insert it.
-
-    `restated` holds the winners of earlier batches, which compete again.
-    """
-    columns = [*LINE_TYPES, *_VERSION]
-    contenders = corrections.select(columns)
-    if restated is not None:
-        contenders = contenders.unionByName(restated)
-    latest = F.max_by(F.struct(*columns), F.struct(*_VERSION)).alias("line")
-    winners = materialize(contenders.groupBy("row_id").agg(latest).select("line.*"))
-    return lookup_join(lines, winners.select("row_id"), ["row_id"], "anti").unionByName(winners)
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The materialized winner for each row_id: its twenty line columns, corrected_at and correction_id."""
+    latest = F.max_by(F.struct(*LINE_TYPES, *_VERSION), F.struct(*_VERSION)).alias("line")
+    return materialize(corrections.groupBy("row_id").agg(latest).select("line.*"))
 
 
 class CorrectedHistory(BatchFolders):
@@ -54,15 +39,20 @@ class CorrectedHistory(BatchFolders):
             return
         low, high, count = history.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
         layout = [low or 0, (high or 0) + 1, max(_FEWEST_RANGES, count // _ROWS_PER_RANGE)]
-        self._write(HISTORY_BATCH, as_versioned(history), layout)
+        untouched = {name: F.lit(None).cast(data_type) for name, data_type in _VERSION.items()}
+        self._write(HISTORY_BATCH, as_order_lines(history).withColumns(untouched), layout)
 
     def upsert(self, corrections: DataFrame) -> None:
+        """Replace all stored rows of each corrected row_id by the winning correction, or insert it."""
         layout = self.note(HISTORY_BATCH)
         touched = corrections.agg(F.collect_set(_range_of(*layout))).first()[0]
-        if touched:
-            stored, is_restated = self.rows(touched), F.isnotnull("correction_id")
-            merged = apply_corrections(stored.where(~is_restated), corrections, stored.where(is_restated))
-            self._write(self.batches()[-1] + 1, merged, layout)
+        if not touched:
+            return
+        # Lines that an earlier batch restated compete again, so an older correction cannot displace them.
+        stored, is_restated = self.rows(touched), F.isnotnull("correction_id")
+        winners = winning_corrections(corrections.unionByName(stored.where(is_restated)))
+        untouched = lookup_join(stored.where(~is_restated), winners.select("row_id"), ["row_id"], "anti")
+        self._write(self.batches()[-1] + 1, untouched.unionByName(winners), layout)
 
     def rows(self, ranges: list[int] | None = None) -> DataFrame:
         """The current lines, of all or some ranges, with the corrected_at and correction_id that set them."""
@@ -91,7 +81,7 @@ class CorrectedSalesMaster:
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         self.spark = spark
-        self.history = as_versioned(history)
+        self.history = as_order_lines(history)
         self.uncorrected = SnapshotTable(spark, f"{folder}/uncorrected_master")
         self.corrections = AppendTable(spark, f"{folder}/corrections")
         self.table = SnapshotTable(spark, f"{folder}/sales_master")
@@ -101,7 +91,7 @@ class CorrectedSalesMaster:
         batch = max(self.corrections.batches(), default=HISTORY_BATCH) + 1
         uncorrected, _ = concurrently(
             self.spark,
-            lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: _master_of(_grouped(self.history))),
+            lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(_distinct(_grouped(self.history)))),
             lambda: self.corrections.commit(batch, lambda: corrections),
         )
         previous = uncorrected.select(*MASTER_KEYS, F.col("total_sales").alias("previous_sales"))
@@ -121,14 +111,19 @@ class CorrectedSalesMaster:
         stored = self.table.latest().drop("previous_sales") if applied else uncorrected
         everything, pending = self.corrections.rows(), self.corrections.rows(after=applied)
 
-        ids = materialize(pending.select("row_id").distinct())
-        versions = lookup_join(self.history.unionByName(everything), ids, ["row_id"], "semi")
-        changed, corrected = concurrently(
-            self.spark,
-            lambda: materialize(_grouped(versions).select(*MASTER_KEYS).distinct()),
-            lambda: apply_corrections(self.history, everything),
+        winners = winning_corrections(everything)
+        every_version = self.history.unionByName(as_order_lines(everything))
+        touched = lookup_join(every_version, materialize(pending.select("row_id").distinct()), ["row_id"], "semi")
+        changed = materialize(_grouped(touched).select(*MASTER_KEYS).distinct())
+
+        def in_changed_groups(raw: DataFrame) -> DataFrame:
+            return _distinct(lookup_join(_grouped(raw), changed, MASTER_KEYS, "semi"))
+
+        # The history is narrowed to those groups and the reported columns before it meets the corrections.
+        untouched = lookup_join(
+            in_changed_groups(self.history), winners.select("row_id"), ["row_id"], "anti", keyed_like=self.history
         )
-        recomputed = _master_of(lookup_join(_grouped(corrected), changed, MASTER_KEYS, "semi"))
+        recomputed = sales_master(untouched.unionByName(in_changed_groups(winners)))
         return stored.join(changed, list(MASTER_KEYS), "anti").unionByName(recomputed)
 
 
@@ -136,5 +131,5 @@ def _grouped(raw: DataFrame) -> DataFrame:
     return with_master_keys(valid_lines(as_order_lines(raw)))
 
 
-def _master_of(lines: DataFrame) -> DataFrame:
-    return sales_master(count_copies(lines, reporting_columns(lines)))
+def _distinct(lines: DataFrame) -> DataFrame:
+    return count_copies(lines, ["row_id", *reporting_columns(lines)])

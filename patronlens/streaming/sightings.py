@@ -8,9 +8,10 @@ counted once, such as a customer within a group, which makes exact distinct coun
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
@@ -20,6 +21,8 @@ from patronlens.sources.schemas import LINE_TYPES
 from patronlens.streaming.stores import AppendTable
 
 _BYTES_PER_FINGERPRINT = 48
+_BANDS_PER_E_FOLD = 100
+_MOST_RANGES = 6
 
 
 class Sighting(NamedTuple):
@@ -69,16 +72,33 @@ def without_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
     fingerprints go to those rows by broadcast, so the large side is never shuffled.
     """
     candidates = materialize(candidates.distinct())
-    extents = candidates.groupBy("kind").agg(F.min("locator"), F.max("locator"), F.count("*")).collect()
-    in_reach = [(F.col("kind") == kind) & F.col("locator").between(low, high) for kind, low, high, _ in extents]
-    nearby = known.where(reduce(operator.or_, in_reach, F.lit(False))).select(*FINGERPRINT)
+    # Bands that widen with the locator are a few thousand at most, however the locators are spread.
+    band = F.floor(F.asinh("locator") * _BANDS_PER_E_FOLD).alias("band")
+    bands = candidates.groupBy("kind", band).agg(
+        F.min("locator").alias("low"), F.max("locator").alias("high"), F.count("*").alias("size")
+    ).collect()
     keys = list(FINGERPRINT)
-    if not can_broadcast(candidates, _BYTES_PER_FINGERPRINT * sum(count for *_, count in extents)):
+    nearby = known.where(_covering(bands)).select(keys)
+    if not can_broadcast(candidates, _BYTES_PER_FINGERPRINT * sum(band.size for band in bands)):
         return candidates.join(nearby.distinct(), keys, "anti")
     repeated = nearby.join(F.broadcast(candidates.select(keys)), keys, "semi").distinct()
     return candidates.join(F.broadcast(repeated), keys, "anti")
 
 
+def _covering(bands: Sequence[Row]) -> Column:
+    """A filter of a few locator ranges per kind that cover all bands and leave out the widest gaps.
+
+    With a single range, one very old line in a batch would have all the history since then read.
+    """
+    ranges = []
+    for kind, group in groupby(sorted(bands), lambda band: band.kind):
+        own = list(group)
+        gaps = sorted(range(1, len(own)), key=lambda at: own[at].low - own[at - 1].high, reverse=True)
+        for start, end in pairwise([0, *sorted(gaps[: _MOST_RANGES - 1]), len(own)]):
+            ranges.append((F.col("kind") == kind) & F.col("locator").between(own[start].low, own[end - 1].high))
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 class SightingLog(AppendTable):
     """Every sighting so far, stored with the batch that first brought it."""
 

@@ -63,6 +63,6 @@ def test_lines_meet_their_cohort_through_a_salted_join_on_large_data(spark, no_b
 def test_a_small_batch_neither_shuffles_nor_fully_reads_what_is_stored(spark, tmp_path):
     lines = cleaning.valid_lines(order_lines(spark, [line(n, "A", "1/5/2023", "1") for n in range(9)]))
     stored = SightingLog(spark, str(tmp_path)).record(0, lines.where("row_id < 8"), [whole_line("sales")])
-    new = without_known(sightings_in(lines.where("row_id > 5"), [whole_line("sales")]), stored)
-    assert "GreaterThanOrEqual(locator,6), LessThanOrEqual(locator,8)" in plan_of(new)
+    new = without_known(sightings_in(lines.where("row_id IN (1, 8)"), [whole_line("sales")]), stored)
+    assert "And(GreaterThanOrEqual(locator,1),LessThanOrEqual(locator,1))" in plan_of(new)
     assert "SortMergeJoin" not in plan_of(new) and tuples(new, "locator") == [(8,)]
