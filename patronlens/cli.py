@@ -43,6 +43,11 @@ STREAMS = (
 _OPTIONS = {
     "--input": {"required": True, "help": "the input table or files"},
     "--format": {"choices": FILE_FORMATS, "help": "by default csv for a path ending in .csv"},
+    "--column": {
+        "nargs": 2, "action": "append", "default": [], "metavar": ("THEIRS", "OURS"),
+        "help": "rename an input column, like --column InvoiceNo order_id",
+    },
+    "--date-format": {"help": "a Spark pattern for other date spellings, like 'd.M.yyyy H:mm'"},
     "--strict-dates": {"action": "store_true", "help": "stop if any date is unreadable"},
     "--keep-repeats": {"action": "store_true", "help": "keep rows that repeat another"},
     "--models": {"required": True, "help": "the folder of the model store"},
@@ -53,13 +58,13 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "by default all waiting files form one batch"},
     "--data": {"required": True, "help": "a folder with each input table as <name>.parquet"},
     "job": {"choices": STREAMS},
-    "name": {"help": "a function in patronlens.queries"},
+    "name": {"help": "one of the queries below"},
 }
-_ORDERS = ("--input", "--format", "--strict-dates")
+_ORDERS = ("--input", "--format", "--column", "--date-format", "--strict-dates")
 
 
 def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
-    raw = read_order_lines(spark, args.input, args.format)
+    raw = read_order_lines(spark, args.input, args.format, dict(args.column), args.date_format)
     if args.strict_dates:
         require_readable_dates(raw)
     return raw
@@ -159,27 +164,34 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query on a data folder; show its first rows, or write it below --output as Parquet."""
-    result = find_query(args.name)(spark, args.data)
+    if args.name not in named_queries():
+        raise InputError(f"There is no query named {args.name}; `query --help` lists them.")
+    result = named_queries()[args.name](spark, args.data)
     if args.output:
         write_table(result, args.output, args.name)
     else:
         result.show(truncate=False)
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    for module in (importlib.import_module(f"patronlens.queries.{part}") for part in QUERY_MODULES):
-        query = getattr(module, name, None)
-        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_"):
-            return query
-    raise InputError(f"There is no query named {name}.")
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    modules = [importlib.import_module(f"patronlens.queries.{name}") for name in QUERY_MODULES]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronlens", description="Retail customer analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *options: str, optional: Sequence[str] = ()) -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *options: str, optional: Sequence[str] = (), epilog: str | None = None) -> None:
+        command = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
@@ -198,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-rfm", _merge_rfm, "--input", "--history", "--state")
     add("stream", _stream, "job", "--input", "--state", "--every", "--files-per-batch",
         optional=["--history", "--models", "--output"])
-    add("query", _query, "name", "--data", optional=["--output"])
+    catalogue = "".join(f"\n  {name:26}{query.__doc__}" for name, query in named_queries().items())
+    add("query", _query, "name", "--data", optional=["--output"], epilog=f"queries:{catalogue}")
     return parser
 
 

@@ -94,14 +94,15 @@ def cohort_matrix(counts: DataFrame, value: Column, indexes: Sequence[int] | Non
     return rows.selectExpr("cohort_month", *(f"row[{index}] AS `{index}`" for index in indexes))
 
 
-def first_year_matrix(counts: DataFrame, months: int = 13) -> DataFrame:
-    """Retention to one decimal over each cohort's first `months`: the table behind the retention heatmap."""
+def first_year_matrix(counts: DataFrame, months: int = 13, cohorts: int | None = None) -> DataFrame:
+    """Retention to one decimal over the first `months` of all cohorts, or of the earliest few `cohorts`."""
     first_day = F.concat("cohort_month", F.lit("-01")).cast("date")
-    return cohort_matrix(counts, retention_pct(1), range(months)).select(
+    matrix = cohort_matrix(counts, retention_pct(1), range(months)).select(
         "cohort_month",
         calendar.month_label(first_day).alias("cohort_label"),
         *(F.col(str(index)).alias(f"month_{index}") for index in range(months)),
     )
+    return matrix if cohorts is None else matrix.orderBy("cohort_month").limit(cohorts)
 
 
 def retention_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.execution import materialize
 from patronlens.functions.money import money_sum
 from patronlens.functions.parsing import finite
 from patronlens.operators.cleaning import count_copies
@@ -64,9 +65,9 @@ def warehouse_sales_master(lineitem: DataFrame, orders: DataFrame, dimensions: D
     per_customer = _per_order(items, orders, ["category"]).groupBy("customer_id", *period, "category").agg(
         money_sum("sales").alias("sales"), F.count("*").alias("orders"), F.sum("line_count").alias("line_count")
     )
-    # One row per country of the world at most.
-    regions = F.broadcast(dimensions.nation.join(dimensions.region, F.col("n_regionkey") == F.col("r_regionkey")))
-    customers = dimensions.customer.join(regions, F.col("c_nationkey") == F.col("n_nationkey")).select(
+    regions = dimensions.nation.join(dimensions.region, F.col("n_regionkey") == F.col("r_regionkey"))
+    region_names = materialize(regions.selectExpr("n_nationkey AS c_nationkey", "r_name"))
+    customers = lookup_join(dimensions.customer, region_names, ["c_nationkey"]).select(
         F.col("c_custkey").alias("customer_id"),
         F.col("r_name").alias("region"),
         F.col("c_mktsegment").alias("market_segment"),

@@ -1,11 +1,13 @@
 """Batch and streaming readers for the input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.sources.csv_files import read_order_export
 from patronlens.sources.folders import Folder
-from patronlens.sources.schemas import DATE_COLUMNS, LINE_TYPES, SCHEMAS, require_columns
+from patronlens.sources.schemas import DATE_COLUMNS, LINE_TYPES, SCHEMAS, present, require_columns
 
 # csv-lines promises that no field holds a line break, which lets Spark split a large file.
 FILE_FORMATS = ("parquet", "csv", "csv-lines")
@@ -29,20 +31,31 @@ def read_declared(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(str(path))
 
 
-def read_order_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+def read_order_lines(
+    spark: SparkSession,
+    path: str,
+    file_format: str | None = None,
+    columns: Mapping[str, str] | None = None,
+    date_format: str | None = None,
+) -> DataFrame:
     """Raw order lines from a Parquet table or its CSV export, in the declared column types.
 
     Only the four required columns must be there, so the names are taken from the data; reading with the whole
     declared schema would turn an absent column into silent nulls. Dates and sales stay as stored, whether
     text or typed, because cleaning reads them.
 
-    `file_format` is one of `FILE_FORMATS`; without it, a path ending in .csv is an export.
+    file_format: one of `FILE_FORMATS`; without it, a path ending in .csv is an export.
+    columns: maps the source's own column names to ours.
+    date_format: a Spark pattern for dates written in another way, such as 'd.M.yyyy H:mm'.
     """
     file_format = file_format or ("csv" if str(path).lower().endswith((".csv", ".csv.gz")) else "parquet")
     if file_format == "parquet":
-        raw = require_columns(spark.read.parquet(str(path)))
+        raw = spark.read.parquet(str(path))
     else:
-        raw = require_columns(read_order_export(spark, path, multi_line=file_format != "csv-lines"))
+        raw = read_order_export(spark, path, multi_line=file_format != "csv-lines")
+    raw = require_columns(raw.withColumnsRenamed(columns) if columns else raw)
+    if date_format:
+        raw = _with_iso_dates(raw, date_format)
     casts = {
         name: F.col(name).try_cast(LINE_TYPES[name])
         for name, stored in raw.dtypes
@@ -51,6 +64,20 @@ def read_order_lines(spark: SparkSession, path: str, file_format: str | None = N
     return raw.withColumns(casts) if casts else raw
 
 
+def _with_iso_dates(raw: DataFrame, date_format: str) -> DataFrame:
+    """Respell the dates that match `date_format`; others stay as written, for cleaning to judge.
+
+    The time of an order is kept in order_ts, so that lines that differ only in it are not taken for repeats.
+    """
+
+    def moment(name: str) -> Column:
+        text, pattern = F.trim(name), F.lit(date_format)
+        return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+
+    days = {name: F.coalesce(moment(name).cast("date").cast("string"), name) for name in present(raw, DATE_COLUMNS)}
+    return raw.withColumns({**days, "order_ts": moment("order_date")})
+
+
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at `path`, as a stream with the declared schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table])

@@ -21,7 +21,7 @@ class CleanLines(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.history = valid_lines(as_order_lines(history))
+        self.history = valid_lines(as_order_lines(history)).select(*LINE_TYPES)
         self.table = AppendTable(spark, f"{folder}/transactions")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 

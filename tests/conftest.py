@@ -18,6 +18,7 @@ def spark():
         "spark.driver.memory": "4g",
         # Thousands of tiny queries gain nothing from the JVM's slow second compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone with clock changes, which must not affect any result.

@@ -2,11 +2,12 @@
 
 import csv
 import io
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from patronlens import cli
 from patronlens.errors import MissingColumnsError
 from patronlens.queries import incremental, loading
 from patronlens.sources import uploads
@@ -145,6 +146,18 @@ def test_a_latin_1_export_reads_like_the_table_it_was_made_from(spark, tiny_dir,
     assert_same_rows(read_order_lines(spark, file.name), read_table(spark, tiny_dir, "order_lines"), tolerance=0)
 
 
+def test_an_export_with_other_headers_and_dates_is_cleaned_from_the_command_line(spark, tmp_path):
+    # In the session's time zone, 02:30 does not exist on 12 March 2023.
+    rows = ["A,12.3.2023 2:30,O1,5", "A,12.3.2023 3:30,O1,5", "A,12.03.2023 03:30,O1,5", "A,30.2.2023 1:00,O2,5"]
+    (tmp_path / "tills.csv").write_text("\n".join(["Client,Booked,Order ID,Sales", *rows]))
+    assert cli.main([
+        "clean", "--input", f"{tmp_path}/tills.csv", "--output", str(tmp_path), "--date-format", "d.M.yyyy H:mm",
+        "--column", "Client", "customer_id", "--column", "Booked", "order_date", "--format", "csv-lines",
+    ]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/transactions"), "order_date") == [(date(2023, 3, 12),)] * 2
+    assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "reason") == [("repeat",), ("unreadable_date",)]
+
+
 def test_an_export_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "orders.txt").write_text("Customer ID,Order Date,Sales\nA,1/5/2023,5\n")
     with pytest.raises(MissingColumnsError, match="order_id"):

@@ -235,3 +235,12 @@ def test_the_command_line_drains_a_feed_file_by_file(spark, odd_dir, tmp_path):
     job = MonthClose(spark, f"{tmp_path}/state")
     assert job.table.batches() == [1, 2, 3]
     assert_same_rows(job.result(), run_sql(odd_dir, sql.STREAM_MONTH_CLOSE))
+
+
+def test_the_command_line_merges_corrections_and_monthly_feeds(spark, odd_dir, tmp_path):
+    places = ["--history", f"{odd_dir}/order_lines.parquet", "--state", str(tmp_path)]
+    assert cli.main(["correct", "--input", f"{odd_dir}/line_corrections.parquet", *places]) == 0
+    assert cli.main(["merge-rfm", "--input", f"{odd_dir}/order_feed.parquet", *places]) == 0
+    master = SnapshotTable(spark, f"{tmp_path}/sales_master").latest()
+    assert_same_rows(master, run_sql(odd_dir, sql.MERGE_SALES_MASTER))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/customer_rfm"), run_sql(odd_dir, sql.MERGE_CUSTOMER_RFM))

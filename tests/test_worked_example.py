@@ -81,6 +81,9 @@ def test_one_time_buyers_have_a_segment_but_no_forecast(lines):
 
 
 def test_retention(lines):
-    matrix = cohorts.cohort_matrix(cohorts.cohort_counts(lines), cohorts.retention_pct(2))
+    counts = cohorts.cohort_counts(lines)
+    assert tuples(cohorts.first_year_matrix(counts, months=2, cohorts=1)) == [("2020-01", "Jan 2020", 100.0, 50.0)]
+    assert tuples(cohorts.cohort_matrix(counts, counts.active_customers))[0] == ("2020-01", 2, 1, 1, 1)
+    matrix = cohorts.cohort_matrix(counts, cohorts.retention_pct(2))
     assert matrix.columns == ["cohort_month", "0", "1", "2", "12"]
     assert tuples(matrix) == [("2020-01", 100.0, 50.0, 50.0, 50.0), ("2020-03", 100.0, None, None, None)]
