@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import small_frame
+from patronlens.execution import materialize, small_frame
 from patronlens.fitting.iteration import Procedure, iterate
 from patronlens.fitting.sketch import Cells, apply_to_sketches
 from patronlens.functions.distances import nearest_slot, squared_distances
@@ -61,7 +61,8 @@ def refit_kmeans(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Move saved centroids to where today's `points` pull them; a row per cluster, which keeps its number."""
     numbers = sorted(centroids)
     states = small_frame(points.sparkSession, [_first_state(np.array([centroids[n] for n in numbers]))], _STATE)
-    clusters = list_clusters(iterate(points, states, _lloyd(len(numbers), _follow)), also=["steps"])
+    fits = iterate(materialize(points.select(*FEATURES)), states, _lloyd(len(numbers), _follow))
+    clusters = list_clusters(fits, also=["steps"])
     return clusters.withColumn("cluster", F.get(F.lit(numbers), "cluster")).withColumnRenamed("steps", "rounds")
 
 

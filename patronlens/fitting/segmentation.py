@@ -46,7 +46,7 @@ def sweep_clusters(
 
     The best k has the highest silhouette, and is the smallest on ties.
     """
-    points = points.select(*by, *FEATURES)
+    points = materialize(points.select(*by, *FEATURES))
     fits = fit_kmeans(points, ks, by, seed, customers_per_split=customers_per_split)
     assigned = with_nearest_slot(pair_with_models(points, fits.select(*by, "k", "centroids"), by), max(ks))
     scored = fits.join(mean_silhouette(assigned, [*by, "k"]), [*by, "k"])

@@ -116,6 +116,7 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
     """
     columns, suspects = [named(name) for name in raw.columns], raw
     if "row_id" in raw.columns:
+        # Unlike the id itself, its hash also joins rows whose id is null.
         keyed = raw.withColumn("_key", F.xxhash64("row_id"))
         shared = materialize(keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
         suspects = lookup_join(keyed, shared, ["_key"], "semi")

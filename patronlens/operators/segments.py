@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.execution import computed_once
 from patronlens.functions.distances import nearest_slot, squared_distances
 from patronlens.functions.money import money_sum
 from patronlens.models import FEATURES, Centroids, Models, Scaler
@@ -122,13 +123,16 @@ def label_clusters(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_segment(assigned: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Add rfm_segment, naming the clusters after the customers who are in them now.
+    """Add rfm_segment, naming the clusters after the customers who are in them now."""
+    names = label_clusters(cluster_profiles(assigned, decimals=decimals))
+    return assigned.withColumn("rfm_segment", _looked_up(names.select("cluster", "rfm_segment")))
 
-    The names, one per cluster, are worked out once and go into the plan as constants.
-    """
-    names = label_clusters(cluster_profiles(assigned, decimals=decimals)).select("cluster", "rfm_segment")
-    lookup = F.create_map(*(F.lit(part) for row in names.collect() for part in row)).cast("map<int,string>")
-    return assigned.withColumn("rfm_segment", lookup[F.col("cluster")])
+
+def _looked_up(pairs: DataFrame) -> Column:
+    """A row's value in a table of one key and value per cluster or segment, which is read into the plan."""
+    (key, key_type), (_, value_type) = pairs.dtypes
+    constants = F.create_map(*(F.lit(part) for pair in pairs.collect() for part in pair))
+    return constants.cast(f"map<{key_type},{value_type}>")[F.col(key)]
 
 
 def segment_customers(rfm: DataFrame, models: Models) -> DataFrame:
@@ -153,11 +157,11 @@ def sample_per_segment(segmented: DataFrame, size: int = 500, seed: int = 42) ->
     The lowest hashes of customer_id win, so the draw does not depend on how rows are stored. Customers whose
     hash is ten standard deviations beyond winning are filtered out before any sorting.
     """
-    # At most one row for each of the five names.
-    sizes = F.broadcast(segmented.groupBy("rfm_segment").agg(F.count("*").alias("_members")))
+    sized = segmented.withColumn("_members", _looked_up(segmented.groupBy("rfm_segment").count()))
     members = F.col("_members")
     ticket = F.xxhash64(F.lit(seed), "customer_id") / 2.0**64 + 0.5
-    shortlist = segmented.join(sizes, "rfm_segment").where(ticket * members <= size + 10 * math.sqrt(size) + 50)
+    expected_place = computed_once(sized, _expected=ticket * members)
+    shortlist = expected_place.where(F.col("_expected") <= size + 10 * math.sqrt(size) + 50)
     place = F.row_number().over(Window.partitionBy("rfm_segment").orderBy(ticket, "customer_id"))
     drawn = shortlist.withColumn("_place", place).where(F.col("_place") <= size)
     return drawn.select(*segmented.columns, (members / F.least(members, F.lit(size))).alias("weight"))

@@ -14,7 +14,7 @@ from patronlens.execution import concurrently, materialize, write_table
 from patronlens.fitting.kmeans import SEED
 from patronlens.fitting.lifetime import fit_per_group, with_fallback
 from patronlens.fitting.segmentation import TRAINING_KS, sweep_clusters
-from patronlens.models import FEATURES, LIFETIME_MODELS, PurchaseModel, Scaler, SpendModel
+from patronlens.models import LIFETIME_MODELS, PurchaseModel, Scaler, SpendModel
 from patronlens.operators import segments
 from patronlens.operators.customers import purchase_summary, repeat_customers
 from patronlens.operators.forecasts import FORECASTS, MASTER_COLUMNS, frequency_monetary_gate, with_forecasts
@@ -34,7 +34,7 @@ def _with_own_scaling(rfm: DataFrame, scalers: DataFrame, how: str) -> DataFrame
 def train_shop_segments(rfm: DataFrame, models_dir: str, seed: int = SEED) -> DataFrame:
     """Fit a segmentation to each shop of `shop_rfm` that allows one; save and return segment_models."""
     scalers = materialize(segments.feature_moments(rfm, SHOP))
-    points = materialize(_with_own_scaling(rfm, scalers, "inner").select(*SHOP, *FEATURES))
+    points = _with_own_scaling(rfm, scalers, "inner")
     sweep = sweep_clusters(points, TRAINING_KS, SHOP, seed, segments.CUSTOMERS_PER_SPLIT)
     best = scalers.join(sweep.where("is_best").drop("is_best"), "shop_id")
     return write_table(best, models_dir, "segment_models")
@@ -57,11 +57,9 @@ def train_shop_lifetime_value(summary: DataFrame, models_dir: str) -> DataFrame:
     if every penalizer failed.
     """
     large = summary.groupBy(*SHOP).count().where(F.col("count") >= segments.CUSTOMERS_PER_SPLIT)
-    gates, fits = concurrently(
-        summary.sparkSession,
-        lambda: materialize(large.join(frequency_monetary_gate(summary, SHOP), "shop_id", "left")),
-        lambda: fit_per_group(summary, with_fallback(*LIFETIME_MODELS), SHOP),
-    )
+    gates = materialize(large.join(frequency_monetary_gate(summary, SHOP), "shop_id", "left"))
+    modelled = lookup_join(repeat_customers(summary).drop("customer_id"), gates.select(*SHOP), SHOP, "semi")
+    fits = fit_per_group(materialize(modelled), with_fallback(*LIFETIME_MODELS), SHOP)
     outcome = F.struct("objective", "penalizer", "coefficients")
     per_shop = fits.groupBy(*SHOP).agg(
         *(F.max(F.when(F.col("model") == name, outcome)).alias(name) for name in LIFETIME_MODELS)

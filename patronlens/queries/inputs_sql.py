@@ -55,7 +55,7 @@ rfm AS (
     FROM clean GROUP BY customer_id
 ),
 purchases AS (
-    SELECT customer_id, order_date, fsum(sales) AS worth,
+    SELECT customer_id, order_date, fsum(sales ORDER BY sales) AS worth,
            row_number() OVER (PARTITION BY customer_id ORDER BY order_date) AS nth
     FROM clean GROUP BY customer_id, order_date
 ),
@@ -64,7 +64,7 @@ summary AS (
            count(*) - 1 AS x,
            (max(order_date) - min(order_date))::INT AS t_x,
            ((SELECT max(order_date) FROM clean) - min(order_date))::INT AS age,
-           coalesce(avg(worth) FILTER (nth > 1), 0) AS m
+           coalesce(avg(worth ORDER BY nth) FILTER (nth > 1), 0) AS m
     FROM purchases GROUP BY customer_id
 ),
 repeaters AS (FROM summary WHERE x > 0)"""

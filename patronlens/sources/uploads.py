@@ -92,7 +92,7 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def field_position(name: str) -> Column:
     """Where one of our columns stands among a record's `fields`, from 0; -1 if the file lacks it."""
-    return F.col("positions")[list(CSV_HEADERS).index(name)]
+    return F.get("positions", list(CSV_HEADERS).index(name))
 
 
 def field_text(name: str) -> Column:

@@ -89,28 +89,28 @@ class CorrectedSalesMaster:
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply more corrections; return the master with previous_sales, its sales before any correction."""
         batch = max(self.corrections.batches(), default=HISTORY_BATCH) + 1
-        uncorrected, _ = concurrently(
+        self.corrections.commit(batch, lambda: corrections)
+        return self.table.commit(batch, self._updated)
+
+    def _updated(self) -> DataFrame:
+        """The stored master with its changed groups replaced; those left without lines are gone."""
+        applied = max(self.table.batches(), default=HISTORY_BATCH)
+        uncorrected, (changed, recomputed) = concurrently(
             self.spark,
             lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(_distinct(_grouped(self.history)))),
-            lambda: self.corrections.commit(batch, lambda: corrections),
+            lambda: self._recompute(self.corrections.rows(after=applied)),
         )
-        previous = uncorrected.select(*MASTER_KEYS, F.col("total_sales").alias("previous_sales"))
-
-        def merged() -> DataFrame:
-            master = self._update(uncorrected).join(previous, list(MASTER_KEYS), "left")
-            return master.select(*uncorrected.columns, "previous_sales")
+        stored, keys = self.table.latest() if applied else uncorrected, list(MASTER_KEYS)
+        master = stored.drop("previous_sales").join(changed, keys, "anti").unionByName(recomputed)
+        previous = uncorrected.select(*keys, F.col("total_sales").alias("previous_sales"))
+        return master.join(previous, keys, "left").select(*uncorrected.columns, "previous_sales")
 
-        return self.table.commit(batch, merged)
-
-    def _update(self, uncorrected: DataFrame) -> DataFrame:
-        """Recompute the groups that any version of a newly corrected line is in, and keep the others.
+    def _recompute(self, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The groups that any version of a line with a `pending` correction is in, and their new figures.
 
         Distinct counts cannot be patched by subtraction, so those groups are summed again from their lines.
         """
-        applied = max(self.table.batches(), default=HISTORY_BATCH)
-        stored = self.table.latest().drop("previous_sales") if applied else uncorrected
-        everything, pending = self.corrections.rows(), self.corrections.rows(after=applied)
-
+        everything = self.corrections.rows()
         winners = winning_corrections(everything)
         every_version = self.history.unionByName(as_order_lines(everything))
         touched = lookup_join(every_version, materialize(pending.select("row_id").distinct()), ["row_id"], "semi")
@@ -123,8 +123,7 @@ class CorrectedSalesMaster:
         untouched = lookup_join(
             in_changed_groups(self.history), winners.select("row_id"), ["row_id"], "anti", keyed_like=self.history
         )
-        recomputed = sales_master(untouched.unionByName(in_changed_groups(winners)))
-        return stored.join(changed, list(MASTER_KEYS), "anti").unionByName(recomputed)
+        return changed, materialize(sales_master(untouched.unionByName(in_changed_groups(winners))))
 
 
 def _grouped(raw: DataFrame) -> DataFrame:

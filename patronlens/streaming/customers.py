@@ -39,10 +39,12 @@ class CustomerLedger:
     def record(self, batch: int, raw: DataFrame, note: object = None) -> None:
         """The first half of `add`: store the lines, purchase days and orders that are new in this batch."""
         purchase_day = ("customer_id", "order_date")
+        # Order ids mostly count upward, so their digits keep a batch's orders close together.
+        order_number = F.right(F.regexp_replace("order_id", r"\D", ""), F.lit(18)).try_cast("long")
         kinds = [
             whole_line(*purchase_day, "sales"),
             Sighting("day", purchase_day, purchase_day, F.unix_date("order_date")),
-            Sighting("order", ("customer_id", "order_id"), ["customer_id"], when=F.isnotnull("order_id")),
+            Sighting("order", ("customer_id", "order_id"), ["customer_id"], order_number, F.isnotnull("order_id")),
         ]
         self.seen.record(batch, valid_lines(as_order_lines(raw)), kinds, note)
 

@@ -2,7 +2,7 @@
 
 import csv
 import io
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +16,9 @@ from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 from patronlens.sources.tables import read_order_lines, read_table
 from tests import brute_force
 from tests.odd_tables import ODD_NAMES
-from tests.support import assert_same_rows, data_folder, frame, read_rows, tuples
+from tests.support import HEADER, assert_same_rows, data_folder, frame, read_rows, tuples, upload
 
 REQUIRED = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS]
-HEADER = b"Customer ID,Order Date,Order ID,Sales"
 CONTENTS = [
     b"",
     b"\n\r\n",
@@ -36,13 +35,6 @@ CONTENTS = [
 ]
 
 
-def upload(file_id: int, content: bytes, source_id: int = 1, day: int = 1) -> dict:
-    return {
-        "file_id": file_id, "source_id": source_id, "uploaded_at": datetime(2025, 1, day),
-        "file_name": "orders.csv", "content": content,
-    }
-
-
 @pytest.fixture(scope="module", params=["sample", "made up"])
 def upload_dir(request, tmp_path_factory, sample_dir):
     files = [upload(number, content, number % 3) for number, content in enumerate(CONTENTS)]

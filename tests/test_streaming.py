@@ -23,6 +23,7 @@ from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMas
 from patronlens.streaming.sales import MonthClose
 from patronlens.streaming.stores import AppendTable, SnapshotTable
 from tests.support import (
+    HEADER,
     assert_same_rows,
     data_folder,
     line,
@@ -30,9 +31,9 @@ from tests.support import (
     read_rows,
     run_sql,
     tuples,
+    upload,
     write_parquet,
 )
-from tests.test_csv_files import HEADER, upload
 
 
 @contextmanager
