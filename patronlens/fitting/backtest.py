@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
 from patronlens.fitting.lifetime import fit_models, with_fallback
+from patronlens.functions.calendar import day_literal
 from patronlens.functions.lifetime import drop_negligible
 from patronlens.operators.customers import day_totals, repeat_customers, summary_from_totals
 from patronlens.operators.forecasts import with_forecasts
@@ -13,7 +14,7 @@ from patronlens.operators.forecasts import with_forecasts
 def forecast_backtest(lines: DataFrame, days: int = 180) -> DataFrame:
     """Fit on the lines up to `days` before the data ends; compare forecast and actual purchases per x."""
     cutoff = lines.agg(F.date_sub(F.max("order_date"), days)).first()[0]
-    periods = lines.withColumn("held_back", F.col("order_date") > F.lit(cutoff and str(cutoff)).cast("date"))
+    periods = lines.withColumn("held_back", F.col("order_date") > day_literal(cutoff))
     totals = materialize(day_totals(periods, by=["held_back"]))
     known = repeat_customers(summary_from_totals(totals.where(~F.col("held_back")), end=cutoff))
     later = totals.where("held_back").select("customer_id", F.col("purchase_days").alias("actual"))

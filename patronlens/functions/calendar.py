@@ -1,5 +1,7 @@
 """Month arithmetic and English calendar names that depend on neither locale nor time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ MONTH_NAMES = (
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def day_literal(day: date | None) -> Column:
+    """Unlike `lit`, this does not pass through the JVM's time zone and its Julian calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_name(month_num: Column) -> Column:
     return F.element_at(F.lit(list(MONTH_NAMES)), month_num)
 

@@ -82,9 +82,15 @@ def count_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return narrow.groupBy(*columns, *FINGERPRINT).agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
 
 
+def counted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """`clean_lines`, with how often each was delivered in `copies`."""
+    lines = valid_lines(raw)
+    return count_copies(lines, list(dict.fromkeys([*columns, *present(lines, ["order_ts"])])))
+
+
 def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """`clean_transactions(raw).select(columns)`, with a much smaller shuffle."""
-    return count_copies(valid_lines(raw), columns).drop("copies")
+    """Some `columns` of `clean_transactions`, and order_ts if there is one, with a much smaller shuffle."""
+    return counted_lines(raw, columns).drop("copies")
 
 
 def invalid_lines(raw: DataFrame) -> DataFrame:

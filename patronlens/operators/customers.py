@@ -1,7 +1,8 @@
 """One row per customer: the measures on which segments and forecasts are built.
 
 RFM measures:
-    recency_days  days from the last purchase to the day after the data ends, so at least 1
+    recency_days  days from the last purchase to the day after the data ends, so at least 1; whole 24-hour
+                  spans if the lines carry their time in order_ts
     order_count   distinct orders
     monetary      total spend
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize
+from patronlens.functions.calendar import day_literal
 from patronlens.functions.money import money_sum
 from patronlens.operators.joins import with_group_values
 
@@ -31,15 +33,16 @@ PURCHASE_SUMMARY = ("x", "t_x", "age", "m")
 ATTRIBUTES = ("market_segment", "region")
 
 
-def _with_end(totals: DataFrame, by: Sequence[str], end: date | None = None) -> DataFrame:
-    if end is not None:
-        return totals.withColumn("data_end", F.lit(end.isoformat()).cast("date"))
-    return with_group_values(totals, by, F.max("last_purchase").alias("data_end"))
+def _moment(lines: DataFrame) -> Column:
+    """When a line was bought: its time if the lines have an order_ts, and otherwise its day."""
+    if "order_ts" not in lines.columns:
+        return F.col("order_date")
+    return F.coalesce("order_ts", F.col("order_date").cast(lines.schema["order_ts"].dataType))
 
 
-def _recency_days() -> Column:
+def _recency_days(last: str, end: str) -> Column:
     """Counts whole 24-hour spans, which for dates are calendar days."""
-    return (F.extract(F.lit("DAY"), F.col("data_end") - F.col("last_purchase")) + 1).alias("recency_days")
+    return (F.extract(F.lit("DAY"), F.col(end) - F.col(last)) + 1).alias("recency_days")
 
 
 def with_repeat_measures(totals: DataFrame) -> DataFrame:
@@ -64,12 +67,10 @@ def _over_purchase_days() -> list[Column]:
     ]
 
 
-def order_totals(
-    lines: DataFrame, by: Sequence[str] = (), time: str = "order_date", also: Sequence[Column] = ()
-) -> DataFrame:
+def order_totals(lines: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Per customer: last purchase, orders and spend, and `also` any other aggregates over their lines."""
     return lines.groupBy(*by, "customer_id").agg(
-        F.max(time).alias("last_purchase"),
+        F.max(_moment(lines)).alias("last_purchase"),
         F.count_distinct("order_id").alias("order_count"),
         money_sum("sales").alias("monetary"),
         *also,
@@ -83,28 +84,39 @@ def day_totals(lines: DataFrame, by: Sequence[str] = (), also: Sequence[Column]
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
-    """`day_totals` with order_count, from one pass over the lines and without a join."""
-    sets = [["customer_id", "order_date"], ["customer_id", "order_id"]]
-    parts = lines.groupingSets(sets, "customer_id", "order_date", "order_id").agg(money_sum("sales").alias("sales"))
-    return parts.groupBy("customer_id").agg(*_over_purchase_days(), F.count("order_id").alias("order_count"))
+    """`day_totals` with order_count, and last_time if the lines have times, from one pass and no join."""
+    keys = ["customer_id", "order_date", "order_id"]
+    timed = lines.withColumn("last_time", _moment(lines))
+    last_time = [F.max("last_time").alias("last_time")] if "order_ts" in lines.columns else []
+    parts = timed.groupingSets([["customer_id", "order_date"], ["customer_id", "order_id"]], *keys).agg(
+        money_sum("sales").alias("sales"), *last_time
+    )
+    return parts.groupBy("customer_id").agg(
+        *_over_purchase_days(), F.count("order_id").alias("order_count"), *last_time
+    )
 
 
 def rfm_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn last_purchase into recency_days in materialized or stored totals."""
-    columns = [_recency_days() if name == "last_purchase" else name for name in totals.columns]
-    return _with_end(totals, by).select(columns)
+    ended = with_group_values(totals, by, F.max("last_purchase").alias("end"))
+    return ended.select([_recency_days(name, "end") if name == "last_purchase" else name for name in totals.columns])
 
 
 def summary_from_totals(totals: DataFrame, by: Sequence[str] = (), end: date | None = None) -> DataFrame:
-    """Add recency_days and the purchase summary to materialized or stored totals over purchase days."""
-    age = F.datediff("data_end", "first_purchase").alias("age")
-    measured = with_repeat_measures(_with_end(totals, by, end)).select("*", age, _recency_days())
-    return measured.drop("data_end", "purchase_days", "repeat_sales")
+    """Add recency_days and the purchase summary to materialized or stored totals over purchase days.
+
+    With `end`, age is counted to that day instead of the last purchase of anyone.
+    """
+    last = "last_time" if "last_time" in totals.columns else "last_purchase"
+    ended = with_group_values(totals, by, F.max("last_purchase").alias("end_day"), F.max(last).alias("end_time"))
+    age = F.datediff("end_day" if end is None else day_literal(end), "first_purchase").alias("age")
+    measured = with_repeat_measures(ended).select("*", age, _recency_days(last, "end_time"))
+    return measured.drop("end_day", "end_time", "purchase_days", "repeat_sales")
 
 
-def customer_rfm(lines: DataFrame, by: Sequence[str] = (), time: str = "order_date") -> DataFrame:
-    """The RFM measures of every customer. The `time` column may hold dates or timestamps."""
-    return rfm_from_totals(materialize(order_totals(lines, by, time)), by)
+def customer_rfm(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The RFM measures of every customer."""
+    return rfm_from_totals(materialize(order_totals(lines, by)), by)
 
 
 def rfm_with_attributes(
@@ -123,7 +135,7 @@ def first_recorded(attribute: str, order: str = "row_id") -> Column:
 def purchase_summary(lines: DataFrame, by: Sequence[str] = (), end: date | None = None) -> DataFrame:
     """The purchase summary of every customer, as of the latest line or of an earlier or later `end`."""
     if end is not None:
-        lines = lines.where(F.col("order_date") <= F.lit(end.isoformat()).cast("date"))
+        lines = lines.where(F.col("order_date") <= day_literal(end))
     summary = summary_from_totals(materialize(day_totals(lines, by)), by, end)
     return summary.select(*by, "customer_id", *PURCHASE_SUMMARY)
 

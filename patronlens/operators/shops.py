@@ -21,7 +21,7 @@ def shop_lines(transactions: DataFrame) -> DataFrame:
 
 def shop_rfm(transactions: DataFrame) -> DataFrame:
     """RFM measures per shop and customer; recency counts 24-hour spans up to the shop's own last sale."""
-    return customer_rfm(shop_lines(transactions), by=SHOP, time="order_ts")
+    return customer_rfm(shop_lines(transactions), by=SHOP)
 
 
 def shop_health_checks(transactions: DataFrame, limits: Limits = Limits()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from patronlens.execution import concurrently, materialize, staged
 from patronlens.fitting.kmeans import SEED
 from patronlens.operators import cohorts, sales
-from patronlens.operators.cleaning import count_copies, valid_lines
+from patronlens.operators.cleaning import counted_lines
 from patronlens.operators.customers import customer_measures
 from patronlens.plans import export
 from patronlens.plans.evaluate import write_report
@@ -32,7 +32,7 @@ def refresh(raw: DataFrame, store: ModelStore, output_dir: str, seed: int = SEED
     succeeds. Failed checks are in the report and stop nothing. Any error is raised, and running again
     replaces whatever the stopped run left behind.
     """
-    with staged(count_copies(valid_lines(raw), reporting_columns(raw))) as stored:
+    with staged(counted_lines(raw, reporting_columns(raw))) as stored:
         lines = with_dimensions(stored)
         customers = customer_measures(lines)
         run, stats, sales_master, cohort_counts = concurrently(

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster.
+# No result depends on these; they make the jobs faster and let Spark drop the checkpoints it is done with.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -61,10 +61,10 @@ def test_typed_input_with_times_of_day_and_unknown_columns(spark):
         (1, 1, morning, Decimal("2.50"), 2), (1, 1, evening, Decimal("2.50"), 1),
         (2, 2, datetime(2023, 1, 6, 20), Decimal("1.00"), 1),
     ]).withColumnRenamed("till", "till no.")
-    lines = cleaning.clean_lines(raw, ["customer_id", "order_id", "order_date", "order_ts", "sales"])
+    lines = cleaning.clean_lines(raw)
     assert tuples(lines, "order_date") == [(date(2023, 1, 5),)] * 3 + [(date(2023, 1, 6),)]
     assert cleaning.dropped_lines(raw).count() == 1
-    assert tuples(customer_rfm(lines, time="order_ts")) == [(1, 1, 1, 7.5), (2, 1, 1, 1.0)]
+    assert tuples(customer_rfm(lines)) == [(1, 1, 1, 7.5), (2, 1, 1, 1.0)]
 
 
 def test_loading_writes_tables_and_reports_their_size(spark, tmp_path, caplog):

@@ -13,7 +13,7 @@ from patronlens.sources.model_store import ModelStore
 from patronlens.sources.schemas import SCHEMAS
 from patronlens.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, data_folder, frame, read_rows, run_sql, to_pandas, tuples
+from tests.support import assert_same_rows, data_folder, frame, run_sql, to_pandas, tuples
 
 
 def test_recency_counts_24_hour_spans_and_ignores_clock_changes(spark):
@@ -40,14 +40,8 @@ def test_every_large_enough_shop_gets_a_good_segmentation(spark, request, tables
 
 
 def test_a_shops_master_is_what_a_refresh_of_that_shop_alone_gives(spark, odd_dir, tmp_path, no_broadcast):
-    # At midnight, 24-hour spans and calendar days give the same recency.
-    rows = [
-        row | {"order_ts": row["order_ts"] and row["order_ts"].replace(hour=0, minute=0)}
-        for row in read_rows(odd_dir, "shop_transactions")
-    ]
-    data_dir = data_folder(tmp_path, shop_transactions=rows)
-    master = shops.shop_customer_master(spark, data_dir)
-    own_rows = read_table(spark, data_dir, "shop_transactions").where("shop_id = 1")
+    master = shops.shop_customer_master(spark, odd_dir)
+    own_rows = read_table(spark, odd_dir, "shop_transactions").where("shop_id = 1")
     store = ModelStore(spark, str(tmp_path))
     alone = refresh(own_rows.withColumnRenamed("order_ts", "order_date"), store, str(tmp_path))
     assert_same_rows(master.where("shop_id = 1").drop("shop_id"), alone.tables["customer_master"], 1e-6)
