@@ -8,7 +8,7 @@ Commas separate fields, LF or CRLF ends a record, and quoted fields may hold bot
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import computed_once, shuffle_width
+from patronlens.execution import computed_once, shuffle_width, small_frame
 from patronlens.sources.csv_files import EXPORT_ENCODING
 from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 
@@ -29,11 +29,20 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     Like a cell of that table, a file can be 2 GB at most. Larger exports go through `read_order_export`.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    return reader.load(str(path)).select(
-        F.xxhash64("path").alias("file_id"),
-        F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("source_id"),
+    files = reader.load(str(path))
+
+    def file_name(uri: str) -> Column:
+        return F.regexp_replace(uri, ":///", ":/").alias("file_name")
+
+    # Spark lists files without bytes but gives them no row, and they must be reported too.
+    listed = small_frame(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string").select(file_name("uri"))
+    filled = files.select(file_name("_metadata.file_path"), "modificationTime", "content")
+    empty = listed.join(filled, "file_name", "anti").withColumn("content", F.lit(b""))
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("file_name").alias("file_id"),
+        F.xxhash64(F.regexp_replace("file_name", "/[^/]*$", "")).alias("source_id"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("uploaded_at"),
-        F.col("path").alias("file_name"),
+        "file_name",
         "content",
     )
 

@@ -50,13 +50,11 @@ class CustomerLedger:
 
     def settle(self, batch: int) -> DataFrame:
         """The second half: bring the totals up to a recorded batch, and return them."""
-
-        def merged() -> DataFrame:
-            settled = max(self.totals.batches(), default=-1)
-            gains = _gains(self.seen.rows(after=settled, before=batch + 1), batch)
-            return gains if settled < 0 else _upsert(self.totals.latest(), gains)
-
-        return self.totals.commit(batch, merged)
+        settled, stored = max(self.totals.batches(), default=-1), self.totals.latest()
+        if settled >= batch:
+            return stored
+        gains = _gains(self.seen.rows(after=settled, before=batch + 1), batch)
+        return self.totals.commit(batch, lambda: gains if stored is None else _upsert(stored, gains))
 
 
 def _gains(sightings: DataFrame, batch: int) -> DataFrame:

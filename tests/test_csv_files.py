@@ -115,10 +115,10 @@ def test_broken_files_do_not_stop_the_others(spark, tmp_path):
 def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     for number, content in enumerate(CONTENTS):
         (tmp_path / f"in/{number % 2}").mkdir(parents=True, exist_ok=True)
-        (tmp_path / f"in/{number % 2}/{number}.csv").write_bytes(content)
+        (tmp_path / f"in/{number % 2}/week {number}+.csv").write_bytes(content)
     data_dir = data_folder(tmp_path, upload_files=[upload(number, data) for number, data in enumerate(CONTENTS)])
     files = uploads.read_upload_folder(spark, str(tmp_path / "in"))
-    assert files.select("source_id").distinct().count() == 2
+    assert (files.count(), files.select("source_id").distinct().count()) == (len(CONTENTS), 2)
     assert_same_rows(*(
         uploads.ingested_lines(uploads.split_records(source)).drop("file_id")
         for source in (files, read_table(spark, data_dir, "upload_files"))

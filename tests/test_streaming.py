@@ -99,6 +99,13 @@ def test_a_job_resumes_after_a_stop(spark, odd_dir, growing_dir, monkeypatch, re
     assert set((growing_dir.parent / "state").glob("*/batch-*")) == stored
 
 
+def test_the_monthly_merge_can_run_again_after_its_early_versions_are_cleared_away(spark, tiny_dir, tmp_path):
+    incremental.merge_customer_rfm(spark, tiny_dir, str(tmp_path))
+    assert 0 not in SnapshotTable(spark, f"{tmp_path}/customer_totals").batches()
+    again = incremental.merge_customer_rfm(spark, tiny_dir, str(tmp_path))
+    assert_same_rows(again, run_sql(tiny_dir, sql.MERGE_CUSTOMER_RFM))
+
+
 def test_running_kpis_count_each_delivery_once_across_a_stop(spark, odd_dir, growing_dir, monkeypatch):
     def run():
         return incremental.stream_approx_kpis(spark, str(growing_dir), str(growing_dir.parent / "state"))
