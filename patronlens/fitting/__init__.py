@@ -1,6 +1,6 @@
 """Model fitting, for one population or for any number of independent groups at once.
 
-Every fit has two phases. Restarts are tried on a fixed-size sketch to which all customers contribute, and the
-winner is then iterated to convergence on the customers themselves, one Spark aggregation per step. Starting
-that close to the optimum leaves a handful of full passes instead of hundreds.
+Every fit has two phases. A fixed-size sketch, to which all customers contribute, only proposes where to start. Every
+start is then iterated to convergence on the customers themselves, all in the same Spark aggregation per step, and
+the customers decide the winner. Starting that close to an optimum leaves a handful of passes instead of hundreds.
 """

@@ -15,13 +15,17 @@ from pyspark.sql.types import ArrayType, StructType
 from patronlens.execution import materialize, shuffle_width, small_frame
 from patronlens.operators.joins import lookup_join, measure_bytes
 
+CANDIDATE_SCHEMA = "candidate int, loss array<double>, done boolean"
+
 _SHRINK_FACTOR = 8
 _STATE_BYTES_PER_TASK = 32 * 1024
 
 
 @dataclass(frozen=True)
 class Procedure:
-    """An iterative fit. The state of one model is a row with a boolean column `done`.
+    """An iterative fit in which several candidates compete for each model.
+
+    The state of a candidate is a row that includes `CANDIDATE_SCHEMA`. When all are done, the lowest `loss` wins.
 
     key: the state column that tells a group's models apart.
     inputs: the state columns that `measure` needs on every customer.
@@ -36,7 +40,7 @@ class Procedure:
 
 
 def iterate(rows: DataFrame, states: DataFrame, procedure: Procedure, by: Sequence[str] = ()) -> DataFrame:
-    """Advance `states` until all are done, and return the final ones. `rows` should be materialized."""
+    """Advance `states` until all are done, and return the winners. `rows` should be materialized."""
     return _iterate_per_group(rows, states, procedure, list(by)) if by else _iterate(rows, states, procedure)
 
 
@@ -55,20 +59,23 @@ def _pair_with_constants(rows: DataFrame, models: list[dict], schema: StructType
 def _advance_all(states: list[dict], totals: list[dict], key: str, advance: Callable) -> list[dict]:
     per_model = defaultdict(list)
     for row in totals:
-        per_model[row[key]].append(row)
-    return [advance(state, per_model[state[key]]) for state in states]
+        per_model[row[key], row["candidate"]].append(row)
+    return [advance(state, per_model[state[key], state["candidate"]]) for state in states]
 
 
 def _iterate(rows: DataFrame, states: DataFrame, procedure: Procedure) -> DataFrame:
-    """One population has a handful of candidate models, which go into each step's plan as constants."""
-    inputs = states.select(procedure.key, *procedure.inputs).schema
+    """One population has a few dozen candidates at most, which go into each step's plan as constants."""
+    keys = [procedure.key, "candidate"]
+    inputs = states.select(*keys, *procedure.inputs).schema
     current, finished = [state.asDict() for state in states.collect()], []
     while True:
         finished += [state for state in current if state["done"]]
         pending = [state for state in current if not state["done"]]
         if not pending:
-            return small_frame(rows.sparkSession, finished, states.schema)
-        totals = procedure.measure(_pair_with_constants(rows, pending, inputs), [procedure.key]).collect()
+            worst_first = sorted(finished, key=lambda state: (state["loss"], state["candidate"]), reverse=True)
+            winners = {state[procedure.key]: state for state in worst_first}
+            return small_frame(rows.sparkSession, winners.values(), states.schema)
+        totals = procedure.measure(_pair_with_constants(rows, pending, inputs), keys).collect()
         current = _advance_all(pending, [row.asDict() for row in totals], procedure.key, procedure.advance)
 
 
@@ -85,15 +92,16 @@ def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure,
     while True:
         finished.append(current.where("done"))
         pending = current.where(~F.col("done"))
-        inputs = pending.select(*by, key, *procedure.inputs)
+        inputs = pending.select(*by, key, "candidate", *procedure.inputs)
         size = measure_bytes(inputs)
         if not size:
-            return reduce(DataFrame.union, finished)
+            winner = F.min_by(F.struct(*schema.names), F.struct("loss", "candidate")).alias("winner")
+            return materialize(reduce(DataFrame.union, finished).groupBy(*by, key).agg(winner).select("winner.*"))
         size_of_rows = size_of_rows or size
         if size * _SHRINK_FACTOR < size_of_rows:
             # A few slow groups must not keep every step reading the customers of all the finished ones.
             rows, size_of_rows = materialize(lookup_join(rows, pending.select(by), by, "semi", size)), size
-        totals = procedure.measure(lookup_join(rows, inputs, by, size=size), [*by, key])
+        totals = procedure.measure(lookup_join(rows, inputs, by, size=size), [*by, key, "candidate"])
 
         tasks = min(1 + size // _STATE_BYTES_PER_TASK, shuffle_width(rows.sparkSession))
         # Both sides descend from `pending`; renaming their columns to themselves tells them apart.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize, small_frame
-from patronlens.fitting.iteration import Procedure, iterate
+from patronlens.fitting.iteration import CANDIDATE_SCHEMA, Procedure, iterate
 from patronlens.fitting.sketch import Cells, apply_to_sketches
 from patronlens.functions.distances import nearest_slot, squared_distances
 from patronlens.models import FEATURES, Centroids
@@ -30,7 +30,7 @@ GAIN_TOLERANCE = 2e-5
 # `centroids` holds the coordinates end to end; `sizes` and `inertias` describe the customers nearest each.
 _STATE = (
     "k int, centroids array<double>, sizes array<long>, inertias array<double>, "
-    "steps int, settled boolean, done boolean"
+    f"steps int, settled boolean, {CANDIDATE_SCHEMA}"
 )
 
 
@@ -44,17 +44,22 @@ def fit_kmeans(
 ) -> DataFrame:
     """The best of `starts` clusterings for each group and k: k, centroids, sizes, inertias and steps.
 
-    Clusters are numbered by falling spend. A k has no row if the group has fewer distinct points, or fewer
-    than `customers_per_split` customers for each cluster beyond the first.
+    All starts run on all customers, equal ones as one, and the lowest inertia over all customers wins. Clusters
+    are numbered by falling spend. A k has no row if the group has fewer distinct points, or fewer than
+    `customers_per_split` customers for each cluster beyond the first.
     """
 
     def start(sketches: dict[int, Cells]) -> list[dict]:
         cells = sketches[0]
         possible = [k for k in ks if k <= len(cells.means) and (k - 1) * customers_per_split <= cells.weights.sum()]
-        return [_first_state(_best_start(cells, k, starts, seed)) for k in possible]
+        return [
+            _first_state(centroids, candidate)
+            for k in possible
+            for candidate, centroids in enumerate(_distinct_starts(cells, k, starts, seed))
+        ]
 
     states = apply_to_sketches(points, by, F.lit(0), list(map(F.col, FEATURES)), SKETCH_CELLS, start, _STATE)
-    return iterate(points, states, _lloyd(max(ks), _settle), by).drop("settled", "done")
+    return iterate(points, states, _lloyd(max(ks), _settle), by).drop("settled", "candidate", "loss", "done")
 
 
 def refit_kmeans(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -74,8 +79,9 @@ def list_clusters(fits: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return clusters.select(cluster, *position, "customers", F.get("inertias", cluster).alias("inertia"), *also)
 
 
-def _first_state(centroids: np.ndarray) -> dict:
-    return {"k": len(centroids), "centroids": centroids.ravel().tolist(), "steps": 0, "settled": False, "done": False}
+def _first_state(centroids: np.ndarray, candidate: int = 0) -> dict:
+    untried = {"steps": 0, "settled": False, "done": False}
+    return untried | {"k": len(centroids), "candidate": candidate, "centroids": centroids.ravel().tolist()}
 
 
 def _lloyd(most: int, advance: Callable[[dict, list[dict]], dict]) -> Procedure:
@@ -102,7 +108,9 @@ def _tally(state: dict, clusters: list[dict]) -> tuple[dict, list[float], np.nda
         cluster = row["cluster"]
         sizes[cluster], inertias[cluster] = row["size"], row["inertia"]
         means[cluster] = np.divide(row["sums"], row["size"])
-    measured = state | {"sizes": sizes, "inertias": inertias}
+    # Single precision keeps the order of summation from deciding between equally good candidates.
+    loss = [float(sizes.count(0)), float(np.float32(sum(inertias)))]
+    measured = state | {"sizes": sizes, "inertias": inertias, "loss": loss}
     return measured, means.ravel().tolist(), ((means - centroids) ** 2).sum(axis=1)
 
 
@@ -126,8 +134,8 @@ def _follow(state: dict, clusters: list[dict]) -> dict:
     return state | {"centroids": means, "steps": steps, "settled": settled}
 
 
-def _best_start(cells: Cells, k: int, starts: int, seed: int) -> np.ndarray:
-    """Run all starts side by side on a sketch, and return the centroids with the lowest inertia."""
+def _distinct_starts(cells: Cells, k: int, starts: int, seed: int) -> list[np.ndarray]:
+    """Seed all starts and let them settle on the sketch, which saves most of their passes over the customers."""
     centroids = _spread_seeds(cells, k, starts, np.random.default_rng([seed, k]))
     masses = np.vstack([cells.means.T * cells.weights, cells.weights])
     moving = np.arange(starts)
@@ -140,8 +148,8 @@ def _best_start(cells: Cells, k: int, starts: int, seed: int) -> np.ndarray:
         moving = moving[np.abs(after - before).max(axis=(1, 2)) > 1e-12]
         if not len(moving):
             break
-    best = centroids[np.argmin(_squared_distances(centroids, cells.means).min(axis=1) @ cells.weights)]
-    return best[np.lexsort((best[:, 0], -best[:, 1], -best[:, 2]))]
+    by_spend = [start[np.lexsort((start[:, 0], -start[:, 1], -start[:, 2]))] for start in centroids]
+    return list({start.round(12).tobytes(): start for start in by_spend}.values())
 
 
 def _spread_seeds(cells: Cells, k: int, starts: int, random: np.random.Generator) -> np.ndarray:

@@ -7,7 +7,7 @@ pending fits.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from patronlens.execution import small_frame
-from patronlens.fitting.iteration import Procedure, iterate
+from patronlens.execution import materialize, small_frame
+from patronlens.fitting.iteration import CANDIDATE_SCHEMA, Procedure, iterate
 from patronlens.fitting.likelihoods import purchase_terms, spend_terms
 from patronlens.fitting.newton import SEARCH_SCHEMA, continue_search, start_search
 from patronlens.fitting.sketch import Cells, apply_to_sketches
@@ -39,7 +41,12 @@ _STARTS = {
 }
 _PARTS = {"bgnbd": 0, "gamma_gamma": 1}
 _MOST_TERMS = 15
-_STATE = f"fit int, model string, penalizers array<double>, attempt int, customers long, {SEARCH_SCHEMA}"
+# `retries` lists the attempts and starting regions that a candidate has left if its search fails.
+_STATE = (
+    "fit int, model string, penalizers array<double>, attempt int, retries array<array<int>>, customers long, "
+    f"{SEARCH_SCHEMA}, {CANDIDATE_SCHEMA}"
+)
+_COEFFICIENT = "model string, param string, coef double, std_error double, lower_95 double, upper_95 double"
 
 
 class FitRequest(NamedTuple):
@@ -65,29 +72,37 @@ def with_fallback(*models: str) -> list[FitRequest]:
     return [FitRequest(model, PENALIZERS[model]) for model in models]
 
 
-def fit_per_group(summary: DataFrame, requests: Sequence[FitRequest], by: Sequence[str]) -> DataFrame:
+def fit_per_group(
+    summary: DataFrame, requests: Sequence[FitRequest], by: Sequence[str], allows_spend: Column | bool = True
+) -> DataFrame:
     """One row per request and group with repeat customers, from a materialized purchase summary.
 
     `fit` numbers the requests. penalizer, coefficients, objective and hessian are null if every attempt failed.
+    The spend model is fitted only where `allows_spend` holds.
     """
 
     def start(sketches: dict[int, Cells]) -> list[dict]:
         return [
-            _warm_start(request, sketches[_PARTS[request.model]]) | {"fit": number}
+            state | {"fit": number, "candidate": candidate}
             for number, request in enumerate(requests)
+            if _PARTS[request.model] in sketches
+            for candidate, state in enumerate(_candidates(request, sketches[_PARTS[request.model]]))
         ]
 
-    rows = repeat_customers(summary).select(*by, *PURCHASE_SUMMARY)
-    placed = rows.select(*by, F.inline(F.array(*map(_place, {request.model for request in requests}))))
+    views = F.inline(F.array(*map(_seen_by, sorted({request.model for request in requests}))))
+    placed = repeat_customers(summary).select(*by, F.lit(allows_spend).alias("allowed"), views)
+    placed = placed.where(F.col("allowed") | (F.col("part") == _PARTS["bgnbd"]))
     axes = [F.col(name) for name in placed.columns[-3:]]
     states = apply_to_sketches(placed, by, F.col("part"), axes, SKETCH_CELLS, start, _STATE)
+    # Customers whom a model cannot tell apart are evaluated once; for the purchase model the calendar bounds them.
+    rows = materialize(placed.groupBy(*by, "part", *PURCHASE_SUMMARY).agg(F.count("*").alias("weight")))
     results = {
         "penalizer": F.get("penalizers", "attempt"),
         "coefficients": F.transform("point", lambda value: F.exp(value)),
         "objective": F.col("objective"),
         "hessian": F.col("hessian"),
     }
-    return iterate(rows, states, Procedure("fit", ("trial",), _measure, _advance), by).select(
+    return iterate(rows, states, Procedure("fit", ("model", "trial"), _measure, _advance), by).select(
         *by, "fit", "model", "customers",
         *(F.when(F.col("converged"), value).alias(name) for name, value in results.items()),
     )
@@ -113,16 +128,30 @@ def coefficient_summary(spark: SparkSession, fits: Sequence[Fit | None]) -> Data
 
     These mean little for a fit that has a coefficient near 0, and are null if the Hessian is singular.
     """
-    rows = []
-    for fit in filter(None, fits):
-        is_definite = np.linalg.eigvalsh(fit.hessian).min() > 0
-        variances = np.diag(np.linalg.inv(fit.hessian)) if is_definite else np.zeros(len(fit.hessian))
-        for (param, coef), variance in zip(fit.coefficients._asdict().items(), variances):
-            error = coef * float(np.sqrt(variance / fit.customers)) if variance > 0 else None
-            rows.append({"model": fit.model, "param": param, "coef": coef, "std_error": error})
-    margin = 1.96 * F.col("std_error")
-    summary = small_frame(spark, rows, "model string, param string, coef double, std_error double")
-    return summary.withColumns({"lower_95": F.col("coef") - margin, "upper_95": F.col("coef") + margin})
+    return small_frame(spark, [row for fit in fits if fit for row in _coefficient_rows(fit._asdict())], _COEFFICIENT)
+
+
+def coefficients_per_group(fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`coefficient_summary` for the result of `fit_per_group`."""
+    schema = StructType([*fits.select(*by).schema, *StructType.fromDDL(_COEFFICIENT)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [fit | row for fit in batch.to_pylist() for row in _coefficient_rows(fit)]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return fits.dropna(subset="coefficients").mapInArrow(summarise, schema)
+
+
+def _coefficient_rows(fit: dict) -> Iterator[dict]:
+    params = LIFETIME_MODELS[fit["model"]]._fields
+    curvatures, axes = np.linalg.eigh(np.reshape(fit["hessian"], (len(params), -1)))
+    variances = (axes**2 / curvatures).sum(axis=1) if curvatures.min() > 0 else np.zeros(len(params))
+    for param, coef, variance in zip(params, fit["coefficients"], variances):
+        error = coef * float(np.sqrt(variance / fit["customers"]))
+        spread = {"std_error": error, "lower_95": coef - 1.96 * error, "upper_95": coef + 1.96 * error}
+        yield {"model": fit["model"], "param": param, "coef": coef} | (spread if variance > 0 else {})
 
 
 def penalizer_sweep(summary: DataFrame) -> DataFrame:
@@ -156,9 +185,10 @@ def _measure(paired: DataFrame, keys: list[str]) -> DataFrame:
                 terms[rows, : own.shape[1]] = own
         return pa.ListArray.from_arrays(np.arange(len(trial) + 1, dtype=np.int32) * _MOST_TERMS, terms.ravel())
 
-    means = F.expr(f"array({', '.join(f'avg(terms[{position}])' for position in range(_MOST_TERMS))})")
-    return paired.withColumn("terms", likelihood_terms("trial", *PURCHASE_SUMMARY)).groupBy(keys).agg(
-        F.count("*").alias("customers"), F.max("age").alias("largest_age"), means.alias("means")
+    means = ", ".join(f"sum(weight * terms[{position}]) / sum(weight)" for position in range(_MOST_TERMS))
+    own_rows = paired.where((F.col("part") == _PARTS["bgnbd"]) == (F.col("model") == "bgnbd"))
+    return own_rows.withColumn("terms", likelihood_terms("trial", *PURCHASE_SUMMARY)).groupBy(keys).agg(
+        F.sum("weight").alias("customers"), F.max("age").alias("largest_age"), F.expr(f"array({means}) AS means")
     )
 
 
@@ -168,7 +198,7 @@ def _units(model: str, largest_age: float) -> np.ndarray:
 
 
 def _advance(state: dict, totals: list[dict]) -> dict:
-    """Take a Newton step on the penalised objective; a failed search starts over with the next penalizer."""
+    """Take a Newton step on the penalised objective; a failed search starts over with its next retry."""
     (total,) = totals
     coefficients, units = np.exp(state["trial"]), _units(state["model"], total["largest_age"])
     size, means = len(coefficients), np.asarray(total["means"], dtype=float)
@@ -182,47 +212,62 @@ def _advance(state: dict, totals: list[dict]) -> dict:
         hessian = np.diag(4 * penalty - slope) - np.outer(coefficients, coefficients) * curvature
         state = continue_search(state, penalty.sum() - means[0], 2 * penalty - slope, hessian)
 
-    if state["done"] and not state["converged"] and state["attempt"] + 1 < len(state["penalizers"]):
-        state |= start_search(np.log(units * _STARTS[state["model"]][0])) | {"attempt": state["attempt"] + 1}
-    return state | {"customers": total["customers"]}
+    if state["done"] and not state["converged"] and state["retries"]:
+        (attempt, region), *retries = state["retries"]
+        state |= start_search(np.log(units * _STARTS[state["model"]][region]))
+        state |= {"attempt": attempt, "retries": retries}
+    # An earlier penalizer wins before a lower objective does. Rounding keeps noise from deciding.
+    loss = [float(state["attempt"]), round(state["objective"], 9)] if state["converged"] else [np.inf]
+    return state | {"customers": total["customers"], "loss": loss}
 
 
-def _place(model: str) -> Column:
-    """Where a customer lies in a model's sketch: on axes along which their likelihood changes evenly."""
+def _seen_by(model: str) -> Column:
+    """The measures of a customer that a model reads, and their place on axes along which it changes evenly."""
     x, age = F.col("x"), F.col("age")
     if model == "bgnbd":
         missed_purchases = (x + 1) * F.log(F.try_divide(age, "t_x"))
-        axes = [2 * F.log(x), F.log1p(missed_purchases), F.log(age)]
+        read, axes = ("x", "t_x", "age"), [2 * F.log(x), F.log1p(missed_purchases), F.log(age)]
     else:
-        axes = [F.log(x), F.log("m"), F.lit(0.0)]
+        read, axes = ("x", "m"), [F.log(x), F.log("m"), F.lit(0.0)]
+    measures = [(F.col(name) if name in read else F.lit(0)).cast("double").alias(name) for name in PURCHASE_SUMMARY]
     named = [F.coalesce(axis, F.lit(0.0)).alias(f"axis_{number}") for number, axis in enumerate(axes)]
-    return F.struct(F.lit(_PARTS[model]).alias("part"), *named)
+    return F.struct(F.lit(_PARTS[model]).alias("part"), *measures, *named)
+
 
+def _candidates(request: FitRequest, cells: Cells) -> list[dict]:
+    """A search at the first penalizer from each starting region, moved ahead to the sketch's optimum if it has one.
 
-def _warm_start(request: FitRequest, cells: Cells) -> dict:
-    """Fit the typical customers of a sketch, undoing `_place`, and begin the real search at that optimum."""
+    Regions that lead to the same optimum share a candidate, which goes back to each of them if it fails.
+    """
+    first_attempt = {"model": request.model, "penalizers": list(map(float, request.penalizers)), "attempt": 0}
+    units = _units(request.model, np.exp(cells.means[:, 2].max()))
+    candidates = []
+    for region, start in enumerate(_STARTS[request.model]):
+        cold = first_attempt | start_search(np.log(units * start)) | {"retries": []}
+        warm = _search_sketch(cold, cells)
+        own = cold | start_search(warm["point"]) if warm["converged"] else cold
+        same = [other for other in candidates if np.allclose(np.exp(other["trial"]), np.exp(own["trial"]), atol=1e-6)]
+        if not same:
+            candidates.append(own)
+        state = (same or [own])[0]
+        untried = range(1 if warm["converged"] else 0, len(request.penalizers))
+        state["retries"] = sorted(state["retries"] + [[attempt, region] for attempt in untried])
+    return candidates
+
+
+def _search_sketch(state: dict, cells: Cells) -> dict:
+    """Run a search to its end on the typical customers of a sketch, whose measures follow from their place."""
     first, second, third = cells.means.T
     age = np.exp(third)
-    if request.model == "bgnbd":
+    if state["model"] == "bgnbd":
         x = np.exp(first / 2)
         terms_of, inputs = purchase_terms, (x, age * np.exp(-np.expm1(second) / (x + 1)), age)
     else:
         terms_of, inputs = spend_terms, (np.exp(first), np.exp(second))
     shares = cells.weights / cells.weights.sum()
     total = {"customers": int(cells.weights.sum()), "largest_age": age.max()}
-
-    def search(start: Sequence[float]) -> dict:
-        state = {"model": request.model, "penalizers": list(map(float, request.penalizers)), "attempt": 0}
-        state |= start_search(np.log(_units(request.model, age.max()) * start))
-        while not state["done"]:
-            with np.errstate(all="ignore"):
-                means = shares @ terms_of(np.exp(state["trial"])[:, None], *inputs)
-            state = _advance(state, [total | {"means": means}])
-        return state
-
-    searches = [search(start) for start in _STARTS[request.model]]
-    converged = [state for state in searches if state["converged"]]
-    if not converged:
-        return searches[0]
-    best = min(converged, key=lambda state: (state["attempt"], state["objective"]))
-    return best | start_search(best["point"])
+    while not state["done"]:
+        with np.errstate(all="ignore"):
+            means = shares @ terms_of(np.exp(state["trial"])[:, None], *inputs)
+        state = _advance(state, [total | {"means": means}])
+    return state

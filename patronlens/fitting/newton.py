@@ -7,8 +7,7 @@ point to evaluate next and remembers the best `point` so far with its `objective
 import numpy as np
 
 SEARCH_SCHEMA = (
-    "trial array<double>, point array<double>, objective double, hessian array<double>, "
-    "steps int, converged boolean, done boolean"
+    "trial array<double>, point array<double>, objective double, hessian array<double>, steps int, converged boolean"
 )
 
 MOST_STEPS = 200
@@ -16,6 +15,8 @@ MOST_STEPS = 200
 GAIN_TOLERANCE = 1e-11
 
 _LONGEST_MOVE = 2.0
+# Every step is a pass over the customers, so a search that has run this far upward is given up.
+_RUNAWAY = 25.0
 _NOISE = 1e-13
 
 
@@ -27,7 +28,7 @@ def start_search(point: np.ndarray) -> dict:
 def continue_search(search: dict, objective: float, gradient: np.ndarray, hessian: np.ndarray) -> dict:
     """The search after evaluating its trial point."""
     trial, steps = np.array(search["trial"]), search["steps"] + 1
-    search = search | {"steps": steps, "done": steps >= MOST_STEPS}
+    search = search | {"steps": steps, "done": bool(steps >= MOST_STEPS or trial.max() > _RUNAWAY)}
     is_finite = np.isfinite([objective, *gradient, *hessian.ravel()]).all()
     if search["point"] is None and not is_finite:
         return search | {"done": True}

@@ -2,72 +2,95 @@
 
 The exact value needs the distance between every two customers, and MLlib's evaluator avoids that by squaring
 distances, which gives a different number. Here each cluster is sketched and distances are taken between its
-cells, corrected for their spread. Every customer counts; the result is exact for clusters of up to
-`CELLS_PER_CLUSTER` distinct points and within a few thousandths beyond.
+cells, corrected for their spread. Every customer counts, and the cells are refined until the spread that is left
+can no longer move the result by more than the tolerance.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.execution import materialize
 from patronlens.fitting.sketch import Cells, apply_to_sketches
 from patronlens.models import FEATURES
+from patronlens.operators.joins import lookup_join
 
-CELLS_PER_CLUSTER = 512
+TOLERANCE = 0.01
+FIRST_CELLS_PER_CLUSTER = 512
 
+_SCHEMA = "clusters int, customers long, silhouette double, error double"
+_CELLS_AT_ONCE = 128
 # Of a cell's spread, the two of three axes across the line of sight lengthen the mean distance to it.
 _SIDEWAYS_SHARE = 2 / 3
 # The mean distance between two points of a cube, relative to its root mean square.
 _MEAN_OVER_RMS = 0.936
 
 
-def mean_silhouette(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mean_silhouette(assigned: DataFrame, by: Sequence[str] = (), tolerance: float = TOLERANCE) -> DataFrame:
     """Per group of rows with features and a `cluster`: clusters, customers and silhouette.
 
-    The silhouette is null with fewer than two clusters, and a group without rows has no row.
+    A group whose error measure is above `tolerance` is sketched again with twice the cells. The silhouette is null
+    with fewer than two clusters, and a group without rows has no row.
     """
-    schema = "clusters int, customers long, silhouette double"
-    features = list(map(F.col, FEATURES))
-    return apply_to_sketches(assigned, by, F.col("cluster"), features, CELLS_PER_CLUSTER, _score, schema)
+    features, cells, settled = list(map(F.col, FEATURES)), FIRST_CELLS_PER_CLUSTER, []
+    while True:
+        scores = materialize(apply_to_sketches(assigned, by, F.col("cluster"), features, cells, _score, _SCHEMA))
+        is_rough = (F.col("error") > tolerance) & (F.col("customers") > cells)
+        settled.append(scores.where(~is_rough))
+        if scores.where(is_rough).coalesce(1).isEmpty():
+            return reduce(DataFrame.union, settled).drop("error")
+        if by:
+            assigned = lookup_join(assigned, scores.where(is_rough).select(*by), by, "semi")
+        cells *= 2
 
 
 def _score(sketches: dict[int, Cells]) -> list[dict]:
+    """The silhouette, and as its error how far it moves if all distances err against each other by their doubt."""
     clusters = list(sketches.values())
     sizes = np.array([cells.weights.sum() for cells in clusters])
-    result = {"clusters": len(clusters), "customers": int(sizes.sum()), "silhouette": None}
+    result = {"clusters": len(clusters), "customers": int(sizes.sum()), "silhouette": None, "error": 0.0}
     if len(clusters) < 2:
         return [result]
 
-    # summed[i][c, j]: the distance from a customer in cell c of cluster i to all customers of cluster j.
-    summed = [np.empty((len(cells.weights), len(clusters))) for cells in clusters]
+    # summed[i][:, c, j]: the distance, and its doubt, from a customer in cell c of cluster i to all of cluster j.
+    summed = [np.zeros((2, len(cells.weights), len(clusters))) for cells in clusters]
     for i, one in enumerate(clusters):
         for j, other in enumerate(clusters[: i + 1]):
-            distances = _mean_distances(one, other)
-            summed[i][:, j], summed[j][:, i] = distances @ other.weights, one.weights @ distances
-
-    total = 0.0
-    for i, cells in enumerate(clusters):
-        if sizes[i] > 1:
-            own = summed[i][:, i] / (sizes[i] - 1)
-            nearest = np.delete(summed[i] / sizes, i, axis=1).min(axis=1)
-            total += cells.weights @ ((nearest - own) / np.maximum(np.maximum(own, nearest), 1e-300))
-    return [result | {"silhouette": float(total / sizes.sum())}]
-
-
-def _mean_distances(one: Cells, other: Cells) -> np.ndarray:
-    """The mean distance between different customers, for each cell of one sketch and each of the other."""
-    origin = one.means[0]
-
-    def expanded(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-        points = cells.means - origin
-        return points, (points**2).sum(axis=1) + _SIDEWAYS_SHARE * cells.scatter / cells.weights
-
-    (left, left_squares), (right, right_squares) = expanded(one), expanded(other)
-    squared = -2 * left @ right.T
-    squared += left_squares[:, None]
-    squared += right_squares
+            for start in range(0, len(one.weights), _CELLS_AT_ONCE):
+                part = slice(start, start + _CELLS_AT_ONCE)
+                distances = _mean_distances(one, part, other)
+                summed[i][:, part, j] = distances @ other.weights
+                if j < i:
+                    summed[j][:, :, i] += one.weights[part] @ distances
+
+    def silhouette(lean: int) -> float:
+        total = 0.0
+        for i, (distances, doubts) in enumerate(summed):
+            if sizes[i] > 1:
+                own = (distances[:, i] - lean * doubts[:, i]) / (sizes[i] - 1)
+                nearest = np.delete((distances + lean * doubts) / sizes, i, axis=1).min(axis=1)
+                total += clusters[i].weights @ ((nearest - own) / np.maximum(np.maximum(own, nearest), 1e-300))
+        return float(total / sizes.sum())
+
+    return [result | {"silhouette": silhouette(0), "error": (silhouette(1) - silhouette(-1)) / 2}]
+
+
+def _mean_distances(one: Cells, part: slice, other: Cells) -> np.ndarray:
+    """The mean distance between different customers, and its doubt, for some cells of one sketch and all of another.
+
+    The true mean lies between the distance of the two centres and the root mean square distance, which the scatter
+    gives exactly. The doubt is about half the gap between those.
+    """
+    left, right = one.means[part] - one.means[0], other.means - one.means[0]
+    spread = (one.scatter / one.weights)[part, None] + other.scatter / other.weights
+    squared = -2 * left @ right.T + _SIDEWAYS_SHARE * spread
+    squared += (left**2).sum(axis=1)[:, None]
+    squared += (right**2).sum(axis=1)
     if one is other:
-        np.fill_diagonal(squared, _MEAN_OVER_RMS**2 * 2 * one.scatter / np.maximum(one.weights - 1, 1))
-    return np.sqrt(np.abs(squared, out=squared), out=squared)
+        within = _MEAN_OVER_RMS**2 * 2 * one.scatter / np.maximum(one.weights - 1, 1)
+        np.fill_diagonal(squared[:, part], within[part])
+    distances = np.sqrt(np.abs(squared))
+    return np.stack([distances, spread / np.maximum(4 * distances, 1e-300)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronlens.errors import TooFewCustomersError
-from patronlens.fitting import kmeans, sketch
+from patronlens.fitting import kmeans, silhouette, sketch
 from patronlens.fitting.segmentation import fit_segmentation, sweep_clusters
 from patronlens.fitting.silhouette import mean_silhouette
 from patronlens.models import FEATURES
@@ -89,6 +89,39 @@ def test_the_silhouette_of_few_points_is_exact_with_singletons_and_copies(spark)
     assert tuple(mean_silhouette(as_frame(spark, points, cluster=labels * 0)).first()) == (1, 7, None)
 
 
+@pytest.mark.parametrize("by", [[], ["shop"]])
+def test_all_customers_choose_the_start_even_if_a_coarse_sketch_prefers_another(spark, monkeypatch, by):
+    points = SHAPES["overlapping"]
+    rows = as_frame(spark, points, shop=np.ones(len(points)))
+    table = sketch_of(rows, 16)
+    cells, regrets = sketch.Cells(table[:, :3], table[:, 3], table[:, 4]), []
+    monkeypatch.setattr(kmeans, "SKETCH_CELLS", 16)
+    monkeypatch.setattr(kmeans, "MOST_STEPS", 3)
+
+    def inertia_after_three_steps(centroids: np.ndarray) -> float:
+        for _ in range(3):
+            labels = brute_force.nearest(points, centroids)[0]
+            centroids = np.array([points[labels == cluster].mean(axis=0) for cluster in range(len(centroids))])
+        return brute_force.nearest(points, centroids)[1].sum()
+
+    for fit in kmeans.fit_kmeans(rows, [4, 5, 6, 7], by).collect():
+        starts = kmeans._distinct_starts(cells, fit.k, kmeans.STARTS, kmeans.SEED)
+        favourite = min(starts, key=lambda start: brute_force.nearest(cells.means, start)[1] @ cells.weights)
+        assert sum(fit.inertias) == pytest.approx(min(map(inertia_after_three_steps, starts)))
+        regrets.append(inertia_after_three_steps(favourite) / sum(fit.inertias))
+    assert max(regrets) > 1.002
+
+
+def test_the_silhouette_refines_itself_to_its_tolerance_in_the_groups_that_need_it(spark, monkeypatch):
+    points = SHAPES["overlapping"][::2]
+    labels = brute_force.nearest(points, points[[0, -1]])[0]
+    rows = as_frame(spark, np.vstack([points, points[[0, -1]]]), cluster=[*labels, 0, 1], shop=[1] * 3000 + [2] * 2)
+    monkeypatch.setattr(silhouette, "FIRST_CELLS_PER_CLUSTER", 4)
+    rough, fine = (tuples(mean_silhouette(rows, ["shop"], limit), "shop", "silhouette") for limit in (1, 0.005))
+    exact = brute_force.silhouette(points, labels)
+    assert abs(rough[0][1] - exact) > 0.005 and fine == [(1, pytest.approx(exact, abs=0.005)), (2, 0)]
+
+
 def test_the_same_seed_gives_the_same_clusters_however_rows_are_stored(spark):
     points = as_frame(spark, SHAPES["overlapping"])
     first, second = (kmeans.fit_kmeans(rows, [4]).first() for rows in (points, points.repartition(5)))

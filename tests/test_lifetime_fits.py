@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from patronlens.fitting import lifetime as fitting
 from patronlens.fitting import newton
 from patronlens.fitting.lifetime import FitRequest, fit_models, fit_per_group, with_fallback
 from patronlens.fitting.likelihoods import log_gamma
@@ -108,6 +109,14 @@ def test_a_fit_without_a_minimum_falls_back_to_the_next_penalizer(spark, caplog)
     assert caplog.text.count("did not converge with penalizer 0.") == 2
 
 
+def test_a_sketch_that_cannot_be_fitted_decides_nothing(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "_search_sketch", lambda state, _: state | {"done": True})
+    repeaters = run_sql(tiny_dir, lifetime_sql.PURCHASE_SUMMARY).to_pandas().query("x > 0")
+    for fit in fit_models(lifetime.purchase_summary(spark, tiny_dir), with_fallback("bgnbd", "gamma_gamma")):
+        assert fit.penalizer == fitting.PENALIZERS[fit.model][0]
+        assert fit.objective == pytest.approx(brute_force.lowest_objective(fit.model, repeaters)[1], abs=1e-9)
+
+
 def test_groups_are_fitted_as_if_alone_even_beside_one_that_fails(spark, sample_dir, no_broadcast):
     summary = lifetime.purchase_summary(spark, sample_dir).drop("customer_id")
     hopeless = frame(spark, SUMMARY, [(1, 5, 9, math.inf)])
