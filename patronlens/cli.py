@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.errors import InputError
 from patronlens.execution import write_table
 from patronlens.operators.cleaning import clean_lines, require_readable_dates
-from patronlens.operators.customers import customer_measures
 from patronlens.plans import export, load, shops
+from patronlens.plans.backfill import backfill_customer_master
 from patronlens.plans.evaluate import evaluate
+from patronlens.plans.file_study import study_files
 from patronlens.plans.refresh import refresh
 from patronlens.plans.study import run_study
-from patronlens.plans.train import train
+from patronlens.plans.train import STAGES, train, train_stage
 from patronlens.session import build_session
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.tables import FILE_FORMATS, read_declared, read_order_lines, read_stream
@@ -25,10 +26,11 @@ from patronlens.sources.uploads import read_upload_folder
 from patronlens.streaming.cohorts import CohortCounts
 from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMaster
 from patronlens.streaming.customers import CustomerScores, merge_customer_rfm
+from patronlens.streaming.job import StreamingJob
 from patronlens.streaming.lines import CleanLines
 from patronlens.streaming.retraining import Retraining
 from patronlens.streaming.sales import ApproxKpis, MonthClose, SalesMaster
-from patronlens.streaming.uploads import UploadRefresh
+from patronlens.streaming.uploads import SourceRetraining, UploadJob, UploadRefresh
 
 log = logging.getLogger("patronlens")
 
@@ -37,12 +39,12 @@ QUERY_MODULES = (
 )
 STREAMS = (
     "clean-lines", "sales-master", "month-close", "approx-kpis", "customer-scores", "cohort-counts", "retrain",
-    "uploads",
+    "uploads", "retrain-sources",
 )
 
 _OPTIONS = {
     "--input": {"required": True, "help": "the input table or files"},
-    "--format": {"choices": FILE_FORMATS, "help": "by default csv for a path ending in .csv"},
+    "--format": {"choices": FILE_FORMATS, "help": "by default csv for a path ending in .csv or a folder of uploads"},
     "--column": {
         "nargs": 2, "action": "append", "default": [], "metavar": ("THEIRS", "OURS"),
         "help": "rename an input column, like --column InvoiceNo order_id",
@@ -50,6 +52,7 @@ _OPTIONS = {
     "--date-format": {"help": "a Spark pattern for other date spellings, like 'd.M.yyyy H:mm'"},
     "--strict-dates": {"action": "store_true", "help": "stop if any date is unreadable"},
     "--keep-repeats": {"action": "store_true", "help": "keep rows that repeat another"},
+    "--stage": {"choices": STAGES, "help": "train only this stage, and keep the models of the other"},
     "--models": {"required": True, "help": "the folder of the model store"},
     "--output": {"required": True, "help": "the folder for the results"},
     "--history": {"required": True, "help": "the order lines to start from"},
@@ -70,6 +73,11 @@ def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
     return raw
 
 
+def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    is_table = args.format == "parquet"
+    return read_declared(spark, args.input, "upload_files") if is_table else read_upload_folder(spark, args.input)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Train all models, evaluate them and rewrite the report and the four CSV tables."""
     refresh(_orders(spark, args), ModelStore(spark, args.models), args.output)
@@ -77,7 +85,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the segment, purchase and spend models and save them as a new run."""
-    train(customer_measures(clean_lines(_orders(spark, args))), ModelStore(spark, args.models))
+    with load.loaded(_orders(spark, args)) as (_, customers, _):
+        if args.stage:
+            train_stage(args.stage, customers, ModelStore(spark, args.models))
+        else:
+            train(customers, ModelStore(spark, args.models))
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +102,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export.export_outputs(_orders(spark, args), ModelStore(spark, args.models), args.output)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Write the customer master as of every past training run to one history table."""
+    backfill_customer_master(clean_lines(_orders(spark, args)), ModelStore(spark, args.models), args.output)
+
+
 def _study(spark: SparkSession, args: Namespace) -> None:
     """Run the analyst's study and write the table behind each of its charts."""
     run_study(_orders(spark, args), args.output)
@@ -104,9 +121,12 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Read a folder of CSV files, or with --format parquet a table of them, into raw order lines."""
-    is_table = args.format == "parquet"
-    files = read_declared(spark, args.input, "upload_files") if is_table else read_upload_folder(spark, args.input)
-    load.ingest_uploads(files, args.output)
+    load.ingest_uploads(_uploads(spark, args), args.output)
+
+
+def _study_files(spark: SparkSession, args: Namespace) -> None:
+    """Run the study on each CSV file of a folder, or with --format parquet of a table, by itself."""
+    study_files(_uploads(spark, args), args.output)
 
 
 def _shops(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +151,7 @@ def _merge_rfm(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Follow the order feed or the uploads, and keep a stored table current."""
+    """Keep a stored table current from the order feed, a table of uploads or, with --format csv, their folder."""
 
     def given(option: str) -> str:
         if getattr(args, option) is None:
@@ -149,19 +169,33 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         "sales-master": lambda: SalesMaster(spark, args.state),
         "month-close": lambda: MonthClose(spark, args.state),
         "approx-kpis": lambda: ApproxKpis(spark, args.state),
-        "customer-scores": lambda: CustomerScores(spark, args.state, history(), store().load()),
+        "customer-scores": lambda: CustomerScores(spark, args.state, history(), store()),
         "cohort-counts": lambda: CohortCounts(spark, args.state, history()),
         "retrain": lambda: Retraining(spark, args.state, history(), store(), given("output")),
         "uploads": lambda: UploadRefresh(spark, args.state),
+        "retrain-sources": lambda: SourceRetraining(spark, args.state, given("output")),
     }
-    table = "upload_files" if args.job == "uploads" else "order_feed"
-    job, stream = jobs[args.job](), read_stream(spark, args.input, table, args.files_per_batch)
+    job = jobs[args.job]()
+    if args.format == "csv":
+        _follow_folder(job, args)
+        return
+    table = "upload_files" if isinstance(job, UploadJob) else "order_feed"
+    stream = read_stream(spark, args.input, table, args.files_per_batch)
     if args.every:
-        job.start(stream, args.every).awaitTermination()
+        job.follow(stream, args.every)
     else:
         job.catch_up(stream)
 
 
+def _follow_folder(job: StreamingJob, args: Namespace) -> None:
+    if not isinstance(job, UploadJob):
+        raise InputError("Only the uploads and retrain-sources streams can follow a folder of CSV files.")
+    if args.every:
+        job.watch_folder(args.input, args.every).awaitTermination()
+    else:
+        job.catch_up_folder(args.input)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one named query on a data folder; show its first rows, or write it below --output as Parquet."""
     if args.name not in named_queries():
@@ -199,16 +233,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option] | {"required": False})
 
     add("refresh", _refresh, *_ORDERS, "--models", "--output")
-    add("train", _train, *_ORDERS, "--models")
+    add("train", _train, *_ORDERS, "--models", "--stage")
     add("evaluate", _evaluate, *_ORDERS, "--models", "--output")
     add("export", _export, *_ORDERS, "--models", "--output")
+    add("backfill", _backfill, *_ORDERS, "--models", "--output")
     add("study", _study, *_ORDERS, "--output")
+    add("study-files", _study_files, "--input", "--format", "--output")
     add("clean", _clean, *_ORDERS, "--output", "--keep-repeats")
     add("ingest", _ingest, "--input", "--format", "--output")
     add("shops", _shops, "--input", "--models", "--output")
     add("correct", _correct, "--input", "--history", "--state")
     add("merge-rfm", _merge_rfm, "--input", "--history", "--state")
-    add("stream", _stream, "job", "--input", "--state", "--every", "--files-per-batch",
+    add("stream", _stream, "job", "--input", "--format", "--state", "--every", "--files-per-batch",
         optional=["--history", "--models", "--output"])
     catalogue = "".join(f"\n  {name:26}{query.__doc__}" for name, query in named_queries().items())
     add("query", _query, "name", "--data", optional=["--output"], epilog=f"queries:{catalogue}")

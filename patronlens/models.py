@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from patronlens.errors import MissingModelError
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
-REQUIRED_MODELS = ("scaler", "kmeans", "bgnbd")
+SEGMENT_MODELS = ("scaler", "kmeans")
+REQUIRED_MODELS = (*SEGMENT_MODELS, "bgnbd")
 ALL_MODELS = (*REQUIRED_MODELS, "gamma_gamma")
 
 # A number, or a column when every row carries the model of its own group.

@@ -15,7 +15,7 @@ from patronlens.functions import calendar
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
 from patronlens.functions.parsing import finite, is_blank, nan_to_null, parse_date, parse_number
 from patronlens.operators.joins import lookup_join
-from patronlens.sources.schemas import DATE_COLUMNS, REQUIRED_COLUMNS, present, require_columns
+from patronlens.sources.schemas import DATE_COLUMNS, OVERLONG_RECORD, REQUIRED_COLUMNS, present, require_columns
 
 _COPIES_PER_TASK = 100_000
 
@@ -35,17 +35,32 @@ def _readers(raw: DataFrame) -> dict[str, Column]:
     return readers
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, **added: Column) -> DataFrame:
     """All rows, with dates and amounts read and unreadable values null.
 
-    Orders that come with a time of day keep it in an added column, order_ts.
+    Orders that come with a time of day keep it in an added column, order_ts. Other `added` columns see the row as
+    it was written, beside its day in _day and its amount in _amount.
     """
     readers = _readers(raw)
     if dict(raw.dtypes)["order_date"].startswith("timestamp"):
         raw = raw.withColumn("order_ts", F.col("order_date"))
     parsed = computed_once(raw, _day=readers["order_date"], _amount=readers["sales"])
     readers |= {"order_date": F.col("_day"), "sales": finite(F.col("_amount"))}
-    return parsed.withColumns(readers).drop("_day", "_amount")
+    return parsed.withColumns(readers | added).drop("_day", "_amount")
+
+
+def _reason(raw: DataFrame) -> Column:
+    """The first rule that a written row breaks, given its _day and _amount; null for a valid line."""
+    amount = finite(F.col("_amount"))
+    return (
+        F.when(F.isnotnull(OVERLONG_RECORD) if OVERLONG_RECORD in raw.columns else F.lit(False), "too_many_fields")
+        .when(is_blank(F.col("sales")), "missing_sales")
+        .when(amount.isNull(), "unreadable_sales")
+        .when(amount <= 0, "non_positive_sales")
+        .when(F.isnull("customer_id"), "missing_customer")
+        .when(is_blank(F.col("order_date")), "missing_date")
+        .when(F.isnull("_day"), "unreadable_date")
+    )
 
 
 def is_valid() -> Column:
@@ -82,31 +97,44 @@ def count_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return narrow.groupBy(*columns, *FINGERPRINT).agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
 
 
-def counted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """`clean_lines`, with how often each was delivered in `copies`."""
+def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Some `columns` of `clean_transactions`, and order_ts if there is one, with a much smaller shuffle."""
     lines = valid_lines(raw)
-    return count_copies(lines, list(dict.fromkeys([*columns, *present(lines, ["order_ts"])])))
+    return count_copies(lines, _with_time(lines, columns)).drop("copies")
 
 
-def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Some `columns` of `clean_transactions`, and order_ts if there is one, with a much smaller shuffle."""
-    return counted_lines(raw, columns).drop("copies")
+def numbered_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`clean_lines` of rows that lack a row_id, with one that sorts them by where their first copy is stored."""
+    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    lines = valid_lines(raw.withColumn("row_id", place))
+    kept = _with_time(lines, columns)
+    narrow = lines.select("row_id", *kept, *fingerprint(*lines.drop("row_id", *kept).columns))
+    return narrow.groupBy(*kept, *FINGERPRINT).agg(F.min("row_id").alias("row_id")).drop(*FINGERPRINT)
+
+
+def accounted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """`clean_lines` with their `copies`, and a few rows that count the invalid ones, all from one scan.
+
+    Those have a _reason and no values; _unreadable_day marks the ones whose order date is unreadable.
+    """
+    flags = {"_reason": _reason(raw), "_unreadable_day": F.isnull("_day") & ~is_blank(F.col("order_date"))}
+    lines = typed_lines(raw, **flags)
+    kept = _with_time(lines, columns)
+    narrow = lines.select(*flags, *kept, *fingerprint(*lines.drop(*flags, *kept).columns))
+    if_valid = [f"if(_reason IS NULL, {name}, NULL) AS {name}" for name in (*kept, *FINGERPRINT)]
+    blanked = narrow.selectExpr(*flags, *if_valid)
+    return blanked.groupBy(blanked.columns).agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
+
+
+def _with_time(lines: DataFrame, columns: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*columns, *present(lines, ["order_ts"])]))
 
 
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """The raw rows that are not valid lines, as they were written, with the first rule they break in `reason`."""
     readers = _readers(raw)
-    amount = finite(F.col("_amount"))
-    reason = (
-        F.when(is_blank(F.col("sales")), "missing_sales")
-        .when(amount.isNull(), "unreadable_sales")
-        .when(amount <= 0, "non_positive_sales")
-        .when(F.isnull("customer_id"), "missing_customer")
-        .when(is_blank(F.col("order_date")), "missing_date")
-        .when(readers["order_date"].isNull(), "unreadable_date")
-    )
-    judged = computed_once(computed_once(raw, _amount=readers["sales"]), reason=reason)
-    return judged.where(F.isnotnull("reason")).drop("_amount")
+    parsed = computed_once(raw, _day=readers["order_date"], _amount=readers["sales"])
+    return computed_once(parsed, reason=_reason(raw)).where(F.isnotnull("reason")).drop("_day", "_amount")
 
 
 def dropped_lines(raw: DataFrame) -> DataFrame:

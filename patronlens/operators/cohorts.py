@@ -80,25 +80,29 @@ def retention_pct(decimals: int) -> Column:
     return F.rint(share * 10.0 ** (decimals + 2)) / 10.0**decimals
 
 
-def cohort_matrix(counts: DataFrame, value: Column, indexes: Sequence[int] | None = None) -> DataFrame:
+def cohort_matrix(
+    counts: DataFrame, value: Column, indexes: Sequence[int] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Lay out a `value` of each cell with a row per cohort and a column per index; null where nobody bought.
 
     Without `indexes`, there is a column for every index that occurs in any cohort.
     """
-    cells = counts.select(*CELL, value.alias("value"))
+    cells = counts.select(*by, *CELL, value.alias("value"))
     if indexes is None:
         cells = materialize(cells)
         indexes = cells.agg(F.array_sort(F.collect_set("cohort_index"))).first()[0]
     row = F.map_from_entries(F.collect_list(F.struct("cohort_index", "value"))).alias("row")
-    rows = cells.groupBy("cohort_month").agg(row)
-    return rows.selectExpr("cohort_month", *(f"row[{index}] AS `{index}`" for index in indexes))
+    rows = cells.groupBy(*by, "cohort_month").agg(row)
+    return rows.selectExpr(*by, "cohort_month", *(f"row[{index}] AS `{index}`" for index in indexes))
 
 
-def first_year_matrix(counts: DataFrame, months: int = 13, cohorts: int | None = None) -> DataFrame:
+def first_year_matrix(
+    counts: DataFrame, months: int = 13, cohorts: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Retention to one decimal over the first `months` of all cohorts, or of the earliest few `cohorts`."""
     first_day = F.concat("cohort_month", F.lit("-01")).cast("date")
-    matrix = cohort_matrix(counts, retention_pct(1), range(months)).select(
-        "cohort_month",
+    matrix = cohort_matrix(counts, retention_pct(1), range(months), by).select(
+        *by, "cohort_month",
         calendar.month_label(first_day).alias("cohort_label"),
         *(F.col(str(index)).alias(f"month_{index}") for index in range(months)),
     )

@@ -83,16 +83,34 @@ def day_totals(lines: DataFrame, by: Sequence[str] = (), also: Sequence[Column]
     return days.groupBy(*by, "customer_id").agg(*_over_purchase_days(), *also)
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
+def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`day_totals` with order_count, and last_time if the lines have times, from one pass and no join."""
-    keys = ["customer_id", "order_date", "order_id"]
-    timed = lines.withColumn("last_time", _moment(lines))
+    return _over_days_and_orders(_days_and_orders(lines, by), by)
+
+
+def totals_before(lines: DataFrame, cutoffs: Column) -> DataFrame:
+    """`customer_totals` of the lines dated before each of some days, given as an array, in the column `cutoff`.
+
+    Only a customer's days and orders are repeated for the cutoffs, not the lines.
+    """
+    parts = _days_and_orders(lines, ()).withColumn("cutoff", F.explode(cutoffs))
+    return _over_days_and_orders(parts.where(F.col("since") < F.col("cutoff")), ["cutoff"])
+
+
+def _days_and_orders(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A row for each purchase day and for each order of a customer, with the first day of its lines in `since`."""
+    customer, keys = [*by, "customer_id"], ("order_date", "order_id")
+    timed = lines.withColumns({"last_time": _moment(lines), "since": F.col("order_date")})
+    parts = timed.groupingSets([[*customer, key] for key in keys], *customer, *keys)
     last_time = [F.max("last_time").alias("last_time")] if "order_ts" in lines.columns else []
-    parts = timed.groupingSets([["customer_id", "order_date"], ["customer_id", "order_id"]], *keys).agg(
-        money_sum("sales").alias("sales"), *last_time
-    )
-    return parts.groupBy("customer_id").agg(
-        *_over_purchase_days(), F.count("order_id").alias("order_count"), *last_time
+    return parts.agg(money_sum("sales").alias("sales"), F.min("since").alias("since"), *last_time)
+
+
+def _over_days_and_orders(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    last_time = F.max(F.when(F.isnotnull("order_date"), F.col("last_time"))).alias("last_time")
+    return parts.groupBy(*by, "customer_id").agg(
+        *_over_purchase_days(), F.count("order_id").alias("order_count"),
+        *([last_time] if "last_time" in parts.columns else []),
     )
 
 
@@ -140,9 +158,9 @@ def purchase_summary(lines: DataFrame, by: Sequence[str] = (), end: date | None
     return summary.select(*by, "customer_id", *PURCHASE_SUMMARY)
 
 
-def customer_measures(lines: DataFrame) -> DataFrame:
+def customer_measures(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The RFM measures, the purchase summary and the first and last purchase of every customer."""
-    return summary_from_totals(materialize(customer_totals(lines)))
+    return summary_from_totals(materialize(customer_totals(lines, by)), by)
 
 
 def repeat_customers(summary: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from patronlens.execution import materialize, shuffle_width, small_frame
 from patronlens.functions import lifetime
 from patronlens.models import Models, PurchaseModel, SpendModel
 from patronlens.operators.customers import RFM, repeat_customers
-from patronlens.operators.order_statistics import SKETCH_ACCURACY, exact_quantiles, histograms
+from patronlens.operators.order_statistics import SKETCH_ACCURACY, exact_quantiles, histograms, quantiles_per_group
 from patronlens.operators.segments import segment_customers
 
 # Forecast horizons in days; lifetime value covers twelve 30-day months, discounted by 1% a month.
@@ -108,17 +108,19 @@ def frequency_recency_grid(summary: DataFrame, purchases: PurchaseModel | None,
     )
 
 
-def forecast_summary(scored: DataFrame) -> DataFrame:
-    """One row over the repeat customers: mean forecasts, and exact median and top thresholds of value."""
-    forecasts = materialize(repeat_customers(scored).select(*FORECASTS))
-    thresholds = exact_quantiles(forecasts, ["ltv_12m"], list(LTV_THRESHOLDS.values()))["ltv_12m"]
-    return forecasts.agg(
+def forecast_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Over all repeat customers, or those of each group: mean forecasts, and exact thresholds of value."""
+    forecasts = materialize(repeat_customers(scored).select(*by, *FORECASTS))
+    means = forecasts.groupBy(*by).agg(
         F.count("*").alias("customers_modelled"),
         *(F.avg(f"pred_purchases_{days}d").alias(f"avg_purchases_{days}d") for days in HORIZONS),
         F.avg("prob_alive").alias("avg_prob_alive"),
         F.avg("ltv_12m").alias("avg_ltv"),
-        *(F.lit(value).cast("double").alias(name) for name, value in zip(LTV_THRESHOLDS, thresholds)),
     )
+    if by:
+        return means.join(quantiles_per_group(forecasts, by, "ltv_12m", LTV_THRESHOLDS), list(by), "left")
+    thresholds = exact_quantiles(forecasts, ["ltv_12m"], list(LTV_THRESHOLDS.values()))["ltv_12m"]
+    return means.withColumns({name: F.lit(value).cast("double") for name, value in zip(LTV_THRESHOLDS, thresholds)})
 
 
 def forecast_histograms(scored: DataFrame) -> DataFrame:

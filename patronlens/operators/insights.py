@@ -1,5 +1,7 @@
 """Business questions that combine segments, forecasts and cohorts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,18 +16,18 @@ from patronlens.operators.order_statistics import exact_quantiles, with_descendi
 from patronlens.operators.segments import segment_customers
 
 
-def ltv_by_segment(scored: DataFrame) -> DataFrame:
+def ltv_by_segment(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per segment: all its customers, and the forecasts of those who have any, by falling mean value."""
-    segments = scored.groupBy("rfm_segment").agg(
+    segments = scored.groupBy(*by, "rfm_segment").agg(
         F.count("*").alias("customers"),
         F.avg("ltv_12m").alias("avg_ltv"),
         F.coalesce(F.sum("ltv_12m"), F.lit(0.0)).alias("total_ltv"),
         F.avg("prob_alive").alias("avg_prob_alive"),
         F.avg("pred_purchases_365d").alias("avg_pred_orders"),
     )
-    by_value = Window.orderBy(F.desc_nulls_last("avg_ltv"), "rfm_segment")
+    by_value = Window.partitionBy(*by).orderBy(F.desc_nulls_last("avg_ltv"), "rfm_segment")
     ordered = segments.withColumn("sort_order", F.row_number().over(by_value))
-    return ordered.withColumns({name: F.bround(name, 2) for name in segments.columns[2:]})
+    return ordered.withColumns({name: F.bround(name, 2) for name in segments.columns[-4:]})
 
 
 def cac_caps(scored: DataFrame, low: float = 0.20, high: float = 0.25) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronlens.execution import materialize, small_frame
+from patronlens.operators.joins import lookup_join
 
 SKETCH_ACCURACY = 10_000
 MOST_LISTED_VALUES = 20_000
@@ -120,6 +121,24 @@ def with_descending_rank(frame: DataFrame, column: str, key: str, rank: str) ->
     return ranked.join(lookup, "_range").select(*frame.columns, overall.alias(rank))
 
 
+def quantiles_per_group(frame: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per group with a non-null value in `column`, the named quantiles, interpolated as by `exact_quantiles`.
+
+    The values of all groups are ranked together, group by group, so a large group spans many tasks.
+    """
+    values = frame.dropna(subset=column).select(*by, column, F.monotonically_increasing_id().alias("_row"))
+    ordered = materialize(values).withColumn("_order", F.struct(*by, column, "_row"))
+    ranked = with_descending_rank(ordered, "_order", "_row", "_place")
+    extents = materialize(ranked.groupBy(*by).agg(F.max("_place").alias("_last"), F.count("*").alias("_size")))
+
+    def quantile(share: float) -> Column:
+        nearness = 1 - F.abs(F.col("_last") - F.col("_place") - (F.col("_size") - 1) * share)
+        return F.sum(F.when(nearness > 0, nearness * F.col(column)))
+
+    placed = lookup_join(ranked, extents, by)
+    return placed.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in shares.items()))
+
+
 def histograms(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Count each column's non-null values in equal-width bins from its minimum to its maximum.
 

@@ -28,9 +28,9 @@ def _total_sales() -> Column:
     return money_sum("sales").alias("total_sales")
 
 
-def _per_period(lines: DataFrame, *periods: str) -> DataFrame:
+def _per_period(lines: DataFrame, *periods: str, by: Sequence[str] = ()) -> DataFrame:
     parts = {"year": F.year, "quarter": F.quarter, "month_num": F.month}
-    return lines.groupBy([parts[name]("order_date").alias(name) for name in periods]).agg(_total_sales())
+    return lines.groupBy(*by, *(parts[name]("order_date").alias(name) for name in periods)).agg(_total_sales())
 
 
 def _month_name() -> Column:
@@ -47,35 +47,35 @@ def _per_dimension(lines: DataFrame, dimensions: Sequence[str], kept: Sequence[s
     return long.where(F.isnotnull("group_value"))
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
+def monthly_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales per month and dimensions, dated the first: a small stand-in for the lines in additive reports."""
     month = F.trunc("order_date", "month").alias("order_date")
-    return lines.groupBy(month, *DIMENSIONS).agg(money_sum("sales").alias("sales"))
+    return lines.groupBy(*by, month, *DIMENSIONS).agg(money_sum("sales").alias("sales"))
 
 
-def sales_by_month(lines: DataFrame) -> DataFrame:
+def sales_by_month(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales per calendar month with all years pooled; is_peak marks every month with the highest total."""
-    months = _per_period(lines, "month_num")
-    return months.select("month_num", _month_name(), "total_sales", _is_highest().alias("is_peak"))
+    months = _per_period(lines, "month_num", by=by)
+    return months.select(*by, "month_num", _month_name(), "total_sales", _is_highest(*by).alias("is_peak"))
 
 
-def yearly_sales_growth(lines: DataFrame) -> DataFrame:
+def yearly_sales_growth(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales per year, and their growth in percent over the nearest earlier year that has sales."""
-    by_year = Window.orderBy("year")
+    by_year = Window.partitionBy(*by).orderBy("year")
     before = F.lag("total_sales").over(by_year)
-    return _per_period(lines, "year").withColumns({
+    return _per_period(lines, "year", by=by).withColumns({
         "prev_year": F.lag("year").over(by_year),
         "growth_pct": F.try_divide(F.col("total_sales") - before, before) * 100,
     })
 
 
-def monthly_sales_trend(lines: DataFrame, year: int | None = None) -> DataFrame:
+def monthly_sales_trend(lines: DataFrame, year: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The monthly sales series of every year, or of one `year`; months without sales have no row."""
     if year is not None:
         lines = lines.where(F.year("order_date") == year)
-    position = F.row_number().over(Window.partitionBy("year").orderBy("month_num"))
-    months = _per_period(lines, "year", "month_num")
-    return months.select("year", "month_num", _month_name(), "total_sales", position.alias("sort_order"))
+    position = F.row_number().over(Window.partitionBy(*by, "year").orderBy("month_num"))
+    months = _per_period(lines, "year", "month_num", by=by)
+    return months.select(*by, "year", "month_num", _month_name(), "total_sales", position.alias("sort_order"))
 
 
 def sales_by_quarter(lines: DataFrame) -> DataFrame:
@@ -83,20 +83,20 @@ def sales_by_quarter(lines: DataFrame) -> DataFrame:
     return _per_period(lines, "year", "quarter").withColumn("is_best", _is_highest("year"))
 
 
-def seasonality_matrix(lines: DataFrame) -> DataFrame:
+def seasonality_matrix(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales with a row per year and a column for each of the twelve months, null where there are none."""
     cells = [
         F.max(F.when(F.col("month_num") == number, F.col("total_sales"))).alias(name.lower())
         for number, name in enumerate(calendar.MONTH_NAMES, start=1)
     ]
-    return _per_period(lines, "year", "month_num").groupBy("year").agg(*cells)
+    return _per_period(lines, "year", "month_num", by=by).groupBy(*by, "year").agg(*cells)
 
 
-def sales_breakdown(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def sales_breakdown(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS, by: Sequence[str] = ()) -> DataFrame:
     """Sales per value of each dimension, numbered within the dimension from the smallest total up."""
-    ascending = Window.partitionBy("dimension").orderBy("total_sales", "group_value")
-    totals = _per_dimension(lines, dimensions, ["sales"]).groupBy("dimension", "group_value").agg(_total_sales())
-    return totals.withColumn("sort_order", F.row_number().over(ascending))
+    ascending = Window.partitionBy(*by, "dimension").orderBy("total_sales", "group_value")
+    groups = _per_dimension(lines, dimensions, [*by, "sales"]).groupBy(*by, "dimension", "group_value")
+    return groups.agg(_total_sales()).withColumn("sort_order", F.row_number().over(ascending))
 
 
 def best_sellers(lines: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -136,27 +136,27 @@ def with_master_keys(lines: DataFrame) -> DataFrame:
     return placed.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")})
 
 
-def present_sales_master(totals: DataFrame) -> DataFrame:
+def present_sales_master(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lay out per-group totals as the sales master. Without total_profit, line_count takes its place."""
     return totals.select(
-        "year", "month_num", calendar.month_short(F.col("month_num")).alias("month_name"), *DIMENSIONS,
+        *by, "year", "month_num", calendar.month_short(F.col("month_num")).alias("month_name"), *DIMENSIONS,
         "total_sales", "total_orders", "total_customers",
         (F.col("total_sales") / F.col("line_count")).alias("avg_line_value"),
         "total_profit" if "total_profit" in totals.columns else "line_count",
     )
 
 
-def sales_master(lines: DataFrame) -> DataFrame:
+def sales_master(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales, distinct orders and customers, and profit per month, category, region and market segment."""
     profit = [money_sum("profit").alias("total_profit")] if "profit" in lines.columns else []
-    totals = with_master_keys(lines).groupBy(*MASTER_KEYS).agg(
+    totals = with_master_keys(lines).groupBy(*by, *MASTER_KEYS).agg(
         _total_sales(),
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("total_customers"),
         F.count("*").alias("line_count"),
         *profit,
     )
-    return present_sales_master(totals)
+    return present_sales_master(totals, by)
 
 
 def _totals_per_value(
@@ -214,24 +214,24 @@ def headline_stats(lines: DataFrame, leaders: Sequence[str] = LEADERS) -> DataFr
     return totals.agg(_published_figures("sales", leaders).alias("stats")).select("stats.*")
 
 
-def clean_and_delivered_stats(lines: DataFrame) -> DataFrame:
-    """`headline_stats` without and with repeats, as the structs `clean` and `delivered` of one row.
+def clean_and_delivered_stats(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`headline_stats` without and with repeats, as the structs `clean` and `delivered` of a row per group.
 
     The lines carry their number of `copies`. Repeats only weigh on the sums, so one pass serves both.
     """
     weighted = lines.withColumn("delivered", F.col("sales") * F.col("copies"))
-    return _totals_per_value(weighted, (), LEADERS, ["sales", "delivered"]).agg(
+    return _totals_per_value(weighted, by, LEADERS, ["sales", "delivered"]).groupBy(*by).agg(
         _published_figures("sales", ()).alias("clean"), _published_figures("delivered", LEADERS).alias("delivered")
     )
 
 
-def kpi_rows(stats: DataFrame) -> DataFrame:
+def kpi_rows(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Four of the `headline_stats` as rows of metric and value, in the order in which they are published."""
     rows = [
         F.struct(F.lit(metric).alias("metric"), F.col(name).cast("double").alias("value"))
         for metric, name in KPI_METRICS.items()
     ]
-    return stats.select(F.inline(F.array(*rows)))
+    return stats.select(*by, F.inline(F.array(*rows)))
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from patronlens.models import FEATURES, Centroids, Models, Scaler
 
 # Training needs this many customers for each cluster beyond the first.
 CUSTOMERS_PER_SPLIT = 20
+# How many standard deviations beyond its expected size the shortlist of a sample reaches.
+_SHORTLIST_MARGIN = 10
 
 
 def _features() -> list[Column]:
@@ -140,12 +142,12 @@ def segment_customers(rfm: DataFrame, models: Models) -> DataFrame:
     return with_segment(assign_clusters(rfm, models).drop(*FEATURES, "distance"))
 
 
-def segment_summary(segmented: DataFrame) -> DataFrame:
+def segment_summary(segmented: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size, share of customers and mean behaviour of the five segments at most, by falling mean spend."""
-    by_revenue = Window.orderBy(F.desc("avg_monetary"), "rfm_segment")
-    return segmented.groupBy("rfm_segment").agg(*_behaviour()).select(
-        "rfm_segment", "customers",
-        (100 * F.col("customers") / F.sum("customers").over(Window.partitionBy())).alias("share_pct"),
+    by_revenue = Window.partitionBy(*by).orderBy(F.desc("avg_monetary"), "rfm_segment")
+    return segmented.groupBy(*by, "rfm_segment").agg(*_behaviour()).select(
+        *by, "rfm_segment", "customers",
+        (100 * F.col("customers") / F.sum("customers").over(Window.partitionBy(*by))).alias("share_pct"),
         F.col("avg_monetary").alias("avg_revenue"), "avg_orders", "avg_recency",
         F.row_number().over(by_revenue).alias("sort_order"),
     )
@@ -155,13 +157,20 @@ def sample_per_segment(segmented: DataFrame, size: int = 500, seed: int = 42) ->
     """Draw `size` customers from each segment, or all if it has fewer; `weight` is how many each stands for.
 
     The lowest hashes of customer_id win, so the draw does not depend on how rows are stored. Customers whose
-    hash is ten standard deviations beyond winning are filtered out before any sorting.
+    hash is far from winning are filtered out before any sorting; should too few be left, the filter is widened.
     """
     sized = segmented.withColumn("_members", _looked_up(segmented.groupBy("rfm_segment").count()))
-    members = F.col("_members")
+    members, wanted = F.col("_members"), F.least("_members", F.lit(size))
     ticket = F.xxhash64(F.lit(seed), "customer_id") / 2.0**64 + 0.5
     expected_place = computed_once(sized, _expected=ticket * members)
-    shortlist = expected_place.where(F.col("_expected") <= size + 10 * math.sqrt(size) + 50)
+    reach = size + _SHORTLIST_MARGIN * (math.sqrt(size) + 5)
+
+    def has_enough() -> bool:
+        listed = expected_place.groupBy("rfm_segment", "_members").agg(F.count_if(F.col("_expected") <= reach))
+        return listed.where(listed[-1] < wanted).isEmpty()
+
+    while not has_enough():
+        reach *= 2
     place = F.row_number().over(Window.partitionBy("rfm_segment").orderBy(ticket, "customer_id"))
-    drawn = shortlist.withColumn("_place", place).where(F.col("_place") <= size)
-    return drawn.select(*segmented.columns, (members / F.least(members, F.lit(size))).alias("weight"))
+    drawn = expected_place.where(F.col("_expected") <= reach).withColumn("_place", place).where(F.col("_place") <= size)
+    return drawn.select(*segmented.columns, (members / wanted).alias("weight"))

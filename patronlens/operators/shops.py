@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronlens.execution import materialize
 from patronlens.operators.cleaning import is_valid
 from patronlens.operators.customers import customer_rfm, day_totals, with_repeat_measures
 from patronlens.operators.forecasts import frequency_monetary_gate
@@ -15,8 +16,12 @@ SHOP = ("shop_id",)
 
 def shop_lines(transactions: DataFrame) -> DataFrame:
     """The clean lines: distinct rows with a customer, a time and sales above 0, and their day in order_date."""
+    return _typed_rows(transactions).where(is_valid() & F.isnotnull("shop_id"))
+
+
+def _typed_rows(transactions: DataFrame) -> DataFrame:
     typed = {"order_date": F.col("order_ts").cast("date"), "sales": F.col("sales").cast("double")}
-    return transactions.distinct().withColumns(typed).where(is_valid() & F.isnotnull("shop_id"))
+    return transactions.distinct().withColumns(typed)
 
 
 def shop_rfm(transactions: DataFrame) -> DataFrame:
@@ -26,10 +31,11 @@ def shop_rfm(transactions: DataFrame) -> DataFrame:
 
 def shop_health_checks(transactions: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Every shop's headline figures, and whether its data passes the checks and can carry the models."""
-    lines = shop_lines(transactions)
+    rows = materialize(_typed_rows(transactions))
+    lines = rows.where(is_valid())
     gates = frequency_monetary_gate(with_repeat_measures(day_totals(lines, SHOP)), SHOP)
     shops = (
-        transactions.select(*SHOP).distinct()
+        rows.select(*SHOP).distinct()
         .join(headline_figures(lines, SHOP), "shop_id", "left")
         .join(gates, "shop_id", "left")
         .fillna(0, ["total_revenue", "unique_customers", "total_orders", "repeat_customers"])

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.functions.fingerprint import fingerprint
+from patronlens.functions.fingerprint import FINGERPRINT, fingerprint
+from patronlens.functions.parsing import finite, parse_number
 from patronlens.operators.cleaning import is_valid, typed_lines
-from patronlens.operators.sales import headline_figures
 from patronlens.sources import uploads
-from patronlens.sources.schemas import REQUIRED_COLUMNS
+from patronlens.sources.schemas import DIMENSIONS, REQUIRED_COLUMNS
 
 _FILE_FACTS = (*uploads.FILE_COLUMNS, "width", "missing_columns")
 
 
-def distinct_records(files: DataFrame) -> DataFrame:
-    """The different records of each file with their `copies`, their required columns read and their fate.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """The different `split_records` of each file, with their reporting columns read, `copies` and first `position`.
 
     Records are the same if they agree in the day, the amount and the text of all the file's other columns,
     known to us or not.
@@ -24,14 +24,16 @@ def distinct_records(files: DataFrame) -> DataFrame:
         return F.coalesce(F.when(~is_read, F.get("fields", position)), F.lit(""))
 
     others = F.transform(F.sequence(F.lit(0), F.col("width") - 1), other_text)
-    records = uploads.with_fields(uploads.split_records(files)).withColumn("others", others).select(
-        *_FILE_FACTS,
-        (F.col("record_number") > 0).alias("is_record"),
+    texts = {name: F.when(uploads.is_loadable(), uploads.field_text(name)) for name in (*REQUIRED_COLUMNS, *DIMENSIONS)}
+    read = records.withColumns({"others": others, **texts}).select(
+        *_FILE_FACTS, *texts, "position",
+        (~uploads.is_header()).alias("is_record"),
         uploads.has_extra_fields().alias("is_rejected"),
-        *(F.when(uploads.is_loadable(), uploads.field_text(name)).alias(name) for name in REQUIRED_COLUMNS),
+        finite(parse_number(uploads.field_text("profit"))).alias("profit"),
         *fingerprint("others"),
     )
-    return typed_lines(records).groupBy(records.columns).agg(F.count("*").alias("copies"))
+    distinct = typed_lines(read).groupBy(read.drop("position").columns)
+    return distinct.agg(F.count("*").alias("copies"), F.min("position").alias("position"))
 
 
 def validate_uploads(records: DataFrame) -> DataFrame:
@@ -57,9 +59,22 @@ def validate_uploads(records: DataFrame) -> DataFrame:
     )
 
 
-def upload_figures(records: DataFrame) -> DataFrame:
-    """From `distinct_records`, the headline figures of every accepted file."""
-    return headline_figures(records.where(is_valid()), by=uploads.FILE_COLUMNS).select(
-        *uploads.FILE_COLUMNS, F.col("line_count").alias("clean_lines"),
-        "total_revenue", "unique_customers", "total_orders", "avg_order_value",
+def upload_null_counts(records: DataFrame) -> DataFrame:
+    """From `split_records`, the number of empty fields under every column of every usable file."""
+    usable = records.where(F.isnull("missing_columns") & ~uploads.has_extra_fields())
+    places = usable.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+    text = F.coalesce(F.get("fields", "place"), F.lit(""))
+    return places.groupBy("file_id", "place").agg(
+        F.max(F.when(uploads.is_header(), text)).alias("column_name"),
+        F.count_if(~uploads.is_header() & (text == "")).alias("null_count"),
+    ).drop("place")
+
+
+def upload_duplicate_counts(records: DataFrame) -> DataFrame:
+    """From `split_records`, every usable file's columns and loadable records, and how many repeat another exactly."""
+    padded = F.concat("fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields")))
+    copies = records.where(uploads.is_loadable()).select("file_id", "width", *fingerprint(padded))
+    totals = copies.groupBy("file_id", F.col("width").alias("column_count")).agg(
+        F.count("*").alias("total_rows"), F.count_distinct(*FINGERPRINT).alias("distinct_rows")
     )
+    return totals.withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))

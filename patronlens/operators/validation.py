@@ -49,8 +49,13 @@ def checked_runs(runs: DataFrame, params: DataFrame, stats: DataFrame, limits: L
     ltv_in_range is null, and does not count, for a run whose mean value is null or 0.
     """
     measured = _with_param_counts(runs, params).withColumn("stats", stats.select(F.struct("*")).scalar())
+    return with_checks(measured.select("*", "stats.*").drop("stats"), limits)
+
+
+def with_checks(runs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Add the checks to runs that carry their headline figures, avg_ltv and parameter counts."""
     ltv = F.nullif("avg_ltv", F.lit(0.0))
-    checked = measured.select("*", "stats.*").drop("stats").withColumns({
+    checked = runs.withColumns({
         "ltv_in_range": (ltv > limits.lowest_ltv) & (ltv < limits.highest_ltv),
         **data_checks(limits),
         "bgnbd_exists": F.col("bgnbd") > 0,

@@ -2,9 +2,10 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patronlens.errors import MissingModelError
@@ -30,6 +31,7 @@ _RUN_FACTS = {
     "median_ltv": "median_ltv_12m",
     "top10_ltv": "top10_ltv_12m",
 }
+_REPORT_NAMES = {**_RUN_FACTS, "best_k": "optimal_k"}
 
 
 def evaluate(raw: DataFrame, store: ModelStore, output_dir: str, limits: Limits = Limits()) -> DataFrame:
@@ -37,35 +39,48 @@ def evaluate(raw: DataFrame, store: ModelStore, output_dir: str, limits: Limits
 
     Repeated lines all count, so the report describes the data as it was delivered.
     """
-    return write_report(headline_stats(with_dimensions(valid_lines(raw))), store, output_dir, limits=limits)
+    runs = store.runs()
+    if runs.isEmpty():
+        raise MissingModelError(f"There is no training metadata in {store.folder}; run the training first.")
+    stats = headline_stats(with_dimensions(valid_lines(raw)))
+    return write_report(stats, runs.orderBy(F.desc("run_id")).limit(1), store.params(), output_dir, limits)
 
 
 def write_report(
-    stats: DataFrame, store: ModelStore, output_dir: str, run_id: int | None = None, limits: Limits = Limits()
+    stats: DataFrame, run: DataFrame, params: DataFrame, output_dir: str, limits: Limits = Limits()
 ) -> DataFrame:
-    """`evaluate` for given `headline_stats`, and optionally for a given run."""
-    runs = store.runs() if run_id is None else store.runs().where(F.col("run_id") == run_id)
-    if runs.isEmpty():
-        raise MissingModelError(f"There is no training metadata in {store.folder}; run the training first.")
-    latest = runs.orderBy(F.desc("run_id")).limit(1)
-    checked = checked_runs(latest, store.params(), stats, limits)
-    checked = checked.withColumnsRenamed({**_RUN_FACTS, "best_k": "optimal_k"})
+    """`evaluate` for given `headline_stats`, one row of training_runs, and model_params that include that run's."""
+    spark, checked = stats.sparkSession, checked_runs(run, params, stats, limits)
+    checked = checked.withColumnsRenamed(_REPORT_NAMES)
     (result,) = checked.collect()
 
     report = json.dumps(_nested(result), indent=2, default=lambda moment: moment.isoformat())
-    Folder(store.spark, output_dir).write_text(REPORT_FILE, report + "\n")
+    Folder(spark, output_dir).write_text(REPORT_FILE, report + "\n")
     for check in CHECKS:
         if result[check] is False:
             log.warning("Run %d failed the check %s.", result.run_id, check)
     log.info("Wrote the report on run %d; all checks passed: %s.", result.run_id, result.all_checks_passed)
-    return small_frame(store.spark, [result.asDict()], checked.schema).select(
+    return small_frame(spark, [result.asDict()], checked.schema).select(
         "run_id", *_FIGURES, "start_date", "end_date", *_LEADERS, *_RUN_FACTS.values(), "optimal_k",
         *CHECKS, "all_checks_passed",
     )
 
 
-def _nested(result: Row) -> dict:
-    """The layout of the report that dashboards read."""
+def write_group_reports(checked: DataFrame, by: Sequence[str], output_dir: str) -> None:
+    """Replace the table model_report with a subfolder of JSON for each group's row of `with_checks`."""
+
+    def as_column(value: object) -> Column:
+        if isinstance(value, dict):
+            return F.struct(*(as_column(part).alias(name) for name, part in value.items()))
+        return F.lit(value.isoformat() if isinstance(value, datetime) else value)
+
+    named = checked.withColumnsRenamed(_REPORT_NAMES)
+    reports = named.select(*by, as_column(_nested(named)).alias("report")).select(*by, "report.*")
+    reports.write.mode("overwrite").partitionBy(*by).json(f"{output_dir}/model_report", ignoreNullFields=False)
+
+
+def _nested(result: Row | DataFrame) -> dict:
+    """The layout of the report that dashboards read, filled with the values of a row or the columns of a frame."""
 
     def pick(*names: str) -> dict:
         return {name: result[name] for name in names}

@@ -10,16 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, staged
+from patronlens.execution import concurrently
 from patronlens.functions.money import money_sum
 from patronlens.models import Models
 from patronlens.operators import cohorts, sales
-from patronlens.operators.cleaning import clean_lines
-from patronlens.operators.customers import customer_measures
 from patronlens.operators.forecasts import FORECASTS, MASTER_COLUMNS, score_customers
+from patronlens.plans.load import loaded
 from patronlens.sources.csv_files import write_csv
 from patronlens.sources.model_store import ModelStore
-from patronlens.sources.schemas import reporting_columns, with_dimensions
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +64,11 @@ def write_cohort_retention(counts: DataFrame, output_dir: str) -> DataFrame:
 def export_outputs(raw: DataFrame, store: ModelStore, output_dir: str) -> dict[str, DataFrame]:
     """Rewrite all four tables from one cleaning of `raw` and the saved models, without retraining."""
     models = load_scoring_models(store)
-    with staged(clean_lines(raw, reporting_columns(raw))) as lines:
+    with loaded(raw) as (lines, customers, _):
         tables = concurrently(
             store.spark,
-            lambda: write_customer_master(customer_measures(lines), models, output_dir),
-            lambda: write_sales_master(sales.sales_master(with_dimensions(lines)), output_dir),
+            lambda: write_customer_master(customers, models, output_dir),
+            lambda: write_sales_master(sales.sales_master(lines), output_dir),
             lambda: write_kpi_summary(sales.kpi_summary(lines), output_dir),
             lambda: write_cohort_retention(cohorts.cohort_counts(lines), output_dir),
         )

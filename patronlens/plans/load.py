@@ -1,16 +1,66 @@
 """Jobs that bring order lines in: clean them, set aside what is dropped, and ingest uploaded files."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, write_table
-from patronlens.operators.cleaning import clean_transactions, dropped_lines, invalid_lines
+from patronlens.execution import concurrently, staged, write_table
+from patronlens.operators.cleaning import accounted_lines, clean_transactions, dropped_lines, invalid_lines
+from patronlens.operators.customers import customer_measures
 from patronlens.sources import uploads
+from patronlens.sources.schemas import reporting_columns, with_dimensions
 
 log = logging.getLogger(__name__)
 
+# The counts of dropped rows in the account of a load, and the reasons of the quarantine that each covers.
+_DROPPED = {
+    "dropped_sales": ("missing_sales", "unreadable_sales", "non_positive_sales"),
+    "dropped_customer": ("missing_customer",),
+    "dropped_date": ("missing_date", "unreadable_date"),
+    "dropped_overlong": ("too_many_fields",),
+}
+
+
+class Load(NamedTuple):
+    """The clean lines with their `copies`, their `customer_measures`, and an account of all rows read."""
+
+    lines: DataFrame
+    customers: DataFrame
+    account: dict
+
+
+@contextmanager
+def loaded(raw: DataFrame) -> Iterator[Load]:
+    """Clean `raw` in one scan and report what was kept and dropped. The lines can be read only within the context."""
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    reason = F.col("_reason")
+    counts = [
+        rows(F.lit(True)).alias("raw_rows"),
+        F.count_if(reason.isNull()).alias("loaded_lines"),
+        F.min("order_date").alias("start_date"),
+        F.max("order_date").alias("end_date"),
+        *(rows(reason.isin(*reasons)).alias(name) for name, reasons in _DROPPED.items()),
+        (rows(reason.isNull()) - F.count_if(reason.isNull())).alias("dropped_repeat"),
+        rows(F.col("_unreadable_day")).alias("unreadable_order_dates"),
+    ]
+    with staged(accounted_lines(raw, reporting_columns(raw))) as stored:
+        lines = with_dimensions(stored.where(reason.isNull()).drop("_reason", "_unreadable_day"))
+        customers, account = concurrently(
+            raw.sparkSession, lambda: customer_measures(lines), lambda: stored.agg(*counts).first().asDict()
+        )
+        dropped = {name.removeprefix("dropped_"): count for name, count in account.items() if "dropped" in name}
+        log.info("Loaded %d lines of %d rows; dropped: %s.", account["loaded_lines"], account["raw_rows"], dropped)
+        if account["unreadable_order_dates"]:
+            log.warning("%(unreadable_order_dates)d rows were lost to an unreadable order date.", account)
+        yield Load(lines, customers, account)
+
 
 def load_transactions(
     raw: DataFrame, folder: str, keep_repeats: bool = False, strict_dates: bool = False

@@ -1,19 +1,29 @@
 """The monthly refresh: train, evaluate and export from a single scan of the raw order lines."""
 
+import json
+import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.execution import concurrently, materialize, staged
+from patronlens.execution import concurrently, materialize
 from patronlens.fitting.kmeans import SEED
 from patronlens.operators import cohorts, sales
-from patronlens.operators.cleaning import counted_lines
-from patronlens.operators.customers import customer_measures
 from patronlens.plans import export
 from patronlens.plans.evaluate import write_report
+from patronlens.plans.load import loaded
 from patronlens.plans.train import TrainingRun, train
+from patronlens.sources.folders import Folder
 from patronlens.sources.model_store import ModelStore
-from patronlens.sources.schemas import reporting_columns, with_dimensions
+
+LOG_FOLDER = "refresh_log"
+_LOG_SCHEMA = (
+    "started_at timestamp_ntz, seconds double, error string, run_id long, raw_rows long, loaded_lines long, "
+    "customers long, start_date date, end_date date, dropped_sales long, dropped_customer long, dropped_date long, "
+    "dropped_overlong long, dropped_repeat long, unreadable_order_dates long, customers_modelled long, "
+    "avg_ltv_12m double, all_checks_passed boolean"
+)
 
 
 class Refresh(NamedTuple):
@@ -26,28 +36,49 @@ class Refresh(NamedTuple):
 
 
 def refresh(raw: DataFrame, store: ModelStore, output_dir: str, seed: int = SEED) -> Refresh:
-    """Refit all models on `raw`, save them, and replace the report and the four CSV tables.
+    """Refit all models on `raw`, save them, replace the report and the four CSV tables, and add a row to the log.
 
     The tables that need no model are computed during the training, but nothing is published unless that
-    succeeds. Failed checks are in the report and stop nothing. Any error is raised, and running again
+    succeeds. Failed checks are in the report and stop nothing. Any error is logged and raised, and running again
     replaces whatever the stopped run left behind.
     """
-    with staged(counted_lines(raw, reporting_columns(raw))) as stored:
-        lines = with_dimensions(stored)
-        customers = customer_measures(lines)
-        run, stats, sales_master, cohort_counts = concurrently(
+    started = datetime.now(UTC)
+    entry = {"started_at": started.replace(tzinfo=None)}
+    try:
+        return _refresh(raw, store, output_dir, seed, entry)
+    except Exception as error:
+        entry["error"] = f"{type(error).__name__}: {error}"
+        raise
+    finally:
+        entry["seconds"] = (datetime.now(UTC) - started).total_seconds()
+        text = json.dumps(entry, default=lambda moment: moment.isoformat())
+        Folder(store.spark, f"{output_dir}/{LOG_FOLDER}").write_text(f"{started:%F}-{uuid.uuid4().hex}.json", text)
+
+
+def read_refresh_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """A row per refresh: what it loaded, dropped and trained, or how far it came before its `error`."""
+    return spark.read.schema(_LOG_SCHEMA).json(f"{output_dir}/{LOG_FOLDER}")
+
+
+def _refresh(raw: DataFrame, store: ModelStore, output_dir: str, seed: int, entry: dict) -> Refresh:
+    """Do the work, noting in the log `entry` whatever becomes known."""
+    with loaded(raw) as (lines, customers, account):
+        entry |= account
+        run, stats, sales_master, cohort_counts, entry["customers"] = concurrently(
             store.spark,
             lambda: train(customers, store, seed),
             lambda: materialize(sales.clean_and_delivered_stats(lines)),
             lambda: materialize(sales.sales_master(lines)),
             lambda: materialize(cohorts.cohort_counts(lines)),
+            customers.count,
         )
     report, *tables = concurrently(
         store.spark,
-        lambda: write_report(stats.select("delivered.*"), store, output_dir, run.run_id),
+        lambda: write_report(stats.select("delivered.*"), *run.tables(store.spark), output_dir),
         lambda: export.write_customer_master(customers, run.models, output_dir),
         lambda: export.write_sales_master(sales_master, output_dir),
         lambda: export.write_kpi_summary(sales.kpi_rows(stats.select("clean.*")), output_dir),
         lambda: export.write_cohort_retention(cohort_counts, output_dir),
     )
+    entry |= report.select("run_id", "customers_modelled", "avg_ltv_12m", "all_checks_passed").first().asDict()
     return Refresh(run, report, dict(zip(export.OUTPUTS, tables)), stats.select("clean.*"))

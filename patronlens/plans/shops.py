@@ -1,102 +1,20 @@
-"""A separate set of models for every shop, trained in one run.
+"""Training and reports for many shops at once; `groups` describes the models."""
 
-No shop is gathered in a task: all shops share the same few passes over their customers, and a shop that is
-too small or whose fit fails just has no model. The models are two tables with a row per shop:
-
-    segment_models   the scaler's mean and scale, k, the centroids and their silhouette
-    lifetime_models  the status, and coefficients, penalizer and objective of bgnbd and of gamma_gamma
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, materialize, write_table
+from patronlens.execution import write_table
 from patronlens.fitting.kmeans import SEED
-from patronlens.fitting.lifetime import fit_per_group, with_fallback
-from patronlens.fitting.segmentation import TRAINING_KS, sweep_clusters
-from patronlens.models import LIFETIME_MODELS, PurchaseModel, Scaler, SpendModel
-from patronlens.operators import segments
-from patronlens.operators.customers import purchase_summary, repeat_customers
-from patronlens.operators.forecasts import FORECASTS, MASTER_COLUMNS, frequency_monetary_gate, with_forecasts
-from patronlens.operators.joins import lookup_join
-from patronlens.operators.shops import SHOP, shop_lines, shop_rfm
-
-
-def _elements(array: str, count: int) -> tuple[Column, ...]:
-    return tuple(F.col(array)[position] for position in range(count))
-
-
-def _with_own_scaling(rfm: DataFrame, scalers: DataFrame, how: str) -> DataFrame:
-    scaler = Scaler(_elements("mean", 3), _elements("scale", 3))
-    return segments.with_scaled_features(lookup_join(rfm, scalers, SHOP, how), scaler)
-
-
-def train_shop_segments(rfm: DataFrame, models_dir: str, seed: int = SEED) -> DataFrame:
-    """Fit a segmentation to each shop of `shop_rfm` that allows one; save and return segment_models."""
-    scalers = materialize(segments.feature_moments(rfm, SHOP))
-    points = _with_own_scaling(rfm, scalers, "inner")
-    sweep = sweep_clusters(points, TRAINING_KS, SHOP, seed, segments.CUSTOMERS_PER_SPLIT)
-    best = scalers.join(sweep.where("is_best").drop("is_best"), "shop_id")
-    return write_table(best, models_dir, "segment_models")
-
-
-def with_shop_segments(rfm: DataFrame, segment_models: DataFrame) -> DataFrame:
-    """Add k, cluster and rfm_segment to `shop_rfm`; they are null in shops without a model."""
-    models = segment_models.select(*SHOP, "mean", "scale", "k", F.flatten("centroids").alias("centroids"))
-    assigned = segments.with_nearest_slot(_with_own_scaling(rfm, models, "left"), max(TRAINING_KS))
-    profiles = segments.cluster_profiles(assigned.where(F.isnotnull("k")), SHOP)
-    names = materialize(segments.label_clusters(profiles, SHOP).select(*SHOP, "cluster", "rfm_segment"))
-    named = lookup_join(assigned, names, [*SHOP, "cluster"], "left")
-    return named.select(*rfm.columns, "k", "cluster", "rfm_segment")
-
-
-def train_shop_lifetime_value(summary: DataFrame, models_dir: str) -> DataFrame:
-    """Fit both models to each shop with enough customers in a `purchase_summary` by shop.
-
-    Saves and returns lifetime_models. The status is no_repeat_customers, gate_failed, fitted, or not_converged
-    if every penalizer failed.
-    """
-    large = summary.groupBy(*SHOP).count().where(F.col("count") >= segments.CUSTOMERS_PER_SPLIT)
-    gates = materialize(large.join(frequency_monetary_gate(summary, SHOP), "shop_id", "left"))
-    modelled = lookup_join(repeat_customers(summary).drop("customer_id"), gates.select(*SHOP), SHOP, "semi")
-    fits = fit_per_group(materialize(modelled), with_fallback(*LIFETIME_MODELS), SHOP)
-    outcome = F.struct("objective", "penalizer", "coefficients")
-    per_shop = fits.groupBy(*SHOP).agg(
-        *(F.max(F.when(F.col("model") == name, outcome)).alias(name) for name in LIFETIME_MODELS)
-    )
-    purchases = F.col("bgnbd")
-    spend = F.when(F.col("passed") & purchases["objective"].isNotNull(), F.col("gamma_gamma"))
-    status = (
-        F.when(F.isnull("repeat_customers"), "no_repeat_customers")
-        .when(~F.col("passed"), "gate_failed")
-        .when(spend["objective"].isNull(), "not_converged")
-        .otherwise("fitted")
-    )
-    shops = gates.join(per_shop, "shop_id", "left").select(
-        "shop_id",
-        F.coalesce("repeat_customers", F.lit(0)).alias("repeat_customers"),
-        status.alias("status"),
-        *_fit_columns("bgnbd", purchases),
-        *_fit_columns("gamma_gamma", spend),
-    )
-    return write_table(shops, models_dir, "lifetime_models")
-
-
-def _fit_columns(model: str, fit: Column) -> list[Column]:
-    details = [fit[name].alias(f"{model}_{name}") for name in ("penalizer", "objective")]
-    return [fit["coefficients"].alias(model), *details]
-
-
-def shop_forecasts(summary: DataFrame, lifetime_models: DataFrame) -> DataFrame:
-    """The repeat customers of the modelled shops, with the forecasts of their own shop's models."""
-    equipped = lookup_join(repeat_customers(summary), lifetime_models.select(*SHOP, *LIFETIME_MODELS), SHOP)
-    purchases, spend = PurchaseModel(*_elements("bgnbd", 4)), SpendModel(*_elements("gamma_gamma", 3))
-    return with_forecasts(equipped, purchases, spend).drop(*LIFETIME_MODELS)
+from patronlens.models import LIFETIME_MODELS
+from patronlens.operators.customers import customer_measures, repeat_customers
+from patronlens.operators.forecasts import MASTER_COLUMNS
+from patronlens.operators.shops import SHOP, shop_lines
+from patronlens.plans import groups
 
 
 def shop_value_report(summary: DataFrame, lifetime_models: DataFrame) -> DataFrame:
     """Per modelled shop: how its fits went, and its repeat customers' mean purchases and value."""
-    averages = shop_forecasts(summary, lifetime_models).groupBy(*SHOP).agg(
+    averages = groups.with_group_forecasts(repeat_customers(summary), lifetime_models, SHOP).groupBy(*SHOP).agg(
         F.avg("pred_purchases_365d").alias("avg_purchases_365d"), F.avg("ltv_12m").alias("avg_ltv")
     )
     objectives = [f"{model}_objective" for model in LIFETIME_MODELS]
@@ -105,20 +23,7 @@ def shop_value_report(summary: DataFrame, lifetime_models: DataFrame) -> DataFra
 
 
 def refresh_shops(transactions: DataFrame, models_dir: str, output_dir: str, seed: int = SEED) -> DataFrame:
-    """Train all models of every shop, then write and return the table shop_customer_master.
-
-    As in the customer master of a single business, forecasts are published only where both models exist.
-    """
-
-    def segmented() -> DataFrame:
-        rfm = shop_rfm(transactions)
-        return with_shop_segments(rfm, train_shop_segments(rfm, models_dir, seed))
-
-    def valued() -> DataFrame:
-        summary = purchase_summary(shop_lines(transactions), SHOP)
-        complete = train_shop_lifetime_value(summary, models_dir).where(F.col("status") == "fitted")
-        return shop_forecasts(summary, complete).select(*SHOP, "customer_id", *FORECASTS)
-
-    customers, forecasts = concurrently(transactions.sparkSession, segmented, valued)
-    master = customers.join(forecasts, [*SHOP, "customer_id"], "left").select(*SHOP, *MASTER_COLUMNS)
-    return write_table(master, output_dir, "shop_customer_master")
+    """Train all models of every shop, then write and return the table shop_customer_master."""
+    customers = customer_measures(shop_lines(transactions), SHOP)
+    master = groups.score_groups(customers, groups.train_groups(customers, SHOP, models_dir, seed), SHOP)
+    return write_table(master.select(*SHOP, *MASTER_COLUMNS), output_dir, "shop_customer_master")

@@ -1,18 +1,18 @@
 """The analyst's study: profile, sales, segments, forecasts and retention, with a table behind every chart."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import concurrently, materialize, staged
 from patronlens.fitting.kmeans import SEED
 from patronlens.fitting.lifetime import coefficient_summary, fit_models, with_fallback
 from patronlens.fitting.segmentation import STUDY_KS, fit_segmentation
 from patronlens.operators import cohorts, customers, forecasts, insights, profiling, sales, segments
-from patronlens.operators.cleaning import clean_lines
+from patronlens.operators.cleaning import clean_lines, numbered_lines
 from patronlens.sources.csv_files import write_csv
-from patronlens.sources.schemas import DIMENSIONS, REQUIRED_COLUMNS
+from patronlens.sources.schemas import DIMENSIONS, REQUIRED_COLUMNS, present, with_dimensions
 
 CUSTOMER_COLUMNS = (
     "customer_id", *customers.RFM, *customers.ATTRIBUTES, "cluster", "rfm_segment",
@@ -29,24 +29,29 @@ def run_study(raw: DataFrame, output_dir: str, seed: int = SEED) -> dict[str, Da
     """Fit fresh models, write each table of the study as CSV below `output_dir`, and return them by name.
 
     All tables come from one cleaning and one set of models. Unlike training, the study tries up to eight
-    clusters and only reports the correlation of frequency and spend.
+    clusters and only reports the correlation of frequency and spend. Without a row_id, the order in which the rows
+    are stored tells what was recorded first.
     """
-
-    def write(tables: Tables) -> dict[str, DataFrame]:
-        def write_one(name: str) -> DataFrame:
-            return write_csv(tables[name](), output_dir, name)
-
-        return dict(zip(tables, concurrently(raw.sparkSession, *(partial(write_one, name) for name in tables))))
-
-    with staged(clean_lines(raw, ("row_id", *REQUIRED_COLUMNS, *DIMENSIONS))) as lines:
+    columns = (*REQUIRED_COLUMNS, *present(raw, DIMENSIONS))
+    ordered = clean_lines(raw, ("row_id", *columns)) if "row_id" in raw.columns else numbered_lines(raw, columns)
+    with staged(with_dimensions(ordered)) as lines:
         modelled, descriptive = concurrently(
             raw.sparkSession,
-            lambda: write(_model_tables(lines, seed)),
-            lambda: write(_descriptive_tables(raw, lines)),
+            lambda: write_tables(raw.sparkSession, _model_tables(lines, seed), output_dir),
+            lambda: write_tables(raw.sparkSession, _descriptive_tables(raw, lines), output_dir),
         )
     return descriptive | modelled
 
 
+def write_tables(spark: SparkSession, tables: Tables, output_dir: str, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Build and write `tables` side by side as CSV, and return them as written."""
+
+    def write_one(name: str) -> DataFrame:
+        return write_csv(tables[name](), output_dir, name, by)
+
+    return dict(zip(tables, concurrently(spark, *(partial(write_one, name) for name in tables))))
+
+
 def _descriptive_tables(raw: DataFrame, lines: DataFrame) -> Tables:
     # The sales charts only add up, so they share one small table of monthly totals.
     totals, counts = concurrently(

@@ -3,62 +3,72 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently
+from patronlens.execution import concurrently, materialize, small_frame
 from patronlens.fitting.kmeans import SEED
 from patronlens.fitting.lifetime import fit_models, with_fallback
 from patronlens.fitting.segmentation import fit_segmentation
-from patronlens.models import Models
+from patronlens.models import LIFETIME_MODELS, SEGMENT_MODELS, Models
 from patronlens.operators.customers import repeat_customers
-from patronlens.operators.forecasts import (
-    CORRELATION_LIMIT,
-    forecast_summary,
-    frequency_monetary_gate,
-    with_forecasts,
-)
+from patronlens.operators.forecasts import CORRELATION_LIMIT, LTV_THRESHOLDS, frequency_monetary_gate, with_forecasts
+from patronlens.operators.order_statistics import exact_quantiles
 from patronlens.operators.segments import segment_customers
 from patronlens.sources.model_store import ModelStore
+from patronlens.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+STAGES = ("ltv", "segments")
+
 
 class TrainingRun(NamedTuple):
     """A saved run. `metadata` holds best_k, customers_ltv, avg_ltv, median_ltv and top10_ltv."""
 
     run_id: int
+    trained_at: datetime
     models: Models
     metadata: dict
 
+    def tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Its rows of training_runs and model_params, without reading them back."""
+        params = [{"run_id": self.run_id, **row} for row in self.models.to_rows()]
+        return (
+            small_frame(spark, [self._asdict() | self.metadata], SCHEMAS["training_runs"]),
+            small_frame(spark, params, SCHEMAS["model_params"]),
+        )
+
 
 def train(customers: DataFrame, store: ModelStore, seed: int = SEED) -> TrainingRun:
     """Fit all four models to `customer_measures` and save them with the run's metadata."""
 
     def fit_and_describe_value() -> tuple[Models, dict]:
         models = _fit_lifetime_value(customers, CORRELATION_LIMIT)
-        figures = forecast_summary(with_forecasts(customers, models.bgnbd, models.gamma_gamma)).select(
-            F.col("customers_modelled").alias("customers_ltv"),
-            *(F.bround(name, 2).alias(name) for name in ("avg_ltv", "median_ltv", "top10_ltv")),
-        )
-        return models, figures.first().asDict()
+        return models, _value_figures(customers, models)
 
     segments, (value, figures) = concurrently(
         store.spark, lambda: fit_segmentation(customers, seed=seed).models, fit_and_describe_value
     )
     models = replace(value, scaler=segments.scaler, kmeans=segments.kmeans)
-    metadata = {"best_k": len(models.kmeans), **figures}
-    run_id = store.save(models, metadata)
+    metadata, now = {"best_k": len(models.kmeans), **figures}, datetime.now(UTC).replace(tzinfo=None)
+    run_id = store.save(models, {"trained_at": now, **metadata})
     log.info("Saved run %d in %s: %s", run_id, store.folder, metadata)
-    return TrainingRun(run_id, models, metadata)
+    return TrainingRun(run_id, now, models, metadata)
+
+
+def train_stage(stage: str, customers: DataFrame, store: ModelStore) -> None:
+    """Retrain one of the `STAGES` on `customer_measures`; the store keeps the other's models."""
+    {"ltv": train_lifetime_value, "segments": train_segments}[stage](customers, store)
 
 
 def train_segments(
     rfm: DataFrame, store: ModelStore, ks: Sequence[int] | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Fit and save only the scaler and the clusters; return the customers with cluster and rfm_segment."""
+    """Replace only the scaler and the clusters; return the customers with cluster and rfm_segment."""
     models = fit_segmentation(rfm, ks, seed).models
 
     def segment_and_report() -> DataFrame:
@@ -66,15 +76,15 @@ def train_segments(
         log.info("Segment sizes: %s", dict(sorted(segmented.groupBy("rfm_segment").count().collect())))
         return segmented
 
-    return concurrently(store.spark, segment_and_report, lambda: store.save(models))[0]
+    return concurrently(store.spark, segment_and_report, lambda: store.save_stage(models, SEGMENT_MODELS))[0]
 
 
 def train_lifetime_value(
     summary: DataFrame, store: ModelStore, correlation_limit: float = CORRELATION_LIMIT
 ) -> DataFrame:
-    """Fit and save only the purchase and spend models; return the repeat customers with their forecasts."""
+    """Replace only the purchase and spend models; return the repeat customers with their forecasts."""
     models = _fit_lifetime_value(summary, correlation_limit)
-    store.save(models)
+    store.save_stage(models, tuple(LIFETIME_MODELS))
     return with_forecasts(repeat_customers(summary), models.bgnbd, models.gamma_gamma)
 
 
@@ -88,3 +98,16 @@ def _fit_lifetime_value(summary: DataFrame, correlation_limit: float) -> Models:
         log.warning("Skipping lifetime value: no purchase model fits %d repeat customers.", gate.repeat_customers)
         return Models()
     return Models(**{fit.model: fit.coefficients for fit in fits if fit})
+
+
+def _value_figures(summary: DataFrame, models: Models) -> dict:
+    """The number of repeat customers, and the mean, median and top-tenth threshold of their value in cents."""
+    scored = with_forecasts(repeat_customers(summary), models.gamma_gamma and models.bgnbd, models.gamma_gamma, ())
+    values, names = materialize(scored.select("ltv_12m")), ("median_ltv", "top10_ltv")
+    (count, mean), thresholds = concurrently(
+        summary.sparkSession,
+        values.agg(F.count("*"), F.avg("ltv_12m")).first,
+        lambda: exact_quantiles(values, ["ltv_12m"], [LTV_THRESHOLDS[name] for name in names])["ltv_12m"],
+    )
+    amounts = dict(zip(("avg_ltv", *names), (mean, *thresholds)))
+    return {"customers_ltv": count} | {name: amount and round(amount, 2) for name, amount in amounts.items()}

@@ -6,7 +6,7 @@ Given the same `output_dir` again, a job resumes from the state that it keeps th
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import run_folder
-from patronlens.queries.inputs import raw_lines, saved_models
+from patronlens.queries.inputs import raw_lines
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.tables import read_stream, read_table, table_path
 from patronlens.streaming import customers
@@ -15,7 +15,7 @@ from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMas
 from patronlens.streaming.lines import CleanLines
 from patronlens.streaming.retraining import Retraining
 from patronlens.streaming.sales import ApproxKpis, MonthClose, SalesMaster
-from patronlens.streaming.uploads import UploadRefresh
+from patronlens.streaming.uploads import SourceRetraining, UploadRefresh
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str = "order_feed") -> DataFrame:
@@ -31,6 +31,13 @@ def refresh_on_upload(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def retrain_on_replaced_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain, evaluate and export a source whenever it uploads a newer usable file; one row per source."""
+    folder = output_dir or run_folder(spark, "sources")
+    job = SourceRetraining(spark, folder, f"{folder}/outputs")
+    return job.catch_up(_stream(spark, data_dir, "upload_files")).drop("uploaded_at", "outputs")
+
+
 def retrain_on_new_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain and rewrite all outputs when new order lines arrive; returns a description of the last run."""
     folder = output_dir or run_folder(spark, "retraining")
@@ -86,7 +93,7 @@ def stream_approx_kpis(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_customer_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every customer's segment and forecasts current between trainings."""
     folder = output_dir or run_folder(spark, "scores")
-    job = customers.CustomerScores(spark, folder, raw_lines(spark, data_dir), saved_models(spark, data_dir))
+    job = customers.CustomerScores(spark, folder, raw_lines(spark, data_dir), ModelStore(spark, data_dir))
     return job.catch_up(_stream(spark, data_dir))
 
 

@@ -1,21 +1,28 @@
 """Training, evaluation, export and the study, each returning what it wrote."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import run_folder, small_frame
+from patronlens.execution import materialize, run_folder, small_frame
 from patronlens.operators import customers, validation
 from patronlens.operators.cleaning import clean_lines, valid_lines
+from patronlens.operators.forecasts import FORECASTS
 from patronlens.operators.sales import headline_stats, kpi_summary, sales_master
 from patronlens.plans import export, train
+from patronlens.plans.backfill import backfill_customer_master
 from patronlens.plans.evaluate import evaluate
-from patronlens.plans.refresh import refresh
+from patronlens.plans.file_study import study_files
+from patronlens.plans.load import loaded
+from patronlens.plans.refresh import read_refresh_log, refresh
 from patronlens.plans.study import run_study
 from patronlens.queries.cohorts import cohort_counts
-from patronlens.queries.inputs import lines, raw_lines
+from patronlens.queries.inputs import lines, raw_lines, saved_segment_models
 from patronlens.queries.lifetime import purchase_summary
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.schemas import reporting_columns, with_dimensions
+from patronlens.sources.tables import read_table
 
 
 def _new_store(spark: SparkSession, output_dir: str | None) -> ModelStore:
@@ -29,9 +36,18 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return export.with_all_master_columns(outcome.tables["customer_master"])
 
 
+def refresh_run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the refresh and return the row that it adds to its log: what it loaded, dropped and trained."""
+    folder = output_dir or run_folder(spark, "refresh")
+    full_refresh(spark, data_dir, folder)
+    latest = read_refresh_log(spark, folder).orderBy(F.desc("started_at")).limit(1)
+    return latest.drop("started_at", "seconds", "error", "run_id", "dropped_overlong")
+
+
 def train_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save all four models; returns their numbers and the run's metadata."""
-    run = train.train(customers.customer_measures(lines(spark, data_dir)), _new_store(spark, output_dir))
+    with loaded(raw_lines(spark, data_dir)) as load:
+        run = train.train(load.customers, _new_store(spark, output_dir))
     metadata = [{"model": "metadata", "param": name, "idx": 0, "value": value} for name, value in run.metadata.items()]
     return small_frame(spark, run.models.to_rows() + metadata, "model string, param string, idx int, value double")
 
@@ -47,6 +63,23 @@ def train_ltv_models(spark: SparkSession, data_dir: str, output_dir: str | None
     return scored.drop("exp_order_value")
 
 
+def retrain_by_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the saved models, retrain lifetime value and then the segments; returns the master after each stage."""
+    folder = output_dir or run_folder(spark, "stages")
+    store = ModelStore(spark, f"{folder}/models")
+    store.save(saved_segment_models(spark, data_dir))
+    measures = customers.customer_measures(lines(spark, data_dir))
+
+    def retrained(stage: str) -> DataFrame:
+        train.train_stage(stage, measures, store)
+        written = export.write_customer_master(measures, export.load_scoring_models(store), folder)
+        master = export.with_all_master_columns(written).withColumn("stage", F.lit(stage))
+        # The next stage replaces the file.
+        return materialize(master.select("stage", "customer_id", "cluster", "rfm_segment", *FORECASTS))
+
+    return reduce(DataFrame.union, map(retrained, train.STAGES))
+
+
 def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the latest saved run against the order data and write the model report."""
     folder = output_dir or run_folder(spark, "report")
@@ -80,6 +113,12 @@ def export_customer_master(spark: SparkSession, data_dir: str, output_dir: str |
     return export.with_all_master_columns(written)
 
 
+def customer_master_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The customer master as of every past training, from its own models and the orders dated before it."""
+    folder = output_dir or run_folder(spark, "backfill")
+    return backfill_customer_master(lines(spark, data_dir), ModelStore(spark, data_dir), folder)
+
+
 def export_sales_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly sales, orders, customers and profit by category, region and market segment."""
     raw = raw_lines(spark, data_dir)
@@ -105,3 +144,9 @@ def export_cohort_retention(spark: SparkSession, data_dir: str, output_dir: str
 def customer_analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole study and write the table behind each of its charts; returns its customer table."""
     return run_study(raw_lines(spark, data_dir), output_dir or run_folder(spark, "study"))["customers"]
+
+
+def study_uploaded_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the study on every usable uploaded file by itself; returns the customer table of all of them."""
+    files = read_table(spark, data_dir, "upload_files")
+    return study_files(files, output_dir or run_folder(spark, "study"))["customers"]

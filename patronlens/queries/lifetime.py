@@ -28,7 +28,8 @@ def frequency_monetary_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_save(spark: SparkSession, data_dir: str, model: str, output_dir: str | None) -> DataFrame:
     (fit,) = lifetime.fit_models(purchase_summary(spark, data_dir), lifetime.with_fallback(model))
-    ModelStore(spark, output_dir or run_folder(spark, model)).save(Models(**{model: fit and fit.coefficients}))
+    store = ModelStore(spark, output_dir or run_folder(spark, model))
+    store.save_stage(Models(**{model: fit and fit.coefficients}), [model])
     coefficients = ", ".join(f"{name} double" for name in LIFETIME_MODELS[model]._fields)
     rows = [fit._asdict() | fit.coefficients._asdict()] if fit else []
     return small_frame(spark, rows, f"customers long, penalizer double, {coefficients}, objective double")

@@ -7,6 +7,7 @@ from patronlens.operators import cleaning, profiling, uploads
 from patronlens.plans import load
 from patronlens.queries.inputs import lines, raw_lines
 from patronlens.sources.tables import read_table
+from patronlens.sources.uploads import split_records
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a refresh can use each uploaded file, and how many of its records loading would keep."""
-    records = uploads.distinct_records(read_table(spark, data_dir, "upload_files"))
+    records = uploads.distinct_records(split_records(read_table(spark, data_dir, "upload_files")))
     return uploads.validate_uploads(records).drop("uploaded_at")
 
 

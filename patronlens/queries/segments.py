@@ -8,7 +8,7 @@ from patronlens.execution import run_folder
 from patronlens.fitting import kmeans
 from patronlens.fitting.segmentation import STUDY_KS, sweep_clusters
 from patronlens.fitting.silhouette import mean_silhouette
-from patronlens.models import FEATURES, Models
+from patronlens.models import FEATURES
 from patronlens.operators import customers, profiling, segments
 from patronlens.queries.inputs import lines, saved_segment_models
 from patronlens.sources.model_store import ModelStore
@@ -34,7 +34,7 @@ def rfm_scaled_features(spark: SparkSession, data_dir: str, output_dir: str | No
     """The standardised features on which customers are clustered; the fitted scaler is saved."""
     rfm = customer_rfm(spark, data_dir)
     scaler = segments.fit_scaler(rfm)
-    ModelStore(spark, output_dir or run_folder(spark, "scaler")).save(Models(scaler=scaler))
+    ModelStore(spark, output_dir or run_folder(spark, "scaler")).save_scaler(scaler)
     return segments.with_scaled_features(rfm, scaler).select("customer_id", *FEATURES)
 
 

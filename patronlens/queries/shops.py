@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.execution import run_folder
 from patronlens.operators import cohorts, customers, shops
+from patronlens.plans import groups
 from patronlens.plans import shops as shop_jobs
 from patronlens.sources.tables import read_table
 
@@ -31,14 +32,14 @@ def shop_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and apply a separate segmentation for every shop."""
     rfm = shop_rfm(spark, data_dir)
-    models = shop_jobs.train_shop_segments(rfm, output_dir or run_folder(spark, "shops"))
-    return shop_jobs.with_shop_segments(rfm, models).drop(*customers.RFM)
+    models = groups.train_group_segments(rfm, shops.SHOP, output_dir or run_folder(spark, "shops"))
+    return groups.with_group_segments(rfm, models, shops.SHOP).drop(*customers.RFM)
 
 
 def shop_ltv_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save separate purchase and spend models for every shop, and report its mean forecasts."""
     summary = customers.purchase_summary(shops.shop_lines(_transactions(spark, data_dir)), shops.SHOP)
-    models = shop_jobs.train_shop_lifetime_value(summary, output_dir or run_folder(spark, "shops"))
+    models = groups.train_group_lifetime_value(summary, shops.SHOP, output_dir or run_folder(spark, "shops"))
     return shop_jobs.shop_value_report(summary, models)
 
 

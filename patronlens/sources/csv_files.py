@@ -1,41 +1,66 @@
 """CSV in and out: the Latin-1 order export, and the UTF-8 result tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.sources.schemas import CSV_HEADERS
+from patronlens.errors import InputError
+from patronlens.execution import run_folder, shuffle_width, write_table
+from patronlens.functions.fingerprint import named
+from patronlens.sources.csv_records import read_blocks, record_chunks, records_of
+from patronlens.sources.schemas import CSV_HEADERS, OVERLONG_RECORD
 
 log = logging.getLogger(__name__)
 
-EXPORT_ENCODING = "ISO-8859-1"
-
 # Quotes are doubled rather than escaped with a backslash, and outer spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_order_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_order_export(spark: SparkSession, path: str) -> DataFrame:
     """An order export as text columns with our names; columns we do not know keep theirs.
 
-    All files at `path` must share one header; `sources.uploads` reads files that differ. Spark cannot split a
-    file whose fields may hold line breaks, so pass `multi_line=False` for a huge file that has none.
+    All files at `path` must share one header; `sources.uploads` reads files that differ. They are parsed once, into
+    a table in the shared folder. A short record is padded with nulls. In one with too many fields no field can be
+    trusted, so all are null and the record is kept in `OVERLONG_RECORD`, a column that is there only if needed.
     """
-    options = {**_DIALECT, "encoding": EXPORT_ENCODING, "multiLine": multi_line, "enforceSchema": False}
-    export = spark.read.options(**options).csv(str(path))
-    return export.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
+    blocks = read_blocks(spark, str(path)).select(F.col("file_name").alias("file_id"), "position", "content")
+    with record_chunks(blocks) as chunks:
+        headers = [row.header for row in chunks.where("position = 0").select("header").distinct().take(2)]
+        if len(headers) > 1:
+            raise InputError(f"The files at {path} differ in their headers, such as {headers[0]} and {headers[1]}.")
+        names = _column_names(headers[0] if headers else [])
+        fits = F.size("fields") <= len(names)
+        texts = [F.when(fits, F.nullif(F.get("fields", at), F.lit(""))).alias(name) for at, name in enumerate(names)]
+        # Ranges keep the stored rows in file order, and share out even a compressed file.
+        ordered = chunks.drop("header").repartitionByRange(shuffle_width(spark), "file_id", "position")
+        records = records_of(ordered.sortWithinPartitions("file_id", "position")).where("position > 0")
+        rows = records.select(*texts, F.when(~fits, F.col("record")).alias(OVERLONG_RECORD))
+        export = write_table(rows, run_folder(spark, "export"), "records")
+    return export.drop(OVERLONG_RECORD) if export.dropna(subset=OVERLONG_RECORD).isEmpty() else export
+
+
+def _column_names(header: list[str]) -> list[str]:
+    """Our name for each header field; one that is blank or was there before gets its place appended."""
+    ours, names = {theirs: name for name, theirs in CSV_HEADERS.items()}, []
+    for place, field in enumerate(header):
+        name = ours.get(field, field)
+        names.append(name if name and name.lower() not in map(str.lower, names) else f"{name}_{place}")
+    return names
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_csv(frame: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the CSV table `name` in `folder`, and nothing else there; return it as written.
 
     Every part file has a header. A null is an empty field, empty text is a pair of quotes, and a list is JSON.
+    With `by`, every group has a subfolder of its own.
     """
     path = f"{folder}/{name}"
     lists = {column: F.to_json(column) for column, data_type in frame.dtypes if data_type.startswith("array")}
     frame = frame.withColumns(lists) if lists else frame
-    frame.write.options(**_DIALECT, lineSep="\n").mode("overwrite").csv(path)
+    frame.write.options(**_DIALECT, lineSep="\n").mode("overwrite").partitionBy(*by).csv(path)
     log.info("Wrote %s.", path)
     # With the default null marker, the reader would take quoted empty text for null too.
     reader = frame.sparkSession.read.options(**_DIALECT, lineSep="\n", multiLine=True, nullValue="\0null\0")
-    return reader.schema(frame.schema).csv(path)
+    return reader.schema(frame.schema).csv(path).select([named(column) for column in frame.columns])

@@ -1,17 +1,20 @@
 """Saved models: a parameter table and a table of training runs, both only ever appended to.
 
 Readers take every model from one run, so a fit that was skipped is never filled in by an older one, while
-the earlier runs stay available for comparison.
+the earlier runs stay available for comparison. A stage that is trained alone copies the other models into its run.
 """
 
-from collections.abc import Mapping
-from datetime import UTC, datetime
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import small_frame
-from patronlens.models import Models
+from patronlens.models import Models, Scaler
 from patronlens.sources.folders import Folder
 from patronlens.sources.schemas import SCHEMAS
 from patronlens.sources.tables import read_table, table_path
@@ -32,8 +35,12 @@ class ModelStore:
 
     def load(self) -> Models:
         """The models of the latest run in the parameter table; none in an empty store."""
-        latest = self._numbers_per_run().orderBy(F.desc("run_id")).first()
-        return Models.from_rows(latest.numbers if latest else [])
+        return self.latest_run()[1]
+
+    def latest_run(self) -> tuple[int | None, Models]:
+        """The id of the run that `load` reads, and its models."""
+        run_id, numbers = self._numbers_per_run().orderBy(F.desc("run_id")).first() or (None, [])
+        return run_id, Models.from_rows(numbers)
 
     def load_previous(self) -> Models | None:
         """The models of the last run before the latest that can segment customers, if there is one."""
@@ -43,21 +50,46 @@ class ModelStore:
         previous = earlier.orderBy(F.desc("run_id")).first()
         return Models.from_rows(previous.numbers) if previous else None
 
+    def all_runs(self) -> list[tuple[int, date, Models]]:
+        """The id, the day and the models of every complete training, oldest first."""
+        days = self.runs().select("run_id", F.col("trained_at").cast("date"))
+        runs = sorted(days.join(self._numbers_per_run(), "run_id", "left").collect(), key=lambda run: run.run_id)
+        return [(run_id, day, Models.from_rows(numbers or [])) for run_id, day, numbers in runs]
+
     def save(self, models: Models, metadata: Mapping | None = None) -> int:
-        """Save `models` as a new run and return its id. A complete training also passes its `metadata`."""
-        latest_id = self.params().agg(F.max("run_id")).first()[0] if self._has("model_params") else None
+        """Save `models` as a new run and return its id. A complete training also passes its row of `metadata`."""
+        ids = [self._read(table).select("run_id") for table in ("model_params", "training_runs") if self._has(table)]
+        latest_id = reduce(DataFrame.union, ids).agg(F.max("run_id")).first()[0] if ids else None
         run_id = (latest_id or 0) + 1
-        now = datetime.now(UTC)
         # The time stamp gives even a run that fitted nothing a row, which hides the models before it.
-        stamp = {"model": "run", "param": "saved_at", "idx": 0, "value": now.timestamp()}
+        stamp = {"model": "run", "param": "saved_at", "idx": 0, "value": time.time()}
         self._append("model_params", [{"run_id": run_id, **row} for row in (stamp, *models.to_rows())])
         if metadata is not None:
-            self._append("training_runs", [{"run_id": run_id, "trained_at": now.replace(tzinfo=None), **metadata}])
+            self._append("training_runs", [{"run_id": run_id, **metadata}])
         return run_id
 
+    def save_stage(self, models: Models, names: Sequence[str]) -> int:
+        """Save a run with the `names` of `models`, even those that are None, and the latest run's other models."""
+        if ("scaler" in names) != ("kmeans" in names):
+            raise ValueError("Centroids only fit their own scaler, so the two are replaced together.")
+        kept = self.load() if self._has("model_params") else Models()
+        return self.save(replace(kept, **{name: getattr(models, name) for name in names}))
+
+    def save_scaler(self, scaler: Scaler) -> None:
+        """Keep a scaler that has no centroids apart from the runs, where it would meet those of another."""
+        self._lone_scalers().save(Models(scaler=scaler))
+
+    def load_scaler(self) -> Scaler:
+        """The scaler that `save_scaler` saved last."""
+        return self._lone_scalers().load().require("scaler").scaler
+
+    def _lone_scalers(self) -> "ModelStore":
+        return ModelStore(self.spark, f"{self.folder}/feature_scalers")
+
     def _numbers_per_run(self) -> DataFrame:
         number = F.struct("model", "param", "idx", "value")
-        return self.params().groupBy("run_id").agg(F.collect_list(number).alias("numbers"))
+        # A run is a few dozen numbers, so one task reads them all and nothing is shuffled.
+        return self.params().coalesce(1).groupBy("run_id").agg(F.collect_list(number).alias("numbers"))
 
     def _has(self, table: str) -> bool:
         return Folder(self.spark, table_path(self.folder, table)).exists()

@@ -36,6 +36,11 @@ REQUIRED_COLUMNS = ("customer_id", "order_date", "order_id", "sales")
 DATE_COLUMNS = ("order_date", "ship_date")
 DIMENSIONS = ("category", "region", "market_segment")
 
+# Added to raw lines only if some row needs them: a CSV record with too many fields, and, as JSON, the values that
+# the declared types cannot hold. They keep such rows whole, and different rows apart.
+OVERLONG_RECORD = "overlong_record"
+UNTYPED_VALUES = "untyped_values"
+
 _LINE = ", ".join(f"{name} {data_type}" for name, data_type in LINE_TYPES.items())
 SCHEMAS = {
     "order_lines": _LINE,

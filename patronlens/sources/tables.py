@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from patronlens.sources.csv_files import read_order_export
 from patronlens.sources.folders import Folder
-from patronlens.sources.schemas import DATE_COLUMNS, LINE_TYPES, SCHEMAS, present, require_columns
+from patronlens.sources.schemas import DATE_COLUMNS, LINE_TYPES, SCHEMAS, UNTYPED_VALUES, present, require_columns
 
-# csv-lines promises that no field holds a line break, which lets Spark split a large file.
-FILE_FORMATS = ("parquet", "csv", "csv-lines")
+FILE_FORMATS = ("parquet", "csv")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -42,25 +41,36 @@ def read_order_lines(
 
     Only the four required columns must be there, so the names are taken from the data; reading with the whole
     declared schema would turn an absent column into silent nulls. Dates and sales stay as stored, whether
-    text or typed, because cleaning reads them.
+    text or typed, because cleaning reads them. A value that its type cannot hold becomes null there and is
+    kept in `UNTYPED_VALUES`.
 
     file_format: one of `FILE_FORMATS`; without it, a path ending in .csv is an export.
     columns: maps the source's own column names to ours.
     date_format: a Spark pattern for dates written in another way, such as 'd.M.yyyy H:mm'.
     """
     file_format = file_format or ("csv" if str(path).lower().endswith((".csv", ".csv.gz")) else "parquet")
-    if file_format == "parquet":
-        raw = spark.read.parquet(str(path))
-    else:
-        raw = read_order_export(spark, path, multi_line=file_format != "csv-lines")
+    raw = spark.read.parquet(str(path)) if file_format == "parquet" else read_order_export(spark, path)
     raw = require_columns(raw.withColumnsRenamed(columns) if columns else raw)
     if date_format:
         raw = _with_iso_dates(raw, date_format)
+    return _with_declared_types(raw)
+
+
+def _with_declared_types(raw: DataFrame) -> DataFrame:
+    def typed(name: str) -> Column:
+        if LINE_TYPES[name] not in ("int", "bigint"):
+            return F.col(name).try_cast(LINE_TYPES[name])
+        # 2.0 is a whole number, but 2.5 must not be cut down to one.
+        return F.regexp_replace(F.col(name).cast("string"), r"\.0* *\z", "").try_cast(LINE_TYPES[name])
+
     casts = {
-        name: F.col(name).try_cast(LINE_TYPES[name])
+        name: typed(name)
         for name, stored in raw.dtypes
         if name not in (*DATE_COLUMNS, "sales") and LINE_TYPES.get(name, stored) != stored
     }
+    lost = [F.when(casts[name].isNull(), F.col(name)).alias(name) for name in casts if LINE_TYPES[name] != "string"]
+    if lost and not raw.select(lost).dropna("all").isEmpty():
+        casts[UNTYPED_VALUES] = F.nullif(F.to_json(F.struct(lost), {"ignoreNullFields": "true"}), F.lit("{}"))
     return raw.withColumns(casts) if casts else raw
 
 

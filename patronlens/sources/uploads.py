@@ -1,102 +1,76 @@
 """Uploaded CSV files, each with a header of its own.
 
 Spark's CSV reader needs one layout for all files and a path to read from. Uploads differ in the order and
-number of their columns and may sit in a table as bytes, so they are cut up with Spark's regular expressions.
-Commas separate fields, LF or CRLF ends a record, and quoted fields may hold both as well as doubled quotes.
+number of their columns and may sit in a table as bytes, so they are cut up by `csv_records`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import computed_once, shuffle_width, small_frame
-from patronlens.sources.csv_files import EXPORT_ENCODING
+from patronlens.execution import materialize, small_frame
+from patronlens.operators.joins import lookup_join
+from patronlens.sources.csv_records import read_blocks, record_chunks, records_of
 from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 
 FILE_COLUMNS = ("file_id", "source_id", "uploaded_at")
 
-# All repeats are possessive, so matching takes linear time and no stack, however long a field is. A stray or
-# unclosed quote is read as an ordinary character.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:(?:\r?\n)++|\z)"
-_LEADING_EMPTY_LINES = r"\A(?:\r?\n)++"
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
-_RECORDS_PER_BLOCK = 500
 
+def list_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The `FILE_COLUMNS`, file_name and modified of the CSV files below `path`, without reading them.
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files below `path` in the layout of the upload_files table; each folder is one source.
-
-    Like a cell of that table, a file can be 2 GB at most. Larger exports go through `read_order_export`.
+    Each folder is one source. A file gets a new file_id whenever it is replaced; one without bytes has no time.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    files = reader.load(str(path))
-
-    def file_name(uri: str) -> Column:
-        return F.regexp_replace(uri, ":///", ":/").alias("file_name")
-
+    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(str(path))
+    facts = files.select("_metadata.file_path", "modificationTime", "length")
+    filled = _identified(facts.toDF("file_name", "modified", "size"))
     # Spark lists files without bytes but gives them no row, and they must be reported too.
-    listed = small_frame(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string").select(file_name("uri"))
-    filled = files.select(file_name("_metadata.file_path"), "modificationTime", "content")
-    empty = listed.join(filled, "file_name", "anti").withColumn("content", F.lit(b""))
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.xxhash64(F.regexp_replace("file_name", "/[^/]*$", "")).alias("source_id"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("uploaded_at"),
-        "file_name",
-        "content",
-    )
+    names = small_frame(spark, [{"file_name": uri} for uri in files.inputFiles()], "file_name string")
+    listed = _identified(names.withColumns({"modified": F.lit(None).cast("timestamp"), "size": F.lit(0)}))
+    return filled.unionByName(listed.join(filled, "file_name", "anti"))
 
 
-def _written_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+def read_upload_folder(spark: SparkSession, path: str, listed: DataFrame | None = None) -> DataFrame:
+    """The CSV files below `path`, or those `listed`, like rows of upload_files; a large file has a row per block.
 
+    Files older than all that are listed are not opened.
+    """
+    listed = materialize(list_upload_folder(spark, path) if listed is None else listed)
+    oldest = listed.agg(F.unix_micros(F.min("modified"))).first()[0]
+    blocks = _identified(read_blocks(spark, str(path), F.timestamp_micros(F.lit(oldest).cast("long")), **_CSV_FILES))
+    empty = listed.where(F.isnull("modified")).withColumns({"position": F.lit(0).cast("long"), "content": F.lit(b"")})
+    wanted = lookup_join(blocks, listed.select("file_id"), ["file_id"], "semi")
+    return wanted.unionByName(empty).select(*FILE_COLUMNS, "file_name", "position", "content")
 
-def _fields(record: Column) -> Column:
-    """The unquoted fields of a record."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(_written_fields(record), unquoted)
+def _identified(files: DataFrame) -> DataFrame:
+    name = F.regexp_replace("file_name", ":///", ":/")
+    return files.withColumns({
+        "file_id": F.xxhash64(name, "modified", "size"),
+        "source_id": F.xxhash64(F.regexp_replace(name, "/[^/]*$", "")),
+        "uploaded_at": F.convert_timezone(None, F.lit("UTC"), "modified"),
+        "file_name": name,
+    }).drop("size")
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of every file, beside the file's `FILE_COLUMNS` and what its header says.
+    """The materialized `records_of` every file, beside its `FILE_COLUMNS` and what its header says.
 
-    record_number: 0 for the header, which even a file without bytes has a row for, then from 1.
-    record: the record as written.
     positions: for each of our columns, where the header has it; see `field_position`.
     width: the number of fields in the header, 0 if there is none.
     missing_columns: the required headers that the file lacks, joined by commas, or null.
-
-    Only finding the ends of records is left to the task that holds a file. The records are then dealt out in
-    blocks, so the rest of the work on a very large file is shared.
     """
-    text = F.regexp_replace(F.decode("content", EXPORT_ENCODING), _LEADING_EMPTY_LINES, "")
-    first = F.col("records")[0]
-    headed = (
-        files.select(*FILE_COLUMNS, F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
-        .withColumn("header", F.when(first != "", _fields(first)).otherwise(F.array()))
-    )
+    position = F.col("position") if "position" in files.columns else F.lit(0).cast("long").alias("position")
     absent = F.array_except(F.lit([CSV_HEADERS[name] for name in REQUIRED_COLUMNS]), "header")
     positions = F.transform(F.lit(list(CSV_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
-    described = headed.select(
-        *FILE_COLUMNS, "records",
-        F.size("header").alias("width"),
-        F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
-        positions.cast("array<int>").alias("positions"),
-    )
-    records = described.select("*", F.posexplode_outer("records").alias("record_number", "record")).drop("records")
-    number = F.col("record_number")
-    return records.where((number == 0) | (F.col("record") != "")).repartition(
-        shuffle_width(files.sparkSession), "file_id", F.floor(number / _RECORDS_PER_BLOCK)
-    )
-
-
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add each record's unquoted `fields`."""
-    return computed_once(records, fields=_fields(F.col("record")))
+    with record_chunks(files.select(*FILE_COLUMNS, position, "content"), spread=True) as chunks:
+        return materialize(records_of(chunks.select(
+            *FILE_COLUMNS, "position", "text",
+            F.size("header").alias("width"),
+            F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
+            positions.cast("array<int>").alias("positions"),
+        )))
 
 
 def field_position(name: str) -> Column:
@@ -109,31 +83,30 @@ def field_text(name: str) -> Column:
     return F.nullif(F.get("fields", field_position(name)), F.lit(""))
 
 
+def is_header() -> Column:
+    return F.col("position") == 0
+
+
 def has_extra_fields() -> Column:
-    return (F.col("record_number") > 0) & (F.size("fields") > F.col("width"))
+    return ~is_header() & (F.size("fields") > F.col("width"))
 
 
 def is_loadable() -> Column:
     """Whether a row of `split_records` is a data record that fits the header of a usable file."""
-    return (F.col("record_number") > 0) & F.isnull("missing_columns") & ~has_extra_fields()
+    return ~is_header() & F.isnull("missing_columns") & ~has_extra_fields()
 
 
 def ingested_lines(records: DataFrame) -> DataFrame:
     """The loadable records as raw order lines with their file_id; all twenty columns are text as written."""
-    texts = [field_text(name).alias(name) for name in CSV_HEADERS]
-    return with_fields(records).where(is_loadable()).select("file_id", *texts)
+    return records.where(is_loadable()).select("file_id", *(field_text(name).alias(name) for name in CSV_HEADERS))
 
 
 def rejections(records: DataFrame) -> DataFrame:
-    """What is not ingested and why: a file, shown by its header as record 0, or a single record."""
-    is_header = F.col("record_number") == 0
+    """What is not ingested and why: a file, shown by its header at position 0, or a single record."""
     reason = (
         F.when(F.col("width") == 0, "empty")
-        .when(F.isnotnull("missing_columns"), F.when(is_header, "missing_columns"))
+        .when(F.isnotnull("missing_columns"), F.when(is_header(), "missing_columns"))
         .when(has_extra_fields(), "too_many_fields")
     )
-    # Only a record with enough commas can have too many fields, so the others are not cut up at all.
-    commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
-    counted = computed_once(records, fields=F.when(commas >= F.col("width"), _written_fields(F.col("record"))))
-    rejected = counted.select(*FILE_COLUMNS, "record_number", "record", reason.alias("reason"), "missing_columns")
+    rejected = records.select(*FILE_COLUMNS, "position", "record", reason.alias("reason"), "missing_columns")
     return rejected.where(F.isnotnull("reason"))

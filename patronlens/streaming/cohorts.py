@@ -1,16 +1,47 @@
 """Cohort activity counts that follow the order feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.functions import calendar
+from patronlens.execution import materialize
 from patronlens.operators.cleaning import valid_lines
-from patronlens.operators.cohorts import CELL, cohort_cells, with_cohort_size
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.cohorts import CELL, active_months, cohort_cells, with_cohort_size
+from patronlens.operators.joins import lookup_join, row_bytes
 from patronlens.streaming.job import HISTORY_BATCH, StreamingJob
 from patronlens.streaming.sales import add_up
-from patronlens.streaming.sightings import Sighting, SightingLog
-from patronlens.streaming.stores import SnapshotTable
+from patronlens.streaming.stores import CompactedLog, SnapshotTable
+
+_CUSTOMER_BUCKETS = 1024
+
+
+class ActiveMonths(CompactedLog):
+    """A row for a customer whenever they gain an active month: all their `months`, and those `before`.
+
+    Rows are laid out by a hash `bucket` of the customer, so a small batch skips most files. Merging batches leaves
+    one row per customer.
+    """
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return _newest(rows.repartition("bucket")).sortWithinPartitions("bucket")
+
+    def record(self, batch: int, lines: DataFrame) -> DataFrame:
+        """Store and return the customers to whom valid `lines` add a month."""
+
+        def gained() -> DataFrame:
+            bucket = F.pmod(F.xxhash64("customer_id"), F.lit(_CUSTOMER_BUCKETS)).alias("bucket")
+            seen, known = active_months(lines).select(bucket, "customer_id", "months"), self.rows(before=batch)
+            if known is None:
+                return seen.withColumn("before", F.array().cast("array<int>"))
+            seen = materialize(seen)
+            buckets, size = seen.agg(F.collect_set("bucket"), F.sum(row_bytes(seen.select("customer_id")))).first()
+            nearby = known.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            stored = _newest(lookup_join(nearby, seen.select("customer_id"), ["customer_id"], "semi", size or 0))
+            both = seen.join(stored.select("customer_id", F.col("months").alias("before")), "customer_id", "left")
+            before = F.coalesce("before", F.array())
+            merged = both.withColumns({"months": F.array_union(before, "months"), "before": before})
+            return merged.where(F.size("months") > F.size("before"))
+
+        return self.append(batch, gained)
 
 
 class CohortCounts(StreamingJob):
@@ -23,7 +54,7 @@ class CohortCounts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
         self.history = history
-        self.seen = SightingLog(spark, f"{folder}/seen")
+        self.months = ActiveMonths(spark, f"{folder}/active_months")
         self.table = SnapshotTable(spark, f"{folder}/cohort_counts")
 
     def prepare(self) -> None:
@@ -31,28 +62,26 @@ class CohortCounts(StreamingJob):
             self.process(HISTORY_BATCH, self.history)
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        lines = valid_lines(rows).withColumn("month", calendar.month_serial(F.col("order_date")))
-        active_month = ("customer_id", "month")
-        sighting = Sighting("month", active_month, active_month, F.col("month"))
-        gained = self.seen.record(batch, lines, [sighting]).select(*active_month, F.lit(False).alias("was_known"))
+        gained = self.months.record(batch, valid_lines(rows))
 
         def updated() -> DataFrame:
-            months, earlier = gained, self.seen.rows(before=batch)
-            if earlier is not None:
-                known = lookup_join(earlier, gained.select("customer_id"), ["customer_id"], "semi")
-                months = gained.unionByName(known.select(*active_month, F.lit(True).alias("was_known")))
-            cells = add_up(self.table.latest(before=batch), _moves(months), CELL)
+            cells = add_up(self.table.latest(before=batch), _moves(gained), CELL)
             return with_cohort_size(cells.where(F.col("active_customers") > 0))
 
         self.table.commit(batch, updated)
 
 
-def _moves(months: DataFrame) -> DataFrame:
-    """-1 for each cell that the affected customers were in, and +1 for each that they are in now."""
-    before = F.collect_list(F.when(F.col("was_known"), F.col("month")))
-    versions = F.array(
-        F.struct(before.alias("months"), F.lit(-1).cast("long").alias("active_customers")),
-        F.struct(F.collect_list("month").alias("months"), F.lit(1).cast("long").alias("active_customers")),
-    )
-    customers = months.groupBy("customer_id").agg(versions.alias("versions")).select(F.inline("versions"))
-    return cohort_cells(customers).select(*CELL, "active_customers")
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each customer's row with the most months."""
+    newest = F.max_by(F.struct("months", "before"), F.size("months")).alias("newest")
+    return rows.groupBy("bucket", "customer_id").agg(newest).select("bucket", "customer_id", "newest.*")
+
+
+def _moves(gained: DataFrame) -> DataFrame:
+    """-1 for each cell that the customers were in, and +1 for each that they are in now."""
+
+    def version(months: str, sign: int) -> Column:
+        return F.struct(F.col(months).alias("months"), F.lit(sign).cast("long").alias("active_customers"))
+
+    versions = gained.select(F.inline(F.array(version("before", -1), version("months", 1))))
+    return cohort_cells(versions).select(*CELL, "active_customers")

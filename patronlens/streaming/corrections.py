@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.execution import concurrently, materialize
-from patronlens.operators.cleaning import count_copies, valid_lines
-from patronlens.operators.joins import lookup_join
-from patronlens.operators.sales import MASTER_KEYS, sales_master, with_master_keys
-from patronlens.sources.schemas import LINE_TYPES, reporting_columns
+from patronlens.functions import calendar
+from patronlens.operators.cleaning import count_copies, is_valid, typed_lines, valid_lines
+from patronlens.operators.joins import lookup_join, row_bytes
+from patronlens.operators.sales import MASTER_KEYS, sales_master
+from patronlens.sources.schemas import DIMENSIONS, LINE_TYPES, REQUIRED_COLUMNS
 from patronlens.streaming.job import HISTORY_BATCH, as_order_lines
-from patronlens.streaming.stores import AppendTable, BatchFolders, SnapshotTable
+from patronlens.streaming.stores import PartitionedTable, SnapshotTable
 
 _VERSION = {"corrected_at": "timestamp_ntz", "correction_id": "bigint"}
 _ROWS_PER_RANGE = 16_000_000
 _FEWEST_RANGES = 8
+_MASTER_INPUTS = ("row_id", *REQUIRED_COLUMNS, *DIMENSIONS, "profit")
+# The month of a corrected line that no longer counts in the master, and is stored only for its version.
+_NO_MONTH = -1
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -26,49 +30,49 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return materialize(corrections.groupBy("row_id").agg(latest).select("line.*"))
 
 
-class CorrectedHistory(BatchFolders):
+class CorrectedHistory:
     """The order history with its corrections, stored in ranges of row_id.
 
-    A batch of corrections rewrites only the ranges that it touches, which are mostly the recent ones. The
-    table is the newest version of every range.
+    A batch of corrections rewrites only the ranges that it touches, which are mostly the recent ones.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = PartitionedTable(spark, folder, "id_range")
+
     def load(self, history: DataFrame) -> None:
         """Store the uncorrected history, unless an earlier run has."""
-        if self.batches():
+        if self.table.batches():
             return
         low, high, count = history.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
         layout = [low or 0, (high or 0) + 1, max(_FEWEST_RANGES, count // _ROWS_PER_RANGE)]
-        untouched = {name: F.lit(None).cast(data_type) for name, data_type in _VERSION.items()}
-        self._write(HISTORY_BATCH, as_order_lines(history).withColumns(untouched), layout)
+        self._write([], _uncorrected(as_order_lines(history)), layout)
 
     def upsert(self, corrections: DataFrame) -> None:
         """Replace all stored rows of each corrected row_id by the winning correction, or insert it."""
-        layout = self.note(HISTORY_BATCH)
+        layout = self.table.layout()
         touched = corrections.agg(F.collect_set(_range_of(*layout))).first()[0]
         if not touched:
             return
         # Lines that an earlier batch restated compete again, so an older correction cannot displace them.
-        stored, is_restated = self.rows(touched), F.isnotnull("correction_id")
+        stored, is_restated = self.table.rows(touched), F.isnotnull("correction_id")
         winners = winning_corrections(corrections.unionByName(stored.where(is_restated)))
         untouched = lookup_join(stored.where(~is_restated), winners.select("row_id"), ["row_id"], "anti")
-        self._write(self.batches()[-1] + 1, untouched.unionByName(winners), layout)
-
-    def rows(self, ranges: list[int] | None = None) -> DataFrame:
-        """The current lines, of all or some ranges, with the corrected_at and correction_id that set them."""
-        newest = {}
-        for batch in self.batches():
-            folder = self.folder(batch)
-            newest |= {int(name.split("=")[1]): f"{folder.path}/{name}" for name in folder.find("id_range=*")}
-        paths = [path for number, path in newest.items() if ranges is None or number in ranges]
-        return self.spark.read.schema(self.schema(HISTORY_BATCH)).parquet(*paths)
-
-    def _write(self, batch: int, lines: DataFrame, layout: list[int]) -> None:
+        self._write(touched, untouched.unionByName(winners), layout)
+
+    def rows(self) -> DataFrame:
+        """The current lines, with the corrected_at and correction_id that set them."""
+        return self.table.rows()
+
+    def _write(self, ranges: list[int], lines: DataFrame, layout: list[int]) -> None:
         ranged = lines.withColumn("id_range", _range_of(*layout))
         if layout[-1] > _FEWEST_RANGES:
             # Otherwise every task could write a file into every range. A very large range is still split.
             ranged = ranged.hint("rebalance", "id_range")
-        self.commit(batch, lambda: ranged, layout, partition_by=["id_range"])
+        self.table.replace(ranges, ranged, layout)
+
+
+def _uncorrected(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.lit(None).cast(data_type) for name, data_type in _VERSION.items()})
 
 
 def _range_of(low: int, high: int, count: int) -> Column:
@@ -77,58 +81,70 @@ def _range_of(low: int, high: int, count: int) -> Column:
 
 
 class CorrectedSalesMaster:
-    """The stored sales master of a raw `history`, updated for the corrections received so far."""
+    """The stored sales master of a raw `history`, updated for the corrections received so far.
+
+    Distinct counts cannot be patched by subtraction, so the clean lines behind the master are stored too, by month
+    and sorted by row_id. The history is read once; a merge reads and rewrites only the months that it changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         self.spark = spark
         self.history = as_order_lines(history)
+        self.lines = PartitionedTable(spark, f"{folder}/master_lines", "month")
         self.uncorrected = SnapshotTable(spark, f"{folder}/uncorrected_master")
-        self.corrections = AppendTable(spark, f"{folder}/corrections")
         self.table = SnapshotTable(spark, f"{folder}/sales_master")
 
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply more corrections; return the master with previous_sales, its sales before any correction."""
-        batch = max(self.corrections.batches(), default=HISTORY_BATCH) + 1
-        self.corrections.commit(batch, lambda: corrections)
-        return self.table.commit(batch, self._updated)
-
-    def _updated(self) -> DataFrame:
-        """The stored master with its changed groups replaced; those left without lines are gone."""
-        applied = max(self.table.batches(), default=HISTORY_BATCH)
-        uncorrected, (changed, recomputed) = concurrently(
+        winners, _ = concurrently(self.spark, lambda: _as_stored(winning_corrections(corrections)), self._load)
+        uncorrected, _ = concurrently(
             self.spark,
-            lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(_distinct(_grouped(self.history)))),
-            lambda: self._recompute(self.corrections.rows(after=applied)),
+            lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(self.lines.read([HISTORY_BATCH]))),
+            lambda: self._restate(winners),
         )
-        stored, keys = self.table.latest() if applied else uncorrected, list(MASTER_KEYS)
-        master = stored.drop("previous_sales").join(changed, keys, "anti").unionByName(recomputed)
+        return self.table.commit(self.lines.batches()[-1], lambda: self._updated(uncorrected))
+
+    def _load(self) -> None:
+        if not self.lines.batches():
+            counting = valid_lines(self.history).dropna(subset=list(DIMENSIONS))
+            self._write([], _uncorrected(count_copies(counting, _MASTER_INPUTS).drop("copies")))
+
+    def _restate(self, winners: DataFrame) -> None:
+        """Put each of the `winners` in place of its line, unless that has a later correction already."""
+        offers = winners.select("row_id", F.struct(*_VERSION).alias("offered"))
+        low, high, size = offers.agg(F.min("row_id"), F.max("row_id"), F.sum(row_bytes(offers))).first()
+        if not size:
+            return
+        met = lookup_join(self.lines.rows().where(F.col("row_id").between(low, high)), offers, ["row_id"], size=size)
+        is_later = F.isnull("correction_id") | (F.col("offered") > F.struct(*_VERSION))
+        places = met.groupBy("row_id").agg(F.collect_set(_month()).alias("left"), F.bool_and(is_later).alias("wins"))
+        restated = materialize(winners.join(places, "row_id", "left").where("wins IS NOT FALSE"))
+        changed = F.explode(F.array_append(F.coalesce("left", F.array()), _month())).alias("month")
+        if months := restated.select(changed).agg(F.collect_set("month")).first()[0]:
+            kept = lookup_join(self.lines.rows(months), restated.select("row_id"), ["row_id"], "anti", size)
+            self._write(months, kept.unionByName(restated.drop("left", "wins")))
+
+    def _write(self, months: list[int], lines: DataFrame) -> None:
+        by_month = lines.withColumn("month", _month()).hint("rebalance", "month")
+        self.lines.replace(months, by_month.sortWithinPartitions("month", "row_id"))
+
+    def _updated(self, uncorrected: DataFrame) -> DataFrame:
+        """The stored master with its changed months summed again; groups left without lines are gone."""
+        applied = max(self.table.batches(), default=HISTORY_BATCH)
+        months, keys = self.lines.changed_after(applied), list(MASTER_KEYS)
+        stored = self.table.latest().drop("previous_sales") if applied else uncorrected
+        unchanged = stored.where(~calendar.month_serial(F.make_date("year", "month_num", F.lit(1))).isin(months))
+        master = unchanged.unionByName(sales_master(self.lines.rows(set(months) - {_NO_MONTH})))
         previous = uncorrected.select(*keys, F.col("total_sales").alias("previous_sales"))
         return master.join(previous, keys, "left").select(*uncorrected.columns, "previous_sales")
 
-    def _recompute(self, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The groups that any version of a line with a `pending` correction is in, and their new figures.
-
-        Distinct counts cannot be patched by subtraction, so those groups are summed again from their lines.
-        """
-        everything = self.corrections.rows()
-        winners = winning_corrections(everything)
-        every_version = self.history.unionByName(as_order_lines(everything))
-        touched = lookup_join(every_version, materialize(pending.select("row_id").distinct()), ["row_id"], "semi")
-        changed = materialize(_grouped(touched).select(*MASTER_KEYS).distinct())
-
-        def in_changed_groups(raw: DataFrame) -> DataFrame:
-            return _distinct(lookup_join(_grouped(raw), changed, MASTER_KEYS, "semi"))
-
-        # The history is narrowed to those groups and the reported columns before it meets the corrections.
-        untouched = lookup_join(
-            in_changed_groups(self.history), winners.select("row_id"), ["row_id"], "anti", keyed_like=self.history
-        )
-        return changed, materialize(sales_master(untouched.unionByName(in_changed_groups(winners))))
-
 
-def _grouped(raw: DataFrame) -> DataFrame:
-    return with_master_keys(valid_lines(as_order_lines(raw)))
+def _month() -> Column:
+    return F.coalesce(calendar.month_serial(F.col("order_date")), F.lit(_NO_MONTH))
 
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return count_copies(lines, ["row_id", *reporting_columns(lines)])
+def _as_stored(winners: DataFrame) -> DataFrame:
+    """Corrections as stored lines; one that does not count in the master loses its order_date."""
+    counts = is_valid() & F.least(*map(F.isnotnull, DIMENSIONS))
+    lines = typed_lines(winners).withColumn("order_date", F.when(counts, F.col("order_date")))
+    return lines.select(*_MASTER_INPUTS, *_VERSION)

@@ -1,18 +1,21 @@
 """Customer measures and scores that follow new order lines without going back over the history."""
 
 import logging
+import threading
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently
+from patronlens.execution import concurrently, materialize
+from patronlens.functions.fingerprint import FINGERPRINT, fingerprint
 from patronlens.functions.money import money_add, money_sum
-from patronlens.models import Models
+from patronlens.models import SEGMENT_MODELS
 from patronlens.operators.cleaning import valid_lines
 from patronlens.operators.customers import RFM, rfm_from_totals, summary_from_totals
 from patronlens.operators.forecasts import MASTER_COLUMNS, score_customers
+from patronlens.operators.joins import can_broadcast, measure_bytes
+from patronlens.sources.model_store import ModelStore
 from patronlens.streaming.job import HISTORY_BATCH, StreamingJob, as_order_lines
 from patronlens.streaming.sightings import Sighting, SightingLog, count_of, whole_line
 from patronlens.streaming.stores import SnapshotTable
@@ -21,23 +24,29 @@ log = logging.getLogger(__name__)
 
 
 class CustomerLedger:
-    """The stored `customer_totals` of all lines so far, and the batches that first and last changed each.
+    """The `customer_totals` of all lines so far, and whether each customer is `in_history` and `in_feed`.
 
-    Only dates are stored. Recency and age follow from them on reading, so they move for every customer when
-    the data grows.
+    A batch stores only what is new in it. The totals are a stored base plus the batches since, which are folded into
+    a new base now and then. Only dates are stored; recency and age follow from them on reading, so they move for
+    every customer when the data grows.
     """
 
+    BATCHES_PER_FOLD = 8
+
     def __init__(self, spark: SparkSession, folder: str):
         self.seen = SightingLog(spark, f"{folder}/seen")
-        self.totals = SnapshotTable(spark, f"{folder}/customer_totals")
-
-    def add(self, batch: int, raw: DataFrame) -> DataFrame:
-        """Merge raw order lines, of which those seen before change nothing, and return the totals."""
-        self.record(batch, raw)
-        return self.settle(batch)
-
-    def record(self, batch: int, raw: DataFrame, note: object = None) -> None:
-        """The first half of `add`: store the lines, purchase days and orders that are new in this batch."""
+        self.base = SnapshotTable(spark, f"{folder}/customer_totals")
+
+    def totals(self) -> DataFrame:
+        """The totals of all batches added."""
+        folded = max(self.base.batches(), default=-1)
+        base, recent = self.base.latest(), self.seen.rows(after=folded)
+        if base is None:
+            return _gains(recent, in_history=True)
+        return base if recent is None else _upsert(base, materialize(_gains(recent, in_history=False)))
+
+    def add(self, batch: int, raw: DataFrame, note: object = None) -> None:
+        """Store the lines, purchase days and orders of raw order lines that no earlier batch had."""
         purchase_day = ("customer_id", "order_date")
         # Order ids mostly count upward, so their digits keep a batch's orders close together.
         order_number = F.right(F.regexp_replace("order_id", r"\D", ""), F.lit(18)).try_cast("long")
@@ -47,18 +56,13 @@ class CustomerLedger:
             Sighting("order", ("customer_id", "order_id"), ["customer_id"], order_number, F.isnotnull("order_id")),
         ]
         self.seen.record(batch, valid_lines(as_order_lines(raw)), kinds, note)
+        folded = self.base.batches()
+        if not folded or batch - folded[-1] >= self.BATCHES_PER_FOLD:
+            self.base.commit(self.seen.batches()[-1], self.totals)
 
-    def settle(self, batch: int) -> DataFrame:
-        """The second half: bring the totals up to a recorded batch, and return them."""
-        settled, stored = max(self.totals.batches(), default=-1), self.totals.latest()
-        if settled >= batch:
-            return stored
-        gains = _gains(self.seen.rows(after=settled, before=batch + 1), batch)
-        return self.totals.commit(batch, lambda: gains if stored is None else _upsert(stored, gains))
 
-
-def _gains(sightings: DataFrame, batch: int) -> DataFrame:
-    """Per customer, the totals of what one batch showed for the first time."""
+def _gains(sightings: DataFrame, in_history: bool) -> DataFrame:
+    """Per customer, the totals of what some batches showed for the first time."""
     days = sightings.groupBy("customer_id", "order_date").agg(
         money_sum("sales").alias("sales"),
         F.sum(count_of("day")).alias("days"),
@@ -73,12 +77,21 @@ def _gains(sightings: DataFrame, batch: int) -> DataFrame:
         money_sum("sales").alias("monetary"),
         first_day_sales.alias("first_day_sales"),
         money_sum("sales", without=first_day_sales).alias("repeat_sales"),
-        F.lit(batch).alias("first_batch"),
-        F.lit(batch).alias("last_batch"),
+        F.lit(in_history).alias("in_history"),
+        F.lit(not in_history).alias("in_feed"),
     )
 
 
 def _upsert(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """If the customers who gained are few, the others pass by without being shuffled."""
+    changed = gains.select("customer_id")
+    if not can_broadcast(changed, measure_bytes(changed)):
+        return _combined(stored, gains)
+    affected, others = (stored.join(F.broadcast(changed), "customer_id", how) for how in ("semi", "anti"))
+    return others.unionByName(materialize(_combined(affected, gains)))
+
+
+def _combined(stored: DataFrame, gains: DataFrame) -> DataFrame:
     def both(name: str) -> list[Column]:
         return [F.col(f"stored.{name}"), F.col(f"gained.{name}")]
 
@@ -99,68 +112,71 @@ def _upsert(stored: DataFrame, gains: DataFrame) -> DataFrame:
         money_add(*amounts("monetary")).alias("monetary"),
         money_add(*still_first).alias("first_day_sales"),
         money_add(*amounts("repeat_sales"), *now_repeats).alias("repeat_sales"),
-        F.least(*both("first_batch")).alias("first_batch"),
-        F.greatest(*both("last_batch")).alias("last_batch"),
+        *(F.greatest(*both(name)).alias(name) for name in ("in_history", "in_feed")),
     )
 
 
 def merge_customer_rfm(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Store the customers of `history`, merge `feed` one month of received_at at a time, and return their RFM.
 
-    Each batch is recorded with its month and row count, so a later run skips the months that are done and
-    merges one again only if it has grown. `status` is new, updated or unchanged relative to the history.
+    Each batch is recorded with its month and a digest of its rows, so a later run skips a month only if it holds
+    exactly what was merged before. `status` is new, updated or unchanged relative to the history.
     """
     ledger = CustomerLedger(history.sparkSession, folder)
-    ledger.add(HISTORY_BATCH, history)
-    recorded = ledger.seen.batches()
-    batch, done = recorded[-1], [ledger.seen.note(number) for number in recorded]
-
-    for note, rows in _monthly_batches(feed):
-        if note not in done:
-            # The month before is folded into the totals while this one is compared with what is known.
-            steps = partial(ledger.settle, batch), partial(ledger.record, batch + 1, rows, note)
-            concurrently(feed.sparkSession, *steps)
-            batch += 1
-            log.info("Recorded the %(rows)d rows received in %(month)s.", note)
-    totals = ledger.settle(batch)
-
-    status = (
-        F.when(F.col("first_batch") > HISTORY_BATCH, "new")
-        .when(F.col("last_batch") > HISTORY_BATCH, "updated")
-        .otherwise("unchanged")
+    _, months = concurrently(
+        feed.sparkSession, lambda: ledger.add(HISTORY_BATCH, history), lambda: list(_monthly_batches(feed))
     )
-    return rfm_from_totals(totals).select("customer_id", *RFM, status.alias("status"))
+    recorded = ledger.seen.batches()
+    done = [ledger.seen.note(number) for number in recorded]
+    for batch, (note, rows) in enumerate((month for month in months if month[0] not in done), recorded[-1] + 1):
+        ledger.add(batch, rows, note)
+        log.info("Merged the %(rows)d rows received in %(month)s.", note)
+
+    status = F.when(~F.col("in_history"), "new").when(F.col("in_feed"), "updated").otherwise("unchanged")
+    return rfm_from_totals(ledger.totals()).select("customer_id", *RFM, status.alias("status"))
 
 
 def _monthly_batches(feed: DataFrame) -> Iterator[tuple[dict, DataFrame]]:
-    """Each month of received_at in turn: its name and row count, and its rows."""
+    """Each month of received_at in turn: its name, row count and digest, which ignores row order, and its rows."""
     received = F.col("received_at")
     first_day = F.trunc(received.cast("date"), "month")
-    months = feed.groupBy(first_day.cast("string"), F.add_months(first_day, 1).cast("string")).count()
-    for start, end, count in sorted(months.collect()):
+    digest = F.concat_ws(":", *(F.sum(F.col(half).cast("decimal(38,0)")) for half in FINGERPRINT))
+    hashed = feed.select(received, *fingerprint(*feed.columns))
+    months = hashed.groupBy(first_day.cast("string"), F.add_months(first_day, 1).cast("string"))
+    for start, end, count, content in sorted(months.agg(F.count("*"), digest).collect()):
         since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
-        yield {"month": start[:7], "rows": count}, feed.where((received >= since) & (received < until))
+        note = {"month": start[:7], "rows": count, "digest": content}
+        yield note, feed.where((received >= since) & (received < until))
 
 
 class CustomerScores(StreamingJob):
     """Keeps the customer master current between trainings, starting from the raw `history`.
 
-    Every batch rescores all customers, because a later last day ages them all and may rename the clusters.
+    Every batch rescores all customers, because a later last day ages them all and may rename the clusters. So does
+    a new run in the `store`, even if no line has arrived.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, models: Models):
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, store: ModelStore):
         super().__init__(spark, folder)
         self.history = history
-        self.models = models.require("scaler", "kmeans")
+        self.store = store
         self.ledger = CustomerLedger(spark, folder)
         self.table = SnapshotTable(spark, f"{folder}/customer_master")
+        self._writing = threading.RLock()
 
     def prepare(self) -> None:
-        if not self.ledger.totals.batches():
-            self.ledger.add(HISTORY_BATCH, self.history)
+        self.store.load().require(*SEGMENT_MODELS)
+        self.ledger.add(HISTORY_BATCH, self.history)
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        totals = self.ledger.add(batch, rows)
-        self.table.commit(
-            batch, lambda: score_customers(summary_from_totals(totals), self.models).select(*MASTER_COLUMNS)
-        )
+        with self._writing:
+            self.ledger.add(batch, rows)
+            self.review()
+
+    def review(self) -> None:
+        with self._writing:
+            run_id, models = self.store.latest_run()
+            basis, versions = {"batch": self.ledger.seen.batches()[-1], "run_id": run_id}, self.table.batches()
+            if not versions or self.table.note(versions[-1]) != basis:
+                master = score_customers(summary_from_totals(self.ledger.totals()), models).select(*MASTER_COLUMNS)
+                self.table.commit(max(versions, default=0) + 1, lambda: master, basis)

@@ -12,6 +12,7 @@ from patronlens.streaming.stores import BatchFolders
 
 # The stream's own batches are numbered from 1.
 HISTORY_BATCH = 0
+REVIEW_SECONDS = 60
 
 
 def as_order_lines(rows: DataFrame) -> DataFrame:
@@ -42,6 +43,9 @@ class StreamingJob(ABC):
     def prepare(self) -> None:
         """Store whatever the job starts from, unless an earlier run has."""
 
+    def review(self) -> None:
+        """Follow whatever the table depends on besides the stream. This may be called while a batch is running."""
+
     def result(self) -> DataFrame:
         """The stored table as it is now."""
         return self.table.latest()
@@ -53,9 +57,16 @@ class StreamingJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda rows, number: self.process(number + 1, rows)).start()
 
+    def follow(self, stream: DataFrame, every: str) -> None:
+        """`start`, and keep reviewing until the stream is stopped."""
+        running = self.start(stream, every)
+        while not running.awaitTermination(REVIEW_SECONDS):
+            self.review()
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
         self.start(stream).awaitTermination()
         if not self.table.batches():
             self.process(HISTORY_BATCH, small_frame(self.spark, [], stream.schema))
+        self.review()
         return self.result()

@@ -18,7 +18,7 @@ from patronlens.execution import materialize
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint
 from patronlens.operators.joins import can_broadcast
 from patronlens.sources.schemas import LINE_TYPES
-from patronlens.streaming.stores import AppendTable
+from patronlens.streaming.stores import CompactedLog
 
 _BYTES_PER_FINGERPRINT = 48
 _BANDS_PER_E_FOLD = 100
@@ -99,16 +99,19 @@ def _covering(bands: Sequence[Row]) -> Column:
     return reduce(operator.or_, ranges, F.lit(False))
 
 
-class SightingLog(AppendTable):
+class SightingLog(CompactedLog):
     """Every sighting so far, stored with the batch that first brought it."""
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let Parquet's statistics answer the locator ranges."""
+        return rows.sortWithinPartitions("kind", "locator")
+
     def record(self, batch: int, lines: DataFrame, kinds: Sequence[Sighting], note: object = None) -> DataFrame:
         """Store and return the sightings in `lines` that no earlier batch had."""
 
         def first_sightings() -> DataFrame:
             candidates, known = sightings_in(lines, kinds), self.rows(before=batch)
             new = candidates.distinct() if known is None else without_known(candidates, known)
-            # Sorted files let Parquet's statistics answer the locator ranges.
-            return new.select(candidates.columns).sortWithinPartitions("kind", "locator")
+            return new.select(candidates.columns)
 
-        return self.commit(batch, first_sightings, note)
+        return self.append(batch, first_sightings, note)

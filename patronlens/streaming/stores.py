@@ -5,13 +5,16 @@ ever rewritten, so readers never see half a batch and a replayed batch is simply
 """
 
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronlens.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _DESCRIPTION = "_batch.json"
 _MARKER = "_committed"
 
@@ -46,13 +49,16 @@ class BatchFolders:
     def commit(
         self, batch: int, build: Callable[[], DataFrame], note: object = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store what `build` returns as `batch`, unless that is committed already; return the stored rows."""
+        """Store what `build` returns as `batch`, unless that is committed already; return the stored rows.
+
+        A `note` that is a function is called once the rows are written.
+        """
         folder = self.folder(batch)
         if not (folder / _MARKER).exists():
             rows = build()
             rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder.path)
             schema = rows.drop(*partition_by).schema.jsonValue()
-            folder.write_text(_DESCRIPTION, json.dumps({"schema": schema, "note": note}))
+            folder.write_text(_DESCRIPTION, json.dumps({"schema": schema, "note": note() if callable(note) else note}))
             folder.write_text(_MARKER, "")
             self._committed(folder)
         return self.read([batch])
@@ -72,8 +78,96 @@ class AppendTable(BatchFolders):
         return self.read([n for n in self.batches() if n > after and (before is None or n < before)])
 
 
+class CompactedLog(AppendTable):
+    """An append table that is searched in every batch, and so also keeps its batches merged in runs of 8, 64 and so on.
+
+    Reading n batches then opens O(log n) folders. Batch 0, the history, is never rewritten.
+    """
+
+    FAN_IN = 8
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._merged = BatchFolders(spark, f"{path}/merged")
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """`rows` as they should be stored for searching."""
+        return rows
+
+    def append(self, batch: int, build: Callable[[], DataFrame], note: object = None) -> DataFrame:
+        """Commit a batch, merge the run that it completes, if any, and return the batch's own rows."""
+        rows = self.commit(batch, lambda: self.arranged(build()), note)
+        if (span := self._span(batch)) > 1:
+            self._merged.commit(batch, lambda: self.arranged(self.rows(batch - span, batch + 1)))
+        return rows
+
+    def rows(self, after: int = -1, before: int | None = None) -> DataFrame | None:
+        wanted = [n for n in self.batches() if n > after and (before is None or n < before)]
+        if not wanted:
+            return None
+        merged, schema, folders = self._merged.batches(), self.schema(wanted[-1]), []
+        while wanted:
+            last = wanted[-1]
+            span = self._span(last) if last in merged and last - self._span(last) >= after else 1
+            folders.append((self._merged if span > 1 else self).folder(last).path)
+            wanted = [n for n in wanted if n <= last - span]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _span(self, batch: int) -> int:
+        """The length of the longest run that ends with `batch`."""
+        return self.FAN_IN * self._span(batch // self.FAN_IN) if batch and not batch % self.FAN_IN else 1
+
+
+class PartitionedTable(BatchFolders):
+    """A table in parts, numbered by the column `part`, of which a batch rewrites only those that it changes.
+
+    Every batch notes where all parts are, so a reader needs only the newest note.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str):
+        super().__init__(spark, path)
+        self.part = part
+
+    def changed_after(self, batch: int) -> list[int]:
+        """The parts that later batches rewrote or emptied."""
+        return [part for part, written_by, _ in self._newest_note()["parts"] if written_by > batch]
+
+    def layout(self) -> object:
+        """What the writer noted about how rows are dealt to parts."""
+        return self._newest_note()["layout"]
+
+    def rows(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all or some parts, without the column `part`."""
+        paths = [
+            f"{self.folder(written_by).path}/{self.part}={part}"
+            for part, written_by, has_rows in self._newest_note()["parts"]
+            if has_rows and (parts is None or part in parts)
+        ]
+        return self.spark.read.schema(self.schema(0)).parquet(*paths)
+
+    def replace(self, parts: Collection[int], rows: DataFrame, layout: object = None) -> None:
+        """Commit `rows` as the new content of `parts` and of any other parts that they belong to."""
+        batch, earlier = len(self.batches()), self._newest_note()["parts"]
+
+        def note() -> dict:
+            filled = {int(name.split("=")[1]) for name in self.folder(batch).find(f"{self.part}=*")}
+            own = filled.union(parts)
+            kept = [entry for entry in earlier if entry[0] not in own]
+            return {"layout": layout, "parts": kept + [[part, batch, part in filled] for part in sorted(own)]}
+
+        self.commit(batch, lambda: rows, note, partition_by=[self.part])
+
+    def _newest_note(self) -> dict:
+        batches = self.batches()
+        return self.note(batches[-1]) if batches else {"layout": None, "parts": []}
+
+
 class SnapshotTable(BatchFolders):
-    """A table that every batch replaces. A job clears away the old versions that it wrote itself."""
+    """A table that every batch replaces.
+
+    A job clears away the old versions that it wrote itself. It deletes nothing that an earlier run wrote, but it
+    reports when such versions are `superseded`.
+    """
 
     KEPT_VERSIONS = 3
 
@@ -85,7 +179,13 @@ class SnapshotTable(BatchFolders):
         """The current table, or the table as it was before a batch; None if there is none."""
         return self.read([n for n in self.batches() if before is None or n < before][-1:])
 
+    def superseded(self) -> list[str]:
+        """The folders of old versions that no job or reader needs any more."""
+        return [self.folder(batch).path for batch in self.batches()[: -self.KEPT_VERSIONS]]
+
     def _committed(self, folder: Folder) -> None:
         self._own_versions.append(folder)
         if len(self._own_versions) > self.KEPT_VERSIONS:
             self._own_versions.pop(0).remove()
+        elif old := self.superseded():
+            log.info("%d old versions, up to %s, may be expired.", len(old), old[-1])

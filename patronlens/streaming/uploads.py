@@ -1,35 +1,101 @@
-"""Headline figures per source that follow the uploaded files."""
+"""Jobs that follow uploaded files, whether they arrive in a table or in a watched folder."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from patronlens.execution import concurrently, staged
-from patronlens.operators.uploads import distinct_records, upload_figures, validate_uploads
-from patronlens.streaming.job import StreamingJob
-from patronlens.streaming.stores import AppendTable, SnapshotTable
+from patronlens.execution import concurrently, materialize, staged
+from patronlens.operators.cleaning import is_valid
+from patronlens.operators.joins import lookup_join
+from patronlens.operators.sales import headline_figures
+from patronlens.operators.uploads import distinct_records, validate_uploads
+from patronlens.plans.source_refresh import SOURCE, refresh_sources
+from patronlens.sources.uploads import FILE_COLUMNS, list_upload_folder, read_upload_folder, split_records
+from patronlens.streaming.job import HISTORY_BATCH, StreamingJob
+from patronlens.streaming.stores import AppendTable, CompactedLog, SnapshotTable
 
 
-class UploadRefresh(StreamingJob):
-    """Keeps the figures of each source's newest accepted file, and lists the files that were not accepted.
+class UploadJob(StreamingJob):
+    """Keeps a row for each source's newest accepted file, and lists the files that were not accepted.
 
-    Newest goes by uploaded_at and then file_id, so an old file that arrives late replaces nothing.
+    Newest goes by uploaded_at and then file_id, so an old file that arrives late replaces nothing. A state folder
+    serves either a table or a watched folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = SnapshotTable(spark, f"{folder}/source_figures")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.picked_up = CompactedLog(spark, f"{folder}/picked_up")
+
+    @abstractmethod
+    def describe(self, batch: int, lines: DataFrame) -> DataFrame:
+        """The job's own columns per source_id, from the clean lines of the files that have just become current."""
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        with staged(distinct_records(rows)) as records:
-            refused = validate_uploads(records).where(F.col("status") != "accepted")
-            files, stored = upload_figures(records), self.table.latest(before=batch)
-            if stored is not None:
-                files = files.unionByName(stored)
-            newest = F.max_by(F.struct(*files.columns), F.struct("uploaded_at", "file_id")).alias("newest")
-            current = files.groupBy("source_id").agg(newest).select("newest.*")
+        with staged(distinct_records(split_records(rows))) as records:
+            files, is_accepted = materialize(validate_uploads(records)), F.col("status") == "accepted"
             concurrently(
                 self.spark,
-                lambda: self.quarantine.commit(batch, lambda: refused),
-                lambda: self.table.commit(batch, lambda: current),
+                lambda: self.quarantine.commit(batch, lambda: files.where(~is_accepted)),
+                lambda: self.table.commit(batch, lambda: self._replaced(batch, files.where(is_accepted), records)),
             )
+
+    def catch_up_folder(self, path: str) -> DataFrame:
+        """Process the CSV files below `path` that are new or have been replaced, each once, and return the result.
+
+        Spark's file stream ignores a file that is replaced under the same name, so the job keeps its own list.
+        """
+        batch = max(self.picked_up.batches(), default=HISTORY_BATCH)
+        if batch and not (batch in self.table.batches() and batch in self.quarantine.batches()):
+            self.process(batch, read_upload_folder(self.spark, path, self.picked_up.read([batch])))
+        files, known = list_upload_folder(self.spark, path), self.picked_up.rows()
+        new = materialize(files if known is None else files.join(known, "file_id", "anti"))
+        if known is None or not new.isEmpty():
+            self.process(batch + 1, read_upload_folder(self.spark, path, self.picked_up.append(batch + 1, lambda: new)))
+        return self.result()
+
+    def watch_folder(self, path: str, every: str) -> StreamingQuery:
+        """Call `catch_up_folder` at an interval such as '5 minutes'; the stream of ticks carries no data."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.option("checkpointLocation", f"{self.folder}/ticks").trigger(processingTime=every)
+        return writer.foreachBatch(lambda *_: self.catch_up_folder(path)).start()
+
+    def _replaced(self, batch: int, accepted: DataFrame, records: DataFrame) -> DataFrame:
+        stored, age = self.table.latest(before=batch), F.struct("uploaded_at", "file_id")
+        dropped = (F.col("records") - F.col("clean_lines")).alias("dropped_records")
+        newest = F.max_by(F.struct(*FILE_COLUMNS, "clean_lines", dropped), age).alias("newest")
+        fresh = accepted.groupBy(*SOURCE).agg(newest).select("newest.*")
+        if stored is not None:
+            fresh = fresh.join(stored.select(*SOURCE, age.alias("current")), "source_id", "left")
+            fresh = fresh.where(F.isnull("current") | (age > F.col("current"))).drop("current")
+        fresh = materialize(fresh)
+        lines = lookup_join(records.where(is_valid()), fresh.select("file_id"), ["file_id"], "semi")
+        rows = fresh.join(self.describe(batch, lines), "source_id")
+        return rows if stored is None else stored.join(fresh, "source_id", "anti").unionByName(rows)
+
+
+class UploadRefresh(UploadJob):
+    """Keeps the headline figures of each source's current file."""
+
+    def describe(self, batch: int, lines: DataFrame) -> DataFrame:
+        return headline_figures(lines, SOURCE).drop("line_count", "start_date", "end_date")
+
+
+class SourceRetraining(UploadJob):
+    """Runs the whole refresh on each source's current file alone, whenever that changes.
+
+    The sources of a batch share a folder below `output_dir`, and a source's row names in `outputs` the one that holds
+    its models, report and tables. So they are all replaced at once, and nothing of an earlier file is left among them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, output_dir: str):
+        super().__init__(spark, folder)
+        self.output_dir = output_dir
+
+    def describe(self, batch: int, lines: DataFrame) -> DataFrame:
+        folder = f"{self.output_dir}/run-{batch:08d}"
+        sources = refresh_sources(lines, batch, folder)
+        return sources.withColumn("outputs", F.when(F.col("status") == "trained", folder))

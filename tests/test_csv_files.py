@@ -1,22 +1,27 @@
 """CSV exports and uploads. All file contents, broken ones included, are made up for the tests."""
 
 import csv
+import gzip
 import io
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from patronlens import cli
-from patronlens.errors import MissingColumnsError
+from patronlens.errors import InputError, MissingColumnsError
+from patronlens.operators.cleaning import clean_transactions, dropped_lines
+from patronlens.plans.refresh import refresh
 from patronlens.queries import incremental, loading
-from patronlens.sources import uploads
+from patronlens.sources import csv_records, uploads
 from patronlens.sources.csv_files import write_csv
+from patronlens.sources.model_store import ModelStore
 from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 from patronlens.sources.tables import read_order_lines, read_table
 from tests import brute_force
 from tests.odd_tables import ODD_NAMES
-from tests.support import HEADER, assert_same_rows, data_folder, frame, read_rows, tuples, upload
+from tests.support import HEADER, assert_same_rows, data_folder, frame, read_rows, session_settings, tuples, upload
 
 REQUIRED = [CSV_HEADERS[name] for name in REQUIRED_COLUMNS]
 CONTENTS = [
@@ -118,7 +123,7 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
         (tmp_path / f"in/{number % 2}/week {number}+.csv").write_bytes(content)
     data_dir = data_folder(tmp_path, upload_files=[upload(number, data) for number, data in enumerate(CONTENTS)])
     files = uploads.read_upload_folder(spark, str(tmp_path / "in"))
-    assert (files.count(), files.select("source_id").distinct().count()) == (len(CONTENTS), 2)
+    assert [files.select(name).distinct().count() for name in ("file_id", "source_id")] == [len(CONTENTS), 2]
     assert_same_rows(*(
         uploads.ingested_lines(uploads.split_records(source)).drop("file_id")
         for source in (files, read_table(spark, data_dir, "upload_files"))
@@ -137,6 +142,66 @@ def test_a_latin_1_export_reads_like_the_table_it_was_made_from(spark, tiny_dir,
         csv.writer(file).writerows([CSV_HEADERS.values(), *(row.values() for row in rows)])
     assert_same_rows(read_order_lines(spark, file.name), read_table(spark, tiny_dir, "order_lines"), tolerance=0)
 
+    from_csv, from_table = (
+        refresh(read_order_lines(spark, path), ModelStore(spark, f"{tmp_path}/{name}"), f"{tmp_path}/{name}").tables
+        for name, path in {"csv": file.name, "table": f"{tiny_dir}/order_lines.parquet"}.items()
+    )
+    for name, table in from_table.items():
+        assert_same_rows(from_csv[name], table, 1e-6)
+
+
+@pytest.mark.parametrize("chunk_bytes", [0, 37])
+def test_chunks_that_start_inside_quotes_change_nothing(spark, tmp_path, monkeypatch, chunk_bytes):
+    chance = random.Random(chunk_bytes)
+    scrambles = [HEADER + b"\n" + bytes(chance.choices(b'a,,""\n\n\r', k=150)) for _ in range(40)]
+    contents = [*(content.replace(b'long, ""text""\n' * 19_990, b"") for content in CONTENTS), *scrambles]
+    data_dir = data_folder(tmp_path, upload_files=[upload(number, data) for number, data in enumerate(contents)])
+
+    def records() -> list[tuple]:
+        found = uploads.split_records(read_table(spark, data_dir, "upload_files"))
+        return [(file_id, fields) for file_id, _, fields in tuples(found, "file_id", "position", "fields")]
+
+    whole = records()
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", chunk_bytes)
+    assert records() == whole
+
+
+def test_one_export_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    notes = ["plain", 'a "b",\r\nc', "O9,1/5/2023,X,7\n" * 3, "Ren\xe9e\n\n"] * 300
+    notes += ["no quote here\n" * 900, "last"]
+    rows = [(f"O{number}", "1/5/2023", "A", "5", note) for number, note in enumerate(notes)]
+    with open(tmp_path / "orders.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file).writerows([("Order ID", "Order Date", "Customer ID", "Sales", "Order Note"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2001"}):
+        blocks = csv_records.read_blocks(spark, file.name).select(F.spark_partition_id(), F.length("content"))
+        tasks, sizes = zip(*blocks.collect())
+        assert len(set(tasks)) > 20 and max(sizes) < 2100
+        assert tuples(read_order_lines(spark, file.name)) == sorted(rows)
+
+
+def test_an_export_loses_no_record_and_books_no_wrong_amount(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(
+        "Row ID,Quantity,Order ID,Order Date,Customer ID,Sales\n1,1,O1,1/5/2023,C,1,204.50\n"
+        "A1,2.0,O2,1/5/2023,C,7\nA2,2.0,O2,1/5/2023,C,7\nA2,2,O2,1/5/2023,C,7\nA2,2.5,O2,1/5/2023,C,7\n5,1,O3\n"
+    )
+    raw = read_order_lines(spark, f"{tmp_path}/orders.csv")
+    assert raw.count() == 6 and tuples(clean_transactions(raw), "quantity", "sales", "untyped_values") == [
+        (None, 7.0, '{"row_id":"A2","quantity":"2.5"}'), (2, 7.0, '{"row_id":"A1"}'), (2, 7.0, '{"row_id":"A2"}')
+    ]
+    assert tuples(dropped_lines(raw), "reason", "overlong_record") == [
+        ("missing_sales", None), ("repeat", None), ("too_many_fields", "1,1,O1,1/5/2023,C,1,204.50")
+    ]
+
+
+def test_an_export_may_be_compressed_but_its_files_must_share_a_header(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(HEADER + b",,Sales\nA,1/5/2023,O1,5,x,y"))
+    assert read_order_lines(spark, f"{tmp_path}/a.csv.gz").first().asDict() == {
+        "customer_id": "A", "order_date": "1/5/2023", "order_id": "O1", "sales": "5", "_4": "x", "sales_5": "y"
+    }
+    (tmp_path / "b.csv").write_bytes(HEADER)
+    with pytest.raises(InputError, match="differ in their headers"):
+        read_order_lines(spark, str(tmp_path), "csv")
+
 
 def test_an_export_with_other_headers_and_dates_is_cleaned_from_the_command_line(spark, tmp_path):
     # In the session's time zone, 02:30 does not exist on 12 March 2023.
@@ -144,7 +209,7 @@ def test_an_export_with_other_headers_and_dates_is_cleaned_from_the_command_line
     (tmp_path / "tills.csv").write_text("\n".join(["Client,Booked,Order ID,Sales", *rows]))
     assert cli.main([
         "clean", "--input", f"{tmp_path}/tills.csv", "--output", str(tmp_path), "--date-format", "d.M.yyyy H:mm",
-        "--column", "Client", "customer_id", "--column", "Booked", "order_date", "--format", "csv-lines",
+        "--column", "Client", "customer_id", "--column", "Booked", "order_date",
     ]) == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/transactions"), "order_date") == [(date(2023, 3, 12),)] * 2
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "reason") == [("repeat",), ("unreadable_date",)]

@@ -1,23 +1,29 @@
 """The refresh, its three stages on their own, and the study."""
 
 import json
+import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from patronlens import cli
-from patronlens.errors import MissingModelError
+from patronlens.errors import MissingModelError, TooFewCustomersError
 from patronlens.models import Models
-from patronlens.operators.customers import RFM
+from patronlens.operators.customers import RFM, customer_measures
 from patronlens.operators.forecasts import FORECASTS
 from patronlens.plans import export
-from patronlens.queries import jobs, jobs_sql, segments_sql
-from patronlens.queries.inputs import raw_lines
+from patronlens.plans.refresh import read_refresh_log
+from patronlens.plans.study import run_study
+from patronlens.plans.train import STAGES, train_stage
+from patronlens.queries import jobs, jobs_sql, loading_sql, segments, segments_sql
+from patronlens.queries.inputs import lines, raw_lines
 from patronlens.sources.model_store import ModelStore
+from patronlens.sources.tables import read_order_lines
 from tests import brute_force
 from tests.odd_tables import SAVED_MODELS
-from tests.support import assert_same_rows, data_folder, read_rows, run_sql, to_pandas, tuples
+from tests.support import assert_same_rows, data_folder, line, read_rows, run_sql, to_pandas, tuples
 
 
 def read_csv(folder: Path) -> pd.DataFrame:
@@ -108,6 +114,75 @@ def test_the_store_returns_whole_runs_exactly(spark, tmp_path):
     assert (store.load(), store.load_previous()) == (partial, SAVED_MODELS)
 
 
+def test_a_run_id_is_new_to_both_tables_and_a_stage_keeps_the_other_models(spark, odd_dir, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.save(SAVED_MODELS)
+    ModelStore(spark, odd_dir).runs().write.parquet(f"{tmp_path}/training_runs.parquet")
+    run_id = store.save_stage(Models(bgnbd=SAVED_MODELS.bgnbd), ["bgnbd", "gamma_gamma"])
+    assert run_id == max(run["run_id"] for run in read_rows(odd_dir, "training_runs")) + 1
+    segments.rfm_scaled_features(spark, odd_dir, str(tmp_path))
+    assert store.load() == replace(SAVED_MODELS, gamma_gamma=None) and store.load_scaler() != SAVED_MODELS.scaler
+    with pytest.raises(ValueError, match="together"):
+        store.save_stage(SAVED_MODELS, ["scaler"])
+
+
+def test_the_two_stages_in_either_order_end_in_the_master_of_the_refresh(spark, sample_dir, refreshed, tmp_path):
+    staged, master = jobs.retrain_by_stage(spark, sample_dir), refreshed[1]
+    first, second = (staged.where(f"stage = '{stage}'").drop("stage") for stage in STAGES)
+    segment, forecasts = ["customer_id", "cluster", "rfm_segment"], ["customer_id", *FORECASTS]
+    assert_same_rows(first.select(segment), run_sql(sample_dir, jobs_sql.EXPORT_CUSTOMER_MASTER).select(segment))
+    assert_same_rows(first.select(forecasts), master.select(forecasts))
+    assert_same_rows(second, master.select(second.columns))
+
+    store, customers = ModelStore(spark, str(tmp_path)), customer_measures(lines(spark, sample_dir))
+    for stage in reversed(STAGES):
+        train_stage(stage, customers, store)
+    assert_same_rows(export.write_customer_master(customers, store.load(), str(tmp_path)), master)
+
+
+def test_the_log_accounts_for_every_row_and_keeps_failed_runs(spark, odd_dir, tmp_path, caplog):
+    with pytest.raises(TooFewCustomersError):
+        jobs.full_refresh(spark, data_folder(tmp_path, order_lines=[line(1, "A", "1/5/2023", "5")]), str(tmp_path))
+    with caplog.at_level(logging.INFO, "patronlens"):
+        entry = jobs.refresh_run_log(spark, odd_dir, str(tmp_path)).first().asDict()
+    assert caplog.text.index("Loaded") < caplog.text.index("unreadable order date") < caplog.text.index("Chose")
+
+    reasons = run_sql(odd_dir, loading_sql.QUARANTINE_BAD_LINES)["reason"].to_pylist()
+    dates, report = run_sql(odd_dir, loading_sql.UNREADABLE_DATES).to_pandas(), read_report(tmp_path)
+    (overview,) = run_sql(odd_dir, loading_sql.DATASET_OVERVIEW).to_pylist()
+    assert list(entry.values()) == [
+        *(overview[name] for name in ("raw_rows", "clean_lines", "customers", "first_date", "last_date")),
+        *(sum(reason.endswith(kind) for reason in reasons) for kind in ("sales", "customer", "date", "repeat")),
+        dates.query("column_name == 'order_date'").row_count.sum(),
+        report["ltv"]["customers_modelled"], report["ltv"]["avg_ltv_12m"], report["all_checks_passed"],
+    ]
+    failed, passed = read_refresh_log(spark, str(tmp_path)).orderBy("started_at").collect()
+    assert "at least 20 customers" in failed.error and failed.loaded_lines == 1 and passed.error is None
+
+
+def test_the_backfill_scores_each_run_as_an_export_at_that_time_would_have(spark, tiny_dir, tmp_path):
+    history = jobs.customer_master_backfill(spark, tiny_dir)
+    rows, params = read_rows(tiny_dir, "order_lines"), read_rows(tiny_dir, "model_params")
+    for run in read_rows(tiny_dir, "training_runs"):
+        own, day = [row for row in params if row["run_id"] == run["run_id"]], run["trained_at"].date()
+        found = history.where(f"run_id = {run['run_id']} AND run_date = '{day}'").drop("run_id", "run_date")
+        if {"scaler", "kmeans"} <= {row["model"] for row in own}:
+            earlier = [row for row in rows if (brute_force.read_date(row["order_date"] or "") or day) < day]
+            data_dir = data_folder(tmp_path / str(run["run_id"]), order_lines=earlier, model_params=own)
+            assert_same_rows(found, run_sql(data_dir, jobs_sql.EXPORT_CUSTOMER_MASTER))
+        else:
+            assert found.isEmpty()
+
+
+def test_the_study_takes_file_order_when_there_is_no_row_number(spark, tmp_path):
+    regions = ("", "West", "East", "West")
+    rows = [f"C{n},{1 + len(name)}/{1 + n}/2023,O{n},{5 + n * n},{name}" for name in regions for n in range(25)]
+    (tmp_path / "orders.csv").write_text("\n".join(["Customer ID,Order Date,Order ID,Sales,Region", *rows]))
+    tables = run_study(read_order_lines(spark, f"{tmp_path}/orders.csv"), str(tmp_path))
+    assert tuples(tables["customers"], "market_segment", "region") == [(None, "West")] * 25
+    assert tables["overview"].first().clean_lines == 75
+
+
 def test_every_table_of_the_study_follows_from_its_customers(spark, tiny_dir, tmp_path):
     result = jobs.customer_analysis_report(spark, tiny_dir, str(tmp_path))
     assert_same_rows(result.select(result.columns[:6]), run_sql(tiny_dir, segments_sql.RFM_WITH_ATTRIBUTES))

@@ -71,3 +71,10 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     first = tuples(segments.sample_per_segment(members, 20))
     assert first == tuples(segments.sample_per_segment(members.repartition(13), 20))
     assert first != tuples(segments.sample_per_segment(members, 20, seed=1))
+
+
+def test_a_shortlist_that_is_too_short_is_widened(spark, monkeypatch):
+    members = spark.range(5000).selectExpr("string(id) AS customer_id", "string(id % 2) AS rfm_segment")
+    usual = tuples(segments.sample_per_segment(members, 20))
+    monkeypatch.setattr(segments, "_SHORTLIST_MARGIN", -2)
+    assert tuples(segments.sample_per_segment(members, 20)) == usual and len(usual) == 40

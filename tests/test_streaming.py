@@ -6,6 +6,7 @@ The stops are made up: the test makes one commit fail after its data is written
 import json
 import random
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -20,8 +21,9 @@ from patronlens.sources.schemas import SCHEMAS
 from patronlens.sources.tables import read_stream
 from patronlens.streaming.cohorts import CohortCounts
 from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMaster
+from patronlens.streaming.customers import CustomerLedger, merge_customer_rfm
 from patronlens.streaming.sales import MonthClose
-from patronlens.streaming.stores import AppendTable, SnapshotTable
+from patronlens.streaming.stores import AppendTable, CompactedLog, PartitionedTable, SnapshotTable
 from tests.support import (
     HEADER,
     assert_same_rows,
@@ -80,11 +82,14 @@ def growing_dir(tmp_path, odd_dir):
     pytest.param(incremental.stream_cohort_counts, sql.STREAM_COHORT_COUNTS, "cohort_counts", id="cohorts"),
     pytest.param(incremental.stream_customer_scores, sql.STREAM_CUSTOMER_SCORES, "customer_master", id="scores"),
     pytest.param(incremental.merge_customer_rfm, sql.MERGE_CUSTOMER_RFM, "customer_totals", id="rfm"),
+    pytest.param(incremental.merge_customer_rfm, sql.MERGE_CUSTOMER_RFM, "seen", id="rfm batches"),
 ])
 def test_a_job_resumes_after_a_stop(spark, odd_dir, growing_dir, monkeypatch, request, query, expected, last_commit):
     def run():
         return query(spark, str(growing_dir), str(growing_dir.parent / "state"))
 
+    monkeypatch.setattr(CustomerLedger, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(CompactedLog, "FAN_IN", 2)
     first, second, third = in_parts(read_rows(odd_dir, "order_feed"), 3)
     deliver(growing_dir, "order_feed", [row for row in first if row["received_at"].month == 1])
     run()
@@ -99,13 +104,52 @@ def test_a_job_resumes_after_a_stop(spark, odd_dir, growing_dir, monkeypatch, re
     assert set((growing_dir.parent / "state").glob("*/batch-*")) == stored
 
 
-def test_the_monthly_merge_can_run_again_after_its_early_versions_are_cleared_away(spark, tiny_dir, tmp_path):
+def test_the_monthly_merge_can_run_again_after_its_early_versions_are_cleared_away(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(CustomerLedger, "BATCHES_PER_FOLD", 1)
     incremental.merge_customer_rfm(spark, tiny_dir, str(tmp_path))
     assert 0 not in SnapshotTable(spark, f"{tmp_path}/customer_totals").batches()
     again = incremental.merge_customer_rfm(spark, tiny_dir, str(tmp_path))
     assert_same_rows(again, run_sql(tiny_dir, sql.MERGE_CUSTOMER_RFM))
 
 
+def test_another_delivery_of_the_same_month_and_size_is_merged_but_a_repeat_is_not(spark, tmp_path):
+    def merge(*customers: str) -> list[tuple]:
+        rows = [line(ord(name), name, "1/5/2025", "2") | {"received_at": datetime(2025, 1, 6)} for name in customers]
+        history, feed = order_lines(spark, [line(1, "A", "1/5/2024", "1")]), order_lines(spark, rows, "order_feed")
+        return tuples(merge_customer_rfm(history, feed, str(tmp_path)), "customer_id", "monetary", "status")
+
+    merge("A", "B")
+    assert merge("A", "C") == merge("C", "A") == [("A", 3.0, "updated"), ("B", 2.0, "new"), ("C", 2.0, "new")]
+    ledger = CustomerLedger(spark, str(tmp_path))
+    assert (ledger.seen.batches(), ledger.base.batches()) == ([0, 1, 2], [0])
+    assert "hashpartitioning" not in ledger.totals()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_newer_run_rescores_the_customers_without_new_lines(spark, odd_dir, growing_dir):
+    def total_value(state: str) -> float:
+        scores = incremental.stream_customer_scores(spark, str(growing_dir), str(growing_dir.parent / state))
+        return scores.agg({"ltv_12m": "sum"}).first()[0]
+
+    deliver(growing_dir, "order_feed", read_rows(odd_dir, "order_feed"))
+    before, params = total_value("state"), read_rows(odd_dir, "model_params")
+    models = ModelStore(spark, odd_dir).load()
+    changed = replace(models, gamma_gamma=models.gamma_gamma._replace(v=999.0))
+    data_folder(growing_dir, model_params=params + [row | {"run_id": 9999} for row in changed.to_rows()])
+    assert before != total_value("state") == pytest.approx(total_value("fresh"))
+
+
+def test_a_log_is_read_from_few_folders_however_many_batches_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CompactedLog, "FAN_IN", 3)
+    log = CompactedLog(spark, str(tmp_path))
+    for batch in range(14):
+        log.append(batch, lambda batch=batch: spark.range(batch, batch + 1, numPartitions=1))
+    assert {path.split("/")[-2] for path in log.rows().inputFiles()} == {f"batch-{n:08d}" for n in (0, 9, 12, 13)}
+    for after, before in [(-1, 14), (0, 10), (1, 12), (7, 14)]:
+        assert tuples(log.rows(after, before)) == [(n,) for n in range(after + 1, before)]
+
+
 def test_running_kpis_count_each_delivery_once_across_a_stop(spark, odd_dir, growing_dir, monkeypatch):
     def run():
         return incremental.stream_approx_kpis(spark, str(growing_dir), str(growing_dir.parent / "state"))
@@ -225,12 +269,26 @@ def test_corrections_give_the_same_master_in_any_batches(spark, odd_dir, tmp_pat
     assert_same_rows(master.merge(parts[0]), expected)
 
 
+def test_a_correction_reads_and_rewrites_only_its_months_and_not_the_history(spark, tmp_path, monkeypatch):
+    history = [line(n, "A", f"{n}/5/2023", "1") for n in range(1, 13)]
+    moved = line(3, "A", "4/9/2023", "5") | {"correction_id": 1, "corrected_at": datetime(2025, 1, 1)}
+    none, one = (order_lines(spark, rows, "line_corrections") for rows in ([], [moved]))
+    CorrectedSalesMaster(spark, str(tmp_path), order_lines(spark, history)).merge(none)
+    rows, asked_for = PartitionedTable.rows, []
+    monkeypatch.setattr(PartitionedTable, "rows", lambda self, parts=None: asked_for.append(parts) or rows(self, parts))
+    master = CorrectedSalesMaster(spark, str(tmp_path), order_lines(spark, [])).merge(one)
+    assert tuples(master, "month_num", "total_sales") == [(n, 6.0 if n == 4 else 1.0) for n in range(1, 13) if n != 3]
+    # The first read looks up the old version by row_id, which Parquet's statistics answer.
+    assert [parts and {month % 12 + 1 for month in parts} for parts in asked_for] == [None, {3, 4}, {3, 4}]
+    assert len(list(tmp_path.glob("master_lines/batch-00000001/month=*"))) == 1
+
+
 def test_a_job_clears_away_only_old_versions_that_it_wrote_itself(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).commit(0, lambda: spark.range(0))
     table = SnapshotTable(spark, str(tmp_path))
     for batch in range(6):
         table.commit(batch, lambda batch=batch: spark.range(batch))
-    assert table.batches() == [0, 3, 4, 5]
+    assert table.batches() == [0, 3, 4, 5] and table.superseded() == [f"{tmp_path}/batch-00000000"]
     assert (table.latest().count(), table.latest(before=5).count()) == (5, 4)
 
 
