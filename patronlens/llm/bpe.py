@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from patronlens.functions.fingerprint import named
 from patronlens.llm.tasks import PerWorker, offsets_of, text_slices
-from patronlens.llm.tokens import TextEncoder, parse_tokenizer, read_tokenizer
+from patronlens.llm.tokens import TextEncoder, byte_alphabet, id_runs, parse_tokenizer, read_tokenizer
 
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "fuse_unk", "ignore_merges")
 _UNSUPPORTED_IN_ADDED_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -123,7 +123,7 @@ def _encoder(definition: str) -> TextEncoder:
                     ids += piece_ids(piece)
         return ids
 
-    return TextEncoder(lambda texts: [text_ids(text) for text in texts])
+    return TextEncoder(lambda texts: id_runs([text_ids(text) for text in texts.to_pylist()]))
 
 
 class _Decoder:
@@ -132,7 +132,7 @@ class _Decoder:
         tokens = {number: token for token, number in parts["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in parts["added_tokens"]}
         self._byte_level = parts["decoder"] is not None
-        byte_of = _byte_alphabet() if self._byte_level else {}
+        byte_of = {character: byte for byte, character in enumerate(byte_alphabet())} if self._byte_level else {}
         spelled = {
             number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
             for number, token in tokens.items()
@@ -148,10 +148,3 @@ class _Decoder:
         if not self._byte_level:
             return pc.binary_join(strings, b" ").cast(pa.string())
         return pa.array([text.decode(errors="replace") for text in pc.binary_join(strings, b"").to_pylist()])
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """In a byte-level vocabulary, visible Latin-1 bytes stand for themselves and the others count up from 256."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(others)}

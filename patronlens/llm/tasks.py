@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TEXT_SLICE_BYTES = 6 * 1024 * 1024
+TEXT_SLICE_BYTES = 4 * 1024 * 1024
 
 
 class PerWorker:
@@ -53,6 +53,13 @@ def binary_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
 
 
+def unpack_runs(runs: pa.Array, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `binary_runs`, for a binary or string array without nulls."""
+    offsets = np.frombuffer(runs.buffers()[1], np.int32, len(runs) + 1, 4 * runs.offset).astype(np.int64)
+    values = np.frombuffer(runs.buffers()[2][offsets[0] : offsets[-1]], dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Regroup batches sorted by `key` into tables of about `rows` rows that never divide a key."""
     held = []

@@ -1,7 +1,8 @@
 """Token ids of whole texts under a tokenizer file of the `tokenizers` library."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from patronlens.llm.tasks import binary_runs, offsets_of, unpack_runs
 from patronlens.llm.word_cache import WordCache
 
-ID_LISTS = pa.list_(pa.int32())
-
 
 def read_tokenizer(path: str) -> str:
     """The JSON text of a tokenizer file. It is broadcast, so only the submitting machine needs the file."""
@@ -27,24 +27,37 @@ def parse_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def byte_alphabet() -> list[str]:
+    """The character for each byte in a byte-level vocabulary: visible ones are themselves, others count from 256."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in visible else next(others)) for byte in range(256)]
+
+
 class TextEncoder:
-    """Encodes arrays of texts, given `encode`, which turns a list of strings into their lists of ids.
+    """Encodes arrays of texts, given `encode`, which turns an array of strings into their `id_runs`.
 
     Under a tokenizer that drops white space, the ids of a text are those of its words in turn, so each different
     word is encoded only once. Other tokenizers get whole texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = lambda strings: pa.array(encode(strings.to_pylist()), ID_LISTS)
-        spaced, first, second = encode([" to \n\tbe ", "to", "be"])
-        self._words = WordCache(self._encode, ID_LISTS) if spaced == first + second else None
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode = encode
+        spaced, first, second = encode(pa.array([" to \n\tbe ", "to", "be"])).to_pylist()
+        self._words = WordCache(encode) if spaced == first + second else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._words is None:
-            return self._encode(texts)
+            ids, counts = unpack_runs(self._encode(texts), np.int32)
+            return pa.ListArray.from_arrays(offsets_of(counts), ids)
         words = pc.ascii_split_whitespace(texts)
-        ids = self._words.lookup(words.values).dictionary_decode()
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        ids, counts = unpack_runs(self._words.lookup(words.values).dictionary_decode(), np.int32)
+        return pa.ListArray.from_arrays(offsets_of(counts)[words.offsets.to_numpy()], ids)
+
+
+def id_runs(lists: Sequence[Sequence[int]]) -> pa.Array:
+    """Each list of ids as the bytes of 32-bit integers."""
+    return binary_runs(np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64))
 
 
 def library_encoder(definition: str) -> TextEncoder:
@@ -52,7 +65,11 @@ def library_encoder(definition: str) -> TextEncoder:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = parse_tokenizer(definition)
-    return TextEncoder(lambda texts: [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def in_full(strings: pa.Array) -> pa.Array:
+        return id_runs([row.ids for row in tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)])
+
+    return TextEncoder(in_full)
 
 
 def terminated(ids: pa.ListArray, end_id: int, dtype: str) -> tuple[np.ndarray, np.ndarray]:

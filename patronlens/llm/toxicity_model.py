@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from patronlens.llm import recurrent_network as network
-from patronlens.llm.tasks import offsets_of
+from patronlens.llm.tasks import binary_runs, offsets_of, unpack_runs
 from patronlens.llm.word_cache import WordCache
 from patronlens.llm.word_inputs import PADDING, TABLE_BITS, TABLE_WIDTH, WordFeatures, normalize, split_words, windows
 
@@ -52,20 +52,20 @@ class TextScorer:
 
     def __init__(self, model: ToxicityModel):
         self._model = model
-        self._words = WordCache(self._embed, pa.list_(pa.float32(), _VECTOR_WIDTH))
+        self._words = WordCache(self._embed)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, counts = split_words(texts)
         found, training = self._words.lookup(words), self._model.training
         text, rows = windows(found.indices.to_numpy(), counts, training.window, training.stride)
-        logits = self._model.logits(found.dictionary.values.to_numpy().reshape(-1, _VECTOR_WIDTH), rows)
+        logits = self._model.logits(unpack_runs(found.dictionary, np.float32)[0].reshape(-1, _VECTOR_WIDTH), rows)
         scores = np.zeros(len(texts))
         np.maximum.at(scores, text, network.sigmoid(logits))
         return pa.array(scores)
 
     def _embed(self, words: pa.Array) -> pa.Array:
         vectors = WordFeatures.of(normalize(words)).embed(self._model.table)
-        return pa.FixedSizeListArray.from_arrays(vectors.ravel(), _VECTOR_WIDTH)
+        return binary_runs(vectors.ravel(), np.full(len(words), _VECTOR_WIDTH))
 
 
 def train(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityModel:

@@ -2,33 +2,70 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from patronlens.llm.tasks import unpack_runs
+
 CACHE_BYTES = 48 * 1024 * 1024
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 5_000
 
 
 class WordCache:
-    """Remembers what `compute`, a function from an array of words to an array of values, returned.
+    """Remembers what `compute`, a function from an array of words to a binary value for each, returned.
 
     When it outgrows `max_bytes` it keeps the words that it met first, which are mostly the frequent ones.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType, max_bytes: int = CACHE_BYTES):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._values = pa.array([], value_type)
+        self._words, self._values = _GrowingArray(pa.string()), _GrowingArray(pa.binary())
 
     def lookup(self, words: pa.Array) -> pa.DictionaryArray:
-        """The value of each of `words`, as indices into the values known."""
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        new = range(known, len(coded.dictionary), _WORDS_AT_ONCE)
-        computed = [self._compute(coded.dictionary.slice(start, _WORDS_AT_ONCE)) for start in new]
-        values = pa.concat_arrays([self._values, *computed])
-        size = coded.dictionary.nbytes + values.nbytes
-        kept = len(values) if size <= self._max_bytes else int(len(values) * 0.75 * self._max_bytes / size)
-        self._words, self._values = coded.dictionary[:kept], values[:kept]
-        return pa.DictionaryArray.from_arrays(coded.indices[known:], values, safe=False)
+        """The value of each of `words`, as indices into the values of the different ones."""
+        coded = pc.dictionary_encode(words)
+        # Searching for the many known words among the few given needs only a small hash table.
+        given = pc.index_in(self._words.view(), coded.dictionary).fill_null(-1).to_numpy()
+        places, known = np.full(len(coded.dictionary), -1), np.flatnonzero(given >= 0)
+        places[given[known]] = known
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(given) + np.arange(len(new))
+        self._words.extend(new)
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            self._values.extend(self._compute(new.slice(start, _WORDS_AT_ONCE)))
+        values = self._values.view().take(places)
+        size = self._words.view().nbytes + self._values.view().nbytes
+        if size > self._max_bytes:
+            self._words.length = self._values.length = int(self._words.length * 0.75 * self._max_bytes / size)
+        return pa.DictionaryArray.from_arrays(coded.indices, values, safe=False)
+
+
+class _GrowingArray:
+    """A string or binary array that is extended in place, and cut short by lowering its `length`."""
+
+    def __init__(self, kind: pa.DataType):
+        self.length = 0
+        self._kind = kind
+        self._offsets, self._bytes = np.zeros(1, np.int32), np.zeros(1, np.uint8)
+
+    def view(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
+        return pa.Array.from_buffers(self._kind, self.length, buffers)
+
+    def extend(self, more: pa.Array) -> None:
+        (content, lengths), end = unpack_runs(more, np.uint8), self._offsets[self.length]
+        self._bytes = _written(self._bytes, end, content)
+        self._offsets = _written(self._offsets, self.length + 1, end + lengths.cumsum())
+        self.length += len(more)
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """`buffer`, or a larger copy of it, with `values` from `start` on."""
+    end = int(start) + len(values)
+    if end > len(buffer):
+        buffer, old = np.empty(2 * end, buffer.dtype), buffer
+        buffer[:start] = old[:start]
+    buffer[start:end] = values
+    return buffer

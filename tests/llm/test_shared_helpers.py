@@ -40,13 +40,13 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
 def test_the_word_cache_computes_a_word_once_and_stays_right_when_it_forgets():
     computed = []
 
-    def lengths(words: pa.Array) -> pa.Array:
+    def capitals(words: pa.Array) -> pa.Array:
         computed.extend(words.to_pylist())
-        return pc.utf8_length(words)
+        return pc.utf8_upper(words)
 
-    cache = WordCache(lengths, pa.int32(), max_bytes=200)
+    cache = WordCache(capitals, max_bytes=200)
     for words in (["a", "bb", "a"], ["bb", "ccc"], [], ["x" * n for n in range(4, 40)], ["a", "x" * 39]):
-        assert cache.lookup(pa.array(words, pa.string())).to_pylist() == [len(word) for word in words]
+        assert cache.lookup(pa.array(words, pa.string())).to_pylist() == [word.upper().encode() for word in words]
     assert computed.count("a") == computed.count("bb") == 1 and computed.count("x" * 39) == 2
 
 
