@@ -9,10 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from patronlens.llm.tasks import binary_runs, offsets_of, unpack_runs
 from patronlens.llm.word_cache import WordCache
 
+# A plain word is Latin letters with any of these marks behind them.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.isalpha() and len(letter.lower()) == 1)
+_MARKS = '.,;:!?")#$%&*+/=@_~-'
+_WORDS_PER_CALL = 64
+
 
 def read_tokenizer(path: str) -> str:
     """The JSON text of a tokenizer file. It is broadcast, so only the submitting machine needs the file."""
@@ -69,10 +75,48 @@ def library_encoder(definition: str) -> TextEncoder:
     def in_full(strings: pa.Array) -> pa.Array:
         return id_runs([row.ids for row in tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)])
 
-    return TextEncoder(in_full)
+    def with_shortcut(strings: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(strings, f"^[{_LETTERS}]+[{_MARKS}]*$").to_numpy(zero_copy_only=False)
+        runs = pa.concat_arrays([in_full(strings.filter(~is_plain)), shortcut(strings.filter(is_plain))])
+        return runs.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    shortcut = _plain_word_encoder(tokenizer)
+    trial = pa.array([f"{letter}a{letter}{mark}" for letter in _LETTERS for mark in ["", *_MARKS, _MARKS]])
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    applies = shortcut(trial) == in_full(trial) and all(token.strip(_LETTERS + _MARKS) for token in added)
+    return TextEncoder(with_shortcut if applies else in_full)
 
 
 def terminated(ids: pa.ListArray, end_id: int, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, each text followed by `end_id`, and how many belong to each text."""
     offsets = ids.offsets.to_numpy()
     return np.insert(ids.values.to_numpy().astype(dtype), offsets[1:], end_id), np.diff(offsets).astype(np.int64) + 1
+
+
+def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Encodes plain words as a lower-casing, byte-level tokenizer with word ends does; wrong for any other kind.
+
+    Normalizing and splitting take most of the library's time. For plain words they are simple array operations, and
+    only the library's model has to run.
+    """
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = CharDelimiterSplit(byte_alphabet()[ord(" ")])
+    characters = np.array(list(map(ord, byte_alphabet())), "<u2")
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None) or "", tokenizer.get_vocab()
+    ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(words: pa.Array) -> pa.Array:
+        words = pc.utf8_lower(words)
+        content, lengths = unpack_runs(words, np.uint8)
+        ends, marks = lengths.cumsum(), lengths - pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy()
+        has_mark = marks > 0
+        spaced = np.insert(content, np.append(ends, (ends - marks)[has_mark]), ord(" "))
+        text = characters[spaced].tobytes().decode("utf-16-le")
+        cuts = offsets_of(lengths + 1 + has_mark)[:-1:_WORDS_PER_CALL].tolist()
+        rows = bare.encode_batch_fast([text[start:end] for start, end in zip(cuts, [*cuts[1:], None])])
+        ids = np.fromiter(chain.from_iterable(row.ids for row in rows), np.int32)
+        word_ends = np.searchsorted(offsets_of(ends_piece[ids]), offsets_of(1 + has_mark)).clip(max=len(ids))
+        return binary_runs(ids, np.diff(word_ends))
+
+    return encode
