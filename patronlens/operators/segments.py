@@ -166,8 +166,8 @@ def sample_per_segment(segmented: DataFrame, size: int = 500, seed: int = 42) ->
     reach = size + _SHORTLIST_MARGIN * (math.sqrt(size) + 5)
 
     def has_enough() -> bool:
-        listed = expected_place.groupBy("rfm_segment", "_members").agg(F.count_if(F.col("_expected") <= reach))
-        return listed.where(listed[-1] < wanted).isEmpty()
+        listed = F.count_if(F.col("_expected") <= reach).alias("listed")
+        return expected_place.groupBy("rfm_segment", "_members").agg(listed).where(F.col("listed") < wanted).isEmpty()
 
     while not has_enough():
         reach *= 2

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -100,6 +101,20 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, toleranc
             assert left[name].to_pylist() == right[name].to_pylist(), name
 
 
+def despite_lost_shuffles(spark: SparkSession, query: Callable[[], DataFrame], wanted_retries: int = 3) -> pa.Table:
+    """The result of `query` while its shuffle outputs keep vanishing, until a few stages have had to run again."""
+    environment, status = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
+    stages, retries = set(), 0
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(lambda: query().toArrow())
+        while wait([running], timeout=0.02).not_done and retries < wanted_retries:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            stages.update(status.getActiveStageIds())
+            retries = sum(stage.currentAttemptId for stage in map(status.getStageInfo, stages) if stage)
+    assert retries
+    return running.result()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}
