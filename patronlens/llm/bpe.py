@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.fingerprint import named
+from patronlens.llm.rows import unwrap, wrap
 from patronlens.llm.tasks import PerWorker, offsets_of, text_slices
 from patronlens.llm.tokens import TextEncoder, byte_alphabet, id_runs, parse_tokenizer, read_tokenizer
 
@@ -51,13 +52,26 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", output: st
 
     @F.arrow_udf("string")
     def bpe_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for start in range(0, len(lists), _ROWS_DECODED_AT_ONCE):
-                yield decoder.get()(lists.slice(start, _ROWS_DECODED_AT_ONCE))
+        return map(decoder.get(), _in_parts(batches))
 
     return encoded.withColumn(output, bpe_text(named(ids)))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add `ids` and `decoded` as `encode` and `decode` do, with one Python worker per task instead of two."""
+    definition = _supported(read_tokenizer(tokenizer_path))
+    coders = PerWorker(documents.sparkSession, lambda shared: (_encoder(shared), _Decoder(shared)), definition)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = coders.get()
+        for ids in _in_parts(map(encoder, text_slices(batches))):
+            yield pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    coded = wrap(documents, coded=bpe_round_trip.asNondeterministic()(named(text).cast("string")))
+    return unwrap(coded.select("row", "coded.*"), "ids", "decoded")
+
+
 def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Apply `merges`, which give a pair its rank and its merged id: lowest rank first, leftmost among equals.
 
@@ -84,6 +98,12 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
     return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lists in batches:
+        for start in range(0, len(lists), _ROWS_DECODED_AT_ONCE):
+            yield lists.slice(start, _ROWS_DECODED_AT_ONCE)
+
+
 def _supported(definition: str) -> str:
     """Refuse a file whose options would make the ids differ from the library's."""
     parts = json.loads(definition)

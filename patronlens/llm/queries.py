@@ -127,8 +127,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of its ids and decoded text."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(documents, tokenizer_path()).drop("text"), tokenizer_path())
-    return decoded.select(
+    return bpe.round_trip(documents, tokenizer_path()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -36,6 +36,7 @@ def test_odd_long_and_repeated_texts(spark, name):
     assert len(found) == len(rows) and keeps_clashing_columns(result)
     assert [row.ids for row in found] == library_ids([row.text for row in found], name)
     assert all(row.decoded == library.decode(row.ids, skip_special_tokens=False) for row in found)
+    assert tuples(bpe.round_trip(documents(spark, rows), tokenizer_file(name))) == tuples(result)
     assert name.startswith("word") or all(row.decoded == (row.text or "") for row in found)
 
 
