@@ -6,7 +6,6 @@ dimensions. Vectors far apart along the first axis never meet in a tile at all.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
