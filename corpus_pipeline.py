@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import run_folder, write_table
 from patronlens.llm import pseudonyms, queries, simhash, toxicity
+from patronlens.llm.tasks import use_small_batches
 from patronlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity network on the labelled ones of `docs`, and keep the documents that it finds clean."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of SimHash near copies."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
@@ -35,6 +38,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
+    use_small_batches(spark)
     return queries.packed_pieces(docs)
 
 

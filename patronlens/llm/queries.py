@@ -18,6 +18,7 @@ from patronlens.llm import (
     training_order,
     url_filter,
 )
+from patronlens.llm.tasks import use_small_batches
 from patronlens.llm.toxicity_model import ToxicityModel
 from patronlens.llm.url_filter import ALLOW, BLOCK, HostRule
 from patronlens.sources.tables import read_table
@@ -39,6 +40,11 @@ SECRET_SETTING = "spark.patronlens.pseudonymSecret"
 PUBLIC_SECRET = "for trials only"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -64,7 +70,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as possible; one row per piece."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_documents(spark, data_dir))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a network trained on the labels that are not held out."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     scored = toxicity.score_toxicity(documents, toxicity_model(spark, documents, data_dir))
     predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -88,20 +94,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents to 64 shards in the new folder `output`, and return them as stored."""
-    assigned = sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.shard_names(SHARDS))
+    assigned = sharding.assign_shards(read_documents(spark, data_dir), sharding.shard_names(SHARDS))
     return sharding.write_shards(assigned, output or run_folder(spark, "shards"))
 
 
 def training_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as shuffled binary token shards to the new folder `output`; one row per record read back."""
-    folder, documents = output or run_folder(spark, "training-order"), read_table(spark, data_dir, "documents")
+    folder, documents = output or run_folder(spark, "training-order"), read_documents(spark, data_dir)
     training_order.write_training_order(documents, tokenizer_path(), folder, "epoch 0", END_ID, SEQUENCE_LENGTH)
     return training_order.read_sequences(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their personal data replaced by pseudonyms, and the kinds and number of values replaced."""
-    documents = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_secret(spark))
+    documents = pseudonyms.pseudonymize(read_documents(spark, data_dir), pseudonym_secret(spark))
     return documents.withColumn("n_replaced", F.size("pii_kinds").cast("long"))
 
 
@@ -120,13 +126,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return its number of tokens and digests of its ids and decoded text."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return bpe.round_trip(documents, tokenizer_path()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXT_SLICE_BYTES = 4 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker:
@@ -37,14 +38,22 @@ def expand_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - offsets_of(lengths)[run]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a slice at a time, unless it was given a batch size of its own.
+
+    Spark's default batch is 64 MB, of which the JVM and the Python worker each hold several copies per task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_SLICE_BYTES)
+
+
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The same texts, nulls as empty ones, in slices of a few megabytes. A text is never cut."""
     for texts in batches:
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+        starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
         firsts = np.unique(starts // TEXT_SLICE_BYTES, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], len(texts)]):
-            yield texts[first:end]
+            yield texts[first:end].cast(pa.string()).fill_null("")
 
 
 def binary_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
