@@ -16,6 +16,7 @@ TABLE_BITS = 20
 TABLE_WIDTH = 8
 PADDING = -1
 _GRAM_LENGTHS = (3, 5)
+_WORDS_AT_ONCE = 10_000
 # Any large odd numbers would do: the base of a polynomial hash, and a multiplier that spreads it.
 _BASE, _SPREAD = 0x100000001B3, 0x9E3779B97F4A7C15
 
@@ -33,6 +34,9 @@ class WordFeatures(NamedTuple):
     @classmethod
     def of(cls, words: pa.Array) -> Self:
         """The features of normalized `words`; a space marks both ends of each."""
+        if len(words) > _WORDS_AT_ONCE:
+            parts = (cls.of(words.slice(start, _WORDS_AT_ONCE)) for start in range(0, len(words), _WORDS_AT_ONCE))
+            return cls(*map(np.concatenate, zip(*parts)))
         marked = "".join(f" {word} " for word in words.to_pylist())
         codes = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
         powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 2**64)))
