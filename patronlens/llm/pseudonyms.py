@@ -231,7 +231,7 @@ KINDS = {
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "phone": Kind(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9]\d{7,14}"
-        rf"|{_COUNTRY_CODE}[ -](?:\(\d{{1,4}}\)|\d{{1,5}})(?:[ -]\d{{2,8}}){{1,4}}",
+        rf"|{_COUNTRY_CODE}(?:[ -]?\(\d{{1,4}}\))?(?:[ -]?\d){{5,12}}",
         _phone,
     ),
     "ip_address": Kind(r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip_address),

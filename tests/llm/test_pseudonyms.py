@@ -82,7 +82,7 @@ def test_a_date_without_leading_zeros_is_the_same_date(spark, new):
 
 
 def test_neighbouring_values_at_the_end_of_a_long_text_and_the_way_back(spark, new):
-    lead, values = prose(1, 100_000), [value for value in VALUES if not value.startswith("+44 ")]
+    lead, values = prose(1, 100_000), list(VALUES)
     original = " ".join([lead, *values, *LOOKALIKES, *values[::-1]])
     ((text, kinds),) = hide(spark, [original])
     assert text == " ".join([lead, *map(new.get, values), *LOOKALIKES, *map(new.get, values[::-1])])
