@@ -26,11 +26,13 @@ SKETCH_CELLS = 4096
 MOVE_TOLERANCE = 1e-4
 # A fresh fit also goes on while a move would cut the inertia by this share, so that tight clusters settle too.
 GAIN_TOLERANCE = 2e-5
+# Centroids that keep drifting one way are pushed on by this share of their last move, which saves most of the passes.
+MOMENTUM = 0.9
 
-# `centroids` holds the coordinates end to end; `sizes` and `inertias` describe the customers nearest each.
+# `centroids` holds the coordinates end to end; `sizes`, `inertias` and `means` describe the customers nearest each.
 _STATE = (
     "k int, centroids array<double>, sizes array<long>, inertias array<double>, "
-    f"steps int, settled boolean, {CANDIDATE_SCHEMA}"
+    f"means array<double>, steps int, settled boolean, {CANDIDATE_SCHEMA}"
 )
 
 
@@ -59,7 +61,7 @@ def fit_kmeans(
         ]
 
     states = apply_to_sketches(points, by, F.lit(0), list(map(F.col, FEATURES)), SKETCH_CELLS, start, _STATE)
-    return iterate(points, states, _lloyd(max(ks), _settle), by).drop("settled", "candidate", "loss", "done")
+    return iterate(points, states, _lloyd(max(ks), _settle), by).drop("means", "settled", "candidate", "loss", "done")
 
 
 def refit_kmeans(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -114,14 +116,20 @@ def _tally(state: dict, clusters: list[dict]) -> tuple[dict, list[float], np.nda
     return measured, means.ravel().tolist(), ((means - centroids) ** 2).sum(axis=1)
 
 
-def _settle(state: dict, clusters: list[dict]) -> dict:
+def _settle(before: dict, clusters: list[dict]) -> dict:
     """Stop short of a move that is too small to matter, so the figures just measured remain true."""
-    state, means, moves = _tally(state, clusters)
+    state, means, moves = _tally(before, clusters)
+    was_pushed = before["means"] not in (None, before["centroids"])
+    if was_pushed and state["loss"] > before["loss"]:
+        return before | {"centroids": before["means"], "means": None}
     gain = moves @ state["sizes"]
     is_still = moves.sum() <= MOVE_TOLERANCE and gain <= GAIN_TOLERANCE * sum(state["inertias"])
     if is_still or moves.sum() < 1e-20 or state["steps"] >= MOST_STEPS:
         return state | {"done": True}
-    return state | {"centroids": means, "steps": state["steps"] + 1}
+    drift = np.subtract(means, before["means"] or means)
+    keeps_course = (np.subtract(means, before["centroids"]) * drift) @ np.repeat(state["sizes"], 3) > 0
+    following = means + MOMENTUM * keeps_course * drift
+    return state | {"centroids": following.tolist(), "means": means, "steps": state["steps"] + 1}
 
 
 def _follow(state: dict, clusters: list[dict]) -> dict:

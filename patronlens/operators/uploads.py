@@ -30,6 +30,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
         (~uploads.is_header()).alias("is_record"),
         uploads.has_extra_fields().alias("is_rejected"),
         finite(parse_number(uploads.field_text("profit"))).alias("profit"),
+        (uploads.field_position("profit") >= 0).alias("has_profit"),
         *fingerprint("others"),
     )
     distinct = typed_lines(read).groupBy(read.drop("position").columns)

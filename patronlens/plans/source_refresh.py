@@ -23,7 +23,7 @@ _VALUE_FIGURES = ("avg_ltv", "median_ltv", "top10_ltv")
 
 
 def refresh_sources(lines: DataFrame, run_id: int, folder: str, seed: int = SEED) -> DataFrame:
-    """Train, evaluate and export every source of clean `lines`, which carry their `copies`, that has enough customers.
+    """Train, evaluate and export every source that has enough customers among valid `distinct_records`.
 
     `folder` gets the models, and the report and the four CSV tables with a subfolder per source. Returns a row per
     source: customers, status, and, unless that is too_few_customers, the facts of its training.
@@ -41,13 +41,18 @@ def refresh_sources(lines: DataFrame, run_id: int, folder: str, seed: int = SEED
         write_group_reports(checked, SOURCE, folder)
         return checked
 
+    def sales_master() -> DataFrame:
+        master = sales.sales_master(lines, [*SOURCE, "has_profit"])
+        known = master.withColumn("total_profit", F.when(F.col("has_profit"), F.col("total_profit")))
+        return known.drop("has_profit").hint("rebalance", *SOURCE)
+
     def retention() -> DataFrame:
         matrix = cohorts.cohort_matrix(cohorts.cohort_counts(lines, SOURCE), cohorts.retention_pct(2), by=SOURCE)
         return matrix.repartition(*SOURCE).sortWithinPartitions(*SOURCE, "cohort_month")
 
     tables = {
         "customer_master": lambda: scored.select(*SOURCE, *MASTER_COLUMNS).hint("rebalance", *SOURCE),
-        "sales_master": lambda: sales.sales_master(lines, SOURCE).hint("rebalance", *SOURCE),
+        "sales_master": sales_master,
         "kpi_summary": lambda: sales.kpi_rows(large.select(*SOURCE, "clean.*"), SOURCE),
         "cohort_retention": retention,
     }

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patronlens.errors import InputError
 from patronlens.execution import small_frame
-from patronlens.sources.schemas import LINE_TYPES
+from patronlens.sources.schemas import LINE_TYPES, UNTYPED_VALUES
 from patronlens.streaming.stores import BatchFolders
 
 # The stream's own batches are numbered from 1.
@@ -17,6 +18,8 @@ REVIEW_SECONDS = 60
 
 def as_order_lines(rows: DataFrame) -> DataFrame:
     """Exactly the twenty columns of an order line; absent ones are null, and received_at and the like go."""
+    if UNTYPED_VALUES in rows.columns:
+        raise InputError("Stored lines must fit the declared types; `clean` shows in untyped_values those that do not.")
     return rows.select([
         F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
         for name, data_type in LINE_TYPES.items()

@@ -97,6 +97,7 @@ def test_all_customers_choose_the_start_even_if_a_coarse_sketch_prefers_another(
     cells, regrets = sketch.Cells(table[:, :3], table[:, 3], table[:, 4]), []
     monkeypatch.setattr(kmeans, "SKETCH_CELLS", 16)
     monkeypatch.setattr(kmeans, "MOST_STEPS", 3)
+    monkeypatch.setattr(kmeans, "MOMENTUM", 0)
 
     def inertia_after_three_steps(centroids: np.ndarray) -> float:
         for _ in range(3):
