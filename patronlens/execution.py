@@ -51,18 +51,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, **options: object) -> DataFrame:
     """Replace the Parquet table `name` in `folder`, and nothing else there; return it as stored."""
-    frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+    frame.write.options(**options).mode("overwrite").parquet(f"{folder}/{name}")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, **options: object) -> Iterator[DataFrame]:
     """Hold a line-level result as a scratch Parquet table, so that each reader scans only its columns."""
     scratch = Folder(frame.sparkSession, run_folder(frame.sparkSession, "staged"))
     try:
-        yield write_table(frame, scratch.path, "rows")
+        yield write_table(frame, scratch.path, "rows", **options)
     finally:
         scratch.remove()
 

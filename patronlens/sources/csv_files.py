@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.errors import InputError
-from patronlens.execution import run_folder, shuffle_width, write_table
+from patronlens.execution import computed_once, run_folder, shuffle_width, write_table
 from patronlens.functions.fingerprint import named
-from patronlens.sources.csv_records import read_blocks, record_chunks, records_of
+from patronlens.sources.csv_records import fields_of, read_blocks, record_chunks, records_of
 from patronlens.sources.schemas import CSV_HEADERS, OVERLONG_RECORD
 
 log = logging.getLogger(__name__)
@@ -31,16 +31,27 @@ def read_order_export(spark: SparkSession, path: str) -> DataFrame:
         if len(headers) > 1:
             raise InputError(f"The files at {path} differ in their headers, such as {headers[0]} and {headers[1]}.")
         names = _column_names(headers[0] if headers else [])
-        fits = F.size("fields") <= len(names)
-        texts = [F.when(fits, F.nullif(F.get("fields", at), F.lit(""))).alias(name) for at, name in enumerate(names)]
-        # Ranges keep the stored rows in file order, and share out even a compressed file.
-        ordered = chunks.drop("header").repartitionByRange(shuffle_width(spark), "file_id", "position")
-        records = records_of(ordered.sortWithinPartitions("file_id", "position")).where("position > 0")
-        rows = records.select(*texts, F.when(~fits, F.col("record")).alias(OVERLONG_RECORD))
+        chunks = chunks.drop("header")
+        if "row_id" not in names:
+            # Then only the order in which the rows are stored tells their order in the file.
+            place = ("file_id", "position")
+            chunks = chunks.repartitionByRange(shuffle_width(spark), *place).sortWithinPartitions(*place)
+        rows = _as_columns(records_of(chunks).where("position > 0"), names)
         export = write_table(rows, run_folder(spark, "export"), "records")
     return export.drop(OVERLONG_RECORD) if export.dropna(subset=OVERLONG_RECORD).isEmpty() else export
 
 
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """With the width known, Spark's own parser can cut a record; only those that it flags have their fields counted."""
+    schema = ", ".join(f"{name} string" for name in (*(f"c{place}" for place in range(len(names))), "flagged"))
+    options = {"escape": '"', "columnNameOfCorruptRecord": "flagged"}
+    parsed = computed_once(records.select("record"), row=F.from_csv("record", schema, options))
+    fits = F.isnull("row.flagged") | (F.size(fields_of(F.col("record"))) <= len(names))
+    judged = computed_once(parsed, fits=fits)
+    texts = [F.when(F.col("fits"), F.col(f"row.c{place}")).alias(name) for place, name in enumerate(names)]
+    return judged.select(*texts, F.when(~F.col("fits"), F.col("record")).alias(OVERLONG_RECORD))
+
+
 def _column_names(header: list[str]) -> list[str]:
     """Our name for each header field; one that is blank or was there before gets its place appended."""
     ours, names = {theirs: name for name, theirs in CSV_HEADERS.items()}, []

@@ -14,23 +14,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronlens.execution import computed_once, materialize, shuffle_width, staged
+from patronlens.execution import materialize, shuffle_width, staged
 from patronlens.operators.joins import lookup_join, measure_bytes
 
 ENCODING = "ISO-8859-1"
-# Chunks are cut this small to share out a file that came in one block, and otherwise only if they are huge.
+# Chunks are cut this small to share out a file that came in one block, and otherwise eight times as large.
 CHUNK_BYTES = 32 * 1024
-_LARGEST_CHUNK_BYTES = 8 * 1024 * 1024
+# Spark reads thousands of Parquet rows at once, so rows as large as chunks need small row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 8}
 
-# All repeats are possessive, so matching takes linear time and no stack, however long a field is. A stray or
+# Groups repeat possessively, so matching takes linear time and no stack, however long a field is. A stray or
 # unclosed quote is read as an ordinary character.
-_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
-_FIELD = rf'(?:"{_TO_CLOSING_QUOTE})?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:(?:\r?\n)++|\z)"
+_TO_CLOSING_QUOTE = r'(?:[^"]+|"")*+"'
+_FIELD = rf'(?:"{_TO_CLOSING_QUOTE})?+(?:[^,\r\n]+|\r(?!\n))*+'
 # Within a chunk, a quote that opens a field has to be closed; any other quote is an ordinary character.
 _QUOTED = rf'(?:(?<=[^,\n])"|"{_TO_CLOSING_QUOTE})'
-_ENDS_OUTSIDE = rf'(?:[^"]++|{_QUOTED})*+\z'
-_REST_OF_RECORD = rf'\A{_TO_CLOSING_QUOTE}(?:[^"\n]++|{_QUOTED})*+(?:\n|\z)'
+_RECORD = rf'((?:[^"\r\n]+|{_QUOTED}|"|\r(?!\n))*+)(?:(?:\r?\n)++|\z)'
+_ENDS_OUTSIDE = rf'(?:[^"]+|{_QUOTED})*+\z'
+_REST_OF_RECORD = rf'\A{_TO_CLOSING_QUOTE}(?:[^"\n]+|{_QUOTED})*+(?:\n|\z)'
 
 
 def read_blocks(spark: SparkSession, path: str, since: Column | None = None, **options: object) -> DataFrame:
@@ -73,7 +74,7 @@ def record_chunks(blocks: DataFrame, spread: bool = False) -> Iterator[DataFrame
     `blocks` has file_id and any other facts of the file, which are kept, and then position and content. A block may
     be a whole file; `spread` then deals its chunks to all tasks. The chunks can be read only within the context.
     """
-    size = CHUNK_BYTES if spread else _LARGEST_CHUNK_BYTES
+    size = CHUNK_BYTES if spread else 8 * CHUNK_BYTES
     chunks = blocks.mapInArrow(lambda batches: _cut_at_line_ends(batches, size), blocks.schema)
     if spread:
         chunks = chunks.repartition(shuffle_width(blocks.sparkSession), "file_id", "position")
@@ -85,25 +86,27 @@ def record_chunks(blocks: DataFrame, spread: bool = False) -> Iterator[DataFrame
         F.length(F.regexp_extract(text, _REST_OF_RECORD, 0)).alias("rest_of_record"),
         F.length(text).alias("length"),
     ))
-    with staged(noted) as stored:
+    with staged(noted, **_SMALL_ROW_GROUPS) as stored:
         whole = _moved_to_their_records(stored.drop("quoting"), materialize(_starting_inside_quotes(stored)))
         first = F.regexp_extract("text", _RECORD, 1)
-        header = F.when(first != "", _fields(first)).otherwise(F.array()).alias("header")
+        header = F.when(first != "", fields_of(first)).otherwise(F.array()).alias("header")
         yield lookup_join(whole, materialize(whole.where("position = 0").select("file_id", header)), ["file_id"])
 
 
 def records_of(chunks: DataFrame) -> DataFrame:
-    """A row per record in place of `text`: the `record` as written, its unquoted `fields` and its `position`.
+    """A row per record in place of `text`: the `record` as written, and its `position`.
 
     Positions are 0 for the header, which even an empty file has a row for, and rise in file order. Empty lines are
     skipped.
     """
     cut = chunks.select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD))).alias("number", "record"))
     placed = cut.withColumn("position", F.col("position") + F.col("number")).drop("text", "number")
-    return computed_once(placed.where("position = 0 OR record != ''"), fields=_fields(F.col("record")))
+    return placed.where("position = 0 OR record != ''")
 
 
-def _fields(record: Column) -> Column:
+def fields_of(record: Column) -> Column:
+    """The unquoted fields of a record, however many it has."""
+
     def unquoted(field: Column) -> Column:
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

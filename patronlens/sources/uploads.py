@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronlens.execution import materialize, small_frame
 from patronlens.operators.joins import lookup_join
-from patronlens.sources.csv_records import read_blocks, record_chunks, records_of
+from patronlens.sources.csv_records import fields_of, read_blocks, record_chunks, records_of
 from patronlens.sources.schemas import CSV_HEADERS, REQUIRED_COLUMNS
 
 FILE_COLUMNS = ("file_id", "source_id", "uploaded_at")
@@ -55,7 +55,7 @@ def _identified(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """The materialized `records_of` every file, beside its `FILE_COLUMNS` and what its header says.
+    """The materialized `records_of` every file with their `fields`, its `FILE_COLUMNS` and what its header says.
 
     positions: for each of our columns, where the header has it; see `field_position`.
     width: the number of fields in the header, 0 if there is none.
@@ -65,12 +65,13 @@ def split_records(files: DataFrame) -> DataFrame:
     absent = F.array_except(F.lit([CSV_HEADERS[name] for name in REQUIRED_COLUMNS]), "header")
     positions = F.transform(F.lit(list(CSV_HEADERS.values())), lambda name: F.array_position("header", name) - 1)
     with record_chunks(files.select(*FILE_COLUMNS, position, "content"), spread=True) as chunks:
-        return materialize(records_of(chunks.select(
+        records = records_of(chunks.select(
             *FILE_COLUMNS, "position", "text",
             F.size("header").alias("width"),
             F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
             positions.cast("array<int>").alias("positions"),
-        )))
+        ))
+        return materialize(records.withColumn("fields", fields_of(F.col("record"))))
 
 
 def field_position(name: str) -> Column:
