@@ -21,6 +21,7 @@ from patronlens.llm.vectors import comparable_vectors, matrix_of, unit_rows
 from patronlens.operators.joins import lookup_join
 
 _BANDS = 256
+_BLOCK_BYTES = 32 * 1024 * 1024
 _PANEL_ROWS = 1024
 # The shares of the dimensions after which the bound is tested.
 _CHECKS = (0.25, 0.5)
@@ -30,13 +31,13 @@ _BOUND_SLACK = 1e-3
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding",
-    block_rows: int = 8192,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link all rows whose cosine, in double precision, is at least `threshold`, and return one row for each.
 
     The columns are `key`, n_links (other rows linked directly), component_id (the smallest key reachable) and kept
-    (whether that is the row's own). A task holds two blocks of `block_rows` vectors; equal vectors are compared
-    once, and only counts and a spanning forest leave it.
+    (whether that is the row's own). A task holds two blocks of `block_rows` vectors, by default as many as fit its
+    memory. Equal vectors are compared once, and only counts and a spanning forest leave the task.
 
     A vector that is null, empty or zero, holds a null or non-finite component, or is not of the commonest length
     links with nothing. Repeated rows link with each other. A row with a null key links like any other and is kept
@@ -44,7 +45,8 @@ def near_duplicate_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold must be from -1 to 1.")
-    vectors, dimension, _ = comparable_vectors(embeddings, key, vector)
+    vectors, dimension, count = comparable_vectors(embeddings, key, vector)
+    block_rows = block_rows or _block_rows(count, dimension, shuffle_width(embeddings.sparkSession))
     distinct = materialize(vectors.groupBy("vector").agg(F.count("*").alias("copies"), F.min("key").alias("least")))
     axes = principal_axes(distinct.select("vector"), dimension)
 
@@ -116,6 +118,11 @@ class Panel:
         return rows[here], columns[there]
 
 
+def _block_rows(count: int, dimension: int, tasks: int) -> int:
+    """A vector is shuffled once per block, so blocks are as large as memory and a tile for each task allow."""
+    return max(_PANEL_ROWS, min(_BLOCK_BYTES // (8 * dimension), math.ceil(count / math.isqrt(2 * tasks))))
+
+
 def _deal_to_tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Send each vector to the tiles (low, high) that pair its block with a block holding bands within its reach.
 
