@@ -17,8 +17,7 @@ from patronlens.llm.rows import unwrap, wrap
 from patronlens.operators.joins import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
-# The item that stands for the label; every token has a colon.
-_UNWANTED = "unwanted"
+_ITEMS_PER_CHUNK = 3
 
 
 class HostRule(NamedTuple):
@@ -51,13 +50,13 @@ def url_tokens(url: Column) -> Column:
 
 def mine_block_rules(
     labelled: DataFrame, min_support: float = 0.001, min_urls: int = 10, min_confidence: float = 0.8,
-    url: str = "url", unwanted: str = "unwanted",
+    rule_tokens: int = 3, url: str = "url", unwanted: str = "unwanted",
 ) -> DataFrame:
     """The smallest token combinations that mark `unwanted` URLs: tokens (the rarest first), support and confidence.
 
-    A combination must occur in `min_urls` unwanted URLs and in so many that they are `min_support` of all labelled
-    ones, and `min_confidence` of the URLs that have it must be unwanted. All labelled rows are mined. A repeated URL
-    counts once, as unwanted if any label says so; null URLs and labels are passed over.
+    A combination has up to `rule_tokens` tokens. It must occur in `min_urls` unwanted URLs and in so many that they are
+    `min_support` of all labelled ones, and `min_confidence` of the URLs that have it must be unwanted. All labelled
+    rows are mined. A repeated URL counts once, as unwanted if any label says so; null URLs and labels are passed over.
     """
     rows = labelled.select(named(url).alias("url"), named(unwanted).cast("boolean").alias("unwanted")).dropna()
     urls = rows.groupBy("url").agg(F.bool_or("unwanted").alias("unwanted"))
@@ -71,18 +70,19 @@ def mine_block_rules(
 
     # An item starts with its padded frequency, so that sorting a rule's items puts the rarest first.
     item = F.format_string("%019d%s", "urls", "token")
-    telling = lookup_join(occurrences, items, ["token"])
-    baskets = telling.groupBy("url", "unwanted").agg(F.collect_list(item).alias("items"))
-    label = F.when(F.col("unwanted"), F.lit([_UNWANTED])).otherwise(F.array())
-    baskets = materialize(baskets.select(F.concat("items", label).alias("items")))
-    mined = baskets.count()
-    miner = FPGrowth(
-        minSupport=(least - 1e-6) / mined, minConfidence=min_confidence, numPartitions=shuffle_width(urls.sparkSession)
+    telling = lookup_join(occurrences.where("unwanted"), items, ["token"])
+    baskets = materialize(_short_baskets(telling.groupBy("url").agg(F.collect_list(item).alias("items")), rule_tokens))
+    miner = FPGrowth(minSupport=(least - 1e-6) / baskets.count(), numPartitions=shuffle_width(urls.sparkSession))
+    frequent = miner.fit(baskets).freqItemsets.where(F.size("items") <= rule_tokens)
+    tokens = F.transform(F.sort_array("items"), lambda item: F.substr(item, F.lit(20)))
+    candidates = materialize(frequent.select(tokens.alias("tokens")))
+
+    token_sets = urls.groupBy("tokens").agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("hits"))
+    hits = F.sum("hits")
+    counted = _matches(token_sets, candidates).groupBy("mined.tokens").agg(
+        (hits / total).alias("support"), (hits / F.sum("urls")).alias("confidence"), (hits >= least).alias("enough")
     )
-    passing = miner.fit(baskets).associationRules.where(F.array_contains("consequent", _UNWANTED))
-    tokens = F.transform(F.sort_array("antecedent"), lambda item: F.substr(item, F.lit(20)))
-    support = F.col("support") * mined / total
-    rules = materialize(passing.select(tokens.alias("tokens"), support.alias("support"), "confidence"))
+    rules = materialize(counted.where(F.col("enough") & (F.col("confidence") >= min_confidence)).drop("enough"))
     implied = _matches(rules.select("tokens"), rules).where(F.size("mined.tokens") < F.size("tokens"))
     return materialize(rules.join(implied, "tokens", "left_anti"))
 
@@ -131,11 +131,26 @@ def _telling_tokens(occurrences: DataFrame, least: float) -> DataFrame:
     return frequent.groupBy("urls", "digest").agg(F.min("token").alias("token")).select("token", "urls")
 
 
+def _short_baskets(baskets: DataFrame, rule_tokens: int) -> DataFrame:
+    """Replace a long basket by the unions of any `rule_tokens` of its chunks, which hold all its short combinations.
+
+    FP-growth lists every frequent subset, so a common URL template of forty words would never finish. A combination
+    may now be counted more than once, which loses no candidate.
+    """
+    chunks = F.greatest(F.ceil(F.size("items") / _ITEMS_PER_CHUNK).cast("int"), F.lit(rule_tokens))
+    rows = baskets.select(F.sort_array("items").alias("items"), F.lit(0).alias("chunk"), F.array().alias("chosen"))
+    for still_to_choose in reversed(range(rule_tokens)):
+        rows = rows.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, chunks - still_to_choose)))
+        part = F.slice("items", (F.col("chunk") - 1) * _ITEMS_PER_CHUNK + 1, _ITEMS_PER_CHUNK)
+        rows = rows.withColumn("chosen", F.concat("chosen", part))
+    return rows.select(F.col("chosen").alias("items"))
+
+
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """(tokens, mined) for each rule that a set of tokens contains.
+    """Each row once for every rule that its `tokens` contain, with that rule in `mined`.
 
     The inverted index lists a rule under its rarest token only, so a set is compared with few rules.
     """
-    index = rules.select(F.col("tokens")[0].alias("token"), F.struct("tokens", "confidence").alias("mined"))
-    candidates = lookup_join(token_sets.select("tokens", F.explode("tokens").alias("token")), index, ["token"])
+    index = rules.select(F.col("tokens")[0].alias("token"), F.struct("*").alias("mined"))
+    candidates = lookup_join(token_sets.withColumn("token", F.explode("tokens")), index, ["token"])
     return candidates.where(F.size(F.array_except("mined.tokens", "tokens")) == 0).drop("token")

@@ -63,6 +63,14 @@ def test_a_long_template_in_a_third_of_the_urls_gives_one_rule(spark):
     assert mine(spark, spam + [(url, False) for url, _ in labelled_urls(1, 200)]).count() == 1
 
 
+def test_a_common_template_of_words_that_also_occur_elsewhere_is_mined_in_time(spark):
+    words = list(dict.fromkeys(prose(1, 200).split()))[:40]
+    template = [(f"http://hub.test/{'/'.join(words)}/{n}", n % 4 == 0) for n in range(60)]
+    elsewhere = [(f"http://other.test/{word}", False) for word in words]
+    rules = mine(spark, template + elsewhere + labelled_urls(1, 600)).collect()
+    assert sorted(sorted(rule.tokens) for rule in rules) == [["host:casino"], ["path:cheap", "path:pills"]]
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "HTTP://WWW.Example.NET/en/A?x=/#y": ("www.example.net", "/en/A", "example.net/en/", ALLOW),
