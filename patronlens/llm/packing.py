@@ -1,6 +1,7 @@
 """Packing documents into as few fixed-length training sequences as possible, cutting only those that must be.
 
 `cut_documents` makes the pieces, `pack_pieces` gives each its place, and `assemble_sequences` joins their ids.
+Placing shuffles whole rows twice, so for a large corpus leave the ids out and join them to the places afterwards.
 """
 
 import math

@@ -1,5 +1,6 @@
 """Each corpus operator applied, with the settings used in production, to its table in a data folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from patronlens.llm.toxicity_model import ToxicityModel
 from patronlens.llm.url_filter import ALLOW, BLOCK, HostRule
 from patronlens.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -50,7 +53,10 @@ def tokenizer_path() -> str:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, PUBLIC_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so the pseudonyms are made with a public secret.", SECRET_SETTING)
+    return secret or PUBLIC_SECRET
 
 
 def is_held_out() -> Column:

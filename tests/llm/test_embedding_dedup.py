@@ -43,10 +43,12 @@ def test_cosines_a_hair_from_the_threshold_are_decided_in_double_precision():
 def test_odd_rows(spark):
     lone = [*UNSOUND, *UNSOUND, [3.0, None, 4.0], [3.0, 4.0, 0.0]]
     linked = [(50, [3.0, 4.0]), (50, [3.0, 4.0]), (51, [3e200, 4e200]), (52, [3e-200, 4e-200]), (None, [6.0, 8.0])]
-    result = near_duplicate_vectors(embeddings(spark, [*enumerate(lone), *linked]))
+    signed_zeros = [(60, [0.0, -1.0]), (61, [-0.0, -1.0])]
+    result = near_duplicate_vectors(embeddings(spark, [*enumerate(lone), *linked, *signed_zeros]))
     assert tuples(result) == [
         (None, 4, 50, False), *((n, 0, n, True) for n in range(len(lone))),
         (50, 4, 50, True), (50, 4, 50, True), (51, 4, 50, False), (52, 4, 50, False),
+        (60, 1, 60, True), (61, 1, 60, False),
     ]
 
 
