@@ -250,7 +250,7 @@ def _candidates(request: FitRequest, cells: Cells) -> list[dict]:
         if not same:
             candidates.append(own)
         state = (same or [own])[0]
-        untried = range(1 if warm["converged"] else 0, len(request.penalizers))
+        untried = range(0 if warm["converged"] else 1, len(request.penalizers))
         state["retries"] = sorted(state["retries"] + [[attempt, region] for attempt in untried])
     return candidates
 
