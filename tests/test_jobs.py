@@ -103,6 +103,9 @@ def test_evaluation_and_export_stop_without_a_training(spark, odd_dir, tmp_path)
         jobs.evaluate_models(spark, data_dir)
     with pytest.raises(MissingModelError, match="scaler and kmeans"):
         jobs.export_outputs(spark, data_dir)
+    with pytest.raises(MissingModelError, match="scaler and kmeans"):
+        jobs.retrain_by_stage(spark, data_dir)
+    assert jobs.customer_master_backfill(spark, data_dir).isEmpty()
 
 
 def test_the_store_returns_whole_runs_exactly(spark, tmp_path):
@@ -218,6 +221,9 @@ def test_the_command_line_runs_the_stages_on_a_four_column_export(spark, tmp_pat
     master = read_csv(tmp_path / "customer_master")
     assert len(master) == 30 and not set(FORECASTS) & set(master)
     assert read_report(tmp_path)["run_id"] == 2 and read_csv(tmp_path / "sales_master").empty
+    assert cli.main(["train", *places, "--stage", "ltv"]) == cli.main(["export", *places, *output]) == 0
+    assert cli.main(["backfill", *places, *output]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/customer_master_history"), "run_id") == [(1,)] * 30 + [(2,)] * 30
 
 
 def test_the_command_line_ends_with_a_failure_status_on_any_error(spark, tiny_dir, tmp_path):

@@ -16,7 +16,7 @@ from patronlens.queries import incremental, jobs
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.tables import read_order_lines
 from patronlens.streaming.uploads import SourceRetraining, UploadRefresh
-from tests.support import HEADER, assert_same_rows, frame, read_rows, to_pandas, tuples
+from tests.support import HEADER, assert_same_rows, data_folder, frame, read_rows, to_pandas, tuples, upload
 from tests.test_csv_files import clean_with_python, read_with_python
 from tests.test_jobs import read_csv
 from tests.test_streaming import stopping_at
@@ -85,6 +85,22 @@ def test_every_source_is_refreshed_on_its_current_file_alone(spark, sample_dir,
     assert found == expected and len(read_csv(outputs / "customer_master" / own)) == largest.customers
 
 
+@pytest.mark.parametrize("files", [[], [upload(1, b""), upload(2, HEADER), upload(3, b"Sales\n5")]])
+def test_without_a_usable_file_there_are_no_rows(spark, tmp_path, files):
+    data_dir = data_folder(tmp_path, upload_files=files)
+    assert jobs.study_uploaded_files(spark, data_dir).isEmpty()
+    assert incremental.retrain_on_replaced_csv(spark, data_dir).isEmpty()
+
+
+def test_the_command_line_profiles_a_folder_of_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_bytes(HEADER + b",Till\nA,1/5/2023,O1,5,\nA,1/5/2023,O1,5\nA,1/6/2023,,5,x")
+    assert cli.main(["study-files", "--input", f"{tmp_path}/in", "--output", str(tmp_path)]) == 0
+    nulls = read_csv(tmp_path / "null_counts").set_index("column_name").null_count
+    assert nulls[nulls > 0].to_dict() == {"Order ID": 1, "Till": 2} and len(nulls) == 5
+    assert read_csv(tmp_path / "duplicate_count").iloc[0, 1:].tolist() == [5, 3, 2, 1]
+
+
 def test_a_watched_folder_gives_each_new_or_replaced_file_once(spark, tmp_path, monkeypatch):
     job, folder = UploadRefresh(spark, f"{tmp_path}/state"), tmp_path / "in"
 
