@@ -1,5 +1,6 @@
 """Helpers for NumPy and Arrow code that runs inside Spark tasks."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -23,6 +24,9 @@ class PerWorker:
     def get(self) -> Any:
         held = self._shared.value
         if "built" not in held:
+            # What an earlier job built here may hang in cycles, and NumPy work seldom sets off a collection.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             held["built"] = self._build(*held["arguments"])
         return held["built"]
 
