@@ -51,11 +51,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, TEXT_SLICE_BYTES)
 
 
-def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts, nulls as empty ones, in slices of a few megabytes. A text is never cut."""
+def text_slices(batches: Iterable[pa.Array], size: int = TEXT_SLICE_BYTES) -> Iterator[pa.Array]:
+    """The same texts, nulls as empty ones, in slices of about `size` bytes. A text is never cut."""
     for texts in batches:
         starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-        firsts = np.unique(starts // TEXT_SLICE_BYTES, return_index=True)[1].tolist()
+        firsts = np.unique(starts // size, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], len(texts)]):
             yield texts[first:end].cast(pa.string()).fill_null("")
 

@@ -12,6 +12,8 @@ from patronlens.llm.tasks import PerWorker, text_slices
 from patronlens.llm.toxicity_model import TextScorer, ToxicityModel, Training, train
 
 TOXIC_FROM = 0.5
+# Scoring needs many times the memory of its text.
+_SLICE_BYTES = 1024 * 1024
 
 
 def fit_toxicity(
@@ -53,7 +55,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(scorer.get(), text_slices(batches))
+        return map(scorer.get(), text_slices(batches, _SLICE_BYTES))
 
     # Otherwise a later filter on the score would have Catalyst compute it twice.
     return documents.withColumn(output, toxicity.asNondeterministic()(named(text).cast("string")))

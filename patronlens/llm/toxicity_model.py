@@ -15,6 +15,7 @@ from patronlens.llm.tasks import binary_runs, offsets_of, unpack_runs
 from patronlens.llm.word_cache import WordCache
 from patronlens.llm.word_inputs import PADDING, TABLE_BITS, TABLE_WIDTH, WordFeatures, normalize, split_words, windows
 
+_CACHE_BYTES = 16 * 1024 * 1024
 _WINDOWS_AT_ONCE = 256
 _VECTOR_WIDTH = 2 * TABLE_WIDTH
 
@@ -52,7 +53,7 @@ class TextScorer:
 
     def __init__(self, model: ToxicityModel):
         self._model = model
-        self._words = WordCache(self._embed)
+        self._words = WordCache(self._embed, _CACHE_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, counts = split_words(texts)

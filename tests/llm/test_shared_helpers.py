@@ -57,9 +57,8 @@ def test_regrouped_batches_never_divide_a_key():
     assert len(tables) > 2 and sum(len(table["key"].unique()) for table in tables) == 6
 
 
-def test_text_slices_are_bounded_and_lose_nothing(monkeypatch):
-    monkeypatch.setattr(tasks, "TEXT_SLICE_BYTES", 4)
-    slices = tasks.text_slices([pa.array(["ab", None, "cd", "a long one", "e"]), pa.array([], pa.string())])
+def test_text_slices_are_bounded_and_lose_nothing():
+    slices = tasks.text_slices([pa.array(["ab", None, "cd", "a long one", "e"]), pa.array([], pa.string())], 4)
     assert [part.to_pylist() for part in slices] == [["ab", "", "cd"], ["a long one"], ["e"]]
 
 
