@@ -2,8 +2,8 @@
 
 Adding doubles gives slightly different totals from run to run, which breaks ties at random. Decimals avoid
 that but are slow and cut off what they cannot hold. Here an amount is split into whole ten-thousandths, which
-doubles add exactly up to about 9e11, and a remainder that is zero for ordinary prices. Anything finer or
-larger falls back to plain floating-point accuracy.
+are added as integers up to a total of about 9e14, and a remainder that is zero for ordinary prices. Anything
+finer or larger falls back to plain floating-point accuracy.
 """
 
 from pyspark.sql import Column
@@ -25,11 +25,12 @@ def money_sum(amount: Column | str, without: Column | None = None) -> Column:
     `without` is an aggregate that picks one of the amounts. It is taken out part by part, so that the others
     keep their precision even if it dwarfs them.
     """
-    units, remainder = map(F.sum, _split(amount))
+    units, remainder = _split(amount)
+    whole, rough, remainder = F.try_sum(units.cast("long")), F.sum(units), F.sum(remainder)
     if without is not None:
-        left_out = _split(without)
-        units, remainder = units - left_out[0], remainder - left_out[1]
-    return F.coalesce(units / _UNITS + remainder, F.lit(0.0))
+        units, rest = _split(without)
+        whole, rough, remainder = F.try_subtract(whole, units.cast("long")), rough - units, remainder - rest
+    return F.coalesce(F.coalesce(whole.cast("double"), rough) / _UNITS + remainder, F.lit(0.0))
 
 
 def money_add(*amounts: Column | str) -> Column:

@@ -60,6 +60,18 @@ def test_money_sums_are_exact_however_rows_are_partitioned(spark):
     assert totals == {float(sum(amounts))}
 
 
+def test_money_sums_lose_no_small_amount_beside_trillions(spark):
+    rows = frame(spark, "amount double", [(5e11,)] * 8 + [(0.0001,)] * 5000)
+    orders = (F.asc("amount"), F.desc("amount"))
+    # The limit keeps the optimizer from dropping the sort.
+    totals = {rows.orderBy(order).limit(10_000).agg(money_sum("amount")).first()[0] for order in orders}
+    assert totals == {4e12 + 0.5}
+
+
+def test_money_sums_beyond_the_integers_stay_close(spark):
+    assert spark.range(4096).agg(money_sum(F.lit(2.0**39))).first()[0] == 2.0**51
+
+
 def test_money_sums_keep_tiny_and_huge_amounts(spark):
     rows = frame(spark, "size string, amount double", [
         ("tiny", 1e-300), ("tiny", 2e-300), ("huge", 1e307), ("huge", 1e307), ("none", None),
