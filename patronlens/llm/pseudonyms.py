@@ -126,7 +126,7 @@ def _iban(value: Column, permute: Permute) -> Column:
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """The first digit, which names the card network, stays, and the Luhn check holds again."""
+    """The first digit, or after a 2 the first two, name the card network and stay; the Luhn check holds again."""
 
     def check_digit(payload: Column) -> Column:
         weighed = F.transform(F.reverse(payload), lambda digit, at: digit * (2 - at % 2))
@@ -134,7 +134,9 @@ def _card(value: Column, permute: Permute) -> Column:
         return F.pmod(-total, F.lit(10))
 
     def renumbered(old: Column) -> Column:
-        payload = F.concat(F.slice(old, 1, 1), _decimal(F.slice(old, 2, F.size(old) - 2), permute))
+        network = F.when(old[0] == 2, 2).otherwise(1)
+        account = F.slice(old, network + 1, F.size(old) - network - 1)
+        payload = F.concat(F.slice(old, 1, network), _decimal(account, permute))
         is_valid = check_digit(F.slice(old, 1, F.size(old) - 1)) == F.element_at(old, -1)
         return F.when(is_valid, _let(payload, lambda payload: F.array_append(payload, check_digit(payload))))
 
@@ -173,7 +175,6 @@ def _date(value: Column, permute: Permute) -> Column:
 
     A date that lacked a leading zero gets none; reversing restores its day but may add the zeros.
     """
-    first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
     is_iso, is_month_first, is_short = value.contains("-"), value.contains("/"), F.length(value) < 10
     first, second, third = (_numbers(value)[at] for at in range(3))
     parts = (
@@ -185,12 +186,34 @@ def _date(value: Column, permute: Permute) -> Column:
         .otherwise("%3$02d.%2$02d.%1$d")
     )
     layout = F.when(is_short, F.replace(layout, F.lit("02"))).otherwise(layout)
+    return _other_day(parts, permute, lambda day: F.printf(layout, F.year(day), F.month(day), F.day(day)))
+
+
+def _named_date(value: Column, permute: Permute) -> Column:
+    """As `_date`, for 7 March 2023 and March 7, 2023. The new day has a leading zero only if the old one had."""
+    month = F.array_position(F.lit(_MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
+    day_layout = F.when(value.rlike(r"\b0"), "%3$02d").otherwise("%3$d")
+    layout = F.replace(F.regexp_replace(value, r"\b\d\d?\b", "#"), F.right(value, F.lit(4)), F.lit("%1$d"))
+    layout = F.replace(F.regexp_replace(layout, "[A-Z][a-z]+", r"%2\$s"), F.lit("#"), day_layout)
+
+    def spelled(day: Column) -> Column:
+        return F.printf(layout, F.year(day), F.element_at(F.lit(_MONTHS), F.month(day)), F.day(day))
+
+    return _other_day(F.array(_numbers(value)[1], month, _numbers(value)[0]), permute, spelled)
+
+
+def _any_date(value: Column, permute: Permute) -> Column:
+    return F.when(value.contains(" "), _named_date(value, permute)).otherwise(_date(value, permute))
+
+
+def _other_day(parts: Column, permute: Permute, spelled: Callable[[Column], Column]) -> Column:
+    """The day that replaces [year, month, day], `spelled`; null if that is no day from 1900 to 2099."""
+    first_day, (high, low) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
     def moved(number: Column) -> Column:
         places = permute(F.array(F.floor(number / low), number % low), F.lit([high, low]))
         day = _let(places, lambda new: F.date_add(first_day, (new[0] * low + new[1]).cast("int")))
-        spelled = _let(day, lambda day: F.printf(layout, F.year(day), F.month(day), F.day(day)))
-        return F.when(number.between(0, high * low - 1), spelled)
+        return F.when(number.between(0, high * low - 1), _let(day, spelled))
 
     return _let(F.date_diff(F.array_join(parts.cast("array<string>"), "-").try_cast("date"), first_day), moved)
 
@@ -218,16 +241,41 @@ def _interleaved(around: Column, inserted: Column) -> Column:
     return F.array_join(F.zip_with(around, inserted, lambda before, value: F.concat_ws("", before, value)), "")
 
 
-# A value does not run on into a word or a longer dotted number.
-_END = r"(?![\p{L}\p{N}_]|\.\d)"
+# A value does not run on into a word or a longer dotted number, but a time of day may follow, as in ISO 8601.
+_END = r"(?:(?![\p{L}\p{N}_]|\.\d)|(?=T\d\d:\d\d))"
+_MONTHS = [
+    "January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+    "December",
+]
+# The length of an IBAN in the countries of the Single Euro Payments Area, under ISO 13616.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI NL", 19: "SI", 20: "AT EE LT LU", 21: "CH HR LI LV", 22: "BG DE GB IE VA", 23: "GI",
+    24: "AD CZ ES RO SE SK", 25: "PT", 26: "IS", 27: "FR GR IT MC SM", 28: "CY HU PL", 31: "MT",
+}
 # Telephone country codes under ITU-T E.164: two of one digit, those listed of two, and the rest of three.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 
+
+def _iban_pattern() -> str:
+    """Where a country's length is known, a word in capitals behind a spaced IBAN is not taken for one more group."""
+
+    def spaced(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?<=(?:{'|'.join(countries.split())})\d\d)(?: [A-Z\d]{{4}}){{{groups}}}{last}"
+
+    known = "|".join(spaced(*entry) for entry in _IBAN_LENGTHS.items())
+    return r"[A-Z]{2}\d\d(?:" + known + r"|[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+
+
 # Where two kinds match at the same place, the earlier one is taken.
 KINDS = {
     "email": Kind(r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
-    "card": Kind(r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})", _card),
+    "iban": Kind(_iban_pattern(), _iban),
+    # No card starts with 20 or 21, so a year is not taken for the first group of the card behind it.
+    "card": Kind(
+        r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})", _card
+    ),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}", _social_security_number),
     "phone": Kind(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9]\d{7,14}"
@@ -235,5 +283,9 @@ KINDS = {
         _phone,
     ),
     "ip_address": Kind(r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip_address),
-    "date": Kind(r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _date),
+    "date": Kind(
+        r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
+        rf"|(?:\d\d? (?:{'|'.join(_MONTHS)})|(?=[A-S])(?:{'|'.join(_MONTHS)}) \d\d?,?) (?:19|20)\d\d",
+        _any_date,
+    ),
 }

@@ -81,6 +81,23 @@ def test_a_date_without_leading_zeros_is_the_same_date(spark, new):
     assert datetime.strptime(text, "%m/%d/%Y").date() == date.fromisoformat(new["2024-02-29"])
 
 
+def test_a_date_with_a_month_name_or_a_time_is_the_same_date(spark, new):
+    day, texts = date.fromisoformat(new["2024-02-29"]), ["29 February 2024", "February 29, 2024", "2024-02-29T10:30Z"]
+    expected = [f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}", f"{day}T10:30Z"]
+    assert hide(spark, texts) == [(text, ["date"]) for text in expected]
+    assert [text for text, _ in hide(spark, expected, reverse=True)] == texts
+    assert hide(spark, ["30 February 2024", "March 2024"]) == [("30 February 2024", []), ("March 2024", [])]
+
+
+def test_a_year_before_a_card_or_capitals_behind_an_iban_do_not_hide_it(spark):
+    values = ["4111 1111 1111 1111", "2223 0031 2200 3222", "BE68 5390 0754 7034", "SA03 8000 0000 6080 1016 7519"]
+    sentence = "since 2023 {} and 2024 {} to {} BIC or {}."
+    *alone, (text, kinds) = hide(spark, [*values, sentence.format(*values)])
+    assert kinds == ["card", "card", "iban", "iban"] and text == sentence.format(*(new for new, _ in alone))
+    assert not any(value in text for value in values)
+    assert hide(spark, [text], reverse=True)[0][0] == sentence.format(*values)
+
+
 def test_neighbouring_values_at_the_end_of_a_long_text_and_the_way_back(spark, new):
     lead, values = prose(1, 100_000), list(VALUES)
     original = " ".join([lead, *values, *LOOKALIKES, *values[::-1]])
