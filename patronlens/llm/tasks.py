@@ -2,6 +2,7 @@
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 TEXT_SLICE_BYTES = 4 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class PerWorker:
@@ -51,6 +53,22 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, TEXT_SLICE_BYTES)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a query's shuffle space when the query ends, rather than at some later garbage collection.
+
+    A session that was given this setting keeps its own choice.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def text_slices(batches: Iterable[pa.Array], size: int = TEXT_SLICE_BYTES) -> Iterator[pa.Array]:
     """The same texts, nulls as empty ones, in slices of about `size` bytes. A text is never cut."""
     for texts in batches:

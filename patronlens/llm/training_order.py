@@ -14,24 +14,38 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from patronlens.execution import materialize, small_frame
+from patronlens.execution import small_frame, staged
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
-from patronlens.llm.rows import with_total_before
-from patronlens.llm.tasks import PerWorker, binary_runs, expand_runs, text_slices, whole_groups
+from patronlens.llm.tasks import (
+    PerWorker,
+    binary_runs,
+    expand_runs,
+    offsets_of,
+    releasing_shuffles,
+    text_slices,
+    unpack_runs,
+    whole_groups,
+)
 from patronlens.llm.tokens import library_encoder, parse_tokenizer, read_tokenizer, terminated
-from patronlens.operators.joins import lookup_join
 from patronlens.sources.folders import Folder
 
 MANIFEST = "manifest.json"
 SEQUENCE_FIELDS = "slot long, shard long, byte_offset long, sequence long, n_tokens long, ids binary"
 _FEISTEL_STEPS = 8
 _FRAGMENTS_AT_ONCE = 2_000
+# The shards are written in so many passes, so that only that share of the ids takes up shuffle space at a time.
+_PASSES = 3
+_ENCODED_FIELDS = "before long, n_tokens long, ids binary"
+# A task that writes or reads the ids holds one row group of them.
+_SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024 * 1024}
 
 
 class FeistelPermutation:
@@ -103,26 +117,25 @@ def write_training_order(
 ) -> Layout:
     """Write every whole text, followed by `end_id`, to the new `folder`, in the order that `shuffle_key` decides.
 
-    The bytes depend only on the rows, not on their partitioning. Texts are tokenized twice, to count and to place
-    them, so that the ids cross the network once and are never stored besides. The last sequence is padded with
-    `end_id`.
+    The bytes depend only on the rows, not on their partitioning. The texts are sorted into ranges of the stream and
+    tokenized once, into a scratch table. A document's place then follows from one number per range, so nothing is
+    joined or broadcast by document. The last sequence is padded with `end_id`.
 
     A null or empty text is `end_id` alone. Null keys come first, different texts under one key are all written,
     and rows equal in key and text are written once. Other columns are ignored; an empty table gives no shards.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
-    encoder = PerWorker(spark, library_encoder, definition)
-    texts = documents.select(named(key).alias("key"), named(text).cast("string").alias("text"))
-    texts = texts.select("*", *fingerprint("key", "text"))
-    index, tokens = _stream_index(texts, encoder)
-    index.select(F.col("key").alias(key), "start", "n_tokens").write.parquet(f"{folder}/documents")
-
     highest_id = max(end_id, *parse_tokenizer(definition).get_vocab().values())
     dtype = "<u2" if highest_id < 2**16 else "<u4"
-    layout = Layout(tokens, sequence_length, sequences_per_shard, dtype, end_id, shuffle_key)
-    if tokens:
-        placed = lookup_join(texts, index.select(*FINGERPRINT, "start"), FINGERPRINT)
-        _write_records(_fragments(placed.select("start", "text"), encoder, layout), layout, f"{folder}/shards")
+    texts = documents.select(named(key).alias("key"), named(text).cast("string").alias("text"))
+    ranges = _encoded_ranges(texts, PerWorker(spark, library_encoder, definition), end_id, dtype)
+    with releasing_shuffles(spark), staged(ranges, **_SCRATCH_OPTIONS) as stored:
+        stream, tokens = _end_to_end(stored)
+        layout = Layout(tokens, sequence_length, sequences_per_shard, dtype, end_id, shuffle_key)
+        stream.select(F.col("key").alias(key), "start", "n_tokens").write.parquet(f"{folder}/documents")
+        for first, end in pairwise(layout.shards * done // _PASSES for done in range(_PASSES + 1)):
+            if shards := range(first, end):
+                _write_records(_fragments(stream, layout, shards), layout, shards, f"{folder}/shards")
     Folder(spark, folder).write_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -160,38 +173,77 @@ def read_sequences(spark: SparkSession, folder: str, from_slot: int = 0) -> Data
     return wanted.select("shard", "content").mapInArrow(records, SEQUENCE_FIELDS)
 
 
-def _stream_index(texts: DataFrame, encoder: PerWorker) -> tuple[DataFrame, int]:
-    """Each different document with its n_tokens and its start in the stream, and the length of the stream."""
+def _encoded_ranges(texts: DataFrame, encoder: PerWorker, end_id: int, dtype: str) -> DataFrame:
+    """The different documents of each `range` of the stream, with their ids and how many come `before` them in it."""
+    order = ["key", *FINGERPRINT]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in _without_repeats(batches):
+            for part in text_slices([batch["text"]]):
+                rows, batch = batch[: len(part)], batch[len(part) :]
+                ids, counts = terminated(encoder.get()(part), end_id, dtype)
+                totals = carried + offsets_of(counts)
+                carried = totals[-1]
+                encoded = {"before": totals[:-1], "n_tokens": counts, "ids": binary_runs(ids, counts)}
+                yield pa.record_batch({name: rows[name] for name in order} | encoded)
 
-    @F.arrow_udf("int")
-    def count_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (encoder.get()(part).value_lengths() for part in text_slices(batches))
+    # The input partition breaks ties, so that a long run of equal rows can span several ranges.
+    marked = texts.select("*", *fingerprint("key", "text"), F.spark_partition_id().alias("source"))
+    ranges = marked.repartitionByRange(*order, "source").sortWithinPartitions(*order)
+    schema = StructType([*marked.select(order).schema, *StructType.fromDDL(_ENCODED_FIELDS)])
+    return ranges.mapInArrow(encode, schema).withColumn("range", F.spark_partition_id())
 
-    counts = texts.select("key", *FINGERPRINT, (count_ids("text").cast("long") + 1).alias("n_tokens"))
-    return with_total_before(materialize(counts.distinct()), ["key", *FINGERPRINT], F.col("n_tokens"), "start")
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose fingerprint differs from that of the row before."""
+    previous = None
+    for batch in batches:
+        prints = np.column_stack([batch[half] for half in FINGERPRINT])
+        yield batch.filter(np.append(not np.array_equal(prints[0], previous), (prints[1:] != prints[:-1]).any(axis=1)))
+        previous = prints[-1]
 
-def _fragments(placed: DataFrame, encoder: PerWorker, layout: Layout) -> DataFrame:
-    """The ids of each document, cut where sequences end, with the slot and the place in it where they belong."""
+
+def _end_to_end(ranges: DataFrame) -> tuple[DataFrame, int]:
+    """The documents of all ranges with their `start` in the stream, and the length of the stream.
+
+    A range that begins with a repeat of the document with which the one before it ends skips that document.
+    """
+    identity = F.struct(*FINGERPRINT)
+    ends = ranges.groupBy("range").agg(
+        F.sum("n_tokens"), F.min_by("n_tokens", "before"), F.min_by(identity, "before"), F.max_by(identity, "before")
+    )
+    rows, tokens, previous = [], 0, None
+    for number, total, first_tokens, first, last in sorted(ends.collect()):
+        skipped = first_tokens if first == previous else 0
+        rows.append({"range": number, "skipped": skipped, "shift": tokens - skipped})
+        tokens, previous = tokens + total - skipped, last
+    # One row per shuffle partition.
+    shifts = F.broadcast(small_frame(ranges.sparkSession, rows, "range int, skipped long, shift long"))
+    stream = ranges.join(shifts, "range").where(F.col("before") >= F.col("skipped"))
+    return stream.withColumn("start", F.col("before") + F.col("shift")), tokens
+
+
+def _fragments(stream: DataFrame, layout: Layout, shards: range) -> DataFrame:
+    """The ids that belong in `shards`, cut where documents and sequences end, with their slot and their place in it."""
     length = layout.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            remaining = batch["start"].to_numpy()
-            for texts in text_slices([batch["text"]]):
-                starts, remaining = np.split(remaining, [len(texts)])
-                ids, counts = terminated(encoder.get()(texts), layout.end_id, layout.dtype)
-                row, step = expand_runs((starts + counts - 1) // length - starts // length + 1)
-                sequence = starts[row] // length + step
-                first = np.maximum(starts[row] - sequence * length, 0)
-                end = np.minimum((starts + counts)[row] - sequence * length, length)
-                slots = layout.slots.forward(sequence)
-                yield pa.record_batch({"slot": slots, "place": first, "ids": binary_runs(ids, end - first)})
+            starts, (ids, counts) = batch["start"].to_numpy(), unpack_runs(batch["ids"], layout.dtype)
+            row, step = expand_runs((starts + counts - 1) // length - starts // length + 1)
+            sequence = starts[row] // length + step
+            first = np.maximum(starts[row] - sequence * length, 0)
+            end = np.minimum((starts + counts)[row] - sequence * length, length)
+            slots = layout.slots.forward(sequence)
+            fragments = pa.record_batch({"slot": slots, "place": first, "ids": binary_runs(ids, end - first)})
+            shard, _ = layout.locate(slots)
+            yield fragments.filter((shards.start <= shard) & (shard < shards.stop))
 
-    return placed.mapInArrow(cut, "slot long, place long, ids binary")
+    return stream.select("start", "ids").mapInArrow(cut, "slot long, place long, ids binary")
 
 
-def _write_records(fragments: DataFrame, layout: Layout, path: str) -> None:
+def _write_records(fragments: DataFrame, layout: Layout, shards: range, path: str) -> None:
     """Sort the fragments into ranges of whole shards, put their sequences together and write a file per shard."""
     length = layout.sequence_length
 
@@ -205,11 +257,12 @@ def _write_records(fragments: DataFrame, layout: Layout, path: str) -> None:
             yield pa.record_batch({"shard": layout.locate(slots)[0], "slot": slots, "ids": ids})
 
     # The bounds of the ranges are known, so there is no need to sample for them.
-    ranges = fragments.repartitionById(layout.shards, F.expr(f"int(slot div {layout.sequences_per_shard})"))
+    shard = F.expr(f"int(slot div {layout.sequences_per_shard})")
+    ranges = fragments.repartitionById(len(shards), shard - shards.start)
     records = ranges.sortWithinPartitions("slot").mapInArrow(assemble, "shard long, slot long, ids binary")
     # The text writer copies bytes as they are, and gives the files Spark's commit protocol on any file system.
     lines = records.sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
-    writer = lines.write.partitionBy("shard").option("maxRecordsPerFile", 0)
+    writer = lines.write.mode("append").partitionBy("shard").option("maxRecordsPerFile", 0)
     writer.text(path, compression="none", lineSep="\0" * np.dtype(layout.dtype).itemsize)
 
 

@@ -8,7 +8,7 @@ import pytest
 from patronlens.llm import queries
 from patronlens.llm.training_order import FeistelPermutation, read_layout, read_sequences, write_training_order
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, tokenizer_file
-from tests.support import read_rows, tuples
+from tests.support import read_rows, session_settings, tuples
 
 ROWS = [(None, "no key"), *enumerate([*ODD_TEXTS, *(prose(n, 40 * n) for n in range(12))])]
 
@@ -58,6 +58,19 @@ def test_the_bytes_depend_on_the_key_but_not_on_partitioning(spark, tmp_path, no
     assert files["a"] == files["b"] != files["c"]
 
 
+def test_repeats_that_span_ranges_and_batches_are_written_once(spark, tmp_path):
+    different = [*ROWS, (3, "another text under the same key"), (None, "nor has this one a key")]
+    small_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    once = write(documents(spark, different), tmp_path / "once")
+    with session_settings(spark, small_parts):
+        repeated = write(documents(spark, different + [ROWS[15]] * 300).repartition(9), tmp_path / "repeated")
+    indexes = [tuples(spark.read.parquet(f"{tmp_path}/{name}/documents")) for name in ("once", "repeated")]
+    assert repeated == once and indexes[0] == indexes[1] and len(indexes[0]) == len(different)
+    assert shard_files(tmp_path / "repeated", once.shards) == shard_files(tmp_path / "once", once.shards)
+
+
 def test_reading_resumes_in_the_middle_of_a_shard(spark, tmp_path):
     layout = write(documents(spark, ROWS), tmp_path)
     whole = tuples(read_sequences(spark, str(tmp_path)))
