@@ -15,8 +15,11 @@ from patronlens.llm.neighbour_graph import GraphSettings, build_graph, search_gr
 from patronlens.llm.tasks import expand_runs, offsets_of
 from patronlens.llm.vectors import comparable_vectors, matrix_of, sound_vectors
 
-_QUERIES_PER_TASK = 4096
+# What a task may hold of the index, and as much again of the queries with their best rows so far.
+TILE_BYTES = 32 * 1024 * 1024
+_QUERIES_AT_ONCE = 4096
 _SCORES_AT_ONCE = 500_000
+_HIT = np.dtype([("query_id", np.int64), ("key", np.int64), ("score", np.float64)])
 
 
 @dataclass(frozen=True)
@@ -62,20 +65,23 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 128, key: str = "vec_id", vector: str = "embedding"
+    index: GraphIndex, queries: DataFrame, k: int = 20, beam: int = 128, key: str = "vec_id", vector: str = "embedding",
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """Each query's `k` nearest rows that a beam search of every shard finds: query_id, rank, `key` and score.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller key. The
     row with the query's own key is passed over. Repeated queries count once, and one that could not have been
     indexed has no neighbours. A wider `beam` finds more of the true neighbours; `measure_recall` tells how many.
+    A larger `tile_bytes` trades a task's memory for less shuffling and does not change the result.
     """
 
     def propose(nodes: pa.Table, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         edges, entries = matrix_of(nodes["neighbours"], np.int32), np.flatnonzero(nodes["is_entry"])
         return search_graph(vectors, edges, entries, wanted, max(beam, k + 1))
 
-    return _best_of_shards(index, sound_vectors(queries, key, vector), k, propose).withColumnRenamed("key", key)
+    found = _best_of_shards(index, sound_vectors(queries, key, vector), k, propose, tile_bytes)
+    return found.withColumnRenamed("key", key)
 
 
 def exact_neighbours(
@@ -99,46 +105,76 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("key", F.col("key").cast("long")).dropna(subset="key").distinct()
 
 
-def _best_of_shards(index: GraphIndex, queries: DataFrame, k: int, propose: Callable[..., np.ndarray]) -> DataFrame:
-    """Let every block of queries meet every shard, score the nodes that `propose` lists, and merge the shards' best."""
+def plan_tiles(shards: int, index_bytes: int, query_bytes: int, tile_bytes: int, tasks: int) -> tuple[int, int]:
+    """Into how many groups to deal the shards, and into how many blocks the queries.
+
+    The index is shuffled once per block and the queries once per group, so both are as few as memory and a tile for
+    each task allow.
+    """
+    blocks = max(1, math.ceil(query_bytes / tile_bytes))
+    return min(shards, max(math.ceil(index_bytes / tile_bytes), math.ceil(tasks / blocks))), blocks
+
+
+def _best_of_shards(
+    index: GraphIndex, queries: DataFrame, k: int, propose: Callable[..., np.ndarray], tile_bytes: int = TILE_BYTES
+) -> DataFrame:
+    """Let every block of queries meet every group of shards, and merge the best rows of these tiles."""
     queries = materialize(_keyed(queries.where(F.size("vector") == index.dimension)))
-    blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))
+    node_bytes = 8 * (F.size("vector") + F.size("keys")) + 4 * F.size("neighbours")
+    index_bytes = index.nodes.agg(F.sum(node_bytes)).first()[0] or 0
+    query_bytes = queries.count() * (8 * index.dimension + k * _HIT.itemsize)
+    tasks = shuffle_width(queries.sparkSession)
+    groups, blocks = plan_tiles(index.shards, index_bytes, query_bytes, tile_bytes, tasks)
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        found = [pa.table({"query_id": np.int64([]), "key": np.int64([]), "score": np.float64([])})]
-        if len(nodes) and len(block):
-            nodes = nodes.sort_by("node")
-            vectors, wanted, own_keys = matrix_of(nodes["vector"]), matrix_of(block["vector"]), block["key"].to_numpy()
-            # However many rows share a vector, only its first k, and one in case of the query's own, can rank.
-            keys = pc.list_slice(nodes["keys"], 0, k + 1).combine_chunks()
-            proposed = propose(nodes, vectors, wanted)
-            for part in np.array_split(np.arange(len(block)), math.ceil(proposed.size / _SCORES_AT_ONCE)):
-                found.append(_top_rows(vectors, keys, wanted[part], own_keys[part], proposed[part], k))
-        return pa.concat_tables(found)
+        shards = [nodes.filter(pc.field("shard") == shard).sort_by("node") for shard in nodes["shard"].unique()]
+        parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(block), _QUERIES_AT_ONCE))
+        hits = np.concatenate([np.empty(0, _HIT), *(_best_hits(shards, part, k, propose) for part in parts)])
+        return pa.table({name: hits[name] for name in _HIT.names})
 
     def each_of(count: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    nodes = index.nodes.withColumn("block", each_of(blocks))
-    asked = queries.withColumns({"block": F.pmod(F.xxhash64("key"), F.lit(blocks)), "shard": each_of(index.shards)})
-    width = max(shuffle_width(queries.sparkSession), index.shards)
-    nodes, asked = (side.repartition(width, "shard", "block").groupBy("shard", "block") for side in (nodes, asked))
+    nodes = index.nodes.withColumns({"group": F.col("shard") % groups, "block": each_of(blocks)})
+    asked = queries.withColumns({"group": each_of(groups), "block": F.pmod(F.xxhash64("key", "vector"), F.lit(blocks))})
+    width = max(tasks, groups, blocks)
+    nodes, asked = (side.repartition(width, "group", "block").groupBy("group", "block") for side in (nodes, asked))
     found = nodes.cogroup(asked).applyInArrow(search, "query_id long, key long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "key"))
     return found.select("query_id", rank.alias("rank"), "key", "score").where(F.col("rank") <= k)
 
 
-def _top_rows(
-    vectors: np.ndarray, keys: pa.ListArray, wanted: np.ndarray, own_keys: np.ndarray, proposed: np.ndarray, k: int
-) -> pa.Table:
-    """The `k` best rows of each query among those of its padded `proposed` nodes."""
+def _best_hits(shards: list[pa.Table], asked: pa.Table, k: int, propose: Callable[..., np.ndarray]) -> np.ndarray:
+    """The `k` best rows of each query among the nodes that `propose` lists in any of `shards`."""
+    wanted, own_keys, best = matrix_of(asked["vector"]), asked["key"].to_numpy(), np.empty(0, _HIT)
+    for nodes in shards:
+        vectors = matrix_of(nodes["vector"])
+        # However many rows share a vector, only its first k, and one in case of the query's own, can rank.
+        keys = pc.list_slice(nodes["keys"], 0, k + 1).combine_chunks()
+        proposed = propose(nodes, vectors, wanted)
+        parts = np.array_split(np.arange(len(asked)), math.ceil(proposed.size / _SCORES_AT_ONCE))
+        found = (_top(_scored(vectors, keys, wanted[part], own_keys[part], proposed[part]), k) for part in parts)
+        best = _top(np.concatenate([best, *found]), k)
+    return best
+
+
+def _scored(
+    vectors: np.ndarray, keys: pa.ListArray, wanted: np.ndarray, own_keys: np.ndarray, proposed: np.ndarray
+) -> np.ndarray:
+    """A hit for every row of each query's padded `proposed` nodes, except the query's own."""
     query, place = np.nonzero(proposed < len(vectors))
     node = proposed[query, place]
     # Adding the dimensions one by one gives equal vectors exactly equal scores in every shard.
     scores = sum(theirs[node] * ours[query] for theirs, ours in zip(vectors.T, wanted.T))
     rows = keys.take(node)
-    pair, key = rows.value_parent_indices().to_numpy(), rows.flatten().to_numpy()
-    order = np.lexsort((key, -scores[pair], query[pair]))
-    order = order[key[order] != own_keys[query[pair[order]]]]
-    best = order[expand_runs(np.bincount(query[pair[order]]))[1] < k]
-    return pa.table({"query_id": own_keys[query[pair[best]]], "key": key[best], "score": scores[pair[best]]})
+    pair = rows.value_parent_indices().to_numpy()
+    hits = np.empty(len(pair), _HIT)
+    hits["query_id"], hits["key"], hits["score"] = own_keys[query[pair]], rows.flatten(), scores[pair]
+    return hits[hits["key"] != hits["query_id"]]
+
+
+def _top(hits: np.ndarray, k: int) -> np.ndarray:
+    """The `k` best hits of each query; ties go to the smaller key."""
+    order = np.lexsort((hits["key"], -hits["score"], hits["query_id"]))
+    _, rank = expand_runs(np.unique(hits["query_id"], return_counts=True)[1])
+    return hits[order[rank < k]]

@@ -41,6 +41,21 @@ def test_recall_over_several_shards_with_crowds_of_copies(spark, spread_of_lengt
     assert neighbours.measure_recall(neighbours.nearest_neighbours(index, asked), exact) >= 0.9
 
 
+def test_the_result_does_not_depend_on_how_shards_and_queries_are_tiled(spark):
+    # Whole numbers make many ties, and shards smaller than the beam are searched in full.
+    vectors = np.random.default_rng(5).integers(1, 5, (1200, 6)).astype(float)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, asked = neighbours.build_index(rows, shard_rows=30), rows.where("vec_id % 20 = 0")
+    large, small = (tuples(neighbours.nearest_neighbours(index, asked, tile_bytes=size)) for size in (10**8, 8_000))
+    assert large == small and {(query, other) for query, _, other, _ in large} == true_neighbours(vectors, 20)
+
+
+def test_tiles_are_as_few_as_memory_and_the_tasks_allow():
+    assert neighbours.plan_tiles(shards=1000, index_bytes=5000, query_bytes=300, tile_bytes=100, tasks=8) == (50, 3)
+    assert neighbours.plan_tiles(shards=1000, index_bytes=50, query_bytes=0, tile_bytes=100, tasks=8) == (8, 1)
+    assert neighbours.plan_tiles(shards=2, index_bytes=5000, query_bytes=10, tile_bytes=100, tasks=8) == (2, 1)
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     sound = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
     unsound = [(5, None), (6, [0.0, 0.0]), (7, [9.0, None]), (8, [math.nan, 1.0]), (9, [9.0]), (None, [9.0, 9.0])]
