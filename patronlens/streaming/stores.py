@@ -25,14 +25,20 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Folder(spark, path)
+        self._known: set[int] = set()
 
     def folder(self, batch: int) -> Folder:
         return self.root / f"batch-{batch:08d}"
 
     def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        markers = self.root.find(f"batch-*/{_MARKER}")
-        return sorted(int(marker.split("/")[0].removeprefix("batch-")) for marker in markers)
+        """The committed batch numbers, ascending.
+
+        This takes one listing. A commit is never undone, so only folders not yet known to hold a marker are opened.
+        """
+        listed = sorted(int(name.removeprefix("batch-")) for name in self.root.find("batch-" + "[0-9]" * 8))
+        committed = [batch for batch in listed if batch in self._known or (self.folder(batch) / _MARKER).exists()]
+        self._known = set(committed)
+        return committed
 
     def note(self, batch: int) -> object:
         """What the writer noted about a committed batch."""

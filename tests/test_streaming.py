@@ -310,3 +310,14 @@ def test_the_command_line_merges_corrections_and_monthly_feeds(spark, odd_dir, t
     master = SnapshotTable(spark, f"{tmp_path}/sales_master").latest()
     assert_same_rows(master, run_sql(odd_dir, sql.MERGE_SALES_MASTER))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/customer_rfm"), run_sql(odd_dir, sql.MERGE_CUSTOMER_RFM))
+
+
+def test_a_reader_looks_for_each_commit_marker_only_until_it_has_found_it(spark, tmp_path, monkeypatch):
+    writer, reader = SnapshotTable(spark, str(tmp_path)), SnapshotTable(spark, str(tmp_path))
+    writer.commit(0, lambda: spark.range(1))
+    writer.folder(1).write_text("half-written", "")
+    assert reader.batches() == [0]
+    writer.commit(1, lambda: spark.range(1))
+    assert reader.batches() == [0, 1]
+    monkeypatch.setattr(type(reader.root), "exists", lambda folder: pytest.fail(f"Looked for {folder.path} again."))
+    assert reader.batches() == [0, 1]
