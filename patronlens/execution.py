@@ -58,15 +58,22 @@ def write_table(frame: DataFrame, folder: str, name: str, **options: object) ->
 
 
 @contextmanager
-def staged(frame: DataFrame, **options: object) -> Iterator[DataFrame]:
-    """Hold a line-level result as a scratch Parquet table, so that each reader scans only its columns."""
-    scratch = Folder(frame.sparkSession, run_folder(frame.sparkSession, "staged"))
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new `run_folder` that goes when the context ends."""
+    scratch = Folder(spark, run_folder(spark, name))
     try:
-        yield write_table(frame, scratch.path, "rows", **options)
+        yield scratch.path
     finally:
         scratch.remove()
 
 
+@contextmanager
+def staged(frame: DataFrame, **options: object) -> Iterator[DataFrame]:
+    """Hold a line-level result as a scratch Parquet table, so that each reader scans only its columns."""
+    with scratch_folder(frame.sparkSession, "staged") as scratch:
+        yield write_table(frame, scratch, "rows", **options)
+
+
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly `columns` so that later filters on them do not compute them again.
 

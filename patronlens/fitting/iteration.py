@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from patronlens.execution import materialize, shuffle_width, small_frame
+from patronlens.execution import materialize, scratch_folder, shuffle_width, small_frame, write_table
 from patronlens.operators.joins import lookup_join, measure_bytes
 
 CANDIDATE_SCHEMA = "candidate int, loss array<double>, done boolean"
@@ -41,7 +41,10 @@ class Procedure:
 
 def iterate(rows: DataFrame, states: DataFrame, procedure: Procedure, by: Sequence[str] = ()) -> DataFrame:
     """Advance `states` until all are done, and return the winners. `rows` should be materialized."""
-    return _iterate_per_group(rows, states, procedure, list(by)) if by else _iterate(rows, states, procedure)
+    if not by:
+        return _iterate(rows, states, procedure)
+    with scratch_folder(rows.sparkSession, "states") as scratch:
+        return _iterate_per_group(rows, states, procedure, list(by), scratch)
 
 
 def pair_with_models(rows: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +82,14 @@ def _iterate(rows: DataFrame, states: DataFrame, procedure: Procedure) -> DataFr
         current = _advance_all(pending, [row.asDict() for row in totals], procedure.key, procedure.advance)
 
 
-def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure, by: list[str]) -> DataFrame:
-    """The number of groups has no bound, so their states stay in Spark and are advanced by tasks."""
+def _iterate_per_group(
+    rows: DataFrame, states: DataFrame, procedure: Procedure, by: list[str], scratch: str
+) -> DataFrame:
+    """The number of groups has no bound, so their states stay in Spark and are advanced by tasks.
+
+    Each step's states are a table in `scratch`, whose size Spark takes from its files. A checkpoint would hand on
+    the estimate of its plan instead, which every step squares, until that one number fills the heap.
+    """
     key, advance, schema = procedure.key, procedure.advance, states.schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -88,7 +97,7 @@ def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure,
         advanced = _advance_all(group_states.to_pylist(), totals.to_pylist(), key, advance)
         return pa.Table.from_pylist(advanced, arrow_schema)
 
-    current, finished, size_of_rows = materialize(states), [], 0
+    current, finished, size_of_rows = write_table(states, scratch, "step-0"), [], 0
     while True:
         finished.append(current.where("done"))
         pending = current.where(~F.col("done"))
@@ -106,4 +115,5 @@ def _iterate_per_group(rows: DataFrame, states: DataFrame, procedure: Procedure,
         tasks = min(1 + size // _STATE_BYTES_PER_TASK, shuffle_width(rows.sparkSession))
         # Both sides descend from `pending`; renaming their columns to themselves tells them apart.
         left, right = (side.toDF(*side.columns).repartition(tasks, *by) for side in (pending, totals))
-        current = materialize(left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(advance_group, schema))
+        advanced = left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(advance_group, schema)
+        current = write_table(advanced, scratch, f"step-{len(finished)}")
