@@ -4,7 +4,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,15 +97,15 @@ def _iterate_per_group(
         advanced = _advance_all(group_states.to_pylist(), totals.to_pylist(), key, advance)
         return pa.Table.from_pylist(advanced, arrow_schema)
 
-    current, finished, size_of_rows = write_table(states, scratch, "step-0"), [], 0
-    while True:
-        finished.append(current.where("done"))
+    current, size_of_rows = write_table(states, scratch, "step-0"), 0
+    for step in count(1):
         pending = current.where(~F.col("done"))
         inputs = pending.select(*by, key, "candidate", *procedure.inputs)
         size = measure_bytes(inputs)
         if not size:
+            finished = rows.sparkSession.read.schema(schema).parquet(scratch, recursiveFileLookup=True).where("done")
             winner = F.min_by(F.struct(*schema.names), F.struct("loss", "candidate")).alias("winner")
-            return materialize(reduce(DataFrame.union, finished).groupBy(*by, key).agg(winner).select("winner.*"))
+            return materialize(finished.groupBy(*by, key).agg(winner).select("winner.*"))
         size_of_rows = size_of_rows or size
         if size * _SHRINK_FACTOR < size_of_rows:
             # A few slow groups must not keep every step reading the customers of all the finished ones.
@@ -116,4 +116,4 @@ def _iterate_per_group(
         # Both sides descend from `pending`; renaming their columns to themselves tells them apart.
         left, right = (side.toDF(*side.columns).repartition(tasks, *by) for side in (pending, totals))
         advanced = left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(advance_group, schema)
-        current = write_table(advanced, scratch, f"step-{len(finished)}")
+        current = write_table(advanced, scratch, f"step-{step}")

@@ -32,3 +32,15 @@ def test_size_estimates_do_not_compound_from_step_to_step(spark):
 
     assert count_steps(spark, {1: 2, 2: 6}, note_estimate) == [(1, 2), (2, 6)]
     assert len(bits) == 6 and max(bits) < 2 * bits[0]
+
+
+def test_the_winners_of_all_steps_come_from_one_scan(spark, monkeypatch):
+    scans, materialize = [], iteration.materialize
+
+    def counting_scans(result: DataFrame) -> DataFrame:
+        scans.append(result._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return materialize(result)
+
+    monkeypatch.setattr(iteration, "materialize", counting_scans)
+    assert count_steps(spark, {1: 0, 2: 1, 3: 4}) == [(1, 0), (2, 1), (3, 4)]
+    assert scans[-1] == 1
