@@ -6,7 +6,7 @@ are added as integers up to a total of about 9e14, and a remainder that is zero
 finer or larger falls back to plain floating-point accuracy.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _UNITS = 10_000.0
@@ -19,14 +19,15 @@ def _split(amount: Column | str) -> tuple[Column, Column]:
     return units, amount - units / _UNITS
 
 
-def money_sum(amount: Column | str, without: Column | None = None) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 if there are none.
+def money_sum(amount: Column | str, without: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of the non-null amounts of a group, or `over` a window; 0 if there are none.
 
     `without` is an aggregate that picks one of the amounts. It is taken out part by part, so that the others
     keep their precision even if it dwarfs them.
     """
     units, remainder = _split(amount)
-    whole, rough, remainder = F.try_sum(units.cast("long")), F.sum(units), F.sum(remainder)
+    sums = F.try_sum(units.cast("long")), F.sum(units), F.sum(remainder)
+    whole, rough, remainder = sums if over is None else (part.over(over) for part in sums)
     if without is not None:
         units, rest = _split(without)
         whole, rough, remainder = F.try_subtract(whole, units.cast("long")), rough - units, remainder - rest

@@ -20,10 +20,10 @@ them and fits read them many times. With `by`, each group is a data set of its o
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize
+from patronlens.execution import computed_once, materialize
 from patronlens.functions.calendar import day_literal
 from patronlens.functions.money import money_sum
 from patronlens.operators.joins import with_group_values
@@ -91,10 +91,31 @@ def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def totals_before(lines: DataFrame, cutoffs: Column) -> DataFrame:
     """`customer_totals` of the lines dated before each of some days, given as an array, in the column `cutoff`.
 
-    Only a customer's days and orders are repeated for the cutoffs, not the lines.
+    A day or order is counted once, at the first cutoff after it, and running totals carry it on. They are
+    materialized only where they change and repeated for the cutoffs in between, so the result is cheap to scan.
     """
-    parts = _days_and_orders(lines, ()).withColumn("cutoff", F.explode(cutoffs))
-    return _over_days_and_orders(parts.where(F.col("since") < F.col("cutoff")), ["cutoff"])
+    next_cutoff = F.array_min(F.filter(cutoffs, lambda day: day > F.col("since")))
+    parts = computed_once(_days_and_orders(lines, ()), valid_from=next_cutoff).where(F.isnotnull("valid_from"))
+    changes = materialize(_running_totals(_over_days_and_orders(parts, ["valid_from"])))
+    cutoff = F.col("cutoff")
+    is_current = (cutoff >= F.col("valid_from")) & (F.isnull("valid_until") | (cutoff < F.col("valid_until")))
+    return changes.select(F.explode(cutoffs).alias("cutoff"), "*").where(is_current).drop("valid_from", "valid_until")
+
+
+def _running_totals(periods: DataFrame) -> DataFrame:
+    """Each customer's totals over all their periods so far. The window holds a row per cutoff at most."""
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    dated = periods.withColumns({
+        "valid_until": F.lead("valid_from").over(in_order), "_is_first": F.row_number().over(in_order) == 1,
+    })
+    repeat_sales = F.when(F.col("_is_first"), F.col("repeat_sales")).otherwise(F.col("monetary"))
+    return dated.withColumns({
+        "first_purchase": F.min("first_purchase").over(in_order),
+        **{name: F.max(name).over(in_order) for name in ("last_purchase", "last_time") if name in periods.columns},
+        **{name: F.sum(name).over(in_order) for name in ("purchase_days", "order_count")},
+        "monetary": money_sum("monetary", over=in_order),
+        "repeat_sales": money_sum(repeat_sales, over=in_order),
+    }).drop("_is_first")
 
 
 def _days_and_orders(lines: DataFrame, by: Sequence[str]) -> DataFrame:

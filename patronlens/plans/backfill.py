@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, small_frame, write_table
+from patronlens.execution import small_frame, write_table
 from patronlens.models import SEGMENT_MODELS, Models
 from patronlens.operators.customers import summary_from_totals, totals_before
 from patronlens.operators.forecasts import MASTER_COLUMNS
@@ -36,7 +36,7 @@ def backfill_customer_master(lines: DataFrame, store: ModelStore, output_dir: st
             usable.append({"run_id": run_id, "cutoff": day, **_as_columns(models)})
     runs = small_frame(store.spark, usable, _RUN_SCHEMA)
     cutoffs = F.lit(sorted({run["cutoff"].isoformat() for run in usable})).cast("array<date>")
-    measures = summary_from_totals(materialize(totals_before(lines, cutoffs)), ["cutoff"])
+    measures = summary_from_totals(totals_before(lines, cutoffs), ["cutoff"])
     customers = lookup_join(measures, runs.select("cutoff", "run_id", "numbers"), ["cutoff"])
     scored = score_groups(customers, GroupModels(runs, runs), RUN, most=max((run["k"] for run in usable), default=1))
     history = scored.withColumns({"run_date": F.col("cutoff"), "cluster": F.get("numbers", "cluster")})

@@ -1,17 +1,18 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronlens.operators import cleaning, cohorts, customers
 from patronlens.queries import inputs, lifetime
 from patronlens.queries.cohorts import cohort_counts
 from patronlens.sources.schemas import LINE_TYPES
 from patronlens.streaming.sightings import SightingLog, sightings_in, whole_line, without_known
-from tests.support import frame, line, order_lines, session_settings, tuples
+from tests.support import assert_same_rows, frame, line, order_lines, session_settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -66,3 +67,17 @@ def test_a_small_batch_neither_shuffles_nor_fully_reads_what_is_stored(spark, tm
     new = without_known(sightings_in(lines.where("row_id IN (1, 8)"), [whole_line("sales")]), stored)
     assert "And(GreaterThanOrEqual(locator,1),LessThanOrEqual(locator,1))" in plan_of(new)
     assert "SortMergeJoin" not in plan_of(new) and tuples(new, "locator") == [(8,)]
+
+
+def test_totals_are_repeated_for_the_cutoffs_only_after_the_last_shuffle(spark):
+    bought = [
+        ("A", "O1", 2, 1e11), ("A", "O1", 4, 0.1), ("A", None, 5, 0.2), ("A", "O2", 20, 1 / 3), ("A", "O3", 25, 4.0),
+        ("B", "O1", 9, 5.0), ("B", "O4", 10, 6.0), ("C", "O5", 30, 7.0),
+    ]
+    rows = [(*keys, date(2023, 1, day), datetime(2023, 1, day, 12), sales) for *keys, day, sales in bought]
+    schema = "customer_id string, order_id string, order_date date, order_ts timestamp_ntz, sales double"
+    lines, days = frame(spark, schema, rows), [date(2023, 1, day) for day in (1, 4, 9, 12, 15, 25)]
+    totals = customers.totals_before(lines, F.lit(days))
+    repeated = lines.withColumn("cutoff", F.explode(F.lit(days))).where("order_date < cutoff")
+    assert_same_rows(totals, customers.customer_totals(repeated, ["cutoff"]), tolerance=1e-15)
+    assert not shuffle_keys(totals)
