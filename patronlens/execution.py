@@ -1,6 +1,7 @@
 """Where jobs keep intermediate results, and how they overlap independent Spark actions."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -19,6 +20,13 @@ from pyspark.sql.types import StructType
 from patronlens.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.patronlens.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
+# About what one order line takes, compressed, in a Parquet file or a shuffle.
+_STORED_ROW_BYTES = 48
+_TASK_BYTES_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,7 +100,40 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str | Stru
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost is computation rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING)))
+
+
+@contextmanager
+def bounded_tasks(lines: DataFrame) -> Iterator[None]:
+    """Have the actions in the context meet more `lines` with more tasks rather than with larger ones.
+
+    Spark sizes tasks by compressed bytes and never adds shuffle partitions, while a line takes some twenty times
+    its stored size in a hash table or a sort. Settings that are fine enough already are left alone, and the others
+    are put back at the end. `lines` should be cheap to count, as a Parquet table is.
+    """
+    conf = lines.sparkSession.conf
+    rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    size, partitions = rows * _STORED_ROW_BYTES, -(-lines.count() // rows)
+    finer = {name: size for name in _TASK_BYTES_SETTINGS if size < _as_bytes(conf.get(name))}
+    if partitions > int(conf.get(_PARTITIONS_SETTING)):
+        finer[_PARTITIONS_SETTING] = partitions
+    before = {name: conf.get(name, None) for name in finer}
+    for name, value in finer.items():
+        conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
+def _as_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as 512, 64MB or 1g."""
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

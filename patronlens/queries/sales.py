@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.execution import bounded_tasks, materialize
 from patronlens.operators import sales
-from patronlens.queries.inputs import lines
+from patronlens.operators.cleaning import clean_lines
+from patronlens.queries.inputs import lines, raw_lines
 from patronlens.sources.schemas import DIMENSIONS, REQUIRED_COLUMNS
 
 
@@ -48,7 +50,10 @@ def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume and mean order value per market segment and category."""
-    return sales.order_value_by_group(lines(spark, data_dir, "order_id", "market_segment", "category", "sales"))
+    raw = raw_lines(spark, data_dir)
+    with bounded_tasks(raw):
+        clean = clean_lines(raw, ("order_id", "market_segment", "category", "sales"))
+        return materialize(sales.order_value_by_group(clean))
 
 
 def monthly_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
