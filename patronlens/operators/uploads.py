@@ -61,13 +61,19 @@ def validate_uploads(records: DataFrame) -> DataFrame:
 
 
 def upload_null_counts(records: DataFrame) -> DataFrame:
-    """From `split_records`, the number of empty fields under every column of every usable file."""
+    """From `split_records`, the number of empty fields under every column of every usable file.
+
+    An aggregate of text makes Spark sort its input, here a copy of the record for each of its fields. So the
+    fields are counted first, and a column meets its name only when it is down to two rows.
+    """
     usable = records.where(F.isnull("missing_columns") & ~uploads.has_extra_fields())
     places = usable.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
     text = F.coalesce(F.get("fields", "place"), F.lit(""))
-    return places.groupBy("file_id", "place").agg(
-        F.max(F.when(uploads.is_header(), text)).alias("column_name"),
-        F.count_if(~uploads.is_header() & (text == "")).alias("null_count"),
+    counted = places.groupBy("file_id", "place", F.when(uploads.is_header(), text).alias("name")).agg(
+        F.count_if(~uploads.is_header() & (text == "")).alias("empty")
+    )
+    return counted.groupBy("file_id", "place").agg(
+        F.max("name").alias("column_name"), F.sum("empty").alias("null_count")
     ).drop("place")
 
 

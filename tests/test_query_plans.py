@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators import cleaning, cohorts, customers
+from patronlens.operators import cleaning, cohorts, customers, uploads
 from patronlens.queries import inputs, lifetime
 from patronlens.queries.cohorts import cohort_counts
 from patronlens.sources.schemas import LINE_TYPES
+from patronlens.sources.uploads import split_records
 from patronlens.streaming.sightings import SightingLog, sightings_in, whole_line, without_known
-from tests.support import assert_same_rows, frame, line, order_lines, session_settings, tuples
+from tests.support import HEADER, assert_same_rows, frame, line, order_lines, session_settings, tuples, upload
 
 
 @pytest.fixture(autouse=True)
@@ -81,3 +82,14 @@ def test_totals_are_repeated_for_the_cutoffs_only_after_the_last_shuffle(spark):
     repeated = lines.withColumn("cutoff", F.explode(F.lit(days))).where("order_date < cutoff")
     assert_same_rows(totals, customers.customer_totals(repeated, ["cutoff"]), tolerance=1e-15)
     assert not shuffle_keys(totals)
+
+
+def test_the_fields_of_uploads_are_counted_before_anything_is_sorted(spark):
+    # Made up for the test: records that are whole, gappy, short and too long, and a file with only a header.
+    files = [upload(1, HEADER + b"\nA,1/5/2023,O1,5\n,1/5/2023,,5\nB,1/5/2023\n,,,,,"), upload(2, HEADER + b",")]
+    counts = uploads.upload_null_counts(split_records(order_lines(spark, files, "upload_files")))
+    above_fields = plan_of(counts).partition("Generate")[0]
+    assert re.findall(r"HashAggregate|Sort", above_fields)[-1] == "HashAggregate"
+    names = ["Customer ID", "Order Date", "Order ID", "Sales"]
+    expected = [(1, *column) for column in zip(names, [1, 0, 2, 1])] + [(2, name, 0) for name in ["", *names]]
+    assert tuples(counts) == expected
