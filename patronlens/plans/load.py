@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, staged, write_table
+from patronlens.execution import bounded_tasks, concurrently, staged, write_table
 from patronlens.operators.cleaning import accounted_lines, clean_transactions, dropped_lines, invalid_lines
 from patronlens.operators.customers import customer_measures
 from patronlens.sources import uploads
@@ -35,7 +35,10 @@ class Load(NamedTuple):
 
 @contextmanager
 def loaded(raw: DataFrame) -> Iterator[Load]:
-    """Clean `raw` in one scan and report what was kept and dropped. The lines can be read only within the context."""
+    """Clean `raw` in one scan and report what was kept and dropped.
+
+    The lines can be read only within the context, where all actions run in `bounded_tasks`.
+    """
 
     def rows(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
@@ -50,7 +53,7 @@ def loaded(raw: DataFrame) -> Iterator[Load]:
         (rows(reason.isNull()) - F.count_if(reason.isNull())).alias("dropped_repeat"),
         rows(F.col("_unreadable_day")).alias("unreadable_order_dates"),
     ]
-    with staged(accounted_lines(raw, reporting_columns(raw))) as stored:
+    with bounded_tasks(raw), staged(accounted_lines(raw, reporting_columns(raw))) as stored:
         lines = with_dimensions(stored.where(reason.isNull()).drop("_reason", "_unreadable_day"))
         customers, account = concurrently(
             raw.sparkSession, lambda: customer_measures(lines), lambda: stored.agg(*counts).first().asDict()

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize, run_folder, small_frame
+from patronlens.execution import bounded_tasks, materialize, run_folder, small_frame
 from patronlens.operators import customers, validation
 from patronlens.operators.cleaning import clean_lines, valid_lines
 from patronlens.operators.forecasts import FORECASTS
@@ -108,7 +108,9 @@ def export_outputs(spark: SparkSession, data_dir: str, output_dir: str | None =
 def export_customer_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every customer with the saved models and write their measures, segment and forecasts."""
     models = export.load_scoring_models(ModelStore(spark, data_dir))
-    measures = customers.customer_measures(lines(spark, data_dir))
+    raw = raw_lines(spark, data_dir)
+    with bounded_tasks(raw):
+        measures = customers.customer_measures(clean_lines(raw))
     written = export.write_customer_master(measures, models, output_dir or run_folder(spark, "export"))
     return export.with_all_master_columns(written)
 
@@ -116,20 +118,24 @@ def export_customer_master(spark: SparkSession, data_dir: str, output_dir: str |
 def customer_master_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The customer master as of every past training, from its own models and the orders dated before it."""
     folder = output_dir or run_folder(spark, "backfill")
-    return backfill_customer_master(lines(spark, data_dir), ModelStore(spark, data_dir), folder)
+    raw = raw_lines(spark, data_dir)
+    with bounded_tasks(raw):
+        return backfill_customer_master(clean_lines(raw), ModelStore(spark, data_dir), folder)
 
 
 def export_sales_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly sales, orders, customers and profit by category, region and market segment."""
     raw = raw_lines(spark, data_dir)
     master = sales_master(with_dimensions(clean_lines(raw, reporting_columns(raw))))
-    return export.write_sales_master(master, output_dir or run_folder(spark, "export"))
+    with bounded_tasks(raw):
+        return export.write_sales_master(master, output_dir or run_folder(spark, "export"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write revenue, customers, orders and mean order value."""
-    kpis = kpi_summary(lines(spark, data_dir))
-    return export.write_kpi_summary(kpis, output_dir or run_folder(spark, "export"))
+    raw = raw_lines(spark, data_dir)
+    with bounded_tasks(raw):
+        return export.write_kpi_summary(kpi_summary(clean_lines(raw)), output_dir or run_folder(spark, "export"))
 
 
 def export_cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

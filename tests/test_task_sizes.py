@@ -6,7 +6,7 @@ from collections.abc import Callable
 import pytest
 
 from patronlens import execution
-from patronlens.queries import sales
+from patronlens.queries import jobs, sales
 from tests.support import read_rows, session_settings
 
 TASKS = 20
@@ -52,3 +52,8 @@ def test_finer_settings_are_kept_and_the_others_put_back_even_after_an_error(spa
 
 def test_order_values_are_summed_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, small_tasks):
     assert widest_stage(spark, lambda: sales.order_value_by_group(spark, tiny_dir).collect()) >= TASKS
+
+
+@pytest.mark.parametrize("export", [jobs.export_outputs, jobs.export_sales_master])
+def test_an_export_runs_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, small_tasks, export):
+    assert widest_stage(spark, lambda: export(spark, tiny_dir)) >= TASKS
