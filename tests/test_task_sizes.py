@@ -57,3 +57,7 @@ def test_order_values_are_summed_in_as_many_tasks_as_the_lines_need(spark, tiny_
 @pytest.mark.parametrize("export", [jobs.export_outputs, jobs.export_sales_master])
 def test_an_export_runs_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, small_tasks, export):
     assert widest_stage(spark, lambda: export(spark, tiny_dir)) >= TASKS
+
+
+def test_a_refresh_runs_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, small_tasks):
+    assert widest_stage(spark, lambda: jobs.full_refresh(spark, tiny_dir)) >= TASKS
