@@ -61,3 +61,10 @@ def test_an_export_runs_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, smal
 
 def test_a_refresh_runs_in_as_many_tasks_as_the_lines_need(spark, tiny_dir, small_tasks):
     assert widest_stage(spark, lambda: jobs.full_refresh(spark, tiny_dir)) >= TASKS
+
+
+def test_the_log_of_a_refresh_in_many_tasks_accounts_for_every_row(spark, tiny_dir, small_tasks):
+    logged = {}
+    assert widest_stage(spark, lambda: logged.update(jobs.refresh_run_log(spark, tiny_dir).first().asDict())) >= TASKS
+    dropped = sum(count for name, count in logged.items() if name.startswith("dropped_"))
+    assert logged["raw_rows"] == logged["loaded_lines"] + dropped == len(read_rows(tiny_dir, "order_lines"))
