@@ -7,7 +7,7 @@ with the highest correction_id, so corrections may be applied in any order, in a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, materialize
+from patronlens.execution import bounded_tasks, concurrently, materialize
 from patronlens.functions import calendar
 from patronlens.operators.cleaning import count_copies, is_valid, typed_lines, valid_lines
 from patronlens.operators.joins import lookup_join, row_bytes
@@ -45,7 +45,8 @@ class CorrectedHistory:
             return
         low, high, count = history.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
         layout = [low or 0, (high or 0) + 1, max(_FEWEST_RANGES, count // _ROWS_PER_RANGE)]
-        self._write([], _uncorrected(as_order_lines(history)), layout)
+        with bounded_tasks(history):
+            self._write([], _uncorrected(as_order_lines(history)), layout)
 
     def upsert(self, corrections: DataFrame) -> None:
         """Replace all stored rows of each corrected row_id by the winning correction, or insert it."""
@@ -55,9 +56,10 @@ class CorrectedHistory:
             return
         # Lines that an earlier batch restated compete again, so an older correction cannot displace them.
         stored, is_restated = self.table.rows(touched), F.isnotnull("correction_id")
-        winners = winning_corrections(corrections.unionByName(stored.where(is_restated)))
-        untouched = lookup_join(stored.where(~is_restated), winners.select("row_id"), ["row_id"], "anti")
-        self._write(touched, untouched.unionByName(winners), layout)
+        with bounded_tasks(stored.unionByName(corrections)):
+            winners = winning_corrections(corrections.unionByName(stored.where(is_restated)))
+            untouched = lookup_join(stored.where(~is_restated), winners.select("row_id"), ["row_id"], "anti")
+            self._write(touched, untouched.unionByName(winners), layout)
 
     def rows(self) -> DataFrame:
         """The current lines, with the corrected_at and correction_id that set them."""

@@ -6,8 +6,10 @@ from collections.abc import Callable
 import pytest
 
 from patronlens import execution
-from patronlens.queries import jobs, sales
-from tests.support import read_rows, session_settings
+from patronlens.queries import incremental_sql, jobs, sales
+from patronlens.sources.tables import read_table
+from patronlens.streaming.corrections import CorrectedHistory
+from tests.support import assert_same_rows, read_rows, run_sql, session_settings
 
 TASKS = 20
 
@@ -68,3 +70,12 @@ def test_the_log_of_a_refresh_in_many_tasks_accounts_for_every_row(spark, tiny_d
     assert widest_stage(spark, lambda: logged.update(jobs.refresh_run_log(spark, tiny_dir).first().asDict())) >= TASKS
     dropped = sum(count for name, count in logged.items() if name.startswith("dropped_"))
     assert logged["raw_rows"] == logged["loaded_lines"] + dropped == len(read_rows(tiny_dir, "order_lines"))
+
+
+def test_the_history_is_stored_and_corrected_in_as_many_tasks_as_it_needs(spark, tiny_dir, tmp_path, small_tasks):
+    history = CorrectedHistory(spark, str(tmp_path))
+    # Scans are split by bytes, and a stored line may take half of what is assumed.
+    assert widest_stage(spark, lambda: history.load(read_table(spark, tiny_dir, "order_lines"))) >= TASKS / 2
+    assert widest_stage(spark, lambda: history.upsert(read_table(spark, tiny_dir, "line_corrections"))) >= TASKS
+    expected = run_sql(tiny_dir, incremental_sql.UPSERT_LINE_CORRECTIONS)
+    assert_same_rows(history.rows().select(expected.column_names), expected)
