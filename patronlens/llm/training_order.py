@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronlens.execution import small_frame, staged
+from patronlens.execution import materialize, scratch_folder, small_frame, staged
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
 from patronlens.llm.tasks import (
     PerWorker,
@@ -32,7 +32,6 @@ from patronlens.llm.tasks import (
     releasing_shuffles,
     text_slices,
     unpack_runs,
-    whole_groups,
 )
 from patronlens.llm.tokens import library_encoder, parse_tokenizer, read_tokenizer, terminated
 from patronlens.sources.folders import Folder
@@ -40,9 +39,10 @@ from patronlens.sources.folders import Folder
 MANIFEST = "manifest.json"
 SEQUENCE_FIELDS = "slot long, shard long, byte_offset long, sequence long, n_tokens long, ids binary"
 _FEISTEL_STEPS = 8
-_FRAGMENTS_AT_ONCE = 2_000
 # The shards are written in so many passes, so that only that share of the ids takes up shuffle space at a time.
 _PASSES = 3
+# Stands in for the pass of a fragment that is less than a whole sequence.
+_INCOMPLETE = -1
 _ENCODED_FIELDS = "before long, n_tokens long, ids binary"
 # A task that writes or reads the ids holds one row group of them.
 _SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 1024 * 1024}
@@ -129,13 +129,15 @@ def write_training_order(
     dtype = "<u2" if highest_id < 2**16 else "<u4"
     texts = documents.select(named(key).alias("key"), named(text).cast("string").alias("text"))
     ranges = _encoded_ranges(texts, PerWorker(spark, library_encoder, definition), end_id, dtype)
-    with releasing_shuffles(spark), staged(ranges, **_SCRATCH_OPTIONS) as stored:
-        stream, tokens = _end_to_end(stored)
-        layout = Layout(tokens, sequence_length, sequences_per_shard, dtype, end_id, shuffle_key)
-        stream.select(F.col("key").alias(key), "start", "n_tokens").write.parquet(f"{folder}/documents")
-        for first, end in pairwise(layout.shards * done // _PASSES for done in range(_PASSES + 1)):
-            if shards := range(first, end):
-                _write_records(_fragments(stream, layout, shards), layout, shards, f"{folder}/shards")
+    with releasing_shuffles(spark), scratch_folder(spark, "fragments") as scratch:
+        with staged(ranges, **_SCRATCH_OPTIONS) as stored:
+            stream, tokens = _end_to_end(stored)
+            layout = Layout(tokens, sequence_length, sequences_per_shard, dtype, end_id, shuffle_key)
+            stream.select(F.col("key").alias(key), "start", "n_tokens").write.parquet(f"{folder}/documents")
+            bounds = [layout.shards * done // _PASSES for done in range(_PASSES + 1)]
+            fragments = _fragments(stream, layout, bounds)
+            fragments.write.options(**_SCRATCH_OPTIONS).partitionBy("pass").parquet(scratch)
+        _write_shards(spark.read.schema(fragments.schema).parquet(scratch), layout, bounds, f"{folder}/shards")
     Folder(spark, folder).write_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return layout
 
@@ -224,42 +226,49 @@ def _end_to_end(ranges: DataFrame) -> tuple[DataFrame, int]:
     return stream.withColumn("start", F.col("before") + F.col("shift")), tokens
 
 
-def _fragments(stream: DataFrame, layout: Layout, shards: range) -> DataFrame:
-    """The ids that belong in `shards`, cut where documents and sequences end, with their slot and their place in it."""
+def _fragments(stream: DataFrame, layout: Layout, bounds: list[int]) -> DataFrame:
+    """The ids cut where sequences end, with their slot, their place in it, and the pass that writes them.
+
+    Documents that follow each other in a batch are cut as one, so nearly all fragments are whole sequences. Each
+    pass has the shards between two neighbouring `bounds`.
+    """
     length = layout.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, (ids, counts) = batch["start"].to_numpy(), unpack_runs(batch["ids"], layout.dtype)
+            after_gap = np.flatnonzero(np.append(True, starts[1:] != (starts + counts)[:-1]))
+            starts, counts = starts[after_gap], np.add.reduceat(counts, after_gap)
             row, step = expand_runs((starts + counts - 1) // length - starts // length + 1)
             sequence = starts[row] // length + step
             first = np.maximum(starts[row] - sequence * length, 0)
-            end = np.minimum((starts + counts)[row] - sequence * length, length)
+            sizes = np.minimum((starts + counts)[row] - sequence * length, length) - first
             slots = layout.slots.forward(sequence)
-            fragments = pa.record_batch({"slot": slots, "place": first, "ids": binary_runs(ids, end - first)})
-            shard, _ = layout.locate(slots)
-            yield fragments.filter((shards.start <= shard) & (shard < shards.stop))
+            passes = np.where(sizes < length, _INCOMPLETE, np.digitize(layout.locate(slots)[0], bounds) - 1)
+            yield pa.record_batch({"slot": slots, "place": first, "ids": binary_runs(ids, sizes), "pass": passes})
 
-    return stream.select("start", "ids").mapInArrow(cut, "slot long, place long, ids binary")
+    return stream.select("start", "ids").mapInArrow(cut, "slot long, place long, ids binary, pass long")
 
 
-def _write_records(fragments: DataFrame, layout: Layout, shards: range, path: str) -> None:
-    """Sort the fragments into ranges of whole shards, put their sequences together and write a file per shard."""
-    length = layout.sequence_length
+def _write_shards(fragments: DataFrame, layout: Layout, bounds: list[int], path: str) -> None:
+    """Put the incomplete fragments together, then write the passes, each of which reads only its own sequences."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
+    padding = np.array(layout.end_id, layout.dtype).tobytes()
+    ids = F.aggregate(in_order, F.lit(b""), lambda before, more: F.concat(before, more))
+    padded = F.rpad(ids, layout.sequence_length * len(padding), F.lit(padding)).alias("ids")
+    completed = materialize(fragments.where(F.col("pass") == _INCOMPLETE).groupBy("slot").agg(padded))
+    shard = F.expr(f"int(slot div {layout.sequences_per_shard})")
+    for number, (first, end) in enumerate(pairwise(bounds)):
+        if shards := range(first, end):
+            whole = fragments.where(F.col("pass") == number).select("slot", "ids")
+            sequences = whole.union(completed.where(shard.between(first, end - 1)))
+            _write_records(sequences.withColumn("shard", shard), layout, shards, path)
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "slot", _FRAGMENTS_AT_ONCE):
-            slots, record = np.unique(table["slot"].to_numpy(), return_inverse=True)
-            records = np.full(len(slots) * length, layout.end_id, layout.dtype)
-            for start, ids in zip((record * length + table["place"].to_numpy()).tolist(), table["ids"].to_pylist()):
-                records[start : start + len(ids) // records.itemsize] = np.frombuffer(ids, layout.dtype)
-            ids = binary_runs(records, np.full(len(slots), length))
-            yield pa.record_batch({"shard": layout.locate(slots)[0], "slot": slots, "ids": ids})
 
+def _write_records(sequences: DataFrame, layout: Layout, shards: range, path: str) -> None:
+    """Sort the sequences of some `shards` by slot and write a file per shard."""
     # The bounds of the ranges are known, so there is no need to sample for them.
-    shard = F.expr(f"int(slot div {layout.sequences_per_shard})")
-    ranges = fragments.repartitionById(len(shards), shard - shards.start)
-    records = ranges.sortWithinPartitions("slot").mapInArrow(assemble, "shard long, slot long, ids binary")
+    records = sequences.repartitionById(len(shards), F.col("shard") - shards.start)
     # The text writer copies bytes as they are, and gives the files Spark's commit protocol on any file system.
     lines = records.sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
     writer = lines.write.mode("append").partitionBy("shard").option("maxRecordsPerFile", 0)

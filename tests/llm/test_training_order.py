@@ -71,6 +71,18 @@ def test_repeats_that_span_ranges_and_batches_are_written_once(spark, tmp_path):
     assert shard_files(tmp_path / "repeated", once.shards) == shard_files(tmp_path / "once", once.shards)
 
 
+def test_the_ids_return_to_python_only_once_for_all_passes(spark, tmp_path, monkeypatch):
+    corpus, inputs = documents(spark, ROWS), []
+    map_in_arrow = type(corpus).mapInArrow
+
+    def noting_columns(rows, *arguments):
+        inputs.extend(rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(corpus), "mapInArrow", noting_columns)
+    assert write(corpus, tmp_path).shards > 3 and inputs.count("ids") == 1
+
+
 def test_reading_resumes_in_the_middle_of_a_shard(spark, tmp_path):
     layout = write(documents(spark, ROWS), tmp_path)
     whole = tuples(read_sequences(spark, str(tmp_path)))
