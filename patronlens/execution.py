@@ -25,6 +25,8 @@ DEFAULT_TASK_ROWS = 250_000
 
 # About what one order line takes, compressed, in a Parquet file or a shuffle.
 _STORED_ROW_BYTES = 48
+# A scan task with up to this many tasks' worth of lines takes a few hundred MB, which is not worth another shuffle.
+_MOST_PIECES_LEFT_WHOLE = 5
 _TASK_BYTES_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -104,21 +106,44 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def bounded_tasks(lines: DataFrame) -> Iterator[None]:
+def bounded_tasks(lines: DataFrame) -> Iterator[int]:
     """Have the actions in the context meet more `lines` with more tasks rather than with larger ones.
 
     Spark sizes tasks by compressed bytes and never adds shuffle partitions, while a line takes some twenty times
     its stored size in a hash table or a sort. Settings that are fine enough already are left alone, and the others
     are put back at the end. `lines` should be cheap to count, as a Parquet table is.
+
+    No setting divides a Parquet row group, so the context gives the number of pieces into which `split_tasks`
+    should cut the tasks that scan `lines`. It is 1 unless one of them is far too long.
+    """
+    spark = lines.sparkSession
+    rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    size = rows * _STORED_ROW_BYTES
+    with _settings(spark, {name: size for name in _TASK_BYTES_SETTINGS if size < _as_bytes(spark.conf.get(name))}):
+        scans = lines.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        partitions, pieces = (-(-(count or 0) // rows) for count in scans.agg(F.sum("count"), F.max("count")).first())
+        needs_more = partitions > int(spark.conf.get(_PARTITIONS_SETTING))
+        with _settings(spark, {_PARTITIONS_SETTING: partitions} if needs_more else {}):
+            yield pieces if pieces > _MOST_PIECES_LEFT_WHOLE else 1
+
+
+def split_tasks(rows: DataFrame, pieces: int) -> DataFrame:
+    """Cut what each task holds of `rows` into `pieces`, which adaptive execution packs into tasks of its usual size.
+
+    The shuffle is only as wide as `pieces` and deals by content, so the long tasks neither buffer nor sort their
+    rows, and a retried one deals them the same way. Equal rows from different tasks need not meet.
     """
-    conf = lines.sparkSession.conf
-    rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    size, partitions = rows * _STORED_ROW_BYTES, -(-lines.count() // rows)
-    finer = {name: size for name in _TASK_BYTES_SETTINGS if size < _as_bytes(conf.get(name))}
-    if partitions > int(conf.get(_PARTITIONS_SETTING)):
-        finer[_PARTITIONS_SETTING] = partitions
-    before = {name: conf.get(name, None) for name in finer}
-    for name, value in finer.items():
+    if pieces == 1:
+        return rows
+    # Given the columns themselves, a grouping by them would reuse this shuffle and so keep its partitions whole.
+    return rows.withColumn("_content", F.hash("*")).hint("rebalance", pieces, "_content").drop("_content")
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    conf = spark.conf
+    before = {name: conf.get(name, None) for name in values}
+    for name, value in values.items():
         conf.set(name, value)
     try:
         yield

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronlens.errors import UnreadableDatesError
-from patronlens.execution import computed_once, materialize
+from patronlens.execution import computed_once, materialize, split_tasks
 from patronlens.functions import calendar
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint, named
 from patronlens.functions.parsing import finite, is_blank, nan_to_null, parse_date, parse_number
@@ -86,21 +86,22 @@ def clean_transactions(raw: DataFrame, keep_repeats: bool = False, strict_dates:
     return lines if keep_repeats else lines.distinct()
 
 
-def count_copies(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def count_copies(lines: DataFrame, columns: Sequence[str], pieces: int = 1) -> DataFrame:
     """Some `columns` of every distinct line, and in `copies` how often the line occurs.
 
     Repeats are defined on all columns, but the long product names and notes need not cross the network for
-    that: the columns that are not wanted are reduced to a fingerprint before the shuffle.
+    that: the columns that are not wanted are reduced to a fingerprint before the shuffle. A task keeps all its
+    distinct lines in memory, so long scan tasks are first cut into the `pieces` that `bounded_tasks` gives.
     """
     others = [name for name in require_columns(lines, columns).columns if name not in columns]
-    narrow = lines.select(*columns, *fingerprint(*others))
+    narrow = split_tasks(lines.select(*columns, *fingerprint(*others)), pieces)
     return narrow.groupBy(*columns, *FINGERPRINT).agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
 
 
-def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def clean_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, pieces: int = 1) -> DataFrame:
     """Some `columns` of `clean_transactions`, and order_ts if there is one, with a much smaller shuffle."""
     lines = valid_lines(raw)
-    return count_copies(lines, _with_time(lines, columns)).drop("copies")
+    return count_copies(lines, _with_time(lines, columns), pieces).drop("copies")
 
 
 def numbered_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -112,7 +113,7 @@ def numbered_lines(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return narrow.groupBy(*kept, *FINGERPRINT).agg(F.min("row_id").alias("row_id")).drop(*FINGERPRINT)
 
 
-def accounted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def accounted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS, pieces: int = 1) -> DataFrame:
     """`clean_lines` with their `copies`, and a few rows that count the invalid ones, all from one scan.
 
     Those have a _reason and no values; _unreadable_day marks the ones whose order date is unreadable.
@@ -122,7 +123,7 @@ def accounted_lines(raw: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -
     kept = _with_time(lines, columns)
     narrow = lines.select(*flags, *kept, *fingerprint(*lines.drop(*flags, *kept).columns))
     if_valid = [f"if(_reason IS NULL, {name}, NULL) AS {name}" for name in (*kept, *FINGERPRINT)]
-    blanked = narrow.selectExpr(*flags, *if_valid)
+    blanked = split_tasks(narrow.selectExpr(*flags, *if_valid), pieces)
     return blanked.groupBy(blanked.columns).agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
 
 

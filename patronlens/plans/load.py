@@ -53,7 +53,7 @@ def loaded(raw: DataFrame) -> Iterator[Load]:
         (rows(reason.isNull()) - F.count_if(reason.isNull())).alias("dropped_repeat"),
         rows(F.col("_unreadable_day")).alias("unreadable_order_dates"),
     ]
-    with bounded_tasks(raw), staged(accounted_lines(raw, reporting_columns(raw))) as stored:
+    with bounded_tasks(raw) as pieces, staged(accounted_lines(raw, reporting_columns(raw), pieces)) as stored:
         lines = with_dimensions(stored.where(reason.isNull()).drop("_reason", "_unreadable_day"))
         customers, account = concurrently(
             raw.sparkSession, lambda: customer_measures(lines), lambda: stored.agg(*counts).first().asDict()

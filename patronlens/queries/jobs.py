@@ -109,8 +109,8 @@ def export_customer_master(spark: SparkSession, data_dir: str, output_dir: str |
     """Score every customer with the saved models and write their measures, segment and forecasts."""
     models = export.load_scoring_models(ModelStore(spark, data_dir))
     raw = raw_lines(spark, data_dir)
-    with bounded_tasks(raw):
-        measures = customers.customer_measures(clean_lines(raw))
+    with bounded_tasks(raw) as pieces:
+        measures = customers.customer_measures(clean_lines(raw, pieces=pieces))
     written = export.write_customer_master(measures, models, output_dir or run_folder(spark, "export"))
     return export.with_all_master_columns(written)
 
@@ -119,23 +119,24 @@ def customer_master_backfill(spark: SparkSession, data_dir: str, output_dir: str
     """The customer master as of every past training, from its own models and the orders dated before it."""
     folder = output_dir or run_folder(spark, "backfill")
     raw = raw_lines(spark, data_dir)
-    with bounded_tasks(raw):
-        return backfill_customer_master(clean_lines(raw), ModelStore(spark, data_dir), folder)
+    with bounded_tasks(raw) as pieces:
+        return backfill_customer_master(clean_lines(raw, pieces=pieces), ModelStore(spark, data_dir), folder)
 
 
 def export_sales_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write monthly sales, orders, customers and profit by category, region and market segment."""
     raw = raw_lines(spark, data_dir)
-    master = sales_master(with_dimensions(clean_lines(raw, reporting_columns(raw))))
-    with bounded_tasks(raw):
+    with bounded_tasks(raw) as pieces:
+        master = sales_master(with_dimensions(clean_lines(raw, reporting_columns(raw), pieces)))
         return export.write_sales_master(master, output_dir or run_folder(spark, "export"))
 
 
 def export_kpi_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write revenue, customers, orders and mean order value."""
     raw = raw_lines(spark, data_dir)
-    with bounded_tasks(raw):
-        return export.write_kpi_summary(kpi_summary(clean_lines(raw)), output_dir or run_folder(spark, "export"))
+    with bounded_tasks(raw) as pieces:
+        kpis = kpi_summary(clean_lines(raw, pieces=pieces))
+        return export.write_kpi_summary(kpis, output_dir or run_folder(spark, "export"))
 
 
 def export_cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

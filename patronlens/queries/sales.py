@@ -51,8 +51,8 @@ def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume and mean order value per market segment and category."""
     raw = raw_lines(spark, data_dir)
-    with bounded_tasks(raw):
-        clean = clean_lines(raw, ("order_id", "market_segment", "category", "sales"))
+    with bounded_tasks(raw) as pieces:
+        clean = clean_lines(raw, ("order_id", "market_segment", "category", "sales"), pieces)
         return materialize(sales.order_value_by_group(clean))
 
 

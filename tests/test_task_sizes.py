@@ -4,9 +4,11 @@ import uuid
 from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronlens import execution
-from patronlens.queries import incremental_sql, jobs, sales
+from patronlens.plans import load
+from patronlens.queries import incremental_sql, jobs, jobs_sql, sales, sales_sql
 from patronlens.sources.tables import read_table
 from patronlens.streaming.corrections import CorrectedHistory
 from tests.support import assert_same_rows, read_rows, run_sql, session_settings
@@ -27,6 +29,19 @@ def small_tasks(spark, tiny_dir):
         yield
 
 
+@pytest.fixture
+def cleaning_stages(monkeypatch) -> list[str]:
+    """The plan by which the latest load cleaned its lines, cut at its shuffles, with the scan first."""
+    stages = []
+
+    def staged(frame):
+        stages[:] = reversed(frame._jdf.queryExecution().executedPlan().toString().split("Exchange"))
+        return execution.staged(frame)
+
+    monkeypatch.setattr(load, "staged", staged)
+    return stages
+
+
 def widest_stage(spark, action: Callable[[], object]) -> int:
     """The largest number of tasks in any stage of `action`."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -72,6 +87,37 @@ def test_the_log_of_a_refresh_in_many_tasks_accounts_for_every_row(spark, tiny_d
     assert logged["raw_rows"] == logged["loaded_lines"] + dropped == len(read_rows(tiny_dir, "order_lines"))
 
 
+def test_a_refresh_holds_no_large_row_group_in_one_task(spark, tiny_dir, cleaning_stages, request):
+    expected = jobs.full_refresh(spark, tiny_dir)
+    assert len(cleaning_stages) == 2
+    request.getfixturevalue("small_tasks")
+    master = jobs.full_refresh(spark, tiny_dir)
+    scan = cleaning_stages[0]
+    assert "FileScan" in scan and "Aggregate" not in scan and "Sort" not in scan
+    assert_same_rows(master, expected)
+
+
+@pytest.mark.parametrize("query, statements", [
+    (jobs.export_customer_master, jobs_sql),
+    (jobs.export_sales_master, jobs_sql),
+    (jobs.export_kpi_summary, jobs_sql),
+    (sales.order_value_by_group, sales_sql),
+])
+def test_cutting_a_large_row_group_changes_no_result(spark, tiny_dir, small_tasks, query, statements):
+    assert_same_rows(query(spark, tiny_dir), run_sql(tiny_dir, getattr(statements, query.__name__.upper())))
+
+
+@pytest.mark.parametrize("long_tasks", [2, 12])
+def test_long_tasks_are_cut_however_many_there_are_and_though_a_third_of_the_rows_are_equal(spark, long_tasks):
+    count = long_tasks * 30_000
+    rows = spark.range(0, count, 1, long_tasks).selectExpr("if(id % 3 = 0, '', sha2(string(id), 256)) AS text")
+    with session_settings(spark, {"spark.patronlens.rowsPerTask": "1000"}), execution.bounded_tasks(rows) as pieces:
+        tasks = execution.split_tasks(rows, pieces).groupBy(F.spark_partition_id())
+        sizes, different = zip(*(row[1:] for row in tasks.agg(F.count("*"), F.count_distinct("text")).collect()))
+    assert pieces == 30 and sum(sizes) == count
+    assert max(different) <= 2_000 and max(sizes) <= 12_000
+
+
 def test_the_history_is_stored_and_corrected_in_as_many_tasks_as_it_needs(spark, tiny_dir, tmp_path, small_tasks):
     history = CorrectedHistory(spark, str(tmp_path))
     # Scans are split by bytes, and a stored line may take half of what is assumed.
