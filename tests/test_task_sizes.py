@@ -11,7 +11,7 @@ from patronlens.plans import load
 from patronlens.queries import incremental_sql, jobs, jobs_sql, sales, sales_sql
 from patronlens.sources.tables import read_table
 from patronlens.streaming.corrections import CorrectedHistory
-from tests.support import assert_same_rows, read_rows, run_sql, session_settings
+from tests.support import assert_same_rows, data_folder, line, read_rows, run_sql, session_settings
 
 TASKS = 20
 
@@ -97,6 +97,22 @@ def test_a_refresh_holds_no_large_row_group_in_one_task(spark, tiny_dir, cleanin
     assert_same_rows(master, expected)
 
 
+def test_the_log_counts_every_copy_when_a_large_row_group_is_cut(spark, tmp_path, cleaning_stages):
+    # Made up for the test: a line with 500 repeats, and lines that are broken on purpose.
+    valid = [line(n, f"C{n % 40}", f"{n % 12 + 1}/{n % 28 + 1}/2023", str(5 + n % 17)) for n in range(200)]
+    broken = [line(200, "A", "1/5/2023", "-1")] * 30 + [line(201, None, "1/5/2023", "5")] * 20
+    broken += [line(202, "A", "soon", "5")] * 10
+    data_dir = data_folder(tmp_path, order_lines=valid + valid[:1] * 500 + broken)
+    with session_settings(spark, {"spark.patronlens.rowsPerTask": "100"}):
+        logged = jobs.refresh_run_log(spark, data_dir).first()
+    assert "FileScan" in cleaning_stages[0] and "Aggregate" not in cleaning_stages[0]
+    expected = {
+        "raw_rows": 760, "loaded_lines": 200, "customers": 40, "dropped_sales": 30, "dropped_customer": 20,
+        "dropped_date": 10, "dropped_repeat": 500, "unreadable_order_dates": 10,
+    }
+    assert {name: logged[name] for name in expected} == expected
+
+
 @pytest.mark.parametrize("query, statements", [
     (jobs.export_customer_master, jobs_sql),
     (jobs.export_sales_master, jobs_sql),
