merge_customer_rfm: look up a backlog of months in one pass

Symptom: Merging six months of the feed read 19.3 million rows for 2.3 million rows of input.
Evidence: On the 0.06 GB input, each month scanned the whole feed again (6 x 309,900 rows) and searched the stored lines, days and orders again (10.2 million rows in all).
Fix: Pending months are cleaned and looked up together, and rows above everything stored skip the lookup. Each month is still committed by itself, so a stopped run resumes at the first unfinished one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1439 -> 1124 s, shuffle 5.33 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 2.22 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7124 -> 5030 s, shuffle 44.10 -> 25.83 GB, spill 3.10 -> 4.30 GB, read 38.14 -> 14.44 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 919 -> 906 MB; with hot keys, at 1 GB of input CPU 1519 -> 1075 s, shuffle 5.30 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.23 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,12 +2,12 @@
 
 import logging
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import concurrently, materialize
+from patronlens.execution import bounded_tasks, concurrently, materialize
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint
 from patronlens.functions.money import money_add, money_sum
 from patronlens.models import SEGMENT_MODELS
@@ -17,7 +17,7 @@ from patronlens.operators.forecasts import MASTER_COLUMNS, score_customers
 from patronlens.operators.joins import can_broadcast, measure_bytes
 from patronlens.sources.model_store import ModelStore
 from patronlens.streaming.job import HISTORY_BATCH, StreamingJob, as_order_lines
-from patronlens.streaming.sightings import Sighting, SightingLog, count_of, whole_line
+from patronlens.streaming.sightings import BATCH, Sighting, SightingLog, count_of, whole_line
 from patronlens.streaming.stores import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -47,20 +47,41 @@ class CustomerLedger:
 
     def add(self, batch: int, raw: DataFrame, note: object = None) -> None:
         """Store the lines, purchase days and orders of raw order lines that no earlier batch had."""
-        purchase_day = ("customer_id", "order_date")
-        # Order ids mostly count upward, so their digits keep a batch's orders close together.
-        order_number = F.right(F.regexp_replace("order_id", r"\D", ""), F.lit(18)).try_cast("long")
-        kinds = [
-            whole_line(*purchase_day, "sales"),
-            Sighting("day", purchase_day, purchase_day, F.unix_date("order_date")),
-            Sighting("order", ("customer_id", "order_id"), ["customer_id"], order_number, F.isnotnull("order_id")),
-        ]
-        self.seen.record(batch, valid_lines(as_order_lines(raw)), kinds, note)
+        self.seen.record(batch, valid_lines(as_order_lines(raw)), _counted_once(), note)
+        self._fold_if_due(batch)
+
+    def add_each(self, notes: Mapping[int, object], raw: DataFrame, then: Callable[[int], None]) -> None:
+        """`add` the batches in `notes` in turn and call `then` after each; `raw` has their numbers in `BATCH`."""
+
+        def recorded(batch: int) -> None:
+            self._fold_if_due(batch)
+            then(batch)
+
+        if len(notes) == 1:
+            (batch,) = notes
+            self.add(batch, raw, notes[batch])
+            then(batch)
+        else:
+            with bounded_tasks(raw):
+                self.seen.record_each(notes, valid_lines(as_order_lines(raw, BATCH)), _counted_once(), recorded)
+
+    def _fold_if_due(self, batch: int) -> None:
         folded = self.base.batches()
         if not folded or batch - folded[-1] >= self.BATCHES_PER_FOLD:
             self.base.commit(self.seen.batches()[-1], self.totals)
 
 
+def _counted_once() -> list[Sighting]:
+    purchase_day = ("customer_id", "order_date")
+    # Order ids mostly count upward, so their digits keep a batch's orders close together.
+    order_number = F.right(F.regexp_replace("order_id", r"\D", ""), F.lit(18)).try_cast("long")
+    return [
+        whole_line(*purchase_day, "sales"),
+        Sighting("day", purchase_day, purchase_day, F.unix_date("order_date")),
+        Sighting("order", ("customer_id", "order_id"), ["customer_id"], order_number, F.isnotnull("order_id")),
+    ]
+
+
 def _gains(sightings: DataFrame, in_history: bool) -> DataFrame:
     """Per customer, the totals of what some batches showed for the first time."""
     days = sightings.groupBy("customer_id", "order_date").agg(
@@ -128,16 +149,18 @@ def merge_customer_rfm(history: DataFrame, feed: DataFrame, folder: str) -> Data
     )
     recorded = ledger.seen.batches()
     done = [ledger.seen.note(number) for number in recorded]
-    for batch, (note, rows) in enumerate((month for month in months if month[0] not in done), recorded[-1] + 1):
-        ledger.add(batch, rows, note)
-        log.info("Merged the %(rows)d rows received in %(month)s.", note)
+    if pending := list(enumerate((month for month in months if month[0] not in done), recorded[-1] + 1)):
+        notes = {batch: note for batch, (note, _) in pending}
+        own_batch = F.coalesce(*(F.when(is_in_month, batch) for batch, (_, is_in_month) in pending))
+        rows = feed.withColumn(BATCH, own_batch).where(F.isnotnull(BATCH))
+        ledger.add_each(notes, rows, lambda n: log.info("Merged the %(rows)d rows received in %(month)s.", notes[n]))
 
     status = F.when(~F.col("in_history"), "new").when(F.col("in_feed"), "updated").otherwise("unchanged")
     return rfm_from_totals(ledger.totals()).select("customer_id", *RFM, status.alias("status"))
 
 
-def _monthly_batches(feed: DataFrame) -> Iterator[tuple[dict, DataFrame]]:
-    """Each month of received_at in turn: its name, row count and digest, which ignores row order, and its rows."""
+def _monthly_batches(feed: DataFrame) -> Iterator[tuple[dict, Column]]:
+    """Each month of received_at in turn: its name, row count and digest, which ignores row order, and its filter."""
     received = F.col("received_at")
     first_day = F.trunc(received.cast("date"), "month")
     digest = F.concat_ws(":", *(F.sum(F.col(half).cast("decimal(38,0)")) for half in FINGERPRINT))
@@ -146,7 +169,7 @@ def _monthly_batches(feed: DataFrame) -> Iterator[tuple[dict, DataFrame]]:
     for start, end, count, content in sorted(months.agg(F.count("*"), digest).collect()):
         since, until = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
         note = {"month": start[:7], "rows": count, "digest": content}
-        yield note, feed.where((received >= since) & (received < until))
+        yield note, (received >= since) & (received < until)
 
 
 class CustomerScores(StreamingJob):

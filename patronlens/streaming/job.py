@@ -16,14 +16,14 @@ HISTORY_BATCH = 0
 REVIEW_SECONDS = 60
 
 
-def as_order_lines(rows: DataFrame) -> DataFrame:
-    """Exactly the twenty columns of an order line; absent ones are null, and received_at and the like go."""
+def as_order_lines(rows: DataFrame, *kept: str) -> DataFrame:
+    """The twenty columns of an order line; absent ones are null, and received_at and the like go unless `kept`."""
     if UNTYPED_VALUES in rows.columns:
         raise InputError("Stored lines must fit the declared types; `clean` shows in untyped_values those that do not.")
     return rows.select([
         F.col(name) if name in rows.columns else F.lit(None).cast(data_type).alias(name)
         for name, data_type in LINE_TYPES.items()
-    ])
+    ] + list(kept))
 
 
 class StreamingJob(ABC):

@@ -6,19 +6,21 @@ counted once, such as a customer within a group, which makes exact distinct coun
 """
 
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize
+from patronlens.execution import materialize, scratch_folder
 from patronlens.functions.fingerprint import FINGERPRINT, fingerprint
 from patronlens.operators.joins import can_broadcast
 from patronlens.sources.schemas import LINE_TYPES
-from patronlens.streaming.stores import CompactedLog
+from patronlens.streaming.stores import CompactedLog, PartitionedTable
+
+BATCH = "batch"
 
 _BYTES_PER_FINGERPRINT = 48
 _BANDS_PER_E_FOLD = 100
@@ -65,11 +67,12 @@ def count_of(kind: str) -> Column:
     return (F.col("kind") == kind).cast("long")
 
 
-def without_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
+def without_known(candidates: DataFrame, known: DataFrame, mostly_new: bool = False) -> DataFrame:
     """The distinct `candidates` whose fingerprint is not `known`; both have a kind and a locator.
 
     Only known rows within the candidates' locator ranges are read. If the candidates are few, their
-    fingerprints go to those rows by broadcast, so the large side is never shuffled.
+    fingerprints go to those rows by broadcast, so the large side is never shuffled. For candidates that are
+    `mostly_new`, it pays to find out first which lie above all known locators; those are not broadcast.
     """
     candidates = materialize(candidates.distinct())
     # Bands that widen with the locator are a few thousand at most, however the locators are spread.
@@ -77,14 +80,33 @@ def without_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
     bands = candidates.groupBy("kind", band).agg(
         F.min("locator").alias("low"), F.max("locator").alias("high"), F.count("*").alias("size")
     ).collect()
-    keys = list(FINGERPRINT)
+    keys, doubtful = list(FINGERPRINT), candidates
+    if mostly_new:
+        bands = _within_reach(bands, known)
+        doubtful = candidates.where(_covering(bands))
     nearby = known.where(_covering(bands)).select(keys)
     if not can_broadcast(candidates, _BYTES_PER_FINGERPRINT * sum(band.size for band in bands)):
         return candidates.join(nearby.distinct(), keys, "anti")
-    repeated = nearby.join(F.broadcast(candidates.select(keys)), keys, "semi").distinct()
+    repeated = nearby.join(F.broadcast(doubtful.select(keys)), keys, "semi").distinct()
     return candidates.join(F.broadcast(repeated), keys, "anti")
 
 
+def _within_reach(bands: Sequence[Row], known: DataFrame) -> list[Row]:
+    """The `bands`, cut off where no `known` locator of their kind is any higher.
+
+    That point is sought from the first well-filled band up, so a few late lines do not have the history read.
+    """
+    highest, searched = {}, F.lit(False)
+    for kind, group in groupby(sorted(bands), lambda band: band.kind):
+        own = list(group)
+        mean_size = sum(band.size for band in own) // len(own)
+        highest[kind] = next(band.low for band in own if band.size >= mean_size)
+        searched |= (F.col("kind") == kind) & (F.col("locator") > highest[kind])
+    highest.update(known.where(searched).groupBy("kind").agg(F.max("locator")).collect())
+    reached = [band for band in bands if band.low <= highest[band.kind]]
+    return [Row(**band.asDict() | {"high": min(band.high, highest[band.kind])}) for band in reached]
+
+
 def _covering(bands: Sequence[Row]) -> Column:
     """A filter of a few locator ranges per kind that cover all bands and leave out the widest gaps.
 
@@ -115,3 +137,21 @@ class SightingLog(CompactedLog):
             return new.select(candidates.columns)
 
         return self.append(batch, first_sightings, note)
+
+    def record_each(
+        self, notes: Mapping[int, object], lines: DataFrame, kinds: Sequence[Sighting], then: Callable[[int], None]
+    ) -> None:
+        """`record` several further batches with one pass over their `lines` and one search of what is stored.
+
+        `notes` has the batch numbers in order, and each line has its own in the column `BATCH`. The batches are
+        still committed one by one, and `then` is called after each.
+        """
+        numbered = sightings_in(lines, [kind._replace(kept=[*kind.kept, BATCH]) for kind in kinds])
+        firsts = numbered.groupBy(numbered.drop(BATCH).columns).agg(F.min(BATCH).alias(BATCH))
+        new = without_known(firsts, self.rows(before=min(notes)), mostly_new=True)
+        with scratch_folder(self.spark, "sightings") as scratch:
+            by_batch = PartitionedTable(self.spark, scratch, BATCH)
+            by_batch.replace([], new.select(firsts.columns))
+            for batch, note in notes.items():
+                self.append(batch, partial(by_batch.rows, [batch]), note)
+                then(batch)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.operators import cleaning, cohorts, customers, uploads
+from patronlens.operators.joins import BROADCAST_SETTING
 from patronlens.queries import inputs, lifetime
 from patronlens.queries.cohorts import cohort_counts
 from patronlens.sources.schemas import LINE_TYPES
@@ -70,6 +71,15 @@ def test_a_small_batch_neither_shuffles_nor_fully_reads_what_is_stored(spark, tm
     assert "SortMergeJoin" not in plan_of(new) and tuples(new, "locator") == [(8,)]
 
 
+def test_lines_above_all_stored_ones_are_neither_broadcast_nor_shuffled_to_be_looked_up(spark, tmp_path):
+    lines = cleaning.valid_lines(order_lines(spark, [line(100_000 + n, "A", "1/5/2023", "1") for n in range(5000)]))
+    stored = SightingLog(spark, str(tmp_path)).record(0, lines.where("row_id <= 100020"), [whole_line("sales")])
+    with session_settings(spark, {BROADCAST_SETTING: "120000"}):
+        new = without_known(sightings_in(lines, [whole_line("sales")]), stored, mostly_new=True)
+    assert "SortMergeJoin" not in plan_of(new)
+    assert tuples(new, "locator") == [(n,) for n in range(100_021, 105_000)]
+
+
 def test_totals_are_repeated_for_the_cutoffs_only_after_the_last_shuffle(spark):
     bought = [
         ("A", "O1", 2, 1e11), ("A", "O1", 4, 0.1), ("A", None, 5, 0.2), ("A", "O2", 20, 1 / 3), ("A", "O3", 25, 4.0),

@@ -8,8 +8,10 @@ import random
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronlens import cli
 from patronlens.queries import incremental, jobs
@@ -19,6 +21,7 @@ from patronlens.sources.folders import Folder
 from patronlens.sources.model_store import ModelStore
 from patronlens.sources.schemas import SCHEMAS
 from patronlens.sources.tables import read_stream
+from patronlens.streaming import sightings
 from patronlens.streaming.cohorts import CohortCounts
 from patronlens.streaming.corrections import CorrectedHistory, CorrectedSalesMaster
 from patronlens.streaming.customers import CustomerLedger, merge_customer_rfm
@@ -127,6 +130,38 @@ def test_another_delivery_of_the_same_month_and_size_is_merged_but_a_repeat_is_n
     assert "hashpartitioning" not in ledger.totals()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_backlog_of_months_is_read_and_looked_up_together(spark, tmp_path, monkeypatch):
+    rows = [line(n, "A", f"{n}/5/2025", "2") | {"received_at": datetime(2025, n, 6)} for n in range(1, 6)]
+    rows_read, search = spark.sparkContext.accumulator(0), Mock(wraps=sightings.without_known)
+    is_read = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(sightings, "without_known", search)
+    feed = order_lines(spark, rows, "order_feed").where(is_read("row_id"))
+    assert tuples(merge_customer_rfm(order_lines(spark, []), feed, str(tmp_path))) == [("A", 1, 5, 10.0, "new")]
+    # Once each for the digests, the task sizes and the lines.
+    assert (rows_read.value, search.call_count) == (3 * len(rows), 1)
+    assert CustomerLedger(spark, str(tmp_path)).seen.batches() == [0, 1, 2, 3, 4, 5]
+
+
+def test_each_month_of_a_backlog_stores_only_what_it_brought_first(spark, tmp_path):
+    # Made up for the test: repeats within and across months, missing ids, and a month of unusable rows.
+    old, new = line(1, "A", "1/5/2024", "1"), line(2, "B", "1/5/2025", "2")
+    months = {
+        1: [old, new, new],
+        2: [line(3, None, "2/5/2025", "4"), line(4, "B", "soon", "4"), line(5, "B", "2/5/2025", None)],
+        3: [new, new | {"sales": "8"}, line(6, "", "3/5/2025", "16", order_id=None)],
+    }
+    rows = [row | {"received_at": datetime(2025, month, 6)} for month, own in months.items() for row in own]
+    rfm = merge_customer_rfm(order_lines(spark, [old]), order_lines(spark, rows, "order_feed"), str(tmp_path))
+    assert tuples(rfm) == [("", 1, 0, 16.0, "new"), ("A", 426, 1, 1.0, "unchanged"), ("B", 60, 1, 10.0, "new")]
+    seen = CustomerLedger(spark, str(tmp_path)).seen
+    assert {seen.note(n)["month"]: tuples(seen.read([n]), "customer_id", "kind") for n in (1, 2, 3)} == {
+        "2025-01": [("B", "day"), ("B", "line"), ("B", "order")],
+        "2025-02": [],
+        "2025-03": [("", "day"), ("", "line"), ("B", "line")],
+    }
+    assert seen.read([3]).schema == seen.read([0]).schema
+
+
 def test_a_newer_run_rescores_the_customers_without_new_lines(spark, odd_dir, growing_dir):
     def total_value(state: str) -> float:
         scores = incremental.stream_customer_scores(spark, str(growing_dir), str(growing_dir.parent / state))
