@@ -105,6 +105,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
+def task_count(spark: SparkSession, held_rows: int) -> int:
+    """How many tasks should share `held_rows`, which counts a row once for each hash table or sort that holds it."""
+    rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, -(-held_rows // rows))
+
+
 @contextmanager
 def bounded_tasks(lines: DataFrame) -> Iterator[int]:
     """Have the actions in the context meet more `lines` with more tasks rather than with larger ones.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # Hashing deals salts to tasks unevenly, so a hot key is cut much finer than one piece per task.
 _SALTS_PER_TASK = 32
+_KEY_BUCKETS = 64
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -36,6 +37,16 @@ def can_broadcast(frame: DataFrame, size: int) -> bool:
     return size <= int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def key_spread(rows: DataFrame, key: str) -> Row:
+    """The number of `rows`, and in `crowd` about how many share the most frequent `key`.
+
+    Only a few hash buckets are counted, so next to nothing is shuffled. A hot key lifts its bucket above the mean.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(key), _KEY_BUCKETS)).count()
+    total, fullest = (F.coalesce(of("count"), F.lit(0)) for of in (F.sum, F.max))
+    return buckets.agg(total.alias("rows"), (fullest - total / _KEY_BUCKETS).alias("crowd")).first()
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.execution import materialize
+from patronlens.execution import materialize, task_count
 from patronlens.functions.money import money_sum
 from patronlens.functions.parsing import finite
 from patronlens.operators.cleaning import count_copies
-from patronlens.operators.joins import lookup_join
+from patronlens.operators.joins import key_spread, lookup_join
 from patronlens.operators.sales import MASTER_KEYS, present_sales_master
 from patronlens.sources.schemas import DIMENSIONS
 
@@ -58,13 +58,16 @@ def warehouse_sales_master(lineitem: DataFrame, orders: DataFrame, dimensions: D
 
     An order has one customer and one day, so summing up through orders and customers counts both exactly
     without any distinct aggregate.
+
+    The sum per order shares one shuffle with the join to the orders, and likewise for customers. If one order or
+    customer would overfill a task, that sum keeps a shuffle of its own, before which its rows are combined.
     """
+    by_order = key_spread(lineitem, "l_orderkey")
+    by_customer = key_spread(orders.dropna(subset="o_custkey"), "o_custkey")
+    # A task holds its lines in two hash tables, and its share of the orders or customers in a third.
+    tasks = task_count(orders.sparkSession, 2 * by_order.rows + max(by_customer.rows, dimensions.customer.count()))
     categories = dimensions.part.selectExpr("p_partkey AS l_partkey", "p_type AS category")
     items = lookup_join(_sold_items(lineitem, "l_partkey"), categories, ["l_partkey"], keyed_like=lineitem)
-    period = [F.year("order_date").alias("year"), F.month("order_date").alias("month_num")]
-    per_customer = _per_order(items, orders, ["category"]).groupBy("customer_id", *period, "category").agg(
-        money_sum("sales").alias("sales"), F.count("*").alias("orders"), F.sum("line_count").alias("line_count")
-    )
     regions = dimensions.nation.join(dimensions.region, F.col("n_regionkey") == F.col("r_regionkey"))
     region_names = materialize(regions.selectExpr("n_nationkey AS c_nationkey", "r_name"))
     customers = lookup_join(dimensions.customer, region_names, ["c_nationkey"]).select(
@@ -72,6 +75,15 @@ def warehouse_sales_master(lineitem: DataFrame, orders: DataFrame, dimensions: D
         F.col("r_name").alias("region"),
         F.col("c_mktsegment").alias("market_segment"),
     )
+    if by_order.crowd <= by_order.rows / tasks:
+        items, orders = items.repartition(tasks, "order_id"), orders.hint("shuffle_hash")
+    per_order = _per_order(items, orders, ["category"])
+    if by_customer.crowd <= by_customer.rows / tasks:
+        per_order, customers = per_order.repartition(tasks, "customer_id"), customers.hint("shuffle_hash")
+    period = [F.year("order_date").alias("year"), F.month("order_date").alias("month_num")]
+    per_customer = per_order.groupBy("customer_id", *period, "category").agg(
+        money_sum("sales").alias("sales"), F.count("*").alias("orders"), F.sum("line_count").alias("line_count")
+    )
     totals = per_customer.join(customers, "customer_id").dropna(subset=list(DIMENSIONS)).groupBy(*MASTER_KEYS).agg(
         money_sum("sales").alias("total_sales"),
         F.sum("orders").alias("total_orders"),
