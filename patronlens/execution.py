@@ -28,6 +28,9 @@ _STORED_ROW_BYTES = 48
 # A scan task with up to this many tasks' worth of lines takes a few hundred MB, which is not worth another shuffle.
 _MOST_PIECES_LEFT_WHOLE = 5
 _TASK_BYTES_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_PACKING_SETTINGS = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -145,6 +148,16 @@ def split_tasks(rows: DataFrame, pieces: int) -> DataFrame:
     return rows.withColumn("_content", F.hash("*")).hint("rebalance", pieces, "_content").drop("_content")
 
 
+@contextmanager
+def dense_shuffles(spark: SparkSession, factor: int) -> Iterator[None]:
+    """Keep tasks at their usual number of rows while shuffles compress up to `factor` times better than usual.
+
+    Adaptive execution packs tasks by compressed bytes. The session's settings are put back at the end.
+    """
+    with _settings(spark, {name: max(1, _as_bytes(spark.conf.get(name)) // factor) for name in _PACKING_SETTINGS}):
+        yield
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
     conf = spark.conf

@@ -7,7 +7,7 @@ with the highest correction_id, so corrections may be applied in any order, in a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronlens.execution import bounded_tasks, concurrently, materialize
+from patronlens.execution import bounded_tasks, concurrently, dense_shuffles, materialize
 from patronlens.functions import calendar
 from patronlens.operators.cleaning import count_copies, is_valid, typed_lines, valid_lines
 from patronlens.operators.joins import lookup_join, row_bytes
@@ -22,6 +22,8 @@ _FEWEST_RANGES = 8
 _MASTER_INPUTS = ("row_id", *REQUIRED_COLUMNS, *DIMENSIONS, "profit")
 # The month of a corrected line that no longer counts in the master, and is stored only for its version.
 _NO_MONTH = -1
+# Ids that are shuffled group by group compress up to about this many times better than mixed ones.
+_RUN_COMPRESSION = 3
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ class CorrectedSalesMaster:
     """The stored sales master of a raw `history`, updated for the corrections received so far.
 
     Distinct counts cannot be patched by subtraction, so the clean lines behind the master are stored too, by month
-    and sorted by row_id. The history is read once; a merge reads and rewrites only the months that it changes.
+    and sorted by group and row_id. The history is read once; a merge rewrites only the months that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
@@ -99,12 +101,10 @@ class CorrectedSalesMaster:
     def merge(self, corrections: DataFrame) -> DataFrame:
         """Apply more corrections; return the master with previous_sales, its sales before any correction."""
         winners, _ = concurrently(self.spark, lambda: _as_stored(winning_corrections(corrections)), self._load)
-        uncorrected, _ = concurrently(
-            self.spark,
-            lambda: self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(self.lines.read([HISTORY_BATCH]))),
-            lambda: self._restate(winners),
-        )
-        return self.table.commit(self.lines.batches()[-1], lambda: self._updated(uncorrected))
+        self._restate(winners)
+        with dense_shuffles(self.spark, _RUN_COMPRESSION):
+            uncorrected = self.uncorrected.commit(HISTORY_BATCH, lambda: sales_master(self.lines.read([HISTORY_BATCH])))
+            return self.table.commit(self.lines.batches()[-1], lambda: self._updated(uncorrected))
 
     def _load(self) -> None:
         if not self.lines.batches():
@@ -128,7 +128,8 @@ class CorrectedSalesMaster:
 
     def _write(self, months: list[int], lines: DataFrame) -> None:
         by_month = lines.withColumn("month", _month()).hint("rebalance", "month")
-        self.lines.replace(months, by_month.sortWithinPartitions("month", "row_id"))
+        # The distinct counts shuffle each order and customer with its group's keys, which compress well only in runs.
+        self.lines.replace(months, by_month.sortWithinPartitions("month", *DIMENSIONS, "row_id"))
 
     def _updated(self, uncorrected: DataFrame) -> DataFrame:
         """The stored master with its changed months summed again; groups left without lines are gone."""
